@@ -4,23 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import is_major
-from quakehouse.functions.geo import is_located
 from quakehouse.functions.times import DAY, HOUR, micros_between
-from quakehouse.operators.proximity import Reach, nearby
+from quakehouse.models.staging import plausible
+from quakehouse.operators.proximity import Reach, as_points, nearby
+from quakehouse.operators.reuse import materialize
 
 AFTERSHOCK_REACH = Reach(km=50.0, earliest=1, latest=DAY)
 
 
-def plausible(events: DataFrame) -> DataFrame:
-    """Time, position and magnitude of the events that are located and have a valid magnitude."""
-    return events.where(F.col("magnitude_valid") & is_located()).select(
-        "event_id", "event_datetime", "latitude", "longitude", "magnitude"
-    )
-
-
 def aftershock_pairs(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
     """Per major earthquake (``event_id``), each smaller event within reach and its ``delay``."""
-    shocks = plausible(events)
+    shocks = materialize(as_points(plausible(events), "magnitude"))
     pairs = nearby(shocks.where(is_major(F.col("magnitude"))), shocks, reach)
     return pairs.where(F.col("neighbour.magnitude") < F.col("origin.magnitude")).select(
         "origin.event_id",

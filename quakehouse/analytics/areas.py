@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quakehouse.functions.geo import CELL, is_located, map_cell, neighbourhood
+from quakehouse.functions.geo import CELL, cell_number, map_cell, neighbourhood
 from quakehouse.functions.status import DEFAULT_LIMITS
 from quakehouse.functions.times import HOUR, micros_between
+from quakehouse.models.staging import located
 from quakehouse.operators.graphs import connected_components
 from quakehouse.operators.ordering import OrderedGroups, previous
 from quakehouse.operators.reuse import materialize
@@ -19,13 +20,13 @@ MAGNITUDE_STEP = 0.1
 
 def in_cells(events: DataFrame, cells_per_degree: int) -> DataFrame:
     """The located events, with their ``cell_lat`` and ``cell_lon``."""
-    return events.where(is_located()).select("*", *map_cell(cells_per_degree))
+    return located(events).select("*", *map_cell(cells_per_degree))
 
 
 def density_pyramid(events: DataFrame, levels: Sequence[int] = (1, 4, 16)) -> DataFrame:
     """Totals per occupied cell at several zoom levels, given in cells per degree, in one scan."""
     return (
-        events.where(is_located())
+        located(events)
         .withColumn("cells_per_degree", F.explode(F.lit(list(levels))))
         .groupBy("cells_per_degree", *map_cell(F.col("cells_per_degree")))
         .agg(
@@ -111,8 +112,7 @@ def dense_zones(
         in_cells(events, cells_per_degree).groupBy(*CELL).agg(F.count("*").alias("events"))
     )
     total = cells.agg(F.sum(count)).first()[0]
-    # Numbers the cells row by row, with room to spare so that no row touches the next.
-    node = F.col("cell_lat").cast("bigint") * (400 * cells_per_degree) + F.col("cell_lon")
+    node = cell_number(cells_per_degree)
     dense = cells.where((count >= min_events) & (count * one_part_in >= F.lit(total)))
     dense = dense.withColumn("node", node)
 

@@ -8,12 +8,12 @@ larger magnitude above a row, which one sweep finds.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.analytics.aftershocks import plausible
-from quakehouse.functions.geo import CELL, map_cell, neighbourhood
-from quakehouse.functions.times import DAY
+from quakehouse.functions.geo import CELL, cell_number, map_cell, neighbourhood
+from quakehouse.functions.times import DAY, SECOND
+from quakehouse.models.staging import plausible
 from quakehouse.operators.graphs import trace_roots
 from quakehouse.operators.joins import salted_join
 from quakehouse.operators.reuse import materialize
@@ -47,12 +47,10 @@ def find_parents(events: DataFrame, cells_per_degree: int, window: int) -> DataF
     ``peak`` the few rows at its end that nothing after them matches. A join settles those.
     """
     # Within one instant the smaller magnitudes come first, so no row finds a simultaneous parent.
-    order = (*CELL, "micros", "magnitude", F.desc("event_id"))
-    listed = (
-        plausible(events)
-        .select("*", *map_cell(cells_per_degree), F.unix_micros("event_datetime").alias("micros"))
-        .select(neighbourhood(), "micros", "magnitude", "event_id")
-    )
+    order = (_cell_and_minute(cells_per_degree), "micros", "magnitude", F.desc("event_id"))
+    micros = F.unix_micros("event_datetime").alias("micros")
+    placed = plausible(events).select(*map_cell(cells_per_degree), micros, "magnitude", "event_id")
+    listed = materialize(placed).select(neighbourhood(), "micros", "magnitude", "event_id")
     in_order = listed.repartitionByRange(*order).sortWithinPartitions(*order)
     swept = materialize(in_order.mapInArrow(_sweeper(window), _SWEPT))
 
@@ -73,6 +71,13 @@ def find_parents(events: DataFrame, cells_per_degree: int, window: int) -> DataF
     return swept.where(role == "settled").select("event_id", "parent_id").union(settled_late)
 
 
+def _cell_and_minute(cells_per_degree: int) -> Column:
+    """One number that sorts by cell, then time. Spark sorts far faster if the first key decides."""
+    minutes_in_calendar = 2**33
+    minute = F.floor(F.col("micros") / (60 * SECOND))
+    return cell_number(cells_per_degree) * minutes_in_calendar + minute
+
+
 def _sweeper(window: int):
     """The function that sweeps one sorted partition, holding one Arrow batch at a time."""
 

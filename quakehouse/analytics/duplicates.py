@@ -5,18 +5,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.functions.geo import distance_km, is_located
+from quakehouse.functions.geo import is_located
 from quakehouse.functions.times import SECOND, micros_between
+from quakehouse.models.staging import located
 from quakehouse.operators.graphs import connected_components
 from quakehouse.operators.joins import salted_join, salted_sides
-from quakehouse.operators.proximity import BOX, Reach, box_of, nearby
+from quakehouse.operators.proximity import AXES, BOX, Reach, as_points, box_of, distance_km, nearby
 from quakehouse.operators.reuse import materialize
 from quakehouse.quality.keys import preference
 
 MATCH_KM = 20.0
 MATCH_MICROS = 10 * SECOND
 
-_POINT = ("event_datetime", "latitude", "longitude")
+_POINT = ("event_datetime", *AXES)
 
 # Every point that probes a box may have to be compared with all points in it.
 _PROBES_PER_TASK = 2_000
@@ -29,7 +30,8 @@ def matching_pairs(events: DataFrame, km: float = MATCH_KM, micros: int = MATCH_
     """
     one, other = F.col("origin"), F.col("neighbour")
     apart = micros_between(one["event_datetime"], other["event_datetime"])
-    return _close_pairs(events.where(is_located()).select("event_id", *_POINT), km, micros).select(
+    points = materialize(as_points(located(events)))
+    return _close_pairs(points, km, micros).select(
         F.least(one["event_id"], other["event_id"]).alias("event_id_a"),
         F.greatest(one["event_id"], other["event_id"]).alias("event_id_b"),
         (apart / SECOND).alias("seconds_apart"),
@@ -46,8 +48,7 @@ def identity_clusters(
     node however many events it holds, and only links between boxes have to be found.
     """
     small_box = box_of(0.99 * km / math.sqrt(3), micros)
-    located = events.where(is_located()).select("event_id", "ingestion_time", *_POINT)
-    points = materialize(located.withColumns(small_box))
+    points = materialize(as_points(located(events), "ingestion_time").select("*", *small_box))
     boxes = materialize(
         points.groupBy(*BOX)
         .agg(

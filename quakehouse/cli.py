@@ -1,0 +1,291 @@
+"""The command line. A command exits with 1 if its verdict is a failure, and with 0 otherwise."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quakehouse import schemas
+from quakehouse.functions.status import DEFAULT_LIMITS, FreshnessLimits
+from quakehouse.models.summary import ingestion_freshness, status_report
+from quakehouse.plans import backfill, ingest, refresh, runs
+from quakehouse.plans.warehouse import Warehouse
+from quakehouse.quality.assertions import sql_assertion
+from quakehouse.quality.rules import evaluate_rules
+from quakehouse.reports import dataset_queries
+from quakehouse.session import build_session
+from quakehouse.sources import snapshots
+from quakehouse.sources.archives import SnapshotArchive
+from quakehouse.streaming import events, feeds, seismicity
+from quakehouse.streaming.ingest import ingest_stream
+from quakehouse.streaming.landing import read_landed
+
+# The live views, each with its job and the schema of the files that it reads.
+_VIEWS = {
+    "latest-state": (events.track_latest_state, schemas.FEED_RECORDS),
+    "hourly-counts": (events.track_hourly_counts, schemas.FEED_RECORDS),
+    "major-alerts": (events.raise_major_alerts, schemas.FEED_RECORDS),
+    "late-events": (feeds.divert_late_events, schemas.FEED_RECORDS),
+    "sliding-quality": (feeds.track_sliding_quality, schemas.FEED_RECORDS),
+    "sessions": (seismicity.track_sessions, schemas.RAW_EVENTS),
+    "aftershocks": (seismicity.watch_aftershocks, schemas.RAW_EVENTS),
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quakehouse").setLevel(logging.INFO)
+    passed = args.command(spark or build_session(), args)
+    return 1 if passed is False else 0
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse from an existing raw table in Parquet."""
+    Warehouse(spark, args.warehouse).adopt_raw(args.raw)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Snapshot, validate and load landed polls into the raw table."""
+    landed = _read_input(spark, args, schemas.FEED_POLLS)
+    ingest.ingest_polls(Warehouse(spark, args.warehouse), landed, args.snapshots)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Merge flat archived records into the raw table, and set the rejected ones aside."""
+    warehouse = Warehouse(spark, args.warehouse)
+    records = _read_input(spark, args, schemas.FEED_RECORDS)
+    ingest.set_aside_rejected(warehouse, records)
+    ingest.load_records(warehouse, records)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replay a date range of snapshots into the raw table, oldest first."""
+    if args.dry_run:
+        listed = _snapshot_files(spark, args, snapshots.list_folder)
+        _deliver(backfill.dry_run(listed).orderBy("replay_order"), args)
+    else:
+        backfill.replay(Warehouse(spark, args.warehouse), _snapshot_files(spark, args))
+
+
+def _models(spark: SparkSession, args: Namespace) -> None:
+    """Bring staging, fact and summary up to date with the raw table."""
+    refresh.run_models(Warehouse(spark, args.warehouse), _run_options(args))
+
+
+def _check(spark: SparkSession, args: Namespace) -> bool:
+    """Test the stored layers. Fails if any assertion or rule does."""
+    warehouse = Warehouse(spark, args.warehouse)
+    extra = {}
+    for table, predicate in args.forbid:
+        extra.setdefault(table, []).append(sql_assertion(predicate))
+    failed = runs.run_checks(warehouse, args.clock, extra)
+    _deliver(warehouse.check_results.read(), args)
+    if args.rules:
+        rules = spark.read.schema(schemas.CHECK_RULES).parquet(args.rules)
+        warehouse.rule_results.replace(evaluate_rules(warehouse.fact.read(), rules))
+        unmet = warehouse.rule_results.read().where("outcome != 'pass'")
+        unmet.show(args.rows)
+        failed += unmet.count()
+    return not failed
+
+
+def _status(spark: SparkSession, args: Namespace) -> bool:
+    """Show the stored health summary. Fails on FAILED; a WARNING passes."""
+    report = status_report(Warehouse(spark, args.warehouse).summary.read())
+    report.show(truncate=False, vertical=True)
+    return report.first()["passed"]
+
+
+def _freshness(spark: SparkSession, args: Namespace) -> bool:
+    """Show how long ago the raw table last received data. Fails past the failure limit."""
+    raw = Warehouse(spark, args.warehouse).raw.read()
+    result = ingestion_freshness(raw, args.clock, _limits(args)).first()
+    print(result)
+    return result["status"] != "error"
+
+
+def _run(spark: SparkSession, args: Namespace) -> bool:
+    """Ingest, run the models, test them and apply the gate."""
+    warehouse = Warehouse(spark, args.warehouse)
+    landed = _read_input(spark, args, schemas.FEED_POLLS)
+    return runs.scheduled_run(warehouse, landed, args.snapshots, _run_options(args)).passed
+
+
+def _stream(spark: SparkSession, args: Namespace) -> bool:
+    """Like run, but only for the files that have landed since the last time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    landed = _read_stream(spark, args, schemas.FEED_POLLS)
+    return ingest_stream(warehouse, landed, args.snapshots, _run_options(args)).passed
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> bool:
+    """Recover a warehouse from the snapshot folder alone, and test it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return runs.rebuild(warehouse, _snapshot_files(spark, args), _run_options(args)).passed
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """List the files of the snapshot folder, their record counts and whether they would load."""
+    _deliver(snapshots.manifest(_snapshot_files(spark, args)).orderBy("file_path"), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy JSON snapshots into a compact Parquet archive."""
+    SnapshotArchive(spark, args.archive).compact(_snapshot_files(spark, args))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Replay a date range from the Parquet archive into the raw table."""
+    envelopes = SnapshotArchive(spark, args.archive).envelopes(_dates(args))
+    backfill.replay_envelopes(Warehouse(spark, args.warehouse), envelopes)
+
+
+def _view(spark: SparkSession, args: Namespace) -> None:
+    """Bring a live view up to date with the files that have landed."""
+    job, schema = _VIEWS[args.view]
+    _deliver(job(_read_stream(spark, args, schema), args.state).read(), args)
+
+
+def _board(spark: SparkSession, args: Namespace) -> None:
+    """Bring the board of silent feeds up to date with the polls that have landed."""
+    polls = _read_stream(spark, args, schemas.FEED_POLLS)
+    sources = spark.read.schema(schemas.FEED_SOURCES).parquet(args.feeds)
+    board = feeds.track_feed_freshness(polls, args.state, sources, args.clock, _limits(args))
+    _deliver(board.read(), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL on the warehouse, whose tables are views named raw, staging, fact and so on."""
+    Warehouse(spark, args.warehouse).register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a dataset folder."""
+    _deliver(dataset_queries()[args.name](spark, args.dataset), args)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders that no table uses any more. Nothing is removed."""
+    for table in Warehouse(spark, args.warehouse).tables().values():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
+def _read_input(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
+    return spark.read.schema(schema).load(args.input, args.format, mode="FAILFAST")
+
+
+def _read_stream(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
+    return read_landed(spark, args.input, schema, args.format, args.files_per_batch)
+
+
+def _snapshot_files(spark: SparkSession, args: Namespace, how=snapshots.read_folder) -> DataFrame:
+    files = how(spark, args.snapshots, _dates(args))
+    return snapshots.as_single_feed(files, args.single_feed) if args.single_feed else files
+
+
+def _dates(args: Namespace) -> snapshots.DateRange:
+    return snapshots.DateRange(args.first, args.last)
+
+
+def _limits(args: Namespace) -> FreshnessLimits:
+    return FreshnessLimits(args.warn_hours, args.fail_hours)
+
+
+def _run_options(args: Namespace) -> refresh.RunOptions:
+    return refresh.RunOptions(
+        args.clock, _limits(args), args.time_zone, args.full_refresh, args.merge_late
+    )
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    def option(flag: str, purpose: str, **details) -> list[tuple[str, dict]]:
+        return [(flag, {"help": purpose, **details})]
+
+    def folder(flag: str, purpose: str) -> list[tuple[str, dict]]:
+        return option(flag, purpose, required=True, metavar="PATH")
+
+    warehouse = folder("--warehouse", "root folder of the warehouse")
+    snapshot_folder = folder("--snapshots", "the snapshot folder")
+    archive = folder("--archive", "the Parquet archive of snapshots")
+    state = folder("--state", "folder for the view's tables and checkpoint")
+    landed = folder("--input", "the landed files") + option(
+        "--format", "their format", choices=("parquet", "json"), default="parquet"
+    )
+    streamed = landed + option("--files-per-batch", "most files in one batch", type=int)
+    dates = option("--from", "first date", dest="first", type=date.fromisoformat) + option(
+        "--to", "last date, inclusive", dest="last", type=date.fromisoformat
+    )
+    replayed = (
+        snapshot_folder
+        + dates
+        + option("--single-feed", "feed name for snapshots that lie straight in their date folder")
+    )
+    clock = option("--clock", "ISO time to judge by, instead of now", type=datetime.fromisoformat)
+    limits = (
+        clock
+        + option("--warn-hours", "lag that warns", type=float, default=DEFAULT_LIMITS.warn_hours)
+        + option("--fail-hours", "lag that fails", type=float, default=DEFAULT_LIMITS.fail_hours)
+    )
+    modelled = (
+        limits
+        + option("--time-zone", "calendar of the fact table", default="UTC")
+        + option("--full-refresh", "rebuild every layer from raw", action="store_true")
+        + option("--merge-late", "let late events and revisions into fact", action="store_true")
+    )
+    shown = option("--output", "new Parquet folder for the whole result") + option(
+        "--rows", "rows to print if there is no --output", type=int, default=100
+    )
+    dry_run = option("--dry-run", "only list the snapshots", action="store_true")
+    own_checks = option("--rules", "Parquet table of rules for the fact table") + option(
+        "--forbid",
+        "also fail if any row of the table meets this SQL condition",
+        nargs=2,
+        metavar=("TABLE", "CONDITION"),
+        action="append",
+        default=[],
+    )
+    report_name = option("name", "one of: %(choices)s", choices=dataset_queries(), metavar="NAME")
+
+    commands = {
+        _run: warehouse + landed + snapshot_folder + modelled,
+        _stream: warehouse + streamed + snapshot_folder + modelled,
+        _ingest: warehouse + landed + snapshot_folder,
+        _load: warehouse + landed,
+        _adopt: warehouse + folder("--raw", "the existing raw table"),
+        _models: warehouse + modelled,
+        _check: warehouse + clock + own_checks + shown,
+        _status: warehouse,
+        _freshness: warehouse + limits,
+        _backfill: warehouse + replayed + dry_run + shown,
+        _rebuild: warehouse + replayed + modelled,
+        _manifest: replayed + shown,
+        _compact: replayed + archive,
+        _restore: warehouse + archive + dates,
+        _view: option("view", "which view", choices=_VIEWS) + streamed + state + shown,
+        _board: streamed + state + folder("--feeds", "the registered feeds") + limits + shown,
+        _sql: warehouse + option("statement", "the query") + shown,
+        _report: report_name + folder("--dataset", "folder of input tables") + shown,
+        _superseded: warehouse,
+    }
+    parser = ArgumentParser(prog="quakehouse", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in commands.items():
+        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+        for flag, details in options:
+            subparser.add_argument(flag, **details)
+    return parser

@@ -25,6 +25,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
 _FIELD_WITH_NUMBER = (
     rf'("(?:{"|".join(RECORD_FIELDS)})"\s*+:\s*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
@@ -46,6 +47,7 @@ def parse_object(text: Column, fields: str) -> Column:
         whole = frame["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
         return F.when(whole, F.get(items, 0))
 
+    # A lambda over one element reads the parsed value three times without parsing three times.
     return F.get(F.transform(F.array(parsed), sole_item), 0)
 
 
@@ -84,5 +86,9 @@ def json_type(value: Column) -> Column:
 
 
 def _numbers_as_sent(text: Column) -> Column:
-    """Quote bare numbers in the known fields, or the parser would turn ``5.20`` into ``5.2``."""
-    return F.regexp_replace(text, _FIELD_WITH_NUMBER, '$1"$2"')
+    """Quote bare numbers in the known fields, or the parser would turn ``5.20`` into ``5.2``.
+
+    The replacement costs more than the parse, so a cheaper search spares most documents from it.
+    """
+    quoted = F.regexp_replace(text, _FIELD_WITH_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)

@@ -42,6 +42,11 @@ def map_cell(cells_per_degree: float | Column) -> list[Column]:
     ]
 
 
+def cell_number(cells_per_degree: int) -> Column:
+    """One number per cell, rising with ``cell_lat``, then ``cell_lon``. Rows never touch."""
+    return F.col("cell_lat").cast("bigint") * (400 * cells_per_degree) + F.col("cell_lon")
+
+
 def neighbourhood() -> Column:
     """A generator of a row's own cell and the eight around it, told apart by ``is_home``."""
     cells = [
@@ -53,21 +58,3 @@ def neighbourhood() -> Column:
         for north, east in product((-1, 0, 1), repeat=2)
     ]
     return F.inline(F.array(*cells))
-
-
-def distance_km(a: Column, b: Column) -> Column:
-    """Great-circle distance between two structs that have a ``latitude`` and a ``longitude``."""
-
-    def haversine(axis: str) -> Column:
-        return F.pow(F.sin(F.radians(b[axis] - a[axis]) / 2), 2)
-
-    narrowing = F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"]))
-    share = haversine("latitude") + narrowing * haversine("longitude")
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))
-
-
-def earth_centred_km(latitude: Column, longitude: Column) -> list[Column]:
-    """Cartesian x, y and z of a position, which have no seam at the date line or the poles."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    from_axis = EARTH_RADIUS_KM * F.cos(north)
-    return [from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_KM * F.sin(north)]

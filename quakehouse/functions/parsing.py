@@ -43,7 +43,8 @@ def parse_latitude(coordinates: Column) -> Column:
 
 def parse_longitude(coordinates: Column) -> Column:
     """The second comma-separated piece of a coordinate text. Its range is not checked."""
-    return parse_number(F.split_part(coordinates, F.lit(","), F.lit(2)))
+    first_two = F.substring_index(F.concat(coordinates, F.lit(",")), ",", 2)
+    return parse_number(F.substring_index(first_two, ",", -1))
 
 
 def event_identity(time_text: Column | str, coordinates: Column | str) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import depth_category, depth_usable
-from quakehouse.functions.geo import is_located
 from quakehouse.functions.times import instant, utc
 from quakehouse.learning.decay import decay_exponents
 from quakehouse.learning.depths import DepthModel
@@ -16,6 +15,7 @@ from quakehouse.learning.intensity import IntensityModel, intensity_examples
 from quakehouse.learning.revisions import RevisionModel, revision_examples
 from quakehouse.learning.zones import zone_events
 from quakehouse.models.queries import fact_events
+from quakehouse.models.staging import located
 from quakehouse.operators.reuse import materialize
 from quakehouse.sources.dataset import Dataset
 
@@ -58,12 +58,12 @@ def depth_imputation(
     spark: SparkSession, data_dir: str, split: datetime = CATALOG_SPLIT
 ) -> DataFrame:
     """Predicted depths where they are missing (``imputed``), and from ``split`` on (``holdout``)."""
-    located = fact_events(spark, data_dir).where(is_located())
+    events = located(fact_events(spark, data_dir))
     is_known = depth_usable(F.col("depth_km"))
     is_training = is_known & (F.col("event_datetime") < instant(split))
-    model = DepthModel.fit(located.where(is_training))
+    model = DepthModel.fit(events.where(is_training))
     predicted = materialize(
-        model.predict(located.where(~is_training)).select(
+        model.predict(events.where(~is_training)).select(
             "event_id",
             "depth_km",
             F.when(is_known, "holdout").otherwise("imputed").alias("row_role"),

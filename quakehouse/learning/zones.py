@@ -15,6 +15,7 @@ Center = tuple[float, float]
 # Fitting ends when no center is farther than this, in degrees, from the mean of its events.
 TOLERANCE = 0.01
 
+_POSITION = ("latitude", "longitude")
 _SEED_CELLS_PER_DEGREE = 2
 _SEED_STARTS = 20
 _SEED_STEPS = 25
@@ -22,10 +23,15 @@ _SEED_STEPS = 25
 
 def zone_events(events: DataFrame, zones: int = 12, area: Area = MONITORED_AREA) -> DataFrame:
     """Each event of the area with its zone. There are fewer zones only for lack of positions."""
-    epicenters = materialize(events.select("event_id", "latitude", "longitude").where(area.contains()))
-    nearest = _nearest(fit_centers(epicenters, zones))
-    return epicenters.select("event_id", nearest.alias("zone")).select(
-        "event_id", "zone.zone_no", "zone.center_latitude", "zone.center_longitude"
+    epicenters = materialize(events.select("event_id", *_POSITION)).where(area.contains())
+    centers = fit_centers(epicenters, zones) or [(0.0, 0.0)]
+    return _assigned(epicenters, centers).select(
+        "event_id",
+        "zone_no",
+        *[
+            F.lit(list(values))[F.col("zone_no")].alias(f"center_{axis}")
+            for axis, values in zip(_POSITION, zip(*centers))
+        ],
     )
 
 
@@ -35,43 +41,36 @@ def fit_centers(epicenters: DataFrame, zones: int) -> list[Center]:
     While zones are missing, the outermost event of the widest zone becomes a new center.
     """
     centers = _starting_centers(epicenters, zones)
-    position = F.struct("latitude", "longitude")
     while centers:
-        found = (
-            epicenters.withColumn("zone", _nearest(centers))
-            .groupBy("zone.zone_no")
+        assigned = _assigned(epicenters, centers)
+        found = sorted(
+            assigned.groupBy("zone_no")
             .agg(
-                F.array(F.avg("latitude"), F.avg("longitude")).alias("mean"),
-                F.max("zone.distance").alias("radius"),
-                sum(F.max(axis) - F.min(axis) for axis in ("latitude", "longitude")).alias("extent"),
+                F.array(*map(F.avg, _POSITION)).alias("mean"),
+                sum(F.max(axis) - F.min(axis) for axis in _POSITION).alias("extent"),
             )
             .collect()
         )
-        means = [tuple(zone.mean) for zone in sorted(found)]
-        divisible = [zone for zone in found if zone.extent > 0 and zone.radius > 0]
-        if len(found) < zones and divisible:
-            widest = max(divisible, key=lambda zone: zone.radius)
-            members = epicenters.withColumn("zone", _nearest(centers))
-            members = members.where(F.col("zone.zone_no") == widest.zone_no)
-            means.append(tuple(members.agg(F.max_by(position, "zone.distance")).first()[0]))
+        means = [tuple(zone.mean) for zone in found]
+        widest = max(found, key=lambda zone: zone.extent)
+        if len(found) < zones and widest.extent > 0:
+            members = assigned.where(F.col("zone_no") == widest.zone_no)
+            means.append(tuple(members.agg(F.max_by(F.array(*_POSITION), "distance")).first()[0]))
         elif len(found) == len(centers) and max(map(math.dist, means, centers)) <= TOLERANCE:
             break
         centers = means
     return centers
 
 
-def _nearest(centers: Sequence[Center]) -> Column:
-    """A struct for the center nearest to a row, with the squared ``distance`` to it."""
-    candidates = [
-        F.struct(
-            ((F.col("latitude") - north) ** 2 + (F.col("longitude") - east) ** 2).alias("distance"),
-            F.lit(number).alias("zone_no"),
-            F.lit(north).alias("center_latitude"),
-            F.lit(east).alias("center_longitude"),
-        )
-        for number, (north, east) in enumerate(centers or [(0.0, 0.0)])
-    ]
-    return F.array_min(F.array(*candidates))
+def _assigned(epicenters: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Add the ``zone_no`` of the nearest center and the squared ``distance`` to it."""
+    offsets = [(F.col("latitude") - north, F.col("longitude") - east) for north, east in centers]
+    position = F.array_position("distances", F.col("distance"))
+    return (
+        epicenters.withColumn("distances", F.array(*[n * n + e * e for n, e in offsets]))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("zone_no", (position - 1).cast("int"))
+    )
 
 
 def _starting_centers(epicenters: DataFrame, zones: int) -> list[Center]:

@@ -40,7 +40,7 @@ def with_typed_values(records: DataFrame) -> DataFrame:
     )
     derived = {
         "accepted": accepted,
-        "event_id": F.when(accepted, event_key(event_identity("datetime_text", "coordinates"))),
+        "event_id": F.when(accepted, _key()),
         "depth_km": parse_depth(F.col("kedalaman")),
     }
     if "ingestion_date" not in records.columns:
@@ -84,10 +84,17 @@ def ingested_between(
     return rows
 
 
-def latest_events(
-    records: DataFrame, order: Sequence[str] = LOAD_ORDER, as_of: datetime | None = None
-) -> DataFrame:
-    """One raw row per event: its last accepted record in ``order``, as known at ``as_of``."""
-    known = normalize(ingested_between(records, until=as_of))
-    needed = dict.fromkeys([*RAW_COLUMNS, *order])
-    return latest_by(known.select(*needed), ["event_id"], order).select(*RAW_COLUMNS)
+def latest_events(records: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """One raw row per archived event: its last accepted record, as known at ``as_of``."""
+    known = normalize(ingested_between(records, until=as_of)).select(*RAW_COLUMNS, *RECORD_KEY)
+    return latest_by(known, ["event_id"], LOAD_ORDER).select(*RAW_COLUMNS)
+
+
+def latest_validated_events(accepted: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One raw row per event from records known to be accepted. Only the winners are parsed."""
+    keyed = accepted.withColumn("event_id", _key())
+    return with_typed_values(latest_by(keyed, ["event_id"], order)).select(*RAW_COLUMNS)
+
+
+def _key() -> Column:
+    return event_key(event_identity("datetime_text", "coordinates"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions import classes
+from quakehouse.functions.geo import is_located
 from quakehouse.functions.parsing import parse_latitude, parse_longitude
+from quakehouse.operators.reuse import computed_once
 from quakehouse.schemas import RAW_COLUMNS
 
 
@@ -25,3 +27,14 @@ def to_staging(raw: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def located(events: DataFrame) -> DataFrame:
+    """The staging or fact rows whose position is a point on the globe."""
+    position = {axis: F.col(axis) for axis in ("latitude", "longitude")}
+    return computed_once(events, **position).where(is_located())
+
+
+def plausible(events: DataFrame) -> DataFrame:
+    """The located events that also have a valid magnitude."""
+    return located(events.where("magnitude_valid"))

@@ -10,12 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given either as a type or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few rows as a local relation, which unlike a parallelized list needs no Python workers."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_struct(schema)
     named = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
@@ -64,10 +68,12 @@ class SchemaChange:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Carry rows into another schema: drop columns, cast columns, and fill new ones with null."""
-    added = SchemaChange.between(rows.schema, schema).added
+    change = SchemaChange.between(rows.schema, schema)
+    if not change:
+        return rows.select(*schema.names)
     return rows.select(
         [
-            (F.lit(None) if field.name in added else F.col(field.name))
+            (F.lit(None) if field.name in change.added else F.col(field.name))
             .cast(field.dataType.simpleString())
             .alias(field.name)
             for field in schema

@@ -1,33 +1,50 @@
 """Finding events that are close in space and time with an equi-join on a grid.
 
-The grid divides time and the three axes through the Earth's centre. A straight line is never
-longer than the path over the surface, so the grid misses no pair, at the date line and the poles
-either. Rows need a ``latitude``, a ``longitude`` and an ``event_datetime``.
+Positions are turned into ``x``, ``y`` and ``z`` through the Earth's centre, which have no seam at
+the date line or the poles. The straight line between two points grows with the path over the
+surface, so a limit on one is a limit on the other, and comparing a pair takes no trigonometry.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.functions.geo import distance_km, earth_centred_km
+from quakehouse.functions.geo import EARTH_RADIUS_KM
 from quakehouse.functions.times import micros_between, period_number, shifted
 from quakehouse.operators.joins import salted_join
 
+AXES = ("x", "y", "z")
 BOX = ("box_t", "box_x", "box_y", "box_z")
 
 # Each row of a box is compared with every origin that reaches it, so boxes are split early.
-_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 2_000
 
 # Widens the search by a millimetre so that floating-point error cannot lose a box.
 _MARGIN_KM = 1e-6
 
 
-def box_of(side_km: float, duration: int) -> dict[str, Column]:
-    """The grid box of a row, for boxes of a given side and a duration in microseconds."""
-    axes = earth_centred_km(F.col("latitude"), F.col("longitude"))
-    numbers = [period_number("event_datetime", duration)] + [F.floor(a / side_km) for a in axes]
-    return dict(zip(BOX, numbers))
+def as_points(located: DataFrame, *kept: str) -> DataFrame:
+    """``event_id``, ``event_datetime`` and the three axes in kilometres, and the kept columns."""
+    north, east = F.radians("latitude"), F.radians("longitude")
+    from_axis = EARTH_RADIUS_KM * F.cos(north)
+    axes = (from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_KM * F.sin(north))
+    named = [axis.alias(name) for axis, name in zip(axes, AXES)]
+    return located.select("event_id", "event_datetime", *named, *kept)
+
+
+def distance_km(a: Column, b: Column) -> Column:
+    """The great-circle distance between two point structs."""
+    sine = F.sqrt(_squared_chord(a, b)) / (2 * EARTH_RADIUS_KM)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(sine, F.lit(1.0)))
+
+
+def box_of(side_km: float, duration: int) -> list[Column]:
+    """The grid box of a point, for boxes of a given side and a duration in microseconds."""
+    in_space = [F.floor(F.col(axis) / side_km) for axis in AXES]
+    numbers = [period_number("event_datetime", duration), *in_space]
+    return [number.alias(name) for number, name in zip(numbers, BOX)]
 
 
 @dataclass(frozen=True)
@@ -45,35 +62,29 @@ class Reach:
     box_scale: int = 1
 
     def covers(self, origin: Column, neighbour: Column) -> Column:
-        """The exact test, on two row structs."""
+        """The exact test, on two point structs."""
         delay = micros_between(origin["event_datetime"], neighbour["event_datetime"])
-        return delay.between(self.earliest, self.latest) & (
-            distance_km(origin, neighbour) <= self.km
-        )
+        chord = 2 * EARTH_RADIUS_KM * math.sin(self.km / (2 * EARTH_RADIUS_KM))
+        in_time = delay.between(self.earliest, self.latest)
+        return in_time & (_squared_chord(origin, neighbour) <= chord**2)
 
     def in_own_box(self, neighbours: DataFrame) -> DataFrame:
-        """Each row once, as the struct ``neighbour`` beside its box."""
+        """Each point once, as the struct ``neighbour`` beside its box."""
         box = box_of(self._side_km, self._duration)
-        return neighbours.select(
-            F.struct(*neighbours.columns).alias("neighbour"),
-            *[number.alias(name) for name, number in box.items()],
-        )
+        return neighbours.select(F.struct(*neighbours.columns).alias("neighbour"), *box)
 
     def in_reached_boxes(self, origins: DataFrame) -> DataFrame:
-        """Each row as the struct ``origin``, once per box it reaches: at most two on each axis."""
-        first, last = (
-            period_number(shifted("origin.event_datetime", limit), self._duration)
-            for limit in (self.earliest, self.latest)
-        )
-        spans = [F.sequence(first, last)]
+        """Each point as the struct ``origin``, once per box it reaches: at most two per axis."""
         radius = self.km + _MARGIN_KM
-        for axis in earth_centred_km(F.col("origin.latitude"), F.col("origin.longitude")):
-            low, high = (F.floor((axis + step) / self._side_km) for step in (-radius, radius))
-            spans.append(F.sequence(low, high))
-        reached = origins.select(F.struct(*origins.columns).alias("origin"))
-        for name, span in zip(BOX, spans):
-            reached = reached.withColumn(name, F.explode(span))
-        return reached
+        ends = [
+            [period_number(shifted("event_datetime", micros), self._duration)]
+            + [F.floor((F.col(axis) + km) / self._side_km) for axis in AXES]
+            for micros, km in ((self.earliest, -radius), (self.latest, radius))
+        ]
+        reached = origins
+        for name, first, last in zip(BOX, *ends):
+            reached = reached.withColumn(name, F.explode(F.sequence(first, last)))
+        return reached.select(F.struct(*origins.columns).alias("origin"), *BOX)
 
     @property
     def _side_km(self) -> float:
@@ -85,10 +96,7 @@ class Reach:
 
 
 def nearby(origins: DataFrame, neighbours: DataFrame, reach: Reach) -> DataFrame:
-    """One row of the structs ``origin`` and ``neighbour`` for each neighbour within reach.
-
-    Neighbours need an ``event_id``, by which crowded boxes are split among tasks.
-    """
+    """One row of the structs ``origin`` and ``neighbour`` for each two points within reach."""
     candidates = salted_join(
         reach.in_own_box(neighbours),
         reach.in_reached_boxes(origins),
@@ -98,3 +106,8 @@ def nearby(origins: DataFrame, neighbours: DataFrame, reach: Reach) -> DataFrame
     )
     within = reach.covers(F.col("origin"), F.col("neighbour"))
     return candidates.where(within).select("origin", "neighbour")
+
+
+def _squared_chord(a: Column, b: Column) -> Column:
+    x, y, z = (a[axis] - b[axis] for axis in AXES)
+    return x * x + y * y + z * z

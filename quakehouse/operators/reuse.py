@@ -47,13 +47,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters read without evaluating them again.
+    """Add or replace costly columns, such that later filters do not evaluate them again.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it. It
     cannot do that through a generator, so the columns come from a generator of one row.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(values)))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.parsing import event_identity, event_key
 from quakehouse.models.history import reading
-from quakehouse.models.raw import latest_events
+from quakehouse.models.raw import latest_validated_events
 from quakehouse.operators.joins import salted_join
 from quakehouse.operators.ordering import with_position
 from quakehouse.operators.reuse import cached, materialize
@@ -136,7 +136,7 @@ def impact(files: DataFrame, raw: DataFrame, dates: DateRange = ALL_DATES) -> Da
 
 def _replayed_events(judged: DataFrame) -> DataFrame:
     records = snapshots.snapshot_records(judged.where(F.col("state") == LOADABLE))
-    return latest_events(records, order=("source_file", "record_pos"))
+    return latest_validated_events(records, order=("source_file", "record_pos"))
 
 
 def _sightings_by_day(files: DataFrame) -> DataFrame:

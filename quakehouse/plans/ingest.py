@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.models.raw import LOAD_ORDER, latest_events, rejected
+from quakehouse.models.raw import LOAD_ORDER, latest_events, latest_validated_events, rejected
 from quakehouse.operators.reuse import cached
 from quakehouse.plans.warehouse import Warehouse
 from quakehouse.sources import polls, snapshots
@@ -78,4 +78,4 @@ def _live_events(judged: DataFrame) -> DataFrame:
         "source_file",
         F.col("polled_at").alias("ingestion_time"),
     )
-    return latest_events(records, order=("ingestion_time", "poll_id", "record_pos"))
+    return latest_validated_events(records, order=("ingestion_time", "poll_id", "record_pos"))

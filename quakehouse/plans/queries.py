@@ -14,7 +14,7 @@ from quakehouse.plans import backfill, ingest, refresh, runs
 from quakehouse.plans.refresh import RunOptions
 from quakehouse.plans.warehouse import Warehouse
 from quakehouse.sources.archives import SnapshotArchive
-from quakehouse.sources.dataset import Dataset
+from quakehouse.sources.dataset import RAW_TABLE, Dataset
 from quakehouse.sources.snapshots import DateRange
 
 REPLAY_DATES = DateRange(date(2025, 6, 10), date(2025, 6, 24))
@@ -151,7 +151,7 @@ def _empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def _warehouse_with_raw(data: Dataset) -> Warehouse:
     warehouse = _empty_warehouse(data.spark)
-    warehouse.raw.replace(data.raw_events())
+    warehouse.adopt_raw(data.location(RAW_TABLE))
     return warehouse
 
 

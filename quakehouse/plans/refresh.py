@@ -18,6 +18,7 @@ from quakehouse.models.raw import latest_events
 from quakehouse.models.staging import to_staging
 from quakehouse.models.summary import to_summary
 from quakehouse.plans.warehouse import EVENT_KEY, Warehouse
+from quakehouse.schemas import RAW_EVENTS
 from quakehouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,7 @@ DEFAULT_OPTIONS = RunOptions()
 
 def run_models(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """One model run: staging from raw, fact from staging, and a new summary from fact."""
+    warehouse.raw.create_if_missing(RAW_EVENTS)
     update_staging(warehouse, options)
     update_fact(warehouse, options)
     warehouse.summary.replace(to_summary(warehouse.fact.read(), options.clock, options.limits))
@@ -53,8 +55,8 @@ def run_models(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> N
 def update_staging(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Merge the raw rows ingested after staging's latest. Older ones need a full refresh."""
     rows, staging = to_staging(warehouse.raw.read()), warehouse.staging
-    if options.full_refresh:
-        staging.replace(rows)
+    if options.full_refresh or staging.is_empty():
+        staging.replace(rows, grouped=warehouse.raw.is_grouped())
     else:
         staging.upsert(rows.where(staging.is_past_mark("ingestion_time")), EVENT_KEY)
 
@@ -62,12 +64,12 @@ def update_staging(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS)
 def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Append, merge or rebuild the fact table, as the options say."""
     rows, fact = to_fact(warehouse.staging.read(), options.time_zone), warehouse.fact
-    if options.full_refresh:
-        fact.replace(rows)
+    if options.full_refresh or fact.is_empty():
+        fact.replace(rows, grouped=True)
     elif options.merge_late:
         fact.upsert(rows.where(fact.is_past_mark("ingestion_time")), EVENT_KEY)
     else:
-        fact.append(rows.where(fact.is_past_mark("event_datetime")))
+        fact.append(rows.where(fact.is_past_mark("event_datetime")), grouped=True)
 
 
 def with_behind_raw(staging: DataFrame, raw: DataFrame) -> DataFrame:

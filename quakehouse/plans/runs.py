@@ -59,7 +59,7 @@ def scheduled_run(
 ) -> Verdict:
     """The recurring job: ingest landed polls, run the models, test them and apply the gate."""
     ingest_polls(warehouse, landed, snapshot_folder)
-    return _model_and_judge(warehouse, options)
+    return model_and_judge(warehouse, options)
 
 
 def rebuild(
@@ -67,7 +67,7 @@ def rebuild(
 ) -> Verdict:
     """Recover a lost warehouse from the snapshots alone, which are only read."""
     replay(warehouse, files)
-    return _model_and_judge(warehouse, replace(options, full_refresh=True))
+    return model_and_judge(warehouse, replace(options, full_refresh=True))
 
 
 def run_report(warehouse: Warehouse) -> DataFrame:
@@ -92,7 +92,8 @@ def run_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _model_and_judge(warehouse: Warehouse, options: RunOptions) -> Verdict:
+def model_and_judge(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> Verdict:
+    """Run the models, then the assertions, and draw the verdict from both."""
     run_models(warehouse, options)
     failed_checks = run_checks(warehouse, options.clock)
     verdict = Verdict(failed_checks, warehouse.summary.read().first()["overall_status"])

@@ -23,6 +23,7 @@ class Warehouse:
         self.fact = Table(spark, f"{root}/fact", "event_datetime")
         self.summary = Table(spark, f"{root}/summary")
         self.check_results = Table(spark, f"{root}/check_results")
+        self.rule_results = Table(spark, f"{root}/rule_results")
         self.poll_problems = Table(spark, f"{root}/poll_problems", "polled_at")
         self.snapshot_problems = Table(spark, f"{root}/snapshot_problems")
         self.rejected_records = Table(spark, f"{root}/rejected_records", "ingestion_time")
@@ -31,6 +32,16 @@ class Warehouse:
         """Every table by name, whether or not it has been written yet."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    def register_views(self) -> None:
+        """Make the present content of every written table available to ``spark.sql`` by name."""
+        for name, table in self.tables().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
+    def adopt_raw(self, parquet_location: str) -> None:
+        """Start from an existing raw table in Parquet, which is only ever read."""
+        self.raw.adopt(parquet_location, RAW_EVENTS)
+
     def load_raw(self, events: DataFrame) -> None:
         """Merge one row per event into the raw table, which is created if it is missing.
 

@@ -77,6 +77,11 @@ def no_future(column: str, clock: datetime | None = None) -> RowAssertion:
     return RowAssertion("no_future", column, F.col(column) > shifted(instant(clock), HOUR))
 
 
+def sql_assertion(condition: str) -> RowAssertion:
+    """No row meets this Spark SQL condition."""
+    return RowAssertion("forbidden", condition, F.expr(condition))
+
+
 def standing_assertions(clock: datetime | None = None) -> dict[str, list[Assertion]]:
     """The fifteen assertions that follow every model run, by layer."""
     on_events = [unique("event_id"), *map(not_null, ("event_id", "event_datetime", "magnitude"))]

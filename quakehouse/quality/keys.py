@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quakehouse.functions.parsing import event_identity, event_key
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.joins import salted_join
+from quakehouse.operators.reuse import materialize
 
 
 def preference() -> Column:
@@ -18,7 +19,7 @@ def preference() -> Column:
 def key_aliases(events: DataFrame) -> DataFrame:
     """Map keys whose time and position are equal as values, if not as text, to a canonical key."""
     origin = ["event_datetime", "latitude", "longitude"]
-    placed = events.select("event_id", "ingestion_time", *origin).dropna(subset=origin)
+    placed = materialize(events.select("event_id", "ingestion_time", *origin)).dropna(subset=origin)
     groups = (
         placed.groupBy(*origin)
         .agg(

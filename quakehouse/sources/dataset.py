@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quakehouse import schemas
 from quakehouse.operators.frames import on_all_cores
 
+RAW_TABLE = "raw_earthquake"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -34,7 +36,7 @@ class Dataset:
 
     def raw_events(self) -> DataFrame:
         """The raw table, one row per event."""
-        return self._read("raw_earthquake", schemas.RAW_EVENTS)
+        return self._read(RAW_TABLE, schemas.RAW_EVENTS)
 
     def model_runs(self) -> DataFrame:
         """When the models ran."""
@@ -48,5 +50,9 @@ class Dataset:
         """Users' own assertions on the fact table."""
         return self._read("check_rules", schemas.CHECK_RULES)
 
+    def location(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.location(name))

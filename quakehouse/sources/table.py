@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from quakehouse.functions.times import utc_date
-from quakehouse.operators.frames import SchemaChange, conform, local_frame
+from quakehouse.operators.frames import SchemaChange, as_struct, conform, local_frame
 from quakehouse.operators.reuse import PARQUET_SETTINGS, cached
 from quakehouse.session import session_settings
 from quakehouse.storage import Folder
@@ -26,6 +26,14 @@ from quakehouse.storage import Folder
 log = logging.getLogger(__name__)
 
 _UNDATED = "undated"
+_ADOPTED = "adopted"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# A small change spends its time opening one file per day, so it too is shared among the cores.
+_WRITE_SETTINGS = {
+    **PARQUET_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+}
 
 
 @dataclass(frozen=True)
@@ -42,7 +50,11 @@ class Table:
     """A stored table, divided by the UTC day of ``day_column`` if one is given.
 
     Changes take an optional rising ``batch_id``. It is published with the rows, and a change whose
-    batch is already in the table does nothing, so that a repeated batch counts once.
+    batch is already in the table does nothing, so that a repeated batch counts once. ``grouped``
+    says that rows come straight from a table with the same days, and spares them a shuffle.
+
+    If rows arrive with other columns than the table has, the stored rows are carried over to the
+    new schema in the same change.
     """
 
     def __init__(self, spark: SparkSession, location: str, day_column: str | None = None):
@@ -56,6 +68,14 @@ class Table:
         """Whether anything, even an empty table, has been published."""
         return self._index().version > 0
 
+    def is_empty(self) -> bool:
+        """Whether the table is missing or has no data files."""
+        return not self._index().days
+
+    def is_grouped(self) -> bool:
+        """Whether all rows are stored by day, which adopted ones are not."""
+        return _ADOPTED not in self._index().days
+
     def holds_batch(self, batch_id: int | None) -> bool:
         """Whether this batch, or a later one, has been published."""
         latest = self._index().batch_id
@@ -63,13 +83,12 @@ class Table:
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The current rows, of all days or of an inclusive range. Later changes do not show."""
-        days = [
-            day
-            for day in self._index().days
-            if (first_day is None or day >= first_day.isoformat())
-            and (last_day is None or day <= last_day.isoformat())
-        ]
-        return self.read_days(days)
+        days = self._index().days
+        if first_day is None and last_day is None:
+            return self.read_days(days)
+        first, last = str(first_day or date.min), str(last_day or date.max)
+        rows = self.read_days([day for day in days if first <= day <= last or day == _ADOPTED])
+        return rows.where(self._day(rows).between(first, last))
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The current rows of the days that ``days_of`` named."""
@@ -77,14 +96,18 @@ class Table:
         if index.schema is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
         schema = StructType.fromJson(index.schema)
-        paths = [f"{self.location}/{path}" for day in days for path in index.days.get(day, ())]
+        paths = [self._resolve(path) for day in days for path in index.days.get(day, ())]
         if not paths:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Spark would list the folders with one task for each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).parquet(*paths)
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days of this table on which the rows fall. The calendar bounds their number."""
-        return {day for (day,) in rows.select(self._day(rows)).distinct().collect()}
+        days = {day for (day,) in rows.select(self._day(rows)).distinct().collect()}
+        return days | ({_ADOPTED} & self._index().days.keys())
 
     def is_past_mark(self, column: str) -> Column:
         """A filter for times strictly after the table's latest. An empty table takes every row.
@@ -92,21 +115,27 @@ class Table:
         The high-water mark is a literal, so Parquet statistics skip files that hold nothing new.
         """
         mark = None
-        if self._index().days:
+        if not self.is_empty():
             mark = self.read().agg(F.unix_micros(F.max(column))).first()[0]
         return F.lit(True) if mark is None else F.col(column) > F.timestamp_micros(F.lit(mark))
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Publish an empty table unless there is one."""
         if not self.exists():
-            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(self._index(), schema, {}, None)
+            self._publish(self._index(), as_struct(schema), {}, None)
+
+    def adopt(self, parquet_location: str, schema: StructType | str) -> None:
+        """Make existing Parquet data the content of the table, without copying or changing it.
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        The first merge rewrites it by day, and from then on the table no longer needs it.
+        """
+        location = Folder(self.spark, parquet_location).location
+        self._publish(self._index(), as_struct(schema), {_ADOPTED: [location]}, None)
+
+    def replace(self, rows: DataFrame, grouped: bool = False) -> None:
         """Make the rows the whole content of the table."""
-        if not self.holds_batch(batch_id):
-            base = self._index()
-            self._change(base, rows, base.days, batch_id)
+        base = self._index()
+        self._change(base, rows, base.days, None, grouped)
 
     def replace_days(
         self, days: Collection[str], rows: DataFrame, batch_id: int | None = None
@@ -115,31 +144,24 @@ class Table:
         if not self.holds_batch(batch_id):
             self._change(self._index(), rows, days, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, grouped: bool = False) -> None:
         """Add rows without rewriting any."""
-        self.replace_days((), rows, batch_id)
+        if not self.holds_batch(batch_id):
+            self._change(self._index(), rows, (), batch_id, grouped)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Insert rows, or wholly replace the stored rows with their keys. Keys must be unique.
 
-        Only the days that gain or lose a row are rewritten. Unless the day is part of the key, the
-        stored key column is searched too, since a new version may fall on another day.
+        Only the days that gain or lose a row are rewritten.
         """
-        if self.holds_batch(batch_id):
-            return
         base = self._index()
         if not base.days:
-            self._change(base, rows, (), batch_id)
-            return
-        with cached(rows):
-            new_keys = rows.select(*keys)
-            touched = rows
-            if self.day_column and self.day_column not in keys:
-                replaced = self.read().join(new_keys, list(keys), "left_semi")
-                touched = rows.select(self.day_column).union(replaced.select(self.day_column))
-            days = self.days_of(touched)
-            kept = self.read_days(days).join(new_keys, list(keys), "left_anti")
-            self._change(base, conform(kept, rows.schema).union(rows), days, batch_id)
+            self.append(rows, batch_id)
+        elif not self.holds_batch(batch_id):
+            with cached(rows):
+                days = self.days_of(self._touched_by(rows, keys))
+                kept = self.read_days(days).join(rows.select(*keys), list(keys), "left_anti")
+                self._change(base, conform(kept, rows.schema).union(rows), days, batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier states and of stopped jobs, which a retention job may reclaim."""
@@ -151,8 +173,20 @@ class Table:
         ]
         return [f"{self.location}/{path}" for path in written if path not in current]
 
+    def _touched_by(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The new rows, and the stored rows they replace if those could lie on other days."""
+        if self.day_column in (None, *keys) or set(self._index().days) == {_ADOPTED}:
+            return rows
+        replaced = self.read().join(rows.select(*keys), list(keys), "left_semi")
+        return rows.select(self.day_column).union(replaced.select(self.day_column))
+
     def _change(
-        self, base: _Index, rows: DataFrame, dropped: Collection[str], batch_id: int | None
+        self,
+        base: _Index,
+        rows: DataFrame,
+        dropped: Collection[str],
+        batch_id: int | None,
+        grouped: bool = False,
     ) -> None:
         days = {day: list(paths) for day, paths in base.days.items() if day not in dropped}
         if days and (change := SchemaChange.between(StructType.fromJson(base.schema), rows.schema)):
@@ -160,9 +194,11 @@ class Table:
             rows, days = conform(self.read_days(days), rows.schema).union(rows), {}
 
         target = f"data/{base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        # Rebalancing merges quiet days into one task and splits a crowded day among many.
-        dated = rows.withColumn("utc_day", self._day(rows)).hint("rebalance", "utc_day")
-        with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+        dated = rows.withColumn("utc_day", self._day(rows))
+        if not grouped:
+            # Rebalancing merges quiet days into one task and splits a crowded day among many.
+            dated = dated.hint("rebalance", *(["utc_day"] if self.day_column else []))
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             dated.write.partitionBy("utc_day").parquet(f"{self.location}/{target}")
         for name in self._day_folders(target):
             days.setdefault(name.removeprefix("utc_day="), []).append(f"{target}/{name}")
@@ -191,6 +227,9 @@ class Table:
         day = F.col(self.day_column) if is_date else utc_date(self.day_column)
         return F.coalesce(day.cast("string"), F.lit(_UNDATED))
 
+    def _resolve(self, path: str) -> str:
+        return f"{self.location}/{path}" if path.startswith("data/") else path
+
     def _day_folders(self, change: str) -> list[str]:
         return [name for name in self._folder.names(change) if name.startswith("utc_day=")]
 

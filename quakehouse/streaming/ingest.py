@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quakehouse.plans.refresh import DEFAULT_OPTIONS, RunOptions
-from quakehouse.plans.runs import Verdict, scheduled_run
+from quakehouse.plans.runs import Verdict, model_and_judge, scheduled_run
 from quakehouse.plans.warehouse import Warehouse
 from quakehouse.streaming.landing import drain
 
@@ -13,17 +13,17 @@ def ingest_stream(
     landed: DataFrame,
     snapshot_folder: str,
     options: RunOptions = DEFAULT_OPTIONS,
-) -> Verdict | None:
+) -> Verdict:
     """Take each new batch of polls through snapshots, raw, the models and the assertions.
 
-    Returns the verdict after the last batch, or ``None`` if nothing had landed. All state is in the
-    warehouse, whose steps replace by key, so a repeated batch changes nothing. Polls should land in
-    time order, because staging takes only what is newer than its latest row.
+    All state is in the warehouse, whose steps replace by key, so a repeated batch changes nothing.
+    Polls should land in time order, because staging takes only what is newer than its latest row.
+    If nothing has landed the warehouse is judged all the same, since that is when it goes stale.
     """
-    verdicts: list[Verdict | None] = [None]
+    verdicts = []
 
     def store(polls: DataFrame, _: int) -> None:
         verdicts.append(scheduled_run(warehouse, polls, snapshot_folder, options))
 
     drain(landed, warehouse.root, store)
-    return verdicts[-1]
+    return verdicts[-1] if verdicts else model_and_judge(warehouse, options)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quakehouse.analytics.aftershocks import plausible
 from quakehouse.analytics.areas import in_cells
 from quakehouse.functions.classes import is_major
 from quakehouse.functions.geo import CELL
 from quakehouse.functions.times import HOUR, SECOND, micros_between, period_number, shifted
-from quakehouse.models.staging import to_staging
-from quakehouse.operators.proximity import BOX, Reach
+from quakehouse.models.staging import plausible, to_staging
+from quakehouse.operators.proximity import BOX, Reach, as_points
 from quakehouse.sources.table import Table
 from quakehouse.streaming.landing import drain
 
@@ -65,8 +64,8 @@ def watch_aftershocks(
 ) -> Table:
     """Append each pair of a major earthquake and a sizeable follower as soon as both have arrived."""
     table = Table(raw.sparkSession, f"{folder}/aftershock_watch")
-    shocks, magnitude = plausible(to_staging(raw)), F.col("magnitude")
-    mainshock, follower = F.col("origin"), F.col("neighbour")
+    shocks = as_points(plausible(to_staging(raw)), "magnitude")
+    magnitude, mainshock, follower = F.col("magnitude"), F.col("origin"), F.col("neighbour")
     mainshocks = reach.in_reached_boxes(shocks.where(is_major(magnitude))).withColumn(
         "share", F.explode(F.lit(list(range(_WATCH_SHARES))))
     )
