@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakehouse.functions.classes import depth_category
 from quakehouse.functions.geo import CELL, EARTH_RADIUS_KM, map_cell
 from quakehouse.operators.reuse import materialize
 
@@ -49,7 +50,7 @@ class DepthModel:
         return cls(cells, *coarsest.agg(median, F.min("low"), F.max("high")).first())
 
     def predict(self, located: DataFrame) -> DataFrame:
-        """Add ``predicted_depth_km``, which is null only if nothing was learned."""
+        """Add ``predicted_depth_km`` and ``predicted_category``, null only if nothing was learned."""
         placed, estimates = located, []
         for number, level in enumerate(LEVELS):
             estimates.append(f"_median_{number}")
@@ -60,7 +61,12 @@ class DepthModel:
             placed = placed.join(F.broadcast(medians), list(CELL), "left").drop(*CELL)
         best = F.coalesce(*estimates, _number(self.median))
         within_range = F.least(F.greatest(best, _number(self.shallowest)), _number(self.deepest))
-        return placed.withColumn("predicted_depth_km", within_range).drop(*estimates)
+        depth = F.col("predicted_depth_km")
+        return (
+            placed.withColumn("predicted_depth_km", within_range)
+            .withColumn("predicted_category", F.when(depth.isNotNull(), depth_category(depth)))
+            .drop(*estimates)
+        )
 
     def errors(self, predicted: DataFrame) -> dict[str, float | None]:
         """The mean absolute error of predictions, beside that of always saying the median."""

@@ -2,23 +2,25 @@
 
 The expected count in a cell and step is a steady background plus what recent events nearby
 trigger. As in Marsan and Lengliné (2008), the triggering has no assumed shape: it has one weight
-for each size of event, band of delays, and own or adjacent cell. Events are counted per cell and
-step first, so all later work is bounded by the map and the calendar.
+for each size of event, band of delays, and own or adjacent cell. Background and triggered events
+each have their own mix of magnitude classes. Events are counted per cell and step first, so all
+later work is bounded by the map and the calendar.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.analytics.areas import in_cells
 from quakehouse.functions.classes import MAGNITUDE_CLASSES
-from quakehouse.functions.geo import CELL, neighbourhood
+from quakehouse.functions.geo import CELL, MONITORED_AREA, neighbourhood
 from quakehouse.functions.times import DAY, HOUR, instant, period_number, shifted
+from quakehouse.learning.poisson import fit_weights
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
 
@@ -33,27 +35,28 @@ DELAY_BANDS = ((1, 1), (2, 4), (5, 12), (13, 28))
 # Where an event acts, and over how many cells.
 RINGS = {"own": 1, "adjacent": 8}
 
-_MEMORY_STEPS = DELAY_BANDS[-1][1]
+# The terms of the rate are a floor, the long-run rate of each ring, and then the triggers.
+_STEADY_TERMS = 1 + len(RINGS)
 _TRIGGERS = tuple(product(range(len(SIZES)), DELAY_BANDS, RINGS))
+
+_MEMORY_STEPS = DELAY_BANDS[-1][1]
 _CASCADE_RADIUS = 4
-_MAX_NEWTON_STEPS = 30
+_MIXING_STEPS = 300
 
 
 @dataclass(frozen=True)
 class SelfExcitingModel:
-    """A fitted model. ``counts`` are the events per cell, step and class before ``origin_step``.
+    """A fitted model.
 
-    ``background`` weighs the long-run rate of the own and of the adjacent cells. ``triggering``
-    holds expected events per step and cell, indexed by size, delay band and ring.
+    ``counts`` holds the events per cell, class and ``age`` in steps before ``origin_step``.
+    ``class_mix`` has the shares of the magnitude classes among background and triggered events.
     """
 
     counts: DataFrame
     origin_step: int
     catalog_steps: int
-    class_shares: dict[str, float]
-    floor: float
-    background: np.ndarray
-    triggering: np.ndarray
+    weights: np.ndarray
+    class_mix: np.ndarray
 
     @classmethod
     def fit(cls, events: DataFrame, origin: datetime | None = None) -> "SelfExcitingModel":
@@ -63,8 +66,7 @@ class SelfExcitingModel:
         taken to the nearest step.
         """
         moment = instant(origin) if origin else F.max("ingestion_time")
-        nearest_step = period_number(shifted(moment, STEP // 2), STEP)
-        origin_step = events.agg(nearest_step).first()[0] or 0
+        origin_step = events.agg(period_number(shifted(moment, STEP // 2), STEP)).first()[0] or 0
         counts = materialize(
             in_cells(events.where("magnitude_valid"), CELLS_PER_DEGREE)
             .withColumn("age", origin_step - period_number("event_datetime", STEP))
@@ -73,115 +75,126 @@ class SelfExcitingModel:
             .agg(F.count("*").alias("events"))
             .withColumn("size", _size_of(F.col("magnitude_category")))
         )
-        by_class = counts.groupBy("magnitude_category").agg(F.sum("events"), F.max("age")).collect()
-        total = sum(row[1] for row in by_class)
-        steps = max((row[2] for row in by_class), default=1)
-        weights = np.zeros(1 + len(RINGS) + len(_TRIGGERS))
-        if total:
-            weights = _maximize_likelihood(_design(counts, steps), _exposures(counts, steps), total)
-        return cls(
-            counts,
-            origin_step,
-            steps,
-            class_shares={name: events / total for name, events, _ in sorted(by_class)},
-            floor=weights[0],
-            background=weights[1 : 1 + len(RINGS)],
-            triggering=weights[1 + len(RINGS) :].reshape(len(SIZES), len(DELAY_BANDS), len(RINGS)),
-        )
+        total, steps = counts.agg(F.sum("events"), F.max("age")).first()
+        if not total:
+            nothing = np.zeros(_STEADY_TERMS + len(_TRIGGERS))
+            return cls(counts, origin_step, 1, nothing, np.zeros((2, len(MAGNITUDE_CLASSES))))
+        design = _design(counts, steps)
+        weights = fit_weights(design, _exposures(counts, steps), total)
+        return cls(counts, origin_step, steps, weights, _class_mix(counts, design, weights))
 
     def offspring(self) -> dict[tuple[str, ...], float]:
         """How many events an event of each size triggers directly in later steps."""
         return dict(zip(SIZES, (self._kernel().sum(axis=1) @ list(RINGS.values())).tolist()))
 
     def forecast(self) -> DataFrame:
-        """Expected events, and the chance of any, per cell and magnitude class for the next week."""
-        spark, counts = self.counts.sparkSession, self.counts
-        # What drives the coming week. Sources are numbered as in ``_footprints``.
+        """Expected events per cell and magnitude class in the next week, and the triggered part."""
+        counts = self.counts
+        # What drives the coming week, numbered as in ``_footprints``.
+        floor = _covered_cells(counts).withColumns({"source": F.lit(0), "amount": F.lit(1.0)})
+        long_run = counts.groupBy(*CELL).agg(F.lit(1), F.sum("events") / self.catalog_steps)
         recent = counts.where(F.col("age") <= _MEMORY_STEPS).select(
-            *CELL, (1 + F.col("size") * _MEMORY_STEPS + F.col("age")).alias("source"), "events"
+            *CELL, 1 + F.col("size") * _MEMORY_STEPS + F.col("age"), "events"
         )
-        steady = counts.groupBy(*CELL).agg(F.lit(1), F.sum("events") / self.catalog_steps)
-        floor = _active_cells(counts).select(*CELL, F.lit(0), F.lit(1))
-
-        footprints = self._footprints()
-        offsets = [
-            (source, north - _CASCADE_RADIUS, east - _CASCADE_RADIUS, footprints[source, north, east])
-            for source, north, east in np.argwhere(footprints > 0).tolist()
-        ]
-        spread = local_frame(spark, offsets, "source BIGINT, north INT, east INT, yield DOUBLE")
+        kinds = ("background", "triggered")
         totals = (
-            recent.union(steady)
-            .union(floor)
-            .join(F.broadcast(spread), "source")
+            floor.union(long_run)
+            .union(recent)
+            .join(F.broadcast(self._footprint_table()), "source")
             .groupBy(
                 (F.col("cell_lat") + F.col("north")).alias("cell_lat"),
                 (F.col("cell_lon") + F.col("east")).alias("cell_lon"),
             )
-            .agg(F.sum(F.col("events") * F.col("yield")).alias("total"))
-            .join(_active_cells(counts), list(CELL), "left_semi")
+            .agg(*[F.sum(F.col("amount") * F.col(kind)).alias(kind) for kind in kinds])
+            .where(F.col("background") > 0)
         )
-        shares = F.map_from_arrays(
-            F.lit(list(MAGNITUDE_CLASSES)),
-            F.lit([self.class_shares.get(name, 0.0) for name in MAGNITUDE_CLASSES]),
-        )
-        expected = F.col("total") * F.col("share")
-        return (
-            totals.select("*", F.explode(shares).alias("magnitude_category", "share"))
-            .where(expected > 0)
-            .select(
-                F.lit(CELLS_PER_DEGREE).alias("cells_per_degree"),
-                *CELL,
-                "magnitude_category",
-                F.timestamp_micros(F.lit(self.origin_step * STEP)).alias("week_start"),
-                expected.alias("expected_events"),
-                (-F.expm1(-expected)).alias("probability_of_any"),
+        by_class = [
+            F.struct(
+                F.lit(name).alias("magnitude_category"),
+                (F.col("background") * steady + F.col("triggered") * extra).alias("expected_events"),
+                (F.col("triggered") * extra).alias("expected_triggered"),
             )
-        )
+            for name, steady, extra in zip(MAGNITUDE_CLASSES, *self.class_mix.tolist())
+        ]
+        return totals.select(
+            F.timestamp_micros(F.lit(self.origin_step * STEP)).alias("week_start"),
+            F.lit(CELLS_PER_DEGREE).alias("cells_per_degree"),
+            *CELL,
+            F.inline(F.array(*by_class)),
+        ).where(F.col("expected_events") > 0)
 
     def _kernel(self) -> np.ndarray:
         """The triggering weights by size, delay in steps less one, and ring."""
-        return np.repeat(self.triggering, [last - first + 1 for first, last in DELAY_BANDS], axis=1)
+        by_band = self.weights[_STEADY_TERMS:].reshape(len(SIZES), len(DELAY_BANDS), len(RINGS))
+        return np.repeat(by_band, [last - first + 1 for first, last in DELAY_BANDS], axis=1)
+
+    def _footprint_table(self) -> DataFrame:
+        """The footprints as rows. Their number is fixed by the shape of the model."""
+        both = np.stack(self._footprints(), axis=-1)
+        rows = [
+            (source, north - _CASCADE_RADIUS, east - _CASCADE_RADIUS, *both[source, north, east])
+            for source, north, east in np.argwhere(both.any(axis=-1)).tolist()
+        ]
+        schema = "source BIGINT, north INT, east INT, background DOUBLE, triggered DOUBLE"
+        return local_frame(self.counts.sparkSession, rows, schema)
 
-    def _footprints(self) -> np.ndarray:
-        """The week's expected events around one unit of each source, with all that they trigger.
+    def _footprints(self) -> tuple[np.ndarray, np.ndarray]:
+        """The week's background and triggered events around one unit of each source.
 
-        The model is the same everywhere, so the cascade is worked out once on a small stencil. The
-        sources are the floor, the long-run rate, and one event of each size and age.
+        The model is the same everywhere, so the cascade of all generations is worked out once on a
+        small stencil. The sources are the floor, the long-run rate, and an event of each size and
+        age. Axes are t for time, s for source, r for ring, and n and e for north and east.
         """
         kernel = np.pad(self._kernel(), ((0, 0), (0, HORIZON_STEPS), (0, 0)))
-        size_shares = [sum(self.class_shares.get(name, 0) for name in size) for size in SIZES]
-        typical = np.tensordot(size_shares, kernel, 1)
-        direct = np.array(
-            [np.tile(steady, (HORIZON_STEPS, 1)) for steady in ([self.floor, 0], self.background)]
-            + [size[age : age + HORIZON_STEPS] for size in kernel for age in range(_MEMORY_STEPS)]
-        )
+        in_size = np.array([[name in size for size in SIZES] for name in MAGNITUDE_CLASSES])
+        mean_kernels = np.tensordot(self.class_mix @ in_size, kernel, 1)
 
-        def by_ring(maps: np.ndarray) -> np.ndarray:
-            padded = np.pad(maps, ((0, 0), (1, 1), (1, 1)))
-            blocks = np.lib.stride_tricks.sliding_window_view(padded, (3, 3), axis=(1, 2))
-            return np.stack([maps, np.maximum(blocks.sum(axis=(-2, -1)) - maps, 0)])
+        steady = [[self.weights[0], 0], self.weights[1:_STEADY_TERMS]]
+        direct = [np.tile(weights, (HORIZON_STEPS, 1)) for weights in steady] + [
+            of_size[age : age + HORIZON_STEPS] for of_size in kernel for age in range(_MEMORY_STEPS)
+        ]
+        one_cell = np.pad([[1.0]], _CASCADE_RADIUS)[None]
+        background = np.einsum("str,rne->tsne", direct, _ring_sums(one_cell)[:, 0])
+        triggered = background.copy()
+        background[:, len(steady) :] = triggered[:, : len(steady)] = 0
 
-        centre = np.pad([[[1.0]]], ((0, 0), *[(_CASCADE_RADIUS,) * 2] * 2))
-        rates = np.einsum("str,rne->tsne", direct, by_ring(centre)[:, 0])
-        for step in range(HORIZON_STEPS - 1):
-            remaining = typical[: HORIZON_STEPS - step - 1]
-            rates[step + 1 :] += np.einsum("tr,rsne->tsne", remaining, by_ring(rates[step]))
-        return rates.sum(axis=0)
+        for step in range(1, HORIZON_STEPS):
+            for parents, mean_kernel in zip((background, triggered), mean_kernels):
+                delays, rings = mean_kernel[: HORIZON_STEPS - step], _ring_sums(parents[step - 1])
+                triggered[step:] += np.einsum("tr,rsne->tsne", delays, rings)
+        return background.sum(axis=0), triggered.sum(axis=0)
+
+
+def _ring_sums(maps: np.ndarray) -> np.ndarray:
+    """For a stack of maps: each cell's own value, and the sum of the eight around it."""
+    padded = np.pad(maps, ((0, 0), (1, 1), (1, 1)))
+    blocks = np.lib.stride_tricks.sliding_window_view(padded, (3, 3), axis=(1, 2))
+    return np.stack([maps, np.maximum(blocks.sum(axis=(-2, -1)) - maps, 0)])
 
 
 def _size_of(category: Column) -> Column:
     return F.coalesce(*[F.when(category.isin(*names), size) for size, names in enumerate(SIZES)])
 
 
-def _active_cells(counts: DataFrame) -> DataFrame:
-    """The cells that the model covers: those with an event, and their neighbours."""
-    return counts.select(*CELL).distinct().select(neighbourhood()).select(*CELL).distinct()
+def _covered_cells(counts: DataFrame) -> DataFrame:
+    """The cells that the model covers: the monitored area, and wherever an event was or was near."""
+    area = MONITORED_AREA
+
+    def cells_between(low: float, high: float) -> Column:
+        return F.explode(F.sequence(*[F.lit(math.floor(e * CELLS_PER_DEGREE)) for e in (low, high)]))
+
+    monitored = (
+        counts.sparkSession.range(1)
+        .select(cells_between(area.south, area.north).alias("cell_lat"))
+        .withColumn("cell_lon", cells_between(area.west, area.east))
+    )
+    return counts.select(neighbourhood()).select(*CELL).union(monitored).distinct()
 
 
 def _design(counts: DataFrame, steps: int) -> DataFrame:
-    """For each cell and step that has events: their number, then the value of every term."""
+    """For each cell and step that has events: their number, and the value of every term."""
 
-    def inputs(ring: str, size: int) -> Column:
+    def felt_from(ring: str, size: int) -> Column:
         matches = (F.col("is_home") == (ring == "own")) & (F.col("size") == size)
         return F.sum(F.when(matches, F.col("events")).otherwise(0)).alias(f"{ring}_{size}")
 
@@ -189,7 +202,7 @@ def _design(counts: DataFrame, steps: int) -> DataFrame:
     exposed = (
         counts.select(neighbourhood(), "age", "size", "events")
         .groupBy(*CELL, "age")
-        .agg(*[inputs(ring, size) for ring in RINGS for size in sizes])
+        .agg(*[felt_from(ring, size) for ring in RINGS for size in sizes])
         .withColumns({ring: sum(F.col(f"{ring}_{size}") for size in sizes) for ring in RINGS})
     )
     cell = Window.partitionBy(*CELL).orderBy("age")
@@ -200,61 +213,48 @@ def _design(counts: DataFrame, steps: int) -> DataFrame:
         F.coalesce(F.sum(f"{ring}_{size}").over(cell.rangeBetween(*band)), F.lit(0))
         for size, band, ring in _TRIGGERS
     ]
-    terms = F.array(F.lit(1.0), *long_run, *triggers)
-    return materialize(exposed.select("own", terms.alias("terms")).where(F.col("own") > 0))
+    terms = F.array(F.lit(1.0), *long_run, *triggers).alias("terms")
+    design = exposed.select(*CELL, "age", F.col("own").alias("events"), terms)
+    return materialize(design.where(F.col("events") > 0))
 
 
 def _exposures(counts: DataFrame, steps: int) -> np.ndarray:
     """Each term summed over all cells and steps, the many empty ones included."""
+    later_steps = F.least(F.col("age") - 1, F.lit(_MEMORY_STEPS))
+    sizes, later, events = np.array(counts.groupBy("size", later_steps).sum("events").collect()).T
+    triggers = [
+        (events * np.clip(later - first + 1, 0, last - first + 1))[sizes == size].sum() * RINGS[ring]
+        for size, (first, last), ring in _TRIGGERS
+    ]
+    long_run = [events.sum() * cells for cells in RINGS.values()]
+    return np.array([_covered_cells(counts).count() * steps, *long_run, *triggers], float)
+
+
+def _class_mix(counts: DataFrame, design: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The class shares of background and of triggered events, by expectation maximization.
 
-    def steps_in_catalog(first: int, last: int) -> Column:
-        return F.greatest(F.least(F.col("age") - 1, F.lit(last)) - first + 1, F.lit(0))
-
-    events = F.col("events")
-    sums = counts.agg(
-        *[F.sum(events) * cells for cells in RINGS.values()],
-        *[
-            F.sum(F.when(F.col("size") == size, events * steps_in_catalog(*band))) * RINGS[ring]
-            for size, band, ring in _TRIGGERS
-        ],
-    ).first()
-    return np.array([_active_cells(counts).count() * steps, *[value or 0 for value in sums]], float)
-
-
-def _maximize_likelihood(design: DataFrame, exposures: np.ndarray, total: int) -> np.ndarray:
-    """Non-negative Poisson weights by Newton's method, with one pass over the design per step."""
-    live = np.flatnonzero(exposures)
-    weights = np.zeros(len(exposures))
-    weights[live] = total / len(live) / exposures[live]
-    for _ in range(_MAX_NEWTON_STEPS):
-        score, curvature = _derivatives(design, weights)
-        slope = score - exposures
-        # Coordinate descent on the quadratic model. A weight may fall tenfold per step at most,
-        # which keeps every rate positive.
-        move = np.zeros(len(weights))
-        for term in np.tile(live, 100):
-            pull, bend = slope[term] - curvature[term] @ move, curvature[term, term]
-            move[term] = max(move[term] + pull / bend if bend else -np.inf, -0.9 * weights[term])
-        weights += move
-        if slope @ move < 1e-4 * total:
-            break
-    return weights
-
-
-def _derivatives(design: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and the negated Hessian of the sum of ``events * log(rate)``."""
-    width = len(weights)
-
-    def partial_sums(batches):
-        sums = np.zeros((width + 1, width))
-        for batch in batches:
-            events = batch["own"].to_numpy()
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, width)
-            relative = terms / (terms @ weights)[:, None]
-            sums += np.vstack([events @ relative, relative.T * events @ relative])
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
-
-    parts = design.mapInArrow(partial_sums, "entry BIGINT, value DOUBLE")
-    entries = sorted(parts.groupBy("entry").agg(F.sum("value")).collect())
-    sums = np.array([value for _, value in entries]).reshape(width + 1, width)
-    return sums[0], sums[1:]
+    It runs on counts per class and per percent chance of having been triggered.
+    """
+    parts = F.zip_with("terms", F.lit(weights.tolist()), lambda term, weight: term * weight)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    chance = F.round(1 - total(F.slice(parts, 1, _STEADY_TERMS)) / total(parts), 2)
+    tallies = (
+        counts.join(design.select(*CELL, "age", chance.alias("chance")), [*CELL, "age"])
+        .groupBy("chance")
+        .pivot("magnitude_category", list(MAGNITUDE_CLASSES))
+        .sum("events")
+        .fillna(0)
+    )
+    table = np.array(tallies.collect())
+    prior, events = np.array([1 - table[:, :1], table[:, :1]]), table[:, 1:]
+    overall = events.sum(axis=0) / events.sum()
+    mix = np.array([overall, overall])
+    for _ in range(_MIXING_STEPS):
+        joint = prior * mix[:, None]
+        # One more event of the overall mix keeps a kind without events defined.
+        mix = (events * joint / np.maximum(joint.sum(axis=0), 1e-300)).sum(axis=1) + overall
+        mix /= mix.sum(axis=1, keepdims=True)
+    return mix

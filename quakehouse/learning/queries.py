@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakehouse.functions.classes import depth_category, depth_usable
+from quakehouse.functions.classes import depth_usable
 from quakehouse.functions.times import instant, utc
 from quakehouse.learning.decay import decay_exponents
 from quakehouse.learning.depths import DepthModel
@@ -68,7 +68,7 @@ def depth_imputation(
             "depth_km",
             F.when(is_known, "holdout").otherwise("imputed").alias("row_role"),
             "predicted_depth_km",
-            depth_category(F.col("predicted_depth_km")).alias("predicted_category"),
+            "predicted_category",
         )
     )
     log.info("Mean absolute holdout errors in km: %s", model.errors(predicted.where(is_known)))
