@@ -53,9 +53,10 @@ def unusually_active_days(
     )
     first_judged = F.date_add(days.agg(F.min("event_date")).scalar(), baseline_days)
     cell_days = Window.partitionBy(*CELL).orderBy(F.unix_date("event_date"))
-    baseline = F.coalesce(F.sum("events").over(cell_days.rangeBetween(-baseline_days, -1)), F.lit(0))
+    before = F.sum("events").over(cell_days.rangeBetween(-baseline_days, -1))
+    baseline = F.coalesce(before, F.lit(0)).alias("baseline_events")
     return (
-        days.select(*CELL, "event_date", "events", baseline.alias("baseline_events"), "max_magnitude")
+        days.select(*CELL, "event_date", "events", baseline, "max_magnitude")
         .where(F.col("event_date") >= first_judged)
         .where(F.col("events") >= min_events)
         .where(baseline_days * F.col("events") > factor * F.col("baseline_events"))
@@ -99,6 +100,33 @@ def gutenberg_richter(
     )
 
 
+def completeness_limits(events: DataFrame, min_events: int = 50, margin: int = 2) -> DataFrame:
+    """Per one-degree cell, the magnitude from which no events are missed, and the b-value above it.
+
+    Smaller events are always more frequent, so where the counts stop rising, some go undetected.
+    That point is raised by ``margin`` steps (maximum curvature; Woessner and Wiemer, 2005).
+    """
+    steps_per_unit = round(1 / MAGNITUDE_STEP)
+    step, count, lowest = F.col("step"), F.col("count"), F.col("lowest")
+    most_frequent = Window.partitionBy(*CELL).orderBy(count.desc(), step)
+    complete = F.when(step >= lowest, count).otherwise(0)
+    mean_excess = F.try_divide(F.sum(complete * (step - lowest + 0.5)), F.sum(complete))
+    return (
+        in_cells(events.where("magnitude_valid"), 1)
+        .groupBy(*CELL, F.floor(F.col("magnitude") * steps_per_unit + 0.5).alias("step"))
+        .count()
+        .withColumn("lowest", F.first(step).over(most_frequent) + margin)
+        .groupBy(*CELL)
+        .agg(
+            F.sum(count).alias("events"),
+            (F.max(lowest) / steps_per_unit).alias("completeness_magnitude"),
+            F.sum(complete).alias("complete_events"),
+            (steps_per_unit * math.log10(math.e) / mean_excess).alias("b_value"),
+        )
+        .where(F.col("events") >= min_events)
+    )
+
+
 def dense_zones(
     events: DataFrame, cells_per_degree: int = 8, min_events: int = 3, one_part_in: int = 20_000
 ) -> DataFrame:

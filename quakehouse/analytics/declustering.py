@@ -53,22 +53,28 @@ def find_parents(events: DataFrame, cells_per_degree: int, window: int) -> DataF
     listed = materialize(placed).select(neighbourhood(), "micros", "magnitude", "event_id")
     in_order = listed.repartitionByRange(*order).sortWithinPartitions(*order)
     swept = materialize(in_order.mapInArrow(_sweeper(window), _SWEPT))
+    settled = swept.where(F.col("role") == "settled").select("event_id", "parent_id")
+    return settled.unionByName(_parents_across_cuts(swept, window))
 
+
+def _parents_across_cuts(swept: DataFrame, window: int) -> DataFrame:
+    """The parents of the ``open`` events, chosen among the ``peak`` rows of other tasks."""
     role, period = F.col("role"), F.floor(F.col("micros") / window)
-    still_open = swept.where(role == "open").select(*CELL, "micros", "magnitude", "event_id")
+    still_open = swept.where(role == "open").withColumn("period", period)
     peaks = swept.where(role == "peak").select(
         *CELL,
         F.struct("micros", "magnitude", "event_id").alias("peak"),
         F.explode(F.array(period, period + 1)).alias("period"),
     )
-    age, excess = F.col("micros") - F.col("peak.micros"), F.col("peak.magnitude") - F.col("magnitude")
-    preference = F.struct(age.alias("age"), (-F.col("peak.magnitude")).alias("size"), "peak.event_id")
-    settled_late = (
-        salted_join(still_open.withColumn("period", period), peaks, [*CELL, "period"], "event_id", "left")
+    peak = F.col("peak")
+    age = F.col("micros") - peak["micros"]
+    is_candidate = age.between(1, window) & (peak["magnitude"] > F.col("magnitude"))
+    latest_then_largest = F.struct(age, -peak["magnitude"], peak["event_id"].alias("event_id"))
+    return (
+        salted_join(still_open, peaks, [*CELL, "period"], spread_by="event_id", how="left")
         .groupBy("event_id")
-        .agg(F.min(F.when(age.between(1, window) & (excess > 0), preference))["event_id"])
+        .agg(F.min(F.when(is_candidate, latest_then_largest))["event_id"].alias("parent_id"))
     )
-    return swept.where(role == "settled").select("event_id", "parent_id").union(settled_late)
 
 
 def _cell_and_minute(cells_per_degree: int) -> Column:
@@ -79,7 +85,10 @@ def _cell_and_minute(cells_per_degree: int) -> Column:
 
 
 def _sweeper(window: int):
-    """The function that sweeps one sorted partition, holding one Arrow batch at a time."""
+    """The function that sweeps one sorted partition, holding one Arrow batch at a time.
+
+    Its helpers are nested so that they travel with it, and executors need not have this package.
+    """
 
     def nearest_larger(magnitude, starts_cell):
         """For each row, the nearest row above it in its cell with a larger magnitude, or -1."""
@@ -96,27 +105,31 @@ def _sweeper(window: int):
         return with_parents.append_column("role", pa.array(roles, pa.string()))
 
     def sweep(batches):
-        peaks, first_row = None, None
+        peaks, first = None, None
         for batch in batches:
+            # The peaks of the batch before are all that this one needs to know of it.
             rows = batch if peaks is None else pa.concat_batches([peaks, batch])
             lat, lon, micros, magnitude = (
                 rows[name].to_numpy() for name in ("cell_lat", "cell_lon", "micros", "magnitude")
             )
-            first_row = first_row or (lat[0], lon[0], micros[0])
+            first = first or (lat[0], lon[0], micros[0])
+            near_start, near_end = (
+                (lat == row_lat) & (lon == row_lon) & (np.abs(micros - row_micros) <= window)
+                for row_lat, row_lon, row_micros in (first, (lat[-1], lon[-1], micros[-1]))
+            )
             above = nearest_larger(magnitude, np.r_[True, (np.diff(lat) | np.diff(lon)) != 0])
-
             has_parent = (above >= 0) & (micros - micros[above] <= window)
-            near_cut = (lat == first_row[0]) & (lon == first_row[1]) & (micros - first_row[2] <= window)
+
             is_due = rows["is_home"].to_numpy(zero_copy_only=False)
             is_due[: len(rows) - len(batch)] = False
             parents = rows["event_id"].take(pa.array(above[is_due], mask=~has_parent[is_due]))
-            roles = np.where(((above < 0) & near_cut)[is_due], "open", "settled")
+            roles = np.where(((above < 0) & near_start)[is_due], "open", "settled")
             yield labelled(rows.filter(is_due), parents, roles)
 
             largest_after = np.r_[np.maximum.accumulate(magnitude[:0:-1])[::-1], -np.inf]
-            near_end = (lat == lat[-1]) & (lon == lon[-1]) & (micros[-1] - micros <= window)
             peaks = rows.filter(near_end & (magnitude > largest_after))
         if peaks is not None:
-            yield labelled(peaks, pa.nulls(len(peaks), peaks["event_id"].type), ["peak"] * len(peaks))
+            no_parents = pa.nulls(len(peaks), peaks["event_id"].type)
+            yield labelled(peaks, no_parents, ["peak"] * len(peaks))
 
     return sweep

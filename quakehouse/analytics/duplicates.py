@@ -23,7 +23,9 @@ _POINT = ("event_datetime", *AXES)
 _PROBES_PER_TASK = 2_000
 
 
-def matching_pairs(events: DataFrame, km: float = MATCH_KM, micros: int = MATCH_MICROS) -> DataFrame:
+def matching_pairs(
+    events: DataFrame, km: float = MATCH_KM, micros: int = MATCH_MICROS
+) -> DataFrame:
     """Every pair of events within the limits of distance and time, once.
 
     Many copies of one event make a quadratic answer. ``identity_clusters`` never lists pairs.
@@ -42,7 +44,7 @@ def matching_pairs(events: DataFrame, km: float = MATCH_KM, micros: int = MATCH_
 def identity_clusters(
     events: DataFrame, km: float = MATCH_KM, micros: int = MATCH_MICROS
 ) -> DataFrame:
-    """Every event with the cluster that chains of matches put it in, and if it is the preferred one.
+    """Every event with the cluster that chains of matches put it in, and whether it is preferred.
 
     Events are put in boxes so small that any two in one box match. A box therefore acts as a single
     node however many events it holds, and only links between boxes have to be found.
@@ -68,7 +70,9 @@ def identity_clusters(
     clusters = shared.groupBy("cluster_id").agg(
         F.sum("members").alias("cluster_size"), F.min("preferred")["event_id"].alias("preferred_id")
     )
-    by_box = salted_join(shared, clusters, ["cluster_id"], "event_id").select(*BOX, *clusters.columns)
+    by_box = salted_join(shared, clusters, ["cluster_id"], spread_by="event_id").select(
+        *BOX, *clusters.columns
+    )
 
     unlocated = events.where(~is_located().eqNullSafe(True)).select("event_id")
     return (
@@ -122,8 +126,10 @@ def _links_between_boxes(boxes: DataFrame, points: DataFrame, km: float, micros:
     if doubtful.isEmpty():
         return certain
     from_a = salted_join(places("origin"), with_box(doubtful, "a"), BOX, spread_by="origin")
+    towards_b = materialize(with_box(from_a.drop(*BOX), "b"))
     probes, targets, keys = salted_sides(
-        materialize(with_box(from_a.drop(*BOX), "b")), places("neighbour"), BOX, "origin", _PROBES_PER_TASK
+        towards_b, places("neighbour"), BOX, spread_by="origin", rows_per_task=_PROBES_PER_TASK
     )
-    witnessed = probes.join(targets, [*(probes[key] == targets[key] for key in keys), match], "semi")
+    same_share = [probes[key] == targets[key] for key in keys]
+    witnessed = probes.join(targets, [*same_share, match], "left_semi")
     return certain.union(witnessed.select("a", "b").distinct())

@@ -64,6 +64,11 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.gutenberg_richter(fact_events(spark, data_dir))
 
 
+def magnitude_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The magnitude below which the feeds miss events, per area."""
+    return areas.completeness_limits(fact_events(spark, data_dir))
+
+
 def active_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seismically active zones of any shape, as connected dense map cells."""
     return areas.dense_zones(fact_events(spark, data_dir))

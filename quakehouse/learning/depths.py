@@ -38,7 +38,9 @@ class DepthModel:
                 *map_cell(F.col("level")),
                 F.rint(F.least(depth, F.lit(EARTH_RADIUS_KM))).alias("km"),
             )
-            .agg(F.count("*").alias("events"), F.min(depth).alias("low"), F.max(depth).alias("high"))
+            .agg(
+                F.count("*").alias("events"), F.min(depth).alias("low"), F.max(depth).alias("high")
+            )
         )
         median = F.percentile("km", 0.5, F.col("events")).alias("median")
         cells = (
@@ -50,7 +52,10 @@ class DepthModel:
         return cls(cells, *coarsest.agg(median, F.min("low"), F.max("high")).first())
 
     def predict(self, located: DataFrame) -> DataFrame:
-        """Add ``predicted_depth_km`` and ``predicted_category``, null only if nothing was learned."""
+        """Add ``predicted_depth_km`` and ``predicted_category``; null if nothing was learned.
+
+        The medians are broadcast: a level has no more of them than the globe has cells.
+        """
         placed, estimates = located, []
         for number, level in enumerate(LEVELS):
             estimates.append(f"_median_{number}")

@@ -1,45 +1,37 @@
 """A weekly forecast from a self-exciting (Hawkes) process on a grid of map cells and time steps.
 
 The expected count in a cell and step is a steady background plus what recent events nearby
-trigger. As in Marsan and Lengliné (2008), the triggering has no assumed shape: it has one weight
-for each size of event, band of delays, and own or adjacent cell. Background and triggered events
-each have their own mix of magnitude classes. Events are counted per cell and step first, so all
-later work is bounded by the map and the calendar.
+trigger, which in turn trigger more. Background and triggered events each have their own mix of
+magnitude classes.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.analytics.areas import in_cells
 from quakehouse.functions.classes import MAGNITUDE_CLASSES
-from quakehouse.functions.geo import CELL, MONITORED_AREA, neighbourhood
-from quakehouse.functions.times import DAY, HOUR, instant, period_number, shifted
+from quakehouse.functions.geo import CELL
+from quakehouse.functions.times import DAY, instant, period_number, shifted
+from quakehouse.learning import triggering
 from quakehouse.learning.poisson import fit_weights
+from quakehouse.learning.triggering import (
+    CELLS_PER_DEGREE,
+    DELAY_BANDS,
+    MEMORY_STEPS,
+    RINGS,
+    SIZES,
+    STEADY_TERMS,
+    STEP,
+    TRIGGERS,
+)
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
 
-CELLS_PER_DEGREE = 2
-STEP = 6 * HOUR
 HORIZON_STEPS = 7 * DAY // STEP
 
-# The magnitude classes that trigger alike, and the delays, in steps, that share a weight.
-SIZES = (("micro", "minor", "light"), ("moderate",), ("strong",), ("major", "great"))
-DELAY_BANDS = ((1, 1), (2, 4), (5, 12), (13, 28))
-
-# Where an event acts, and over how many cells.
-RINGS = {"own": 1, "adjacent": 8}
-
-# The terms of the rate are a floor, the long-run rate of each ring, and then the triggers.
-_STEADY_TERMS = 1 + len(RINGS)
-_TRIGGERS = tuple(product(range(len(SIZES)), DELAY_BANDS, RINGS))
-
-_MEMORY_STEPS = DELAY_BANDS[-1][1]
 _CASCADE_RADIUS = 4
 _MIXING_STEPS = 300
 
@@ -65,23 +57,20 @@ class SelfExcitingModel:
         The default origin is the latest ingestion, which misdated future events cannot move. It is
         taken to the nearest step.
         """
-        moment = instant(origin) if origin else F.max("ingestion_time")
-        origin_step = events.agg(period_number(shifted(moment, STEP // 2), STEP)).first()[0] or 0
-        counts = materialize(
-            in_cells(events.where("magnitude_valid"), CELLS_PER_DEGREE)
-            .withColumn("age", origin_step - period_number("event_datetime", STEP))
-            .where(F.col("age") > 0)
-            .groupBy(*CELL, "age", "magnitude_category")
-            .agg(F.count("*").alias("events"))
-            .withColumn("size", _size_of(F.col("magnitude_category")))
-        )
-        total, steps = counts.agg(F.sum("events"), F.max("age")).first()
-        if not total:
-            nothing = np.zeros(_STEADY_TERMS + len(_TRIGGERS))
+        return cls.fit_until(events, _origin_step(events, origin))
+
+    @classmethod
+    def fit_until(cls, events: DataFrame, origin_step: int) -> "SelfExcitingModel":
+        """Fit to the events before a step, counted from 1970."""
+        counts = materialize(triggering.count_events(events, origin_step).where("age > 0"))
+        calendar = triggering.Calendar.of(counts)
+        if not calendar.events.any():
+            nothing = np.zeros(STEADY_TERMS + len(TRIGGERS))
             return cls(counts, origin_step, 1, nothing, np.zeros((2, len(MAGNITUDE_CLASSES))))
-        design = _design(counts, steps)
-        weights = fit_weights(design, _exposures(counts, steps), total)
-        return cls(counts, origin_step, steps, weights, _class_mix(counts, design, weights))
+        design = triggering.design(counts, calendar)
+        weights = fit_weights(design, triggering.exposures(counts, calendar), calendar.events.sum())
+        class_mix = _class_mix(counts, design, weights)
+        return cls(counts, origin_step, len(calendar.observed), weights, class_mix)
 
     def offspring(self) -> dict[tuple[str, ...], float]:
         """How many events an event of each size triggers directly in later steps."""
@@ -91,10 +80,11 @@ class SelfExcitingModel:
         """Expected events per cell and magnitude class in the next week, and the triggered part."""
         counts = self.counts
         # What drives the coming week, numbered as in ``_footprints``.
-        floor = _covered_cells(counts).withColumns({"source": F.lit(0), "amount": F.lit(1.0)})
+        cells = triggering.covered_cells(counts)
+        floor = cells.withColumns({"source": F.lit(0), "amount": F.lit(1.0)})
         long_run = counts.groupBy(*CELL).agg(F.lit(1), F.sum("events") / self.catalog_steps)
-        recent = counts.where(F.col("age") <= _MEMORY_STEPS).select(
-            *CELL, 1 + F.col("size") * _MEMORY_STEPS + F.col("age"), "events"
+        recent = counts.where(F.col("age") <= MEMORY_STEPS).select(
+            *CELL, 1 + F.col("size") * MEMORY_STEPS + F.col("age"), "events"
         )
         kinds = ("background", "triggered")
         totals = (
@@ -108,16 +98,17 @@ class SelfExcitingModel:
             .agg(*[F.sum(F.col("amount") * F.col(kind)).alias(kind) for kind in kinds])
             .where(F.col("background") > 0)
         )
+        background, triggered = map(F.col, kinds)
         by_class = [
             F.struct(
                 F.lit(name).alias("magnitude_category"),
-                (F.col("background") * steady + F.col("triggered") * extra).alias("expected_events"),
-                (F.col("triggered") * extra).alias("expected_triggered"),
+                (background * steady + triggered * extra).alias("expected_events"),
+                (triggered * extra).alias("expected_triggered"),
             )
             for name, steady, extra in zip(MAGNITUDE_CLASSES, *self.class_mix.tolist())
         ]
         return totals.select(
-            F.timestamp_micros(F.lit(self.origin_step * STEP)).alias("week_start"),
+            _start_of(self.origin_step).alias("week_start"),
             F.lit(CELLS_PER_DEGREE).alias("cells_per_degree"),
             *CELL,
             F.inline(F.array(*by_class)),
@@ -125,7 +116,7 @@ class SelfExcitingModel:
 
     def _kernel(self) -> np.ndarray:
         """The triggering weights by size, delay in steps less one, and ring."""
-        by_band = self.weights[_STEADY_TERMS:].reshape(len(SIZES), len(DELAY_BANDS), len(RINGS))
+        by_band = self.weights[STEADY_TERMS:].reshape(len(SIZES), len(DELAY_BANDS), len(RINGS))
         return np.repeat(by_band, [last - first + 1 for first, last in DELAY_BANDS], axis=1)
 
     def _footprint_table(self) -> DataFrame:
@@ -149,9 +140,9 @@ class SelfExcitingModel:
         in_size = np.array([[name in size for size in SIZES] for name in MAGNITUDE_CLASSES])
         mean_kernels = np.tensordot(self.class_mix @ in_size, kernel, 1)
 
-        steady = [[self.weights[0], 0], self.weights[1:_STEADY_TERMS]]
+        steady = [[self.weights[0], 0], self.weights[1:STEADY_TERMS]]
         direct = [np.tile(weights, (HORIZON_STEPS, 1)) for weights in steady] + [
-            of_size[age : age + HORIZON_STEPS] for of_size in kernel for age in range(_MEMORY_STEPS)
+            of_size[age : age + HORIZON_STEPS] for of_size in kernel for age in range(MEMORY_STEPS)
         ]
         one_cell = np.pad([[1.0]], _CASCADE_RADIUS)[None]
         background = np.einsum("str,rne->tsne", direct, _ring_sums(one_cell)[:, 0])
@@ -165,69 +156,49 @@ class SelfExcitingModel:
         return background.sum(axis=0), triggered.sum(axis=0)
 
 
-def _ring_sums(maps: np.ndarray) -> np.ndarray:
-    """For a stack of maps: each cell's own value, and the sum of the eight around it."""
-    padded = np.pad(maps, ((0, 0), (1, 1), (1, 1)))
-    blocks = np.lib.stride_tricks.sliding_window_view(padded, (3, 3), axis=(1, 2))
-    return np.stack([maps, np.maximum(blocks.sum(axis=(-2, -1)) - maps, 0)])
-
-
-def _size_of(category: Column) -> Column:
-    return F.coalesce(*[F.when(category.isin(*names), size) for size, names in enumerate(SIZES)])
+def backtest(events: DataFrame, end: datetime | None = None) -> DataFrame:
+    """Forecast the week before ``end`` from the events before it, and score each magnitude class.
 
+    ``gain_per_event`` is the mean log ratio by which the forecast favoured the cells that were hit,
+    over spreading its total evenly. ``unforecast_events`` struck where nothing was expected.
+    """
+    origin_step = _origin_step(events, end) - HORIZON_STEPS
+    key = [*CELL, "magnitude_category"]
+    week = triggering.count_events(events, origin_step).where(
+        F.col("age").between(1 - HORIZON_STEPS, 0)
+    )
+    happened = week.groupBy(*key).agg(F.sum("events").alias("events"))
+    forecast = SelfExcitingModel.fit_until(events, origin_step).forecast()
+
+    expected, observed = F.col("expected_events"), F.coalesce("events", F.lit(0))
+    foreseen = F.sum(F.when(expected.isNotNull(), observed).otherwise(0))
+    gain = F.try_divide(F.sum(observed * F.log(expected)), foreseen) - F.log(F.avg(expected))
+    return (
+        forecast.join(happened, key, "full")
+        .groupBy(_start_of(origin_step).alias("week_start"), "magnitude_category")
+        .agg(
+            F.coalesce(F.sum(expected), F.lit(0.0)).alias("expected_events"),
+            F.sum(observed).alias("observed_events"),
+            (F.sum(observed) - foreseen).alias("unforecast_events"),
+            gain.alias("gain_per_event"),
+        )
+    )
 
-def _covered_cells(counts: DataFrame) -> DataFrame:
-    """The cells that the model covers: the monitored area, and wherever an event was or was near."""
-    area = MONITORED_AREA
-
-    def cells_between(low: float, high: float) -> Column:
-        return F.explode(F.sequence(*[F.lit(math.floor(e * CELLS_PER_DEGREE)) for e in (low, high)]))
 
-    monitored = (
-        counts.sparkSession.range(1)
-        .select(cells_between(area.south, area.north).alias("cell_lat"))
-        .withColumn("cell_lon", cells_between(area.west, area.east))
-    )
-    return counts.select(neighbourhood()).select(*CELL).union(monitored).distinct()
+def _origin_step(events: DataFrame, origin: datetime | None) -> int:
+    moment = instant(origin) if origin else F.max("ingestion_time")
+    return events.agg(period_number(shifted(moment, STEP // 2), STEP)).first()[0] or 0
 
 
-def _design(counts: DataFrame, steps: int) -> DataFrame:
-    """For each cell and step that has events: their number, and the value of every term."""
+def _start_of(step: int) -> Column:
+    return F.timestamp_micros(F.lit(step * STEP))
 
-    def felt_from(ring: str, size: int) -> Column:
-        matches = (F.col("is_home") == (ring == "own")) & (F.col("size") == size)
-        return F.sum(F.when(matches, F.col("events")).otherwise(0)).alias(f"{ring}_{size}")
 
-    sizes = range(len(SIZES))
-    exposed = (
-        counts.select(neighbourhood(), "age", "size", "events")
-        .groupBy(*CELL, "age")
-        .agg(*[felt_from(ring, size) for ring in RINGS for size in sizes])
-        .withColumns({ring: sum(F.col(f"{ring}_{size}") for size in sizes) for ring in RINGS})
-    )
-    cell = Window.partitionBy(*CELL).orderBy("age")
-    always = cell.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A step is left out of its own long-run rate, or every event would explain itself.
-    long_run = [(F.sum(ring).over(always) - F.col(ring)) / steps for ring in RINGS]
-    triggers = [
-        F.coalesce(F.sum(f"{ring}_{size}").over(cell.rangeBetween(*band)), F.lit(0))
-        for size, band, ring in _TRIGGERS
-    ]
-    terms = F.array(F.lit(1.0), *long_run, *triggers).alias("terms")
-    design = exposed.select(*CELL, "age", F.col("own").alias("events"), terms)
-    return materialize(design.where(F.col("events") > 0))
-
-
-def _exposures(counts: DataFrame, steps: int) -> np.ndarray:
-    """Each term summed over all cells and steps, the many empty ones included."""
-    later_steps = F.least(F.col("age") - 1, F.lit(_MEMORY_STEPS))
-    sizes, later, events = np.array(counts.groupBy("size", later_steps).sum("events").collect()).T
-    triggers = [
-        (events * np.clip(later - first + 1, 0, last - first + 1))[sizes == size].sum() * RINGS[ring]
-        for size, (first, last), ring in _TRIGGERS
-    ]
-    long_run = [events.sum() * cells for cells in RINGS.values()]
-    return np.array([_covered_cells(counts).count() * steps, *long_run, *triggers], float)
+def _ring_sums(maps: np.ndarray) -> np.ndarray:
+    """For a stack of maps: each cell's own value, and the sum of the eight around it."""
+    padded = np.pad(maps, ((0, 0), (1, 1), (1, 1)))
+    blocks = np.lib.stride_tricks.sliding_window_view(padded, (3, 3), axis=(1, 2))
+    return np.stack([maps, np.maximum(blocks.sum(axis=(-2, -1)) - maps, 0)])
 
 
 def _class_mix(counts: DataFrame, design: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -240,7 +211,7 @@ def _class_mix(counts: DataFrame, design: DataFrame, weights: np.ndarray) -> np.
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    chance = F.round(1 - total(F.slice(parts, 1, _STEADY_TERMS)) / total(parts), 2)
+    chance = F.round(1 - total(F.slice(parts, 1, STEADY_TERMS)) / total(parts), 2)
     tallies = (
         counts.join(design.select(*CELL, "age", chance.alias("chance")), [*CELL, "age"])
         .groupBy("chance")

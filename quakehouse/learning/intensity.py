@@ -37,10 +37,11 @@ class IntensityModel:
         """Solve the normal equations exactly, from the means and covariances of one scan."""
         observed = F.col("observed_intensity")
         x, y = (F.when(observed.isNotNull(), F.col(name)) for name in ("magnitude", "log_depth"))
+        pairs = ((x, x), (x, y), (y, y), (x, observed), (y, observed))
         both_vary, means, xx, xy, yy, *with_observed = examples.agg(
             (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)),
             F.array(F.avg(observed), F.avg(x), F.avg(y)),
-            *[F.covar_pop(*pair) for pair in ((x, x), (x, y), (y, y), (x, observed), (y, observed))],
+            *[F.covar_pop(*pair) for pair in pairs],
         ).first()
         if not both_vary or xx * yy - xy * xy <= _COLLINEAR * xx * yy:
             return cls()

@@ -10,7 +10,7 @@ from quakehouse.functions.classes import depth_usable
 from quakehouse.functions.times import instant, utc
 from quakehouse.learning.decay import decay_exponents
 from quakehouse.learning.depths import DepthModel
-from quakehouse.learning.forecast import SelfExcitingModel
+from quakehouse.learning.forecast import SelfExcitingModel, backtest
 from quakehouse.learning.intensity import IntensityModel, intensity_examples
 from quakehouse.learning.revisions import RevisionModel, revision_examples
 from quakehouse.learning.zones import zone_events
@@ -45,7 +45,7 @@ def felt_intensity_model(
 def revision_risk_model(
     spark: SparkSession, data_dir: str, split: datetime = REVISION_SPLIT
 ) -> DataFrame:
-    """The chance of a revision for events first seen from ``split`` on, learned from those before."""
+    """The risk of revision for events first seen from ``split`` on, learned from those before."""
     examples = materialize(revision_examples(Dataset(spark, data_dir).feed_records()))
     is_earlier = F.col("first_seen") < instant(split)
     model, later = RevisionModel.fit(examples.where(is_earlier)), examples.where(~is_earlier)
@@ -57,7 +57,7 @@ def revision_risk_model(
 def depth_imputation(
     spark: SparkSession, data_dir: str, split: datetime = CATALOG_SPLIT
 ) -> DataFrame:
-    """Predicted depths where they are missing (``imputed``), and from ``split`` on (``holdout``)."""
+    """Depths predicted where they are missing (``imputed``), or from ``split`` on (``holdout``)."""
     events = located(fact_events(spark, data_dir))
     is_known = depth_usable(F.col("depth_km"))
     is_training = is_known & (F.col("event_datetime") < instant(split))
@@ -87,3 +87,8 @@ def seismicity_forecast(
     model = SelfExcitingModel.fit(fact_events(spark, data_dir), origin)
     log.info("Events triggered directly by one event of each size: %s", model.offspring())
     return model.forecast()
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, end: datetime | None = None) -> DataFrame:
+    """How well the catalog's last week would have been forecast, per magnitude class."""
+    return backtest(fact_events(spark, data_dir), end)

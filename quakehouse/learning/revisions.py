@@ -52,7 +52,8 @@ class RevisionModel:
         Half an example of each label is added, so that there is a model even if a label is missing.
         """
         prior = [(*[0.0] * len(_FEATURES), label, 0.5) for label in (0.0, 1.0)]
-        counts = _counted(examples, prior).withColumn("features", array_to_vector(F.array(*_FEATURES)))
+        features = array_to_vector(F.array(*_FEATURES))
+        counts = _counted(examples, prior).withColumn("features", features)
         fitted = LogisticRegression(weightCol="examples", regParam=1e-4, tol=1e-5).fit(counts)
         return cls(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())))
 
@@ -74,7 +75,8 @@ class RevisionModel:
             rawPredictionCol="probability", weightCol="examples", numBins=0
         )
         has_both_labels = shares.revised_share not in (None, 0.0, 1.0)
-        return {"roc_area": evaluator.evaluate(scored) if has_both_labels else None, **shares.asDict()}
+        roc_area = evaluator.evaluate(scored) if has_both_labels else None
+        return {"roc_area": roc_area, **shares.asDict()}
 
 
 def _counted(examples: DataFrame, extra: list[tuple] | None = None) -> DataFrame:

@@ -10,7 +10,10 @@ from quakehouse.functions.times import utc
 from quakehouse.models import history, raw, summary
 from quakehouse.models.fact import fact_from_raw
 from quakehouse.models.staging import to_staging
+from quakehouse.operators.reuse import scratch_folder
+from quakehouse.sources import extracts
 from quakehouse.sources.dataset import Dataset
+from quakehouse.sources.table import Table
 
 # Reports are repeatable, so they default to a stated clock instead of the present moment.
 REPORT_CLOCK = utc(2025, 6, 29, 3)
@@ -19,8 +22,9 @@ AS_OF = utc(2025, 6, 24)
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accepted record of the archive as a typed raw row. ``rejected_records`` has the rest."""
-    return raw.normalize(Dataset(spark, data_dir).feed_records().distinct())
+    """Each accepted record of the archive as a typed raw row. The others are set aside."""
+    skipped = Table(spark, scratch_folder(spark, "skipped"))
+    return extracts.from_archive(Dataset(spark, data_dir).feed_records(), skipped)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +50,10 @@ def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_summary(
     spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK
 ) -> DataFrame:
-    """The one-row health summary of the catalog. Every model run stores this same row."""
-    return summary.to_summary(fact_events(spark, data_dir), clock)
+    """The one-row health summary of the catalog, stored in place of any earlier one."""
+    stored = Table(spark, scratch_folder(spark, "summary"))
+    stored.replace(summary.to_summary(fact_events(spark, data_dir), clock))
+    return stored.read()
 
 
 def sla_gate(

@@ -10,6 +10,14 @@ from quakehouse.functions import status
 from quakehouse.functions.status import DEFAULT_LIMITS, FreshnessLimits
 from quakehouse.functions.times import hours_between, instant
 
+_COUNTED = {
+    "high_magnitude_count": "is_high_magnitude",
+    "major_earthquake_count": "is_major_earthquake",
+    "invalid_magnitude_count": "NOT magnitude_valid",
+    "invalid_depth_count": "NOT depth_valid",
+    "unparseable_coord_count": "latitude IS NULL OR longitude IS NULL",
+}
+
 
 def to_summary(
     fact: DataFrame, clock: datetime | None = None, limits: FreshnessLimits = DEFAULT_LIMITS
@@ -25,7 +33,28 @@ def summaries_at(
     fact: DataFrame, clocks: Sequence[datetime | None], limits: FreshnessLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The summary as it would read at each of several clocks, from a single scan."""
-    timed = _catalog_totals(fact).withColumn("run_time", F.explode(F.array(*map(instant, clocks))))
+    return summaries_from(subtotals(fact), clocks, limits)
+
+
+def subtotals(fact: DataFrame, *also_by: str) -> DataFrame:
+    """The summary's measures per pair of dates. They add up, and give both distinct counts."""
+    return fact.groupBy(*also_by, "event_date", "ingestion_date").agg(
+        F.count("*").alias("records"),
+        F.count("magnitude").alias("magnitudes"),
+        F.sum("magnitude").alias("magnitude_sum"),
+        F.min("magnitude").alias("min_magnitude"),
+        F.max("magnitude").alias("max_magnitude"),
+        F.max("event_datetime").alias("latest_event_datetime"),
+        F.max("ingestion_time").alias("latest_ingestion_time"),
+        *[F.count_if(F.expr(condition)).alias(name) for name, condition in _COUNTED.items()],
+    )
+
+
+def summaries_from(
+    totals: DataFrame, clocks: Sequence[datetime | None], limits: FreshnessLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The summary at each clock, from the ``subtotals`` of the fact table."""
+    timed = _grand_totals(totals).withColumn("run_time", F.explode(F.array(*map(instant, clocks))))
     measured = timed.select(
         "run_time",
         "total_records",
@@ -84,32 +113,14 @@ def ingestion_freshness(
     )
 
 
-def _catalog_totals(fact: DataFrame) -> DataFrame:
-    """Totals by way of subtotals per pair of dates, so two distinct counts cost no row copies."""
-    counted = {
-        "high_magnitude_count": F.col("is_high_magnitude"),
-        "major_earthquake_count": F.col("is_major_earthquake"),
-        "invalid_magnitude_count": ~F.col("magnitude_valid"),
-        "invalid_depth_count": ~F.col("depth_valid"),
-        "unparseable_coord_count": F.col("latitude").isNull() | F.col("longitude").isNull(),
-    }
-    subtotals = fact.groupBy("event_date", "ingestion_date").agg(
-        F.count("*").alias("records"),
-        F.count("magnitude").alias("magnitudes"),
-        F.sum("magnitude").alias("magnitude_sum"),
-        F.min("magnitude").alias("min_magnitude"),
-        F.max("magnitude").alias("max_magnitude"),
-        F.max("event_datetime").alias("latest_event_datetime"),
-        F.max("ingestion_time").alias("latest_ingestion_time"),
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
-    )
+def _grand_totals(totals: DataFrame) -> DataFrame:
     maxima = ("max_magnitude", "latest_event_datetime", "latest_ingestion_time")
-    return subtotals.agg(
+    return totals.agg(
         F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"),
         F.count_distinct("event_date").alias("distinct_days_covered"),
         F.count_distinct("ingestion_date").alias("distinct_ingestion_dates"),
         F.min("min_magnitude").alias("min_magnitude"),
         F.try_divide(F.sum("magnitude_sum"), F.sum("magnitudes")).alias("avg_magnitude"),
         *[F.max(name).alias(name) for name in maxima],
-        *[F.sum(name).alias(name) for name in counted],
+        *[F.sum(name).alias(name) for name in _COUNTED],
     )

@@ -73,9 +73,10 @@ def breach_episodes(
     watch_ends = (
         deliveries.groupBy("feed_id")
         .agg(F.array(F.min(arrival), now).alias("ends"))
-        .select("feed_id", F.explode("ends").alias("end"))
+        .select("feed_id", F.explode("ends").alias("ingestion_time"))
+        .withColumn("fresh_until", arrival)
     )
-    spans = deliveries.where(fresh_until > arrival).union(watch_ends.select("feed_id", "end", "end"))
+    spans = deliveries.where(fresh_until > arrival).unionByName(watch_ends)
     return (
         OrderedGroups.of(spans, ["feed_id"], ["ingestion_time", "fresh_until"])
         .measure(breach_start=ordering.max_before(fresh_until))
@@ -134,7 +135,7 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 
 
 def magnitude_agreement(records: DataFrame) -> DataFrame:
-    """Per feed, how its valid magnitudes differ from the median of all feeds that carry the event."""
+    """Per feed, how its valid magnitudes differ from the median of the feeds with that event."""
     magnitude = F.col("magnitude")
     current = _current_per_feed(records, "magnitude").where(magnitude_valid(magnitude))
     votes = OrderedGroups.of(current, ["event_id"], ["magnitude", "feed_id"])
@@ -157,6 +158,29 @@ def magnitude_agreement(records: DataFrame) -> DataFrame:
     )
 
 
+def contributions(records: DataFrame) -> DataFrame:
+    """Per feed, the events it carried, delivered before all others, and alone delivered.
+
+    A feed without first or sole events could be dropped without delaying or losing any.
+    """
+    carried = materialize(
+        normalize(records)
+        .groupBy("feed_id", "event_id")
+        .agg(F.min(F.struct(*LOAD_ORDER)).alias("turn"))
+    )
+    won = (
+        carried.groupBy("event_id")
+        .agg(F.min_by("feed_id", "turn").alias("feed_id"), F.count("*").alias("feeds"))
+        .groupBy("feed_id")
+        .agg(
+            F.count("*").alias("first_events"),
+            F.count_if(F.col("feeds") == 1).alias("sole_events"),
+        )
+    )
+    totals = carried.groupBy("feed_id").agg(F.count("*").alias("events"))
+    return totals.join(won, "feed_id", "left").fillna(0, ["first_events", "sole_events"])
+
+
 def _current_per_feed(records: DataFrame, *values: str) -> DataFrame:
     """Each feed's own last word on each event."""
     key = ["feed_id", "event_id"]

@@ -1,6 +1,6 @@
 """How reliably the feeds answer, and what is lost between polls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.functions.status import DEFAULT_LIMITS, FreshnessLimits, silence_status
@@ -8,8 +8,7 @@ from quakehouse.functions.times import hours_between, utc_date
 from quakehouse.models.raw import with_typed_values
 from quakehouse.operators.ordering import OrderedGroups, max_before
 from quakehouse.operators.reuse import materialize
-from quakehouse.sources import polls
-from quakehouse.sources.snapshots import last_poll_of_day
+from quakehouse.sources import polls, snapshots
 
 
 def daily_outcomes(landed: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def daily_outcomes(landed: DataFrame) -> DataFrame:
 
 
 def outages(landed: DataFrame, limits: FreshnessLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Stretches between a feed's good polls that exceed the warning limit, and the polls in them."""
+    """Gaps between a feed's good polls that exceed the warning limit, and the polls in them."""
     good = F.col("good")
     moments = (
         polls.with_records(landed)
@@ -70,7 +69,7 @@ def overwritten_events(landed: DataFrame) -> DataFrame:
         .where(polls.is_good())
         .select("poll_id", "feed_id", "polled_at", "records", "replayable", "outcome")
     )
-    survivors = last_poll_of_day(judged).select("poll_id", F.lit(True).alias("survives"))
+    survivors = snapshots.last_poll_of_day(judged).select("poll_id", F.lit(True).alias("survives"))
     records = polls.one_row_per_record(
         judged.where("replayable").join(survivors, "poll_id", "left"),
         "poll_id",
@@ -96,3 +95,28 @@ def overwritten_events(landed: DataFrame) -> DataFrame:
         .where((F.col("polls") > 0) & (F.col("surviving_records") == 0))
         .drop("surviving_records")
     )
+
+
+def unrecoverable_days(files: DataFrame) -> DataFrame:
+    """Per feed folder, each run of days without a loadable snapshot between two days with one.
+
+    A feed has at most one snapshot per day, so the calendar bounds its window.
+    """
+    is_loadable = F.col("state") == snapshots.LOADABLE
+    loadable_day = F.when(is_loadable, F.col("ingestion_date"))
+    feed_days = Window.partitionBy("feed_folder").orderBy("ingestion_date")
+    before = F.max(loadable_day).over(feed_days.rowsBetween(Window.unboundedPreceding, -1))
+    days = F.date_diff("last_day", "first_day") + 1
+    return (
+        snapshots.with_state(snapshots.parse_envelopes(files))
+        .where(F.col("state") != snapshots.STRAY)
+        .withColumn("feed_folder", F.split_part("file_path", F.lit("/"), F.lit(2)))
+        .withColumn("first_day", F.date_add(before, 1))
+        .groupBy("feed_folder", "first_day")
+        .agg(
+            F.date_sub(F.max(loadable_day), 1).alias("last_day"),
+            F.count_if(~is_loadable).alias("unusable_snapshots"),
+        )
+        .where(days > 0)
+        .select("feed_folder", "first_day", "last_day", days.alias("days"), "unusable_snapshots")
+    )

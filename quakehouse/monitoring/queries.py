@@ -27,6 +27,11 @@ def snapshot_overwrite_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.overwritten_events(Dataset(spark, data_dir).feed_polls())
 
 
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of each feed that a rebuild could not recover, for want of a loadable snapshot."""
+    return polling.unrecoverable_days(Dataset(spark, data_dir).snapshot_files())
+
+
 def configurable_status(
     spark: SparkSession, data_dir: str, clock: datetime | None = FEED_CLOCK
 ) -> DataFrame:
@@ -57,6 +62,11 @@ def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.magnitude_agreement(Dataset(spark, data_dir).feed_records())
 
 
+def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed adds to the others, to tell which feeds are worth polling."""
+    return feeds.contributions(Dataset(spark, data_dir).feed_records())
+
+
 def health_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health summary at every past model run, of which only the latest is ever stored."""
     data = Dataset(spark, data_dir)

@@ -35,12 +35,12 @@ def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, whole.
+    """Each key's last row by ``order``, whole. Rows that tie must be copies of each other.
 
     It is an aggregate, so each task sends on one row per key however often the key repeats.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    last = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_last"))
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 

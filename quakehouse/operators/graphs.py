@@ -3,9 +3,10 @@
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakehouse.operators.joins import salted_join
 from quakehouse.operators.reuse import materialize
 
 # A graph counted to have no more edges than this fits easily in the memory of one task.
@@ -16,8 +17,7 @@ def trace_roots(forest: DataFrame) -> DataFrame:
     """Add ``root`` and ``depth`` to rows of ``(node, parent)``, whose roots have a null parent.
 
     Each pass makes every open node point twice as far up its chain. Nodes that have found their
-    root are set aside and not written again. Both sides of the join are stored tables, which is
-    the shape in which adaptive execution splits the partition of a much-shared ancestor.
+    root are set aside and not written again.
     """
     is_root = F.col("parent").isNull()
     level = forest.select(
@@ -29,23 +29,20 @@ def trace_roots(forest: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        progress = Observation()
-        level = materialize(level.observe(progress, F.count_if(~F.col("done")).alias("open")))
+        level = materialize(level)
         finished.append(level.where("done"))
-        if not progress.get["open"]:
-            return reduce(DataFrame.unionByName, finished).drop("done")
         still_open = level.where(~F.col("done"))
-        ancestors = reduce(DataFrame.unionByName, finished, still_open)
-        level = (
-            still_open.alias("below")
-            .join(ancestors.alias("above"), F.col("below.root") == F.col("above.node"))
-            .select(
-                "below.node",
-                "below.parent",
-                "above.root",
-                (F.col("below.depth") + F.col("above.depth")).alias("depth"),
-                "above.done",
-            )
+        if still_open.isEmpty():
+            return reduce(DataFrame.unionByName, finished).drop("done")
+        ancestors = reduce(DataFrame.unionByName, finished, still_open).select(
+            F.col("node").alias("root"), F.struct("root", "depth", "done").alias("above")
+        )
+        level = salted_join(still_open, ancestors, ["root"], spread_by="node").select(
+            "node",
+            "parent",
+            "above.root",
+            (F.col("depth") + F.col("above.depth")).alias("depth"),
+            "above.done",
         )
 
 
@@ -70,13 +67,12 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
 
     contracted = edges
     for end, other_end in (("a", "b"), ("b", "a")):
-        contracted = contracted.join(roots.withColumnRenamed("node", end), end).select(
-            F.col("root").alias(end), other_end
-        )
+        rooted = salted_join(contracted, roots.toDF(end, "root"), [end], spread_by=other_end)
+        contracted = materialize(rooted.select(F.col("root").alias(end), other_end))
     remaining = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     merged = connected_components(remaining.distinct(), max_edges).withColumnRenamed("node", "root")
     return materialize(
-        roots.join(merged, "root", "left").select(
+        salted_join(roots, merged, ["root"], spread_by="node", how="left").select(
             "node", F.coalesce("component", "root").alias("component")
         )
     )

@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.operators.frames import local_frame
+from quakehouse.operators.skew import heavy_keys
 
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_TASK = 200_000
-
-# Only this many of the heaviest keys are salted. Any other key then holds less than one part in
-# this many of the rows, and is joined the ordinary way.
-MAX_SALTED_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -26,7 +21,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that shares the heavy keys of ``rows`` among many tasks."""
     dealt, copied, join_keys = salted_sides(rows, other, keys, spread_by, rows_per_task)
@@ -34,34 +29,25 @@ def salted_join(
 
 
 def salted_sides(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, rows_per_task: int
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    rows_per_task: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a ``_salt`` added if any key of ``rows`` is heavy.
 
     The rows of a heavy key are dealt out by a hash of ``spread_by``, which is repeatable when a
     task is retried, and its rows in ``other`` are copied to each share.
     """
-    spark = rows.sparkSession
-    most_shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(most_shares)).cast("int")
-    heavy = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SALTED_KEYS)
-        .select(*keys, shares.alias("_shares"))
-    )
-    heavy_keys = heavy.collect()
-    if not heavy_keys:
+    heavy = heavy_keys(rows, keys, rows_per_task)
+    if heavy is None:
         return rows, other, list(keys)
-
-    share_table = F.broadcast(local_frame(spark, heavy_keys, heavy.schema))
-    share_count = F.coalesce("_shares", F.lit(1))
+    shares = F.coalesce("_shares", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(share_table, list(keys), "left").withColumn("_salt", salt).drop("_shares")
+        return side.join(heavy, list(keys), "left").withColumn("_salt", salt).drop("_shares")
 
-    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), share_count).cast("int"))
-    copied = with_salt(other, F.explode(F.sequence(F.lit(0), share_count - 1)))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), shares).cast("int"))
+    copied = with_salt(other, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt, copied, [*keys, "_salt"]

@@ -1,10 +1,9 @@
 """Window functions for groups of any size.
 
 ``Window.partitionBy(key)`` sorts a whole group in one task, and one pinned event or one large feed
-can be a third of the table. Here the rows are range-partitioned on key and order together, which
-cuts them into slices of even size wherever the group borders fall. Windows run inside slices. Only
-a group that crosses a cut needs anything from other slices, and each cut runs through at most one
-group, so what is carried over is at most two rows per slice.
+can be a third of the table. Here the rows of such heavy groups are range-partitioned on key and
+order together, which cuts them into slices of even size. Windows run inside slices, and one
+condensed row per slice carries the result across the cuts. All other groups get a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
+from quakehouse.operators.skew import heavy_keys
 
 _SLICE = "_slice"
 
@@ -81,45 +81,64 @@ def group_size() -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that are grouped by ``keys``, ordered by ``order`` and cut into even slices."""
+    """Rows grouped by ``keys`` and ordered by ``order``.
 
-    sliced: DataFrame
+    ``whole`` holds the groups that fit in a task, and ``sliced`` the heavy ones, if there are any.
+    """
+
+    whole: DataFrame
+    sliced: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Cut rows into slices. The cuts are sampled, so the result is stored to pin them."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), tuple(keys), tuple(order))
+        """Cut the heavy groups. The cuts are random, so the slices are stored to pin them."""
+        stored, group = materialize(rows.withColumn(_SLICE, F.lit(0))), [_SLICE, *keys]
+        heavy = heavy_keys(stored, group)
+        if heavy is None:
+            return cls(stored, None, tuple(keys), tuple(order))
+        is_listed = [stored[name].eqNullSafe(heavy[name]) for name in group]
+        sliced = materialize(
+            stored.join(heavy, is_listed, "left_semi")
+            .repartitionByRange(*keys, *order)
+            .withColumn(_SLICE, F.spark_partition_id())
+        )
+        return cls(stored.join(heavy, is_listed, "left_anti"), sliced, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every measure added so far."""
-        return self.sliced.drop(_SLICE)
+        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced)
+        return rows.drop(_SLICE)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, to measure again among those. The slices stay valid for any subset."""
-        return replace(self, sliced=materialize(self.sliced.where(condition)))
+        sliced = None if self.sliced is None else materialize(self.sliced.where(condition))
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
-        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        inside = self.sliced.withColumns(
-            {name: part.over(part.value, in_slice) for name, part in measures.items()}
-        )
+        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        inside = {name: part.over(part.value, in_slice) for name, part in measures.items()}
+        measured = replace(self, whole=self.whole.withColumns(inside))
+        if self.sliced is None:
+            return measured
+        combined = {
+            name: part.combine(F.col(name), F.col("_across")[name], F.col("_own")[name])
+            for name, part in measures.items()
+        }
         carried = F.broadcast(self._carried_across_cuts(measures))
-        joined = inside.join(carried, F.struct(_SLICE, *self.keys) == F.col("_piece"), "left")
-        combined = joined.withColumns(
-            {
-                name: part.combine(F.col(name), F.col("_across")[name], F.col("_own")[name])
-                for name, part in measures.items()
-            }
+        sliced = (
+            self.sliced.withColumns(inside)
+            .join(carried, F.struct(_SLICE, *self.keys) == F.col("_piece"), "left")
+            .withColumns(combined)
+            .drop("_piece", "_across", "_own")
         )
-        return replace(self, sliced=combined.drop("_piece", "_across", "_own"))
+        return replace(measured, sliced=sliced)
 
     def _carried_across_cuts(self, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of each group that has several: at most two rows per slice."""
+        """One row per piece of a heavy group: fewer than there are heavy keys and slices."""
         order = F.struct(*self.order)
         own = [part.condense(part.value, order).alias(name) for name, part in measures.items()]
         pieces = self.sliced.groupBy(_SLICE, *self.keys).agg(F.struct(*own).alias("_own"))
@@ -127,11 +146,8 @@ class OrderedGroups:
         across = [
             part.over(F.col("_own")[name], in_group).alias(name) for name, part in measures.items()
         ]
-        piece_count = F.count("*").over(_rows_up_to(in_group, Window.unboundedFollowing))
-        return (
-            pieces.withColumns({"_across": F.struct(*across), "_pieces": piece_count})
-            .where(F.col("_pieces") > 1)
-            .select(F.struct(_SLICE, *self.keys).alias("_piece"), "_across", "_own")
+        return pieces.select(
+            F.struct(_SLICE, *self.keys).alias("_piece"), F.struct(*across).alias("_across"), "_own"
         )
 
 

@@ -1,27 +1,38 @@
 """Ways to compute something once. None of them loses data when an executor is lost."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.session import session_settings
-from quakehouse.storage import Folder
+from quakehouse.storage import ScratchFolder
 
 # Spark's default INT96 timestamps have no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
+    folder = ScratchFolder(spark, _shared_root(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to shared storage and read them back, in their own session or in ``reader``.
 

@@ -46,7 +46,7 @@ def replay_envelopes(warehouse: Warehouse, envelopes: DataFrame) -> ReplayReport
     report = ReplayReport(
         files=dict.fromkeys(snapshots.STATES, 0) | {state: count for state, count, _ in totals},
         records_processed=sum(records for state, _, records in totals if state == LOADABLE),
-        raw_rows=warehouse.raw.read().count(),
+        raw_rows=warehouse.raw.count(),
     )
     log.info("%s", report)
     return report

@@ -36,7 +36,7 @@ def ingest_polls(warehouse: Warehouse, landed: DataFrame, snapshot_folder: str)
         warehouse.load_raw(_live_events(judged))
         counts = dict(judged.groupBy("outcome").agg(F.count_distinct("poll_id")).collect())
     by_outcome = {outcome: counts.get(outcome, 0) for outcome in polls.OUTCOMES}
-    report = IngestReport(by_outcome, written, warehouse.raw.read().count())
+    report = IngestReport(by_outcome, written, warehouse.raw.count())
     log.info("%s", report)
     return report
 

@@ -86,7 +86,7 @@ def model_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_incremental_run(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = RUN_CUTOFFS
 ) -> DataFrame:
-    """The append-only fact table after a load and a model run at each cutoff, and one at the end."""
+    """The append-only fact table after a load and a model run at each cutoff and at the end."""
     warehouse = _empty_warehouse(spark)
     for records, cutoff in _successive_loads(Dataset(spark, data_dir), cutoffs):
         ingest.load_records(warehouse, records)
@@ -95,7 +95,7 @@ def model_incremental_run(
 
 
 def staging_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after raw is backfilled from the archive, with the rows it took and fell behind on."""
+    """Staging after a backfill of raw, with the rows it took and fell behind on."""
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with_raw(data)
     refresh.update_staging(warehouse)

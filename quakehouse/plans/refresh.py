@@ -1,12 +1,13 @@
 """Model runs: bringing staging, fact and summary up to date with the raw table.
 
 Each layer finds what is new by comparing its input with its own stored rows, and changes in one
-atomic step. So a run that stops between layers is finished by the next one.
+atomic step. So a run that stops between layers is finished by the next one. An incremental run
+opens only the days that hold something new, however long the history is.
 """
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from quakehouse.models.fact import fact_from_raw, to_fact
 from quakehouse.models.history import reading
 from quakehouse.models.raw import latest_events
 from quakehouse.models.staging import to_staging
-from quakehouse.models.summary import to_summary
+from quakehouse.models.summary import subtotals, summaries_from
+from quakehouse.operators.reuse import materialize
 from quakehouse.plans.warehouse import EVENT_KEY, Warehouse
 from quakehouse.schemas import RAW_EVENTS
 from quakehouse.sources.table import Table
@@ -31,6 +33,7 @@ class RunOptions:
     By default the fact table only appends events newer than all it holds, so it misses late events
     and revisions. With ``merge_late`` it takes every newly ingested row and equals a rebuild.
     ``full_refresh`` rebuilds all layers from raw. A ``clock`` of ``None`` is the present moment.
+    ``check_from`` limits the assertions that follow a run to the events from that day on.
     """
 
     clock: datetime | None = None
@@ -38,6 +41,7 @@ class RunOptions:
     time_zone: str = "UTC"
     full_refresh: bool = False
     merge_late: bool = False
+    check_from: date | None = None
 
 
 DEFAULT_OPTIONS = RunOptions()
@@ -48,28 +52,43 @@ def run_models(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> N
     warehouse.raw.create_if_missing(RAW_EVENTS)
     update_staging(warehouse, options)
     update_fact(warehouse, options)
-    warehouse.summary.replace(to_summary(warehouse.fact.read(), options.clock, options.limits))
+    update_summary(warehouse, options)
     log.info("Models are up to date in %s", warehouse.root)
 
 
 def update_staging(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Merge the raw rows ingested after staging's latest. Older ones need a full refresh."""
-    rows, staging = to_staging(warehouse.raw.read()), warehouse.staging
+    raw, staging = warehouse.raw, warehouse.staging
     if options.full_refresh or staging.is_empty():
-        staging.replace(rows, grouped=warehouse.raw.is_grouped())
+        staging.replace(to_staging(raw.read()), grouped=raw.is_grouped())
     else:
-        staging.upsert(rows.where(staging.is_past_mark("ingestion_time")), EVENT_KEY)
+        new = raw.read_past_mark_of(staging, "ingestion_time")
+        staging.upsert(to_staging(new), warehouse.merge_key(staging))
 
 
 def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Append, merge or rebuild the fact table, as the options say."""
-    rows, fact = to_fact(warehouse.staging.read(), options.time_zone), warehouse.fact
+    staging, fact = warehouse.staging, warehouse.fact
     if options.full_refresh or fact.is_empty():
-        fact.replace(rows, grouped=True)
+        fact.replace(to_fact(staging.read(), options.time_zone), grouped=True)
     elif options.merge_late:
-        fact.upsert(rows.where(fact.is_past_mark("ingestion_time")), EVENT_KEY)
+        new = staging.read_past_mark_of(fact, "ingestion_time")
+        fact.upsert(to_fact(new, options.time_zone), warehouse.merge_key(fact))
     else:
-        fact.append(rows.where(fact.is_past_mark("event_datetime")), grouped=True)
+        new = staging.read_past_mark_of(fact, "event_datetime")
+        fact.append(to_fact(new, options.time_zone), grouped=True)
+
+
+def update_summary(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
+    """Replace the summary. Subtotals are kept per fact folder, so only new folders are read."""
+    fact, totals = warehouse.fact, warehouse.fact_totals
+    kept, counted = None, set()
+    if totals.exists() and not options.full_refresh:
+        kept = totals.read().where(F.col("part").isin(fact.parts()))
+        counted = {part for (part,) in kept.select("part").distinct().collect()}
+    new = subtotals(fact.read_parts(set(fact.parts()) - counted), "part")
+    totals.replace(new if kept is None else new.unionByName(kept))
+    warehouse.summary.replace(summaries_from(totals.read(), [options.clock], options.limits))
 
 
 def with_behind_raw(staging: DataFrame, raw: DataFrame) -> DataFrame:
@@ -87,11 +106,12 @@ def merge_numbered_run(fact: Table, records: DataFrame, run_no: int) -> None:
     ``first_run`` and ``last_run`` tell which runs delivered each event. The run number is published
     with the rows, so repeating a run changes nothing.
     """
+    key = [*EVENT_KEY, fact.day_column]
     rows = fact_from_raw(latest_events(records))
-    this_run = F.lit(run_no)
     if fact.exists():
-        known = fact.read().select("event_id", "first_run")
-        rows = rows.join(known, "event_id", "left").fillna({"first_run": run_no})
+        rows = materialize(rows)
+        known = fact.read_days(fact.days_of(rows)).select(*key, "first_run")
+        rows = rows.join(known, key, "left").fillna({"first_run": run_no})
     else:
-        rows = rows.withColumn("first_run", this_run)
-    fact.upsert(rows.withColumn("last_run", this_run), EVENT_KEY, batch_id=run_no)
+        rows = rows.withColumn("first_run", F.lit(run_no))
+    fact.upsert(rows.withColumn("last_run", F.lit(run_no)), key, batch_id=run_no)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +35,17 @@ def run_checks(
     warehouse: Warehouse,
     clock: datetime | None = None,
     extra: Mapping[str, Sequence[Assertion]] | None = None,
+    first_day: date | None = None,
 ) -> int:
     """Test the stored layers, store the results in ``check_results`` and return how many failed.
 
-    ``extra`` adds assertions by table name. A failure reports bad data but undoes nothing.
+    ``extra`` adds assertions by table name, and ``first_day`` leaves earlier events untested.
+    A failure reports bad data but undoes nothing.
     """
     assertions = standing_assertions(clock)
     for name, more in (extra or {}).items():
         assertions[name] = [*assertions.get(name, ()), *more]
-    layers = {name: warehouse.tables()[name].read() for name in assertions}
+    layers = {name: warehouse.tables()[name].read(first_day) for name in assertions}
     warehouse.check_results.replace(evaluate(layers, assertions))
     failed = warehouse.check_results.read().where(~F.col("passed")).collect()
     for layer, assertion, column, failures, _ in failed:
@@ -79,8 +81,8 @@ def run_report(warehouse: Warehouse) -> DataFrame:
         return F.lit(value).cast("bigint").alias(name)
 
     return warehouse.summary.read().select(
-        count(warehouse.raw.read().count(), "raw_rows"),
-        count(warehouse.staging.read().count(), "staging_rows"),
+        count(warehouse.raw.count(), "raw_rows"),
+        count(warehouse.staging.count(), "staging_rows"),
         F.col("total_records").alias("fact_rows"),
         "latest_event_datetime",
         "major_earthquake_count",
@@ -95,7 +97,7 @@ def run_report(warehouse: Warehouse) -> DataFrame:
 def model_and_judge(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> Verdict:
     """Run the models, then the assertions, and draw the verdict from both."""
     run_models(warehouse, options)
-    failed_checks = run_checks(warehouse, options.clock)
+    failed_checks = run_checks(warehouse, options.clock, first_day=options.check_from)
     verdict = Verdict(failed_checks, warehouse.summary.read().first()["overall_status"])
     log.info("%s", verdict)
     return verdict

@@ -7,6 +7,8 @@ from quakehouse.sources.table import Table
 
 EVENT_KEY = ("event_id",)
 
+_MODEL_MARKS = ("ingestion_time", "event_datetime")
+
 
 class Warehouse:
     """The layers and the reports under one root folder.
@@ -18,9 +20,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.raw = Table(spark, f"{root}/raw", "datetime")
-        self.staging = Table(spark, f"{root}/staging", "event_datetime")
-        self.fact = Table(spark, f"{root}/fact", "event_datetime")
+        self.raw = Table(spark, f"{root}/raw", "datetime", marked=["ingestion_time"])
+        self.staging = Table(spark, f"{root}/staging", "event_datetime", marked=_MODEL_MARKS)
+        self.fact = Table(spark, f"{root}/fact", "event_datetime", marked=_MODEL_MARKS)
+        self.fact_totals = Table(spark, f"{root}/fact_totals")
         self.summary = Table(spark, f"{root}/summary")
         self.check_results = Table(spark, f"{root}/check_results")
         self.rule_results = Table(spark, f"{root}/rule_results")
@@ -38,9 +41,20 @@ class Warehouse:
             if table.exists():
                 table.read().createOrReplaceTempView(name)
 
-    def adopt_raw(self, parquet_location: str) -> None:
-        """Start from an existing raw table in Parquet, which is only ever read."""
-        self.raw.adopt(parquet_location, RAW_EVENTS)
+    def adopt_raw(self, parquet_location: str, trust_keys: bool = False) -> None:
+        """Start from an existing raw table in Parquet, which is only ever read.
+
+        ``trust_keys`` says that its keys were made by the loader's rule. Otherwise every later
+        merge searches the keys of all days, since a redelivery could move an event to another day.
+        """
+        self.raw.adopt(parquet_location, RAW_EVENTS, foreign_keys=not trust_keys)
+
+    def merge_key(self, table: Table) -> tuple[str, ...]:
+        """The columns by which events are merged into a table.
+
+        The key is a hash of the event's time, so adding the time just says which day to open.
+        """
+        return EVENT_KEY if self.raw.has_foreign_keys() else (*EVENT_KEY, table.day_column)
 
     def load_raw(self, events: DataFrame) -> None:
         """Merge one row per event into the raw table, which is created if it is missing.
@@ -48,4 +62,4 @@ class Warehouse:
         What is loaded last wins, even over a stored row with a later ``ingestion_time``.
         """
         self.raw.create_if_missing(RAW_EVENTS)
-        self.raw.upsert(events.select(*RAW_COLUMNS), EVENT_KEY)
+        self.raw.upsert(events.select(*RAW_COLUMNS), self.merge_key(self.raw))

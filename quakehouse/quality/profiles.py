@@ -41,7 +41,7 @@ def field_offences(polls: DataFrame) -> DataFrame:
 
 
 def field_drift(polls: DataFrame) -> DataFrame:
-    """Every record key and JSON type in the good polls: how often, from how many feeds, and when."""
+    """Each record key and JSON type in the good polls: how often, in how many feeds, and when."""
     typed = f"{WRAPPER_KEY} STRUCT<{RECORDS_KEY}: ARRAY<MAP<STRING, VARIANT>>>"
     records = F.from_json("response_body", typed)[WRAPPER_KEY][RECORDS_KEY]
     per_poll = (

@@ -27,7 +27,8 @@ def evaluate_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
     needs = applicable.groupBy("column_name").agg(F.max(F.col("rule_kind") != "not_null")).collect()
     tallies = rules.select("rule_id", F.when(fits, 0).cast("bigint").alias("failures"))
     if needs:
-        judged = _value_counts(table, dict(needs)).join(broadcast_if_small(applicable), "column_name")
+        counts = _value_counts(table, dict(needs))
+        judged = counts.join(broadcast_if_small(applicable), "column_name")
         tallies = tallies.union(judged.select("rule_id", _failures_of_value()))
     failures = F.sum("failures")
     outcome = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("error")

@@ -1,4 +1,4 @@
-"""Every query on a dataset folder by name, for the command line."""
+"""The queries on a dataset folder, and the analyses of a fact table, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,37 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quakehouse.analytics import aftershocks, areas, catalog, declustering, duplicates, places
+from quakehouse.learning.decay import decay_exponents
+from quakehouse.learning.forecast import SelfExcitingModel, backtest
+from quakehouse.learning.zones import zone_events
+from quakehouse.quality.keys import key_aliases
+
+FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "strong_events": catalog.at_or_above,
+    "recent_strong_events": lambda fact: catalog.most_recent(catalog.at_or_above(fact), 10),
+    "daily_activity": catalog.daily_series,
+    "class_matrix": catalog.class_cube,
+    "grid_density": areas.density_pyramid,
+    "rate_anomalies": areas.unusually_active_days,
+    "quiet_periods": areas.pauses,
+    "magnitude_frequency": areas.gutenberg_richter,
+    "magnitude_completeness": areas.completeness_limits,
+    "active_zones": areas.dense_zones,
+    "region_top_events": places.largest_per_region,
+    "felt_reports": places.felt_places,
+    "felt_place_summary": places.shaking_history,
+    "aftershock_counts": aftershocks.aftershock_summary,
+    "aftershock_decay_fit": decay_exponents,
+    "decluster_catalog": declustering.decluster,
+    "event_key_aliases": key_aliases,
+    "near_duplicate_events": duplicates.matching_pairs,
+    "event_identity_clusters": duplicates.identity_clusters,
+    "source_zones": zone_events,
+    "seismicity_forecast": lambda fact: SelfExcitingModel.fit(fact).forecast(),
+    "forecast_backtest": backtest,
+}
+
 PACKAGES = (
     "sources", "models", "plans", "quality", "monitoring", "analytics", "learning", "streaming",
 )

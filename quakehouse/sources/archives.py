@@ -1,7 +1,5 @@
 """Long-term stores: an append-only history of envelopes, and snapshots compacted to Parquet."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,12 @@ from quakehouse.operators.frames import local_frame
 from quakehouse.operators.joins import salted_join
 from quakehouse.operators.reuse import cached
 from quakehouse.schemas import RECORD_FIELDS
-from quakehouse.sources.snapshots import ALL_DATES, DATE_PREFIX, DateRange, parse_envelopes
+from quakehouse.sources import snapshots
+from quakehouse.sources.extracts import report_skipped
+from quakehouse.sources.snapshots import ALL_DATES, DATE_PREFIX, DateRange
 from quakehouse.sources.table import Table
 from quakehouse.storage import Folder
 
-log = logging.getLogger(__name__)
-
 _DELIVERY = ["delivery_id", "feed_id", "ingestion_time"]
 _HISTORY_SCHEMA = f"""
     delivery_id BIGINT, feed_id BIGINT, ingestion_time TIMESTAMP, source_url STRING,
@@ -80,15 +78,11 @@ class SnapshotArchive:
 
         Those are listed in ``unreadable``. A snapshot that is archived again replaces itself.
         """
-        envelopes = parse_envelopes(files, dates).where(F.col("ingestion_date").isNotNull())
-        readable = F.col("records").isNotNull()
-        with cached(envelopes):
-            self.snapshots.upsert(envelopes.where(readable), ["ingestion_date", "file_path"])
-            self.unreadable.replace(envelopes.where(~readable).select("file_path"))
-        skipped = self.unreadable.read().count()
-        if skipped:
-            log.warning("%d unreadable snapshots, see %s", skipped, self.unreadable.location)
-        return skipped
+        with cached(snapshots.parse_envelopes(files, dates)) as envelopes:
+            readable = envelopes.where(F.col("records").isNotNull())
+            self.snapshots.upsert(readable, ["ingestion_date", "file_path"])
+            skipped = snapshots.unreadable(envelopes)
+            return report_skipped(skipped, self.unreadable, "unreadable snapshots")
 
     def envelopes(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The archived snapshots of a date range."""

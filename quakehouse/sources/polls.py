@@ -61,8 +61,7 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     judged = computed_once(with_records(polls), replayable=F.forall(records, record_accepted))
     has_depths = F.forall(records, lambda record: F.map_contains_key(record, "Kedalaman"))
     outcome = (
-        F.when(~_answered(), FAILED)
-        .when(~is_good(), BROKEN)
+        _failed_or_broken()
         .when(F.size(records) == 0, EMPTY)
         .when(F.col("replayable") & has_depths, LOADED)
         .otherwise(REFUSED)
@@ -76,13 +75,18 @@ def one_row_per_record(holders: DataFrame, *kept: Column | str) -> DataFrame:
     return exploded.select("*", *record_texts(F.col("_record"))).drop("_record")
 
 
-def unwrap(polls: DataFrame) -> DataFrame:
-    """Every record of every good poll as text, unvalidated. A poll landed twice counts once."""
-    records = one_row_per_record(with_records(polls.distinct()), "poll_id", "feed_id", "polled_at")
+def poll_records(parsed: DataFrame) -> DataFrame:
+    """Every record of the good polls out of ``with_records``, as text and unvalidated."""
+    records = one_row_per_record(parsed, "poll_id", "feed_id", "polled_at")
     key = ["poll_id", "record_pos"]
     return records.select(*key, *[name for name in records.columns if name not in key])
 
 
+def bad_polls(parsed: DataFrame) -> DataFrame:
+    """The polls, out of ``with_records``, that failed or were broken."""
+    return poll_problems(parsed.withColumn("outcome", _failed_or_broken()))
+
+
 def poll_problems(judged: DataFrame) -> DataFrame:
     """The polls, out of ``with_outcome``, that failed, were broken or were refused."""
     problems = judged.where(F.col("outcome").isin(FAILED, BROKEN, REFUSED))
@@ -97,3 +101,7 @@ def records_json() -> Column:
 
 def _answered() -> Column:
     return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
+
+
+def _failed_or_broken() -> Column:
+    return F.when(~_answered(), FAILED).when(~is_good(), BROKEN)

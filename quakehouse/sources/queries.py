@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.operators.reuse import scratch_folder
-from quakehouse.sources import archives, polls, snapshots
+from quakehouse.sources import archives, extracts, polls, snapshots
 from quakehouse.sources.dataset import Dataset
+from quakehouse.sources.table import Table
 
 
 def feed_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records inside the good polls. ``problem_polls`` lists the polls that are not good."""
-    return polls.unwrap(Dataset(spark, data_dir).feed_polls())
+    """The records inside the good polls. The polls that are not good are reported."""
+    skipped = Table(spark, scratch_folder(spark, "skipped"))
+    return extracts.from_polls(Dataset(spark, data_dir).feed_polls(), skipped)
 
 
 def problem_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +51,9 @@ def snapshot_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the readable snapshots. ``snapshot_manifest`` shows the unreadable ones."""
-    files = Dataset(spark, data_dir).snapshot_files()
-    return snapshots.snapshot_records(snapshots.parse_envelopes(files))
+    """The records of the readable snapshots. The unreadable ones are reported."""
+    skipped = Table(spark, scratch_folder(spark, "skipped"))
+    return extracts.from_snapshots(Dataset(spark, data_dir).snapshot_files(), skipped)
 
 
 def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,12 @@ def snapshot_records(envelopes: DataFrame) -> DataFrame:
     return records.select(*key, *[name for name in records.columns if name not in key])
 
 
+def unreadable(envelopes: DataFrame) -> DataFrame:
+    """The snapshots, out of ``parse_envelopes``, that hold no proper envelope."""
+    damaged = F.col("ingestion_date").isNotNull() & F.col("records").isNull()
+    return envelopes.where(damaged).select("file_path", "ingestion_date")
+
+
 def snapshot_problems(judged: DataFrame) -> DataFrame:
     """The snapshots, out of ``with_state``, that a replay has to skip."""
     skipped = judged.where(F.col("state").isin(UNREADABLE, REFUSED))

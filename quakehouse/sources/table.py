@@ -1,4 +1,4 @@
-"""Parquet tables that can be changed safely.
+"""Parquet tables, partitioned by day, that can be changed safely.
 
 Overwriting Parquet in place loses rows if the job stops halfway. So a change writes the days it
 touches to a new folder, and then publishes a small JSON index of the folders that now make up the
@@ -10,7 +10,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,19 +36,33 @@ _WRITE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class _Part:
+    """A folder of one day: its size, and its latest time per marked column in microseconds."""
+
+    day: str
+    path: str
+    rows: int | None = None
+    marks: dict[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class _Index:
-    """One published state of a table: for each day, the folders that hold its rows."""
+    """One published state of a table."""
 
     version: int = 0
     schema: dict | None = None
-    days: dict[str, list[str]] = field(default_factory=dict)
+    parts: Sequence[_Part] = ()
     batch_id: int | None = None
+    foreign_keys: bool = False
 
 
 class Table:
     """A stored table, divided by the UTC day of ``day_column`` if one is given.
 
+    If time columns are ``marked``, each folder's size and latest times are noted. The row count,
+    high-water marks and the rows beyond a mark are then found without opening the whole table.
+
     Changes take an optional rising ``batch_id``. It is published with the rows, and a change whose
     batch is already in the table does nothing, so that a repeated batch counts once. ``grouped``
     says that rows come straight from a table with the same days, and spares them a shuffle.
@@ -57,12 +71,19 @@ class Table:
     new schema in the same change.
     """
 
-    def __init__(self, spark: SparkSession, location: str, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        day_column: str | None = None,
+        marked: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.day_column = day_column
+        self._marked = marked
         self._folder = Folder(spark, location)
-        self._known: _Index | None = None
+        self._known = _Index()
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -70,94 +91,100 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table is missing or has no data files."""
-        return not self._index().days
+        return not self._index().parts
 
     def is_grouped(self) -> bool:
         """Whether all rows are stored by day, which adopted ones are not."""
-        return _ADOPTED not in self._index().days
+        return _ADOPTED not in self._days()
 
-    def holds_batch(self, batch_id: int | None) -> bool:
-        """Whether this batch, or a later one, has been published."""
-        latest = self._index().batch_id
-        return batch_id is not None and latest is not None and batch_id <= latest
+    def has_foreign_keys(self) -> bool:
+        """Whether rows were adopted with keys that say nothing about their day."""
+        return self._index().foreign_keys
+
+    def count(self) -> int:
+        """The number of rows."""
+        sizes = [part.rows for part in self._index().parts]
+        return self.read().count() if None in sizes else sum(sizes)
+
+    def parts(self) -> list[str]:
+        """The folders that hold the current rows. What a folder holds never changes."""
+        return [part.path for part in self._index().parts]
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The current rows, of all days or of an inclusive range. Later changes do not show."""
-        days = self._index().days
-        if first_day is None and last_day is None:
-            return self.read_days(days)
+        if self.day_column is None or first_day is last_day is None:
+            return self.read_days(self._days())
         first, last = str(first_day or date.min), str(last_day or date.max)
-        rows = self.read_days([day for day in days if first <= day <= last or day == _ADOPTED])
+        rows = self.read_days({_ADOPTED, *[day for day in self._days() if first <= day <= last]})
         return rows.where(self._day(rows).between(first, last))
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The current rows of the days that ``days_of`` named."""
-        index = self._index()
-        if index.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.location}")
-        schema = StructType.fromJson(index.schema)
-        paths = [self._resolve(path) for day in days for path in index.days.get(day, ())]
-        if not paths:
-            return local_frame(self.spark, [], schema)
-        # Spark would list the folders with one task for each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {_LISTING_TASKS: cores}):
-            return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan([part.path for part in self._index().parts if part.day in days])
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some of the table's folders, each with the ``part`` that it lies in."""
+        part = _part_of_row() if parts else F.lit(None).cast("string")
+        return self._scan(parts).withColumn("part", part)
+
+    def read_past_mark_of(self, target: "Table", column: str) -> DataFrame:
+        """The rows with a time strictly after the latest in another table."""
+        mark = target._mark(column)
+        newer = [
+            part.path
+            for part in self._index().parts
+            if mark is None or column not in part.marks or part.marks[column] > mark
+        ]
+        return self._scan(newer).where(_is_after(column, mark))
+
+    def is_past_mark(self, column: str) -> Column:
+        """A filter for times strictly after the table's latest. An empty table takes every row."""
+        return _is_after(column, self._mark(column))
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days of this table on which the rows fall. The calendar bounds their number."""
         days = {day for (day,) in rows.select(self._day(rows)).distinct().collect()}
-        return days | ({_ADOPTED} & self._index().days.keys())
-
-    def is_past_mark(self, column: str) -> Column:
-        """A filter for times strictly after the table's latest. An empty table takes every row.
-
-        The high-water mark is a literal, so Parquet statistics skip files that hold nothing new.
-        """
-        mark = None
-        if not self.is_empty():
-            mark = self.read().agg(F.unix_micros(F.max(column))).first()[0]
-        return F.lit(True) if mark is None else F.col(column) > F.timestamp_micros(F.lit(mark))
+        return days | ({_ADOPTED} & self._days())
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Publish an empty table unless there is one."""
         if not self.exists():
-            self._publish(self._index(), as_struct(schema), {}, None)
+            self._publish(self._index(), as_struct(schema))
 
-    def adopt(self, parquet_location: str, schema: StructType | str) -> None:
+    def adopt(self, location: str, schema: StructType | str, foreign_keys: bool = True) -> None:
         """Make existing Parquet data the content of the table, without copying or changing it.
 
         The first merge rewrites it by day, and from then on the table no longer needs it.
         """
-        location = Folder(self.spark, parquet_location).location
-        self._publish(self._index(), as_struct(schema), {_ADOPTED: [location]}, None)
+        parts = [_Part(_ADOPTED, Folder(self.spark, location).location)]
+        self._publish(self._index(), as_struct(schema), parts=parts, foreign_keys=foreign_keys)
 
     def replace(self, rows: DataFrame, grouped: bool = False) -> None:
         """Make the rows the whole content of the table."""
-        base = self._index()
-        self._change(base, rows, base.days, None, grouped)
+        self._change(self._index(), rows, self._days(), None, grouped)
 
     def replace_days(
         self, days: Collection[str], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Drop the rows of some days and add others, as one change."""
-        if not self.holds_batch(batch_id):
+        if not self._holds_batch(batch_id):
             self._change(self._index(), rows, days, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, grouped: bool = False) -> None:
         """Add rows without rewriting any."""
-        if not self.holds_batch(batch_id):
+        if not self._holds_batch(batch_id):
             self._change(self._index(), rows, (), batch_id, grouped)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Insert rows, or wholly replace the stored rows with their keys. Keys must be unique.
 
-        Only the days that gain or lose a row are rewritten.
+        Only the days that gain or lose a row are rewritten. If the day column is one of the keys,
+        no other day is even read.
         """
         base = self._index()
-        if not base.days:
+        if not base.parts:
             self.append(rows, batch_id)
-        elif not self.holds_batch(batch_id):
+        elif not self._holds_batch(batch_id):
             with cached(rows):
                 days = self.days_of(self._touched_by(rows, keys))
                 kept = self.read_days(days).join(rows.select(*keys), list(keys), "left_anti")
@@ -165,17 +192,13 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier states and of stopped jobs, which a retention job may reclaim."""
-        current = {path for paths in self._index().days.values() for path in paths}
-        written = [
-            f"data/{change}/{name}"
-            for change in self._folder.names("data")
-            for name in self._day_folders(f"data/{change}")
-        ]
-        return [f"{self.location}/{path}" for path in written if path not in current]
+        changes = [f"data/{name}" for name in self._folder.names("data")]
+        written = {part.path for change in changes for part in self._parts_of(change)}
+        return [f"{self.location}/{path}" for path in sorted(written - set(self.parts()))]
 
     def _touched_by(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The new rows, and the stored rows they replace if those could lie on other days."""
-        if self.day_column in (None, *keys) or set(self._index().days) == {_ADOPTED}:
+        if self.day_column in (None, *keys) or self._days() == {_ADOPTED}:
             return rows
         replaced = self.read().join(rows.select(*keys), list(keys), "left_semi")
         return rows.select(self.day_column).union(replaced.select(self.day_column))
@@ -188,10 +211,11 @@ class Table:
         batch_id: int | None,
         grouped: bool = False,
     ) -> None:
-        days = {day: list(paths) for day, paths in base.days.items() if day not in dropped}
-        if days and (change := SchemaChange.between(StructType.fromJson(base.schema), rows.schema)):
+        kept = [part for part in base.parts if part.day not in dropped]
+        if kept and (change := SchemaChange.between(self._schema(), rows.schema)):
             log.info("Rewriting %s for %s", self.location, change)
-            rows, days = conform(self.read_days(days), rows.schema).union(rows), {}
+            stored = self._scan([part.path for part in kept])
+            rows, kept = conform(stored, rows.schema).union(rows), []
 
         target = f"data/{base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         dated = rows.withColumn("utc_day", self._day(rows))
@@ -200,26 +224,64 @@ class Table:
             dated = dated.hint("rebalance", *(["utc_day"] if self.day_column else []))
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             dated.write.partitionBy("utc_day").parquet(f"{self.location}/{target}")
-        for name in self._day_folders(target):
-            days.setdefault(name.removeprefix("utc_day="), []).append(f"{target}/{name}")
-        self._publish(base, rows.schema, days, batch_id)
-
-    def _publish(
-        self, base: _Index, schema: StructType, days: dict[str, list[str]], batch_id: int | None
-    ) -> None:
+        written = self._with_marks(self._parts_of(target), rows.schema)
         batch_id = base.batch_id if batch_id is None else batch_id
-        index = _Index(base.version + 1, schema.jsonValue(), days, batch_id)
+        self._publish(base, rows.schema, parts=kept + written, batch_id=batch_id)
+
+    def _with_marks(self, parts: list[_Part], schema: StructType) -> list[_Part]:
+        if not parts or not self._marked:
+            return parts
+        latest = F.struct(*[F.unix_micros(F.max(name)).alias(name) for name in self._marked])
+        written = self._scan([part.path for part in parts], schema)
+        by_path = {part.path: part for part in parts}
+        for path, rows, last in written.groupBy(_part_of_row()).agg(F.count("*"), latest).collect():
+            marks = {name: mark for name, mark in last.asDict().items() if mark is not None}
+            by_path[path] = replace(by_path[path], rows=rows, marks=marks)
+        return list(by_path.values())
+
+    def _mark(self, column: str) -> int | None:
+        parts = self._index().parts
+        marks = [part.marks.get(column) for part in parts]
+        if unmarked := [part.path for part in parts if column not in part.marks]:
+            marks.append(self._scan(unmarked).agg(F.unix_micros(F.max(column))).first()[0])
+        return max((mark for mark in marks if mark is not None), default=None)
+
+    def _scan(self, paths: Collection[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema()
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        folders = [f"{self.location}/{p}" if p.startswith("data/") else p for p in sorted(paths)]
+        # Spark would list the folders with one task for each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).parquet(*folders)
+
+    def _publish(self, base: _Index, schema: StructType, **changes) -> None:
+        index = replace(base, version=base.version + 1, schema=schema.jsonValue(), **changes)
         draft = f"index/{uuid.uuid4().hex}.draft"
         self._folder.publish_text(_index_file(index.version), json.dumps(asdict(index)), draft)
         self._known = index
 
     def _index(self) -> _Index:
-        if self._known is None or self._folder.has(_index_file(self._known.version + 1)):
-            names = [name for name in self._folder.names("index") if name.endswith(".json")]
-            fields = json.loads(self._folder.read_text(f"index/{names[-1]}")) if names else {}
-            self._known = _Index(**fields)
+        if not self._known.version or self._folder.has(_index_file(self._known.version + 1)):
+            if names := [name for name in self._folder.names("index") if name.endswith(".json")]:
+                fields = json.loads(self._folder.read_text(f"index/{names[-1]}"))
+                parts = [_Part(**part) for part in fields.pop("parts")]
+                self._known = _Index(parts=parts, **fields)
         return self._known
 
+    def _schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.location}")
+        return StructType.fromJson(self._index().schema)
+
+    def _holds_batch(self, batch_id: int | None) -> bool:
+        latest = self._index().batch_id
+        return batch_id is not None and latest is not None and batch_id <= latest
+
+    def _days(self) -> set[str]:
+        return {part.day for part in self._index().parts}
+
     def _day(self, rows: DataFrame) -> Column:
         if self.day_column is None:
             return F.lit(_UNDATED)
@@ -227,12 +289,19 @@ class Table:
         day = F.col(self.day_column) if is_date else utc_date(self.day_column)
         return F.coalesce(day.cast("string"), F.lit(_UNDATED))
 
-    def _resolve(self, path: str) -> str:
-        return f"{self.location}/{path}" if path.startswith("data/") else path
-
-    def _day_folders(self, change: str) -> list[str]:
-        return [name for name in self._folder.names(change) if name.startswith("utc_day=")]
+    def _parts_of(self, change: str) -> list[_Part]:
+        names = [name for name in self._folder.names(change) if name.startswith("utc_day=")]
+        return [_Part(name.removeprefix("utc_day="), f"{change}/{name}") for name in names]
 
 
 def _index_file(version: int) -> str:
     return f"index/{version:08d}.json"
+
+
+def _part_of_row() -> Column:
+    """``data/<change>/<day>`` out of the path of the file that a row was read from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+
+
+def _is_after(column: str, mark: int | None) -> Column:
+    return F.lit(True) if mark is None else F.col(column) > F.timestamp_micros(F.lit(mark))

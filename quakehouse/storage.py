@@ -1,5 +1,7 @@
 """Small metadata operations on whatever file system the session is configured to reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,12 +48,24 @@ class Folder:
         if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.location}/{name} was written by another job")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def _child(self, name: str):
+        return self._path_type(self._path, name)
+
+
+class ScratchFolder(Folder):
+    """A newly made folder with a name of its own, removed at the latest when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         if self._files.exists(self._path):
             raise FileExistsError(self.location)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def _child(self, name: str):
-        return self._path_type(self._path, name)
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

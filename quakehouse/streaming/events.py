@@ -17,7 +17,7 @@ _DATED_KEY = ["event_id", "event_datetime"]
 def track_latest_state(records: DataFrame, folder: str) -> Table:
     """Keep a table of each event's current version, whatever order its records arrive in.
 
-    Versions are compared by load order, not by arrival, so a straggler never overwrites a newer one.
+    Versions are compared by load order, not by arrival, so a straggler never displaces a newer one.
     """
     table = Table(records.sparkSession, f"{folder}/latest_state", "event_datetime")
     last = F.max(F.struct(*LOAD_ORDER, "magnitude", "depth_km", "feed_id"))

@@ -103,7 +103,8 @@ def track_feed_freshness(
 
     def redraw() -> None:
         is_since = last_good.isNull() | (F.col("polled_at") > last_good)
-        heard = recent.read().groupBy("feed_id", "last_good_at").agg(F.count_if(is_since).alias("bad"))
+        by_feed = recent.read().groupBy("feed_id", "last_good_at")
+        heard = by_feed.agg(F.count_if(is_since).alias("bad"))
         registered = sources.select("feed_id", F.lit(True).alias("registered"))
         board.replace(
             registered.join(heard, "feed_id", "full").select(
@@ -119,7 +120,8 @@ def track_feed_freshness(
         known = recent.read().drop("last_good_at").union(batch)
         marks = known.where("good").groupBy("feed_id").agg(F.max("polled_at").alias("last_good_at"))
         marked = salted_join(known, marks, ["feed_id"], spread_by="poll_id", how="left")
-        recent.replace(marked.where(last_good.isNull() | (F.col("polled_at") >= last_good)).distinct())
+        still_matters = last_good.isNull() | (F.col("polled_at") >= last_good)
+        recent.replace(marked.where(still_matters).distinct())
         redraw()
 
     if not drain(judged, folder, store):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quakehouse.operators.reuse import materialize, scratch_folder
+from quakehouse.operators.reuse import materialize, scratch_folder, scratch_scope
 from quakehouse.session import session_settings
 
 Result = TypeVar("Result")
@@ -54,7 +54,8 @@ def drain(
     stored = []
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        store(materialize(batch, spark), batch_id)
+        with scratch_scope():
+            store(materialize(batch, spark), batch_id)
         stored.append(batch_id)
 
     with session_settings(spark, settings):

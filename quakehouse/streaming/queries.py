@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with a dataset's tables in several batches. Each returns what it stored."""
+"""The streaming jobs, fed with a dataset's tables in several batches. Each returns its table."""
 
 from datetime import datetime
 from functools import partial

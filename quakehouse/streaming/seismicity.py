@@ -30,12 +30,16 @@ def track_sessions(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Events within one gap-long period belong together, which bounds a cell's rows by time.
-        new = batch.groupBy(*CELL, period_number("event_datetime", gap).alias("period")).agg(
-            F.min("event_datetime").alias("session_start"),
-            F.max("event_datetime").alias("session_end"),
-            F.count("*").alias("events"),
-            F.max("magnitude").alias("max_magnitude"),
-        ).drop("period")
+        new = (
+            batch.groupBy(*CELL, period_number("event_datetime", gap).alias("period"))
+            .agg(
+                F.min("event_datetime").alias("session_start"),
+                F.max("event_datetime").alias("session_end"),
+                F.count("*").alias("events"),
+                F.max("magnitude").alias("max_magnitude"),
+            )
+            .drop("period")
+        )
         sessions.create_if_missing(new.schema)
         reach = batch.groupBy(*CELL).agg(
             shifted(F.min("event_datetime"), -gap).alias("earliest"),
@@ -49,8 +53,8 @@ def track_sessions(
         days = sessions.days_of(new.union(reached.select(*new.columns)))
         sessions.replace_days(days, _merged(sessions.read_days(days).union(new), gap), batch_id)
 
-    events = in_cells(to_staging(raw), cells_per_degree).select(*CELL, "event_datetime", "magnitude")
-    drain(events, folder, store)
+    events = in_cells(to_staging(raw), cells_per_degree)
+    drain(events.select(*CELL, "event_datetime", "magnitude"), folder, store)
     return sessions
 
 
@@ -62,7 +66,7 @@ def swarms(sessions: DataFrame, min_events: int = 3) -> DataFrame:
 def watch_aftershocks(
     raw: DataFrame, folder: str, reach: Reach = WATCH_REACH, min_magnitude: float = 4.0
 ) -> Table:
-    """Append each pair of a major earthquake and a sizeable follower as soon as both have arrived."""
+    """Append each pair of a major earthquake and a sizeable follower once both have arrived."""
     table = Table(raw.sparkSession, f"{folder}/aftershock_watch")
     shocks = as_points(plausible(to_staging(raw)), "magnitude")
     magnitude, mainshock, follower = F.col("magnitude"), F.col("origin"), F.col("neighbour")

@@ -58,10 +58,14 @@ _BROKEN_BODIES = [
     '{"Infogempa": {"gempa": []}', '{"Infogempa": {"gempa": []}}}', '[{"Infogempa": {}}]',
 ]
 _ODD_PATHS = [
-    "ingestion_date=2025-06-31/a/earthquakes.json", "ingestion_date=2025-6-15/a/earthquakes.json",
-    "ingestion_date=2025-06-15/earthquakes.json", "ingestion_date=2025-06-15//earthquakes.json",
-    "ingestion_date=2025-06-15/a/b/earthquakes.json", "ingestion_date=2025-06-15/a/earthquakesXjson",
-    "ingestion_date=2025-06-15/a/earthquakes.json\n", "x/ingestion_date=2025-06-15/a/earthquakes.json",
+    "ingestion_date=2025-06-31/a/earthquakes.json",
+    "ingestion_date=2025-6-15/a/earthquakes.json",
+    "ingestion_date=2025-06-15/earthquakes.json",
+    "ingestion_date=2025-06-15//earthquakes.json",
+    "ingestion_date=2025-06-15/a/b/earthquakes.json",
+    "ingestion_date=2025-06-15/a/earthquakesXjson",
+    "ingestion_date=2025-06-15/a/earthquakes.json\n",
+    "x/ingestion_date=2025-06-15/a/earthquakes.json",
 ]
 
 # Positions to scatter events around: a hot spot, the date line, a pole and the origin.
@@ -147,14 +151,16 @@ class _Maker:
             proper = json.dumps({"Infogempa": {"gempa": self.json_records(time)}})
             status = 200 if broken is not False else self.sometimes(0.2, [None, 399, 400, 503], 200)
             feed_id = self.pick([1, 1, 1, 2, 3, -4])
-            rows.append((poll_id, feed_id, time, 'u"}', status, proper if broken is False else broken))
+            body = proper if broken is False else broken
+            rows.append((poll_id, feed_id, time, 'u"}', status, body))
         rows.append((999, 5, utc(2025, 6, 30), "u5", 500, None))
         return rows + self.random.choices(rows, k=15)
 
     def files(self) -> list[tuple]:
         faults = [
             {"record_count": "3"}, {"record_count": 2.0}, {"record_count": None}, {"records": None},
-            {"records": {}}, {"records": [None]}, {"ingestion_time": "2025-06-15"}, {"source_url": 5},
+            {"records": {}}, {"records": [None]}, {"ingestion_time": "2025-06-15"},
+            {"source_url": 5},
         ]
         paths = [
             f"ingestion_date=2025-06-{day:02d}/{feed}/earthquakes.json"
@@ -204,7 +210,8 @@ class _Maker:
         columns += ["event_date", "depth_valid", "Magnitude", "no such`column"]
         lists = [None, [], [None], ["deep", None, "deep", "Shallow", ""]]
         bounds = [None, 0.0, 70.0, math.nan]
+        pick = self.pick
         return [
-            (n, kinds[n % 5], columns[n % 9], self.pick(lists), self.pick(bounds), self.pick(bounds))
+            (n, kinds[n % 5], columns[n % 9], pick(lists), pick(bounds), pick(bounds))
             for n in range(135)
         ]

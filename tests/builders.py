@@ -25,7 +25,9 @@ def record(name: str, time: datetime = NOON, magnitude="5.0", **fields) -> dict:
     }
 
 
-def poll(poll_id: int, time: datetime, *records: dict, feed_id: int = 1, status: int = 200) -> tuple:
+def poll(
+    poll_id: int, time: datetime, *records: dict, feed_id: int = 1, status: int = 200
+) -> tuple:
     body = json.dumps({"Infogempa": {"gempa": records}})
     return poll_id, feed_id, time, "https://feed.invalid", status, body
 

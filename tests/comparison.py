@@ -1,6 +1,7 @@
 """Comparing a Spark result with the plain SQL that states it."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -34,12 +35,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("<")[0].partition("[")[0]) for field in table.schema]
+    return [(field.name, re.split(r"[<\[]", str(field.type))[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(column: pa.ChunkedArray) -> list:
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_time else column).to_pylist()
 
     def exact_values_first(row: tuple) -> list[str]:
         return [repr(value) for value in sorted(row, key=lambda value: isinstance(value, float))]

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from quakehouse.operators.skew import ROWS_PER_TASK_SETTING
 from quakehouse.session import build_session, session_settings
 from tests import awkward
 
@@ -27,8 +28,9 @@ def spark():
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep even tiny shuffles in many partitions, so that groups are cut as they are at scale."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Make tasks tiny, so that groups are cut and joins are salted as they are at scale."""
+    tiny = {"spark.sql.adaptive.coalescePartitions.enabled": "false", ROWS_PER_TASK_SETTING: "5"}
+    with session_settings(spark, tiny):
         yield
 
 

@@ -8,7 +8,9 @@ import pytest
 from quakehouse.cli import main
 from quakehouse.functions.times import utc
 from quakehouse.plans.warehouse import Warehouse
-from tests.builders import NOON, magnitudes, poll, polls, record
+from quakehouse.sources.archives import read_history
+from quakehouse.sources.table import Table
+from tests.builders import NOON, magnitudes, poll, polls, record, rows_of
 
 
 @pytest.fixture
@@ -43,6 +45,8 @@ def test_a_warning_passes_and_stale_data_fails(cli, landed, capsys):
     assert cli("check --warehouse @w --clock 2026-04-03 --forbid fact 'magnitude > 7'") == 1
     assert cli("sql --warehouse @w 'SELECT sum(magnitude) FROM fact'") == 0
     assert "12.2" in capsys.readouterr().out
+    assert cli("analyze recent_strong_events --warehouse @w --from 2026-04-02") == 0
+    assert "major" in capsys.readouterr().out
 
 
 def test_a_stream_with_nothing_new_still_goes_stale(cli, landed, warehouse):
@@ -73,7 +77,8 @@ def test_a_folder_of_one_feed_can_be_rebuilt(cli, warehouse, tmp_path, capsys):
     (day / "earthquakes.json").write_text(json.dumps(envelope, indent=2))
     cli("manifest --snapshots @s")
     assert "stray" in capsys.readouterr().out
-    assert cli("rebuild --warehouse @w --snapshots @s --single-feed main --clock 2026-04-01T13") == 0
+    one_feed = "--snapshots @s --single-feed main"
+    assert cli(f"rebuild --warehouse @w {one_feed} --clock 2026-04-01T13") == 0
     assert magnitudes(warehouse.fact.read()) == {"A": 5.0}
 
 
@@ -91,3 +96,32 @@ def test_an_adopted_table_takes_records_and_rules(cli, warehouse, awkward_dir):
 def test_a_report_can_be_stored(spark, cli, awkward_dir, tmp_path):
     assert cli(f"report recent_strong_events --dataset {awkward_dir} --output @report") == 0
     assert spark.read.parquet(f"{tmp_path}/report").count() == 10
+
+
+def test_a_report_is_judged_by_the_given_clock(cli, awkward_dir, capsys):
+    for clock, status in (("2025-01-01", "pass"), ("2026-01-01", "error")):
+        cli(f"report source_freshness --dataset {awkward_dir} --clock {clock}")
+        assert status in capsys.readouterr().out
+
+
+def test_extracts_list_what_they_skip(spark, cli, tmp_path):
+    cut_off = (*poll(3, NOON)[:-1], '{"Infogempa": {')
+    landed = polls(spark, poll(1, NOON, record("A")), poll(2, NOON, status=503), cut_off)
+    landed.write.parquet(f"{tmp_path}/polls")
+    skipped = Table(spark, f"{tmp_path}/skipped")
+    cli("extract polls --input @polls --skipped @skipped --output @records")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/records").select("wilayah")) == [("A",)]
+    assert rows_of(skipped.read().select("poll_id", "outcome")) == [(2, "failed"), (3, "broken")]
+
+    empty = "ingestion_date=2026-04-01/feed/earthquakes.json"
+    (tmp_path / "s" / empty).parent.mkdir(parents=True)
+    (tmp_path / "s" / empty).touch()
+    cli("extract snapshots --input @s --skipped @skipped")
+    assert rows_of(skipped.read().select("file_path")) == [(empty,)]
+
+
+def test_flat_records_are_packed_into_a_history(spark, cli, awkward_dir, tmp_path):
+    records = f"{awkward_dir}/feed_records.parquet"
+    cli(f"pack --input {records} --feeds {awkward_dir}/feed_sources.parquet --history @h")
+    packed = read_history(spark, f"{tmp_path}/h").groupBy().sum("record_count")
+    assert packed.first()[0] == spark.read.parquet(records).distinct().count()

@@ -56,7 +56,8 @@ def test_a_swarm_cut_into_many_pieces_equals_brute_force(spark, swarm_dir, many_
 
 
 def test_a_crowd_of_copies_is_one_cluster(crowd):
-    clusters = identity_clusters(crowd).groupBy("cluster_id", "cluster_size", "is_preferred").count()
+    members = identity_clusters(crowd)
+    clusters = members.groupBy("cluster_id", "cluster_size", "is_preferred").count()
     assert rows_of(clusters) == [("000000", CROWD, False, CROWD - 1), ("000000", CROWD, True, 1)]
 
 

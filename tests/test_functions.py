@@ -48,7 +48,12 @@ def test_each_coordinate_is_parsed_on_its_own(check):
     check(
         lambda value: F.array(parsing.parse_latitude(value), parsing.parse_longitude(value)),
         "STRING",
-        {"-7.5, 110.3,9": [-7.5, 110.3], "-12.5": [-12.5, None], "x,1": [None, 1.0], ",,3": [None] * 2},
+        {
+            "-7.5, 110.3,9": [-7.5, 110.3],
+            "-12.5": [-12.5, None],
+            "x,1": [None, 1.0],
+            ",,3": [None, None],
+        },
     )
 
 
@@ -79,7 +84,8 @@ def test_validity(check):
 
 def test_calendars_ignore_the_session_time_zone(check):
     late = utc(2026, 3, 31, 23, 10)
-    check(times.utc_date, "TIMESTAMP", {late: late.date(), utc(1969, 12, 31, 1): date(1969, 12, 31)})
+    days = {late: late.date(), utc(1969, 12, 31, 1): date(1969, 12, 31)}
+    check(times.utc_date, "TIMESTAMP", days)
     check(lambda t: times.local_date(t, "Asia/Jakarta"), "TIMESTAMP", {late: date(2026, 4, 1)})
     check(lambda t: times.hour_start(t, "+05:30"), "TIMESTAMP", {late: utc(2026, 3, 31, 22, 30)})
 

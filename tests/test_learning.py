@@ -102,7 +102,8 @@ def test_models_without_training_events_still_answer(spark, awkward_dir):
     risks = queries.revision_risk_model(spark, awkward_dir, split=LONG_AGO).toPandas()
     assert len(risks) and np.allclose(risks.revision_probability, 0.5)
     depths = queries.depth_imputation(spark, awkward_dir, split=LONG_AGO).toPandas()
-    assert len(depths) and depths[["predicted_depth_km", "predicted_category"]].isna().all(axis=None)
+    assert len(depths)
+    assert depths[["predicted_depth_km", "predicted_category"]].isna().all(axis=None)
 
 
 def test_depths_are_predicted_for_all_but_the_training_events(spark, data_dir):
@@ -165,6 +166,34 @@ def test_the_forecast_holds_for_weeks_it_has_not_seen(spark, sample_dir, weeks):
     assert gain_over_uniform > 2
 
 
+def test_the_backtest_scores_the_forecast_of_the_week_before(spark, awkward_dir):
+    key = ["magnitude_category", "cell_lat", "cell_lon"]
+    events = stated(awkward_dir, "located_events").query("magnitude_valid")
+    end = events.event_datetime.max().floor("D").to_pydatetime() + timedelta(days=1)
+    origin = end - timedelta(days=7)
+    events[key[1:]] = np.floor(events[["latitude", "longitude"]] * CELLS_PER_DEGREE).astype(int)
+    forecast = queries.seismicity_forecast(spark, awkward_dir, origin).toPandas()
+    week = events[events.event_datetime.between(origin, end, "left")].merge(forecast, "left", key)
+
+    scores = queries.forecast_backtest(spark, awkward_dir, end).toPandas()
+    assert scores.observed_events.sum() == len(week) > 0
+    for score in scores.itertuples():
+        cells, hit = (
+            rows.expected_events[rows.magnitude_category == score.magnitude_category]
+            for rows in (forecast, week)
+        )
+        assert (score.observed_events, score.unforecast_events) == (len(hit), hit.isna().sum())
+        assert score.expected_events == pytest.approx(cells.sum())
+        assert score.gain_per_event == pytest.approx(np.log(hit / cells.mean()).mean(), nan_ok=True)
+
+
+def test_a_mistyped_year_does_not_thin_out_the_forecast(spark):
+    hours = np.random.default_rng(0).uniform(0, 2400, 500).tolist()
+    rows = [raw_row(str(ago), NOON - timedelta(hours=ago)) for ago in hours]
+    model = SelfExcitingModel.fit(fact(spark, *rows, raw_row("mistyped", utc(1926, 3, 1))), NOON)
+    assert model.forecast().toPandas().expected_events.sum() == pytest.approx(35, rel=0.1)
+
+
 def test_the_forecast_recovers_planted_triggering(spark):
     """Strong events strike twenty separate places at random, and each triggers ten small ones."""
     random = np.random.default_rng(0)

@@ -16,7 +16,10 @@ from quakehouse.operators.graphs import connected_components, trace_roots
 from quakehouse.operators.joins import salted_join, salted_sides
 from quakehouse.operators.ordering import OrderedGroups, with_position
 from quakehouse.operators.proximity import Reach, as_points, nearby
-from quakehouse.operators.reuse import materialize, scratch_folder
+from quakehouse.operators.reuse import materialize, scratch_folder, scratch_scope
+from quakehouse.operators.skew import ROWS_PER_TASK_SETTING, heavy_keys
+from quakehouse.session import session_settings
+from quakehouse.storage import Folder
 from tests.builders import NOON, fact, raw_row, rows_of
 
 
@@ -57,6 +60,22 @@ def test_a_hot_group_is_cut_into_even_slices(skewed, many_partitions):
     assert sizes.agg(F.max("count")).first()[0] < skewed.count() / 5
 
 
+def test_only_heavy_groups_are_cut(spark, skewed, many_partitions):
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        groups = OrderedGroups.of(skewed, ["key"], ["turn"])
+    assert rows_of(groups.sliced.select("key").distinct()) == [("hot",)]
+    expected = skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy("turn")))
+    assert rows_of(groups.measure(number=ordering.row_number()).rows) == rows_of(expected)
+
+
+def test_a_sample_finds_a_key_with_a_third_of_the_rows(spark):
+    number = F.col("id")
+    rows = spark.range(900_000).select(F.when(number % 3 > 0, number).alias("key"))
+    ((key, shares),) = heavy_keys(rows, ["key"]).collect()
+    assert key is None and 5 <= shares <= 8
+    assert heavy_keys(rows.dropna(), ["key"]) is None
+
+
 def test_values_are_carried_over_slices_that_a_filter_emptied(skewed, many_partitions):
     ends = OrderedGroups.of(skewed, [], ["turn"]).where(F.col("turn").isin(0, 799))
     measured = ends.measure(before=ordering.previous(F.col("turn"))).rows
@@ -70,7 +89,8 @@ def test_positions_follow_the_total_order(skewed, many_partitions):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = local_frame(spark, [("k", 1, "old"), ("k", 2, None)], "key STRING, turn INT, text STRING")
+    versions = [("k", 1, "old"), ("k", 2, None)]
+    rows = local_frame(spark, versions, "key STRING, turn INT, text STRING")
     assert rows_of(latest_by(rows, ["key"], ["turn"])) == [("k", 2, None)]
 
 
@@ -106,7 +126,9 @@ def test_components_are_the_same_however_much_is_distributed(spark, max_edges):
 def test_nearby_misses_nothing_at_the_date_line_or_a_pole(spark, box_scale):
     random = Random(2)
     places = [(random.uniform(89.3, 90), random.uniform(-180, 180)) for _ in range(60)]
-    places += [(random.random(), random.choice([-1, 1]) * random.uniform(179.5, 180)) for _ in places]
+    places += [
+        (random.random(), random.choice([-1, 1]) * random.uniform(179.5, 180)) for _ in places
+    ]
     hours = [random.randint(0, 5) for _ in places]
 
     def km(a: int, b: int) -> float:
@@ -132,3 +154,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    after = scratch_folder(spark, "after")
+    assert [Folder(spark, made).has(".") for made in (before, inside, after)] == [True, False, True]

@@ -4,10 +4,17 @@ import re
 
 import pytest
 
+from quakehouse.models.summary import to_summary
 from quakehouse.operators.joins import broadcast_if_small
 from quakehouse.reports import dataset_queries
-
-QUERIES = dataset_queries()
+from quakehouse.sources.dataset import Dataset
+from quakehouse.sources.polls import poll_records, with_records
+
+# Two queries store their work and return a scan, so their plans are taken before it is stored.
+QUERIES = dataset_queries() | {
+    "feed_unwrap": lambda *data: poll_records(with_records(Dataset(*data).feed_polls())),
+    "quality_summary": lambda *data: to_summary(QUERIES["fact_events"](*data)),
+}
 
 
 @pytest.fixture

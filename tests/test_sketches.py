@@ -19,7 +19,8 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
 
 
 def test_distinct_events_are_within_five_percent(spark, data_dir):
-    rows = exact(data_dir, "SELECT ingestion_time::DATE, datetime_text, coordinates FROM feed_records")
+    delivered = "SELECT ingestion_time::DATE, datetime_text, coordinates FROM feed_records"
+    rows = exact(data_dir, delivered)
     estimates = queries.approx_distinct_events(spark, data_dir).collect()
     assert sorted(row.ingestion_date for row in estimates) == sorted({row[0] for row in rows})
     for day, delivered, *estimated in estimates:
@@ -59,4 +60,5 @@ def test_stuck_records_are_exactly_the_heavy_ones(spark, data_dir):
         FROM feed_records WHERE {IDENTIFIED} GROUP BY 1, 2 QUALIFY 500 * n >= total
         """,
     )
-    assert heavy and sorted(queries.approx_stuck_records(spark, data_dir).collect()) == sorted(heavy)
+    assert heavy
+    assert sorted(queries.approx_stuck_records(spark, data_dir).collect()) == sorted(heavy)

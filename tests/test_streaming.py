@@ -34,7 +34,8 @@ def run_with_stop(spark, tmp_path):
         stream = read_landed(spark, landing, first.schema)
         job(stream, state)
         second.write.mode("append").parquet(landing)
-        with stop_before_publishing(stop_at), pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with stop_before_publishing(stop_at), stopped:
             job(stream, state)
         return job(stream, state).read()
 

@@ -1,10 +1,12 @@
 """Successive runs on one warehouse: the update rule of each layer, and recovery from a stop."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from quakehouse.functions.times import utc
+from quakehouse.models.summary import to_summary
 from quakehouse.plans import backfill, refresh, runs
 from quakehouse.plans.ingest import ingest_polls
 from quakehouse.plans.refresh import RunOptions
@@ -66,7 +68,7 @@ def test_staging_takes_revisions_and_fact_only_appends(spark, warehouse, folder,
     assert magnitudes(warehouse.fact.read()) == CURRENT | {"A": 5.0}
 
 
-def test_merging_late_events_equals_a_rebuild_from_snapshots(spark, warehouse, folder, run, tmp_path):
+def test_merging_late_events_equals_a_rebuild(spark, warehouse, folder, run, tmp_path):
     for day in (FIRST_DAY, SECOND_DAY):
         run(day, RunOptions(OPTIONS.clock, merge_late=True))
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
@@ -86,6 +88,26 @@ def test_a_run_stopped_at_every_stage_in_turn_loses_and_repeats_nothing(warehous
     assert rows_of(warehouse.summary.read().select("total_records")) == [(3,)]
 
 
+def test_an_incremental_run_opens_no_day_that_it_does_not_change(warehouse, run):
+    run(FIRST_DAY)
+    # Reading any of these files, which are damaged on purpose, would fail the run.
+    first_day = list(Path(warehouse.root).glob("*/data/*/utc_day=2026-04-01/*.parquet"))
+    assert len(first_day) >= 3
+    for file in first_day:
+        file.write_bytes(b"damaged")
+
+    second_day = poll(2, utc(2026, 4, 2, 12), record("E", utc(2026, 4, 2, 11), "6"))
+    assert run(second_day, RunOptions(OPTIONS.clock, check_from=date(2026, 4, 2))).passed
+    assert rows_of(warehouse.summary.read().select("total_records", "avg_magnitude")) == [(3, 5.0)]
+
+
+def test_the_summary_follows_revisions_without_recounting(warehouse, run):
+    for day in (FIRST_DAY, SECOND_DAY, SECOND_DAY):
+        run(day, RunOptions(OPTIONS.clock, merge_late=True))
+        recounted = to_summary(warehouse.fact.read(), OPTIONS.clock)
+        assert rows_of(warehouse.summary.read()) == rows_of(recounted)
+
+
 def test_a_refused_poll_is_reported_and_snapshotted_but_not_loaded(spark, warehouse, folder):
     no_depth = {key: value for key, value in record("B").items() if key != "Kedalaman"}
     noon = utc(2026, 4, 1, 12)
