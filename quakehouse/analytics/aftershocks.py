@@ -1,44 +1,56 @@
 """The first day of aftershocks around major earthquakes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import is_major
 from quakehouse.functions.times import DAY, HOUR, micros_between
 from quakehouse.models.staging import plausible
-from quakehouse.operators.proximity import Reach, as_points, nearby
+from quakehouse.operators.joins import salted_join
+from quakehouse.operators.proximity import POINT, Reach, as_points, nearby
 from quakehouse.operators.reuse import materialize
 
 AFTERSHOCK_REACH = Reach(km=50.0, earliest=1, latest=DAY)
 
+_SHOCK = (*POINT, "magnitude")
 
-def aftershock_pairs(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
-    """Per major earthquake (``event_id``), each smaller event within reach and its ``delay``."""
-    shocks = materialize(as_points(plausible(events), "magnitude"))
-    pairs = nearby(shocks.where(is_major(F.col("magnitude"))), shocks, reach)
-    return pairs.where(F.col("neighbour.magnitude") < F.col("origin.magnitude")).select(
-        "origin.event_id",
-        F.col("neighbour").alias("aftershock"),
-        micros_between("origin.event_datetime", "neighbour.event_datetime").alias("delay"),
-    )
 
+def aggregate_aftershocks(
+    events: DataFrame, *aggregates: Column, reach: Reach = AFTERSHOCK_REACH
+) -> DataFrame:
+    """Every major earthquake with aggregates over the smaller events in reach; null if it has none.
 
-def aftershock_summary(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
-    """One row per major earthquake, with or without aftershocks."""
+    Events that agree in time, position and magnitude are compared only once, on either side. So the
+    aggregates see an ``aftershock``, its ``delay``, and the number of ``events`` it stands for.
+    """
+    points = materialize(as_points(plausible(events), "magnitude"))
+    shocks = materialize(points.groupBy(*_SHOCK).agg(F.count("*").alias("events")))
+    major = is_major(F.col("magnitude"))
     totals = (
-        aftershock_pairs(events, reach)
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("aftershocks"),
-            F.count_if(F.col("delay") <= HOUR).alias("first_hour_aftershocks"),
-            F.max("aftershock.magnitude").alias("largest_aftershock"),
-            F.min("aftershock.event_datetime").alias("first_aftershock_at"),
+        nearby(shocks.where(major), shocks, reach)
+        .where(F.col("neighbour.magnitude") < F.col("origin.magnitude"))
+        .select(
+            *[f"origin.{name}" for name in _SHOCK],
+            F.col("neighbour").alias("aftershock"),
+            micros_between("origin.event_datetime", "neighbour.event_datetime").alias("delay"),
+            "neighbour.events",
         )
+        .groupBy(*_SHOCK)
+        .agg(*aggregates)
     )
-    return (
-        plausible(events)
-        .where(is_major(F.col("magnitude")))
-        .select("event_id", "event_datetime", "magnitude")
-        .join(totals, "event_id", "left")
-        .fillna(0, ["aftershocks", "first_hour_aftershocks"])
+    measures = totals.columns[len(_SHOCK) :]
+    return salted_join(points.where(major), totals, _SHOCK, "event_id", how="left").select(
+        "event_id", "event_datetime", "magnitude", *measures
     )
+
+
+def aftershock_summary(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
+    """One row per major earthquake, with or without aftershocks."""
+    return aggregate_aftershocks(
+        events,
+        F.sum("events").alias("aftershocks"),
+        F.sum(F.when(F.col("delay") <= HOUR, F.col("events"))).alias("first_hour_aftershocks"),
+        F.max("aftershock.magnitude").alias("largest_aftershock"),
+        F.min("aftershock.event_datetime").alias("first_aftershock_at"),
+        reach=reach,
+    ).fillna(0, ["aftershocks", "first_hour_aftershocks"])

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.geo import is_located
@@ -10,15 +10,24 @@ from quakehouse.functions.times import SECOND, micros_between
 from quakehouse.models.staging import located
 from quakehouse.operators.graphs import connected_components
 from quakehouse.operators.joins import salted_join, salted_sides
-from quakehouse.operators.proximity import AXES, BOX, Reach, as_points, box_of, distance_km, nearby
+from quakehouse.operators.proximity import (
+    BOX,
+    EXTENT,
+    POINT,
+    Reach,
+    as_points,
+    box_of,
+    distance_km,
+    extent_of,
+    extent_of_all,
+    nearby,
+)
 from quakehouse.operators.reuse import materialize
 from quakehouse.quality.keys import preference
 
 MATCH_KM = 20.0
 MATCH_MICROS = 10 * SECOND
 
-_POINT = ("event_datetime", *AXES)
-
 # Every point that probes a box may have to be compared with all points in it.
 _PROBES_PER_TASK = 2_000
 
@@ -49,16 +58,17 @@ def identity_clusters(
     Events are put in boxes so small that any two in one box match. A box therefore acts as a single
     node however many events it holds, and only links between boxes have to be found.
     """
-    small_box = box_of(0.99 * km / math.sqrt(3), micros)
-    points = materialize(as_points(located(events), "ingestion_time").select("*", *small_box))
+    own_box = _small_box(F.struct(*POINT), km, micros)
+    points = materialize(as_points(located(events), "ingestion_time").select("*", *own_box))
     boxes = materialize(
         points.groupBy(*BOX)
         .agg(
-            F.min(F.struct("event_id", *_POINT)).alias("leader"),
+            F.min(F.struct("event_id", *POINT)).alias("leader"),
             F.min(preference()).alias("preferred"),
             F.count("*").alias("members"),
+            *extent_of_all(),
         )
-        .select(*BOX, "leader.*", "preferred", "members")
+        .select(*BOX, "leader.*", "preferred", "members", *EXTENT)
     )
 
     components = connected_components(_links_between_boxes(boxes, points, km, micros))
@@ -87,6 +97,11 @@ def identity_clusters(
     )
 
 
+def _small_box(point: Column, km: float, micros: int) -> list[Column]:
+    """A box whose diagonal is just short of a match."""
+    return box_of(point, 0.99 * km / math.sqrt(3), micros)
+
+
 def _close_pairs(points: DataFrame, km: float, micros: int) -> DataFrame:
     """Each close pair once, with the earlier point as ``origin``."""
 
@@ -100,36 +115,45 @@ def _close_pairs(points: DataFrame, km: float, micros: int) -> DataFrame:
 def _links_between_boxes(boxes: DataFrame, points: DataFrame, km: float, micros: int) -> DataFrame:
     """Edges ``(a, b)`` between the leaders of boxes that hold a matching pair of events.
 
-    Leaders of such boxes are at most three matches apart, and geometry bounds how many boxes fit
-    that close. Only where the leaders do not match are other points tried, up to the first match.
+    Leaders of such boxes are at most three matches apart in space and two in time, and geometry
+    bounds how many boxes fit that close. Other points are tried only where the leaders do not match
+    but the extents of the boxes might, and then only up to the first match.
     """
-    match = Reach(km, earliest=-micros, latest=micros).covers(F.col("origin"), F.col("neighbour"))
-    has_other_points = (F.col("origin.members") > 1) | (F.col("neighbour.members") > 1)
+    reach = Reach(km, earliest=-micros, latest=micros)
+    one, other = F.col("origin"), F.col("neighbour")
+    doubt = F.struct(
+        *_small_box(one, km, micros),
+        F.struct(*_small_box(other, km, micros)).alias("other_box"),
+        F.struct(*[other[name].alias(name) for name in EXTENT]).alias("other_extent"),
+    )
     candidates = materialize(
-        _close_pairs(boxes.select("event_id", *_POINT, "members"), 3 * km, 3 * micros)
-        .where(match | has_other_points)
+        _close_pairs(boxes.select("event_id", *POINT, *EXTENT), 3 * km, 2 * micros)
+        .where(reach.may_cover(one, other))
         .select(
-            F.col("origin.event_id").alias("a"),
-            F.col("neighbour.event_id").alias("b"),
-            match.alias("leaders_match"),
+            one["event_id"].alias("a"),
+            other["event_id"].alias("b"),
+            F.when(~reach.covers(one, other), doubt).alias("doubt"),
         )
     )
+    certain = candidates.where(F.col("doubt").isNull()).select("a", "b")
+    doubtful = candidates.where(F.col("doubt").isNotNull()).select("a", "b", "doubt.*")
+    return certain if doubtful.isEmpty() else certain.union(_confirmed(doubtful, points, reach))
+
 
-    def with_box(pairs: DataFrame, end: str) -> DataFrame:
-        return pairs.join(boxes.select(F.col("event_id").alias(end), *BOX), end)
+def _confirmed(doubtful: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+    """The doubtful edges for which some point of the one box matches some point of the other."""
 
     def places(name: str) -> DataFrame:
-        return points.select(*BOX, F.struct(*_POINT).alias(name)).distinct()
-
-    certain = candidates.where("leaders_match").select("a", "b")
-    doubtful = candidates.where(~F.col("leaders_match")).select("a", "b")
-    if doubtful.isEmpty():
-        return certain
-    from_a = salted_join(places("origin"), with_box(doubtful, "a"), BOX, spread_by="origin")
-    towards_b = materialize(with_box(from_a.drop(*BOX), "b"))
+        return points.select(*BOX, F.struct(*POINT).alias(name)).distinct()
+
+    near_other_box = materialize(
+        salted_join(places("origin"), doubtful, BOX, spread_by="origin")
+        .where(reach.may_cover(extent_of(F.col("origin")), F.col("other_extent")))
+        .select("a", "b", "origin", "other_box.*")
+    )
     probes, targets, keys = salted_sides(
-        towards_b, places("neighbour"), BOX, spread_by="origin", rows_per_task=_PROBES_PER_TASK
+        near_other_box, places("neighbour"), BOX, spread_by="origin", rows_per_task=_PROBES_PER_TASK
     )
     same_share = [probes[key] == targets[key] for key in keys]
-    witnessed = probes.join(targets, [*same_share, match], "left_semi")
-    return certain.union(witnessed.select("a", "b").distinct())
+    match = reach.covers(F.col("origin"), F.col("neighbour"))
+    return probes.join(targets, [*same_share, match], "left_semi").select("a", "b").distinct()

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.analytics.aftershocks import AFTERSHOCK_REACH, aftershock_pairs
+from quakehouse.analytics.aftershocks import AFTERSHOCK_REACH, aggregate_aftershocks
 from quakehouse.functions.times import DAY
 
 OFFSET_DAYS = 0.05
@@ -22,12 +22,13 @@ def decay_exponents(events: DataFrame, min_aftershocks: int = 5) -> DataFrame:
     any length is reduced by an ordinary average.
     """
     log_delay = F.log1p(F.col("delay") / DAY / OFFSET_DAYS)
-    return (
-        aftershock_pairs(events)
-        .groupBy("event_id")
-        .agg(F.count("*").alias("aftershocks"), F.avg(log_delay).alias("mean_log_delay"))
-        .where(F.col("aftershocks") >= min_aftershocks)
-        .select("event_id", "aftershocks", _solve(F.col("mean_log_delay")).alias("decay_exponent"))
+    sequences = aggregate_aftershocks(
+        events,
+        F.sum("events").alias("aftershocks"),
+        (F.sum(F.col("events") * log_delay) / F.sum("events")).alias("mean_log_delay"),
+    )
+    return sequences.where(F.col("aftershocks") >= min_aftershocks).select(
+        "event_id", "aftershocks", _solve(F.col("mean_log_delay")).alias("decay_exponent")
     )
 
 

@@ -16,6 +16,8 @@ from quakehouse.functions.times import micros_between, period_number, shifted
 from quakehouse.operators.joins import salted_join
 
 AXES = ("x", "y", "z")
+POINT = ("event_datetime", *AXES)
+EXTENT = tuple(f"{end}_{name}" for end in ("min", "max") for name in POINT)
 BOX = ("box_t", "box_x", "box_y", "box_z")
 
 # Each row of a box is compared with every origin that reaches it, so boxes are split early.
@@ -40,13 +42,24 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(sine, F.lit(1.0)))
 
 
-def box_of(side_km: float, duration: int) -> list[Column]:
-    """The grid box of a point, for boxes of a given side and a duration in microseconds."""
-    in_space = [F.floor(F.col(axis) / side_km) for axis in AXES]
-    numbers = [period_number("event_datetime", duration), *in_space]
+def box_of(point: Column, side_km: float, duration: int) -> list[Column]:
+    """The grid box of a point struct, for boxes of a given side and a duration in microseconds."""
+    in_space = [F.floor(point[axis] / side_km) for axis in AXES]
+    numbers = [period_number(point["event_datetime"], duration), *in_space]
     return [number.alias(name) for number, name in zip(numbers, BOX)]
 
 
+def extent_of_all() -> list[Column]:
+    """Aggregates: the ``EXTENT`` of the space and time that some points take up."""
+    ends = [*map(F.min, POINT), *map(F.max, POINT)]
+    return [end.alias(name) for end, name in zip(ends, EXTENT)]
+
+
+def extent_of(point: Column) -> Column:
+    """The extent of a single point struct, as a struct."""
+    return F.struct(*[point[field].alias(name) for field, name in zip(POINT * 2, EXTENT)])
+
+
 @dataclass(frozen=True)
 class Reach:
     """How far from an origin a neighbour may be. All limits are inclusive.
@@ -64,13 +77,25 @@ class Reach:
     def covers(self, origin: Column, neighbour: Column) -> Column:
         """The exact test, on two point structs."""
         delay = micros_between(origin["event_datetime"], neighbour["event_datetime"])
-        chord = 2 * EARTH_RADIUS_KM * math.sin(self.km / (2 * EARTH_RADIUS_KM))
         in_time = delay.between(self.earliest, self.latest)
-        return in_time & (_squared_chord(origin, neighbour) <= chord**2)
+        return in_time & (_squared_chord(origin, neighbour) <= self._chord_km**2)
+
+    def may_cover(self, origins: Column, neighbours: Column) -> Column:
+        """A test on two extent structs. If it fails, no point of one covers any of the other."""
+
+        def gap(axis: str) -> Column:
+            ahead = neighbours[f"min_{axis}"] - origins[f"max_{axis}"]
+            behind = origins[f"min_{axis}"] - neighbours[f"max_{axis}"]
+            return F.greatest(ahead, behind, F.lit(0.0))
+
+        least = micros_between(origins["max_event_datetime"], neighbours["min_event_datetime"])
+        most = micros_between(origins["min_event_datetime"], neighbours["max_event_datetime"])
+        in_time = (least <= self.latest) & (most >= self.earliest)
+        return in_time & (sum(gap(axis) * gap(axis) for axis in AXES) <= self._chord_km**2)
 
     def in_own_box(self, neighbours: DataFrame) -> DataFrame:
         """Each point once, as the struct ``neighbour`` beside its box."""
-        box = box_of(self._side_km, self._duration)
+        box = box_of(F.struct(*POINT), self._side_km, self._duration)
         return neighbours.select(F.struct(*neighbours.columns).alias("neighbour"), *box)
 
     def in_reached_boxes(self, origins: DataFrame) -> DataFrame:
@@ -86,6 +111,10 @@ class Reach:
             reached = reached.withColumn(name, F.explode(F.sequence(first, last)))
         return reached.select(F.struct(*origins.columns).alias("origin"), *BOX)
 
+    @property
+    def _chord_km(self) -> float:
+        return 2 * EARTH_RADIUS_KM * math.sin(self.km / (2 * EARTH_RADIUS_KM))
+
     @property
     def _side_km(self) -> float:
         return 2 * (self.km + _MARGIN_KM) * self.box_scale
@@ -101,7 +130,7 @@ def nearby(origins: DataFrame, neighbours: DataFrame, reach: Reach) -> DataFrame
         reach.in_own_box(neighbours),
         reach.in_reached_boxes(origins),
         BOX,
-        spread_by="neighbour.event_id",
+        spread_by="neighbour",
         rows_per_task=_ROWS_PER_TASK,
     )
     within = reach.covers(F.col("origin"), F.col("neighbour"))

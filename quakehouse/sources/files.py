@@ -8,6 +8,7 @@ Paths in the ``file_path`` column are relative to the folder.
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +21,9 @@ from quakehouse.storage import Folder
 _ENTRY = "file_path STRING, is_folder BOOLEAN"
 _FILES_PER_BATCH = 256
 
+# A task spends nearly all its time on a small remote file waiting, so it has several open at once.
+_REMOTE_FILES_AT_ONCE = 16
+
 
 def list_files(
     spark: SparkSession, folder: str, include: Callable[[str], bool] = lambda name: True
@@ -55,16 +59,18 @@ def list_files(
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
     """Add the whole ``file_text`` to each ``file_path``; null if the file is not UTF-8."""
     files, root = _open(paths.sparkSession, folder)
+    for_each = _mapper(files)
+
+    def read_one(path: str) -> bytes:
+        with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            return stream.read()
 
     def read(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                 chunk = batch["file_path"].slice(start, _FILES_PER_BATCH)
-                contents = []
-                for path in chunk.to_pylist():
-                    with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                        contents.append(stream.read())
-                yield pa.record_batch({"file_path": chunk, "content": pa.array(contents)})
+                contents = pa.array(for_each(read_one, chunk.to_pylist()))
+                yield pa.record_batch({"file_path": chunk, "content": contents})
 
     contents = paths.mapInArrow(read, "file_path STRING, content BINARY")
     text = F.try_validate_utf8(F.col("content").cast("string"))
@@ -78,19 +84,22 @@ def write_files(texts: DataFrame, folder: str) -> int:
     earlier file or the new one but never half of either, and a retry is harmless.
     """
     files, root = _open(texts.sparkSession, folder)
+    for_each = _mapper(files)
+
+    def write_one(row: dict) -> None:
+        target = f"{root}/{row['file_path']}"
+        draft = f"{target}.{uuid.uuid4().hex}.draft"
+        files.create_dir(target.rpartition("/")[0])
+        with files.open_output_stream(draft, compression=None) as stream:
+            stream.write(row["file_text"].encode())
+        files.move(draft, target)
 
     def write(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                target = f"{root}/{row['file_path']}"
-                draft = f"{target}.{uuid.uuid4().hex}.draft"
-                files.create_dir(target.rpartition("/")[0])
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(row["file_text"].encode())
-                files.move(draft, target)
+            for_each(write_one, batch.to_pylist())
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    counts = texts.select("file_path", "file_text").mapInArrow(write, "written BIGINT")
+    counts = _dealt_out(texts.select("file_path", "file_text")).mapInArrow(write, "written BIGINT")
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
@@ -98,6 +107,19 @@ def _dealt_out(entries: DataFrame) -> DataFrame:
     return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file_path")
 
 
+def _mapper(files: fs.FileSystem) -> Callable[[Callable, list], list]:
+    """How a task applies a function to a list of files: in turn, or overlapping if remote."""
+
+    def in_turn(function: Callable, items: list) -> list:
+        return [function(item) for item in items]
+
+    def overlapping(function: Callable, items: list) -> list:
+        with ThreadPoolExecutor(_REMOTE_FILES_AT_ONCE) as pool:
+            return list(pool.map(function, items))
+
+    return in_turn if isinstance(files, fs.LocalFileSystem) else overlapping
+
+
 def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location as Spark would understand it."""
     scheme, _, rest = Folder(spark, folder).location.partition(":")

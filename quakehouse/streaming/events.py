@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import is_major, magnitude_category
 from quakehouse.functions.times import hour_start
-from quakehouse.models.raw import LOAD_ORDER, RECORD_KEY, normalize
+from quakehouse.models.raw import LOAD_ORDER, normalize
 from quakehouse.operators.frames import latest_by
 from quakehouse.sources.table import Table
-from quakehouse.streaming.landing import drain
+from quakehouse.streaming.landing import drain, without_copies
 
 # The key is a hash of the time, so the time adds nothing to it but tells a table which day to open.
 _DATED_KEY = ["event_id", "event_datetime"]
@@ -23,8 +23,7 @@ def track_latest_state(records: DataFrame, folder: str) -> Table:
     last = F.max(F.struct(*LOAD_ORDER, "magnitude", "depth_km", "feed_id"))
     first = F.min(F.struct(*LOAD_ORDER, "magnitude"))
     state = (
-        _accepted(records, "magnitude", "depth_km", "feed_id")
-        .dropDuplicates(list(RECORD_KEY))
+        without_copies(_accepted(records, "magnitude", "depth_km", "feed_id"))
         .groupBy(*_DATED_KEY)
         .agg(
             *[last[name].alias(name) for name in ("magnitude", "depth_km", "feed_id")],

@@ -13,12 +13,12 @@ from quakehouse.functions.status import (
     warn_on_any,
 )
 from quakehouse.functions.times import hours_between, instant
-from quakehouse.models.raw import RECORD_KEY, normalize, with_typed_values
+from quakehouse.models.raw import LOAD_ORDER, normalize, with_typed_values
 from quakehouse.operators.joins import salted_join
 from quakehouse.operators.ordering import OrderedGroups, max_before
 from quakehouse.sources.polls import is_good, with_records
 from quakehouse.sources.table import Table
-from quakehouse.streaming.landing import drain
+from quakehouse.streaming.landing import drain, without_copies
 
 
 def divert_late_events(records: DataFrame, folder: str) -> Table:
@@ -58,9 +58,16 @@ def divert_late_events(records: DataFrame, folder: str) -> Table:
 
 
 def track_sliding_quality(
-    records: DataFrame, folder: str, length: str = "12 hours", slide: str = "6 hours"
+    records: DataFrame,
+    folder: str,
+    length: str = "12 hours",
+    slide: str = "6 hours",
+    horizon: str | None = None,
 ) -> Table:
-    """Keep a table of each feed's rejected and invalid records per sliding window of ingestion."""
+    """Keep a table of each feed's rejected and invalid records per sliding window of ingestion.
+
+    Windows stay open for good, unless a ``horizon`` closes old ones and so bounds the state.
+    """
     table = Table(records.sparkSession, f"{folder}/sliding_quality", "window_start")
     accepted, key = F.col("accepted"), ["feed_id", "window_start"]
     faults = {
@@ -69,11 +76,9 @@ def track_sliding_quality(
         "invalid_depth_count": accepted & ~depth_valid(F.col("depth_km")),
     }
     status = warn_on_any(F.col("invalid_magnitude_count"), F.col("invalid_depth_count"))
+    judged = with_typed_values(records).withColumns(faults).select(*LOAD_ORDER, "feed_id", *faults)
     windows = (
-        with_typed_values(records)
-        .withColumns(faults)
-        .select(*RECORD_KEY, "feed_id", "ingestion_time", *faults)
-        .dropDuplicates(list(RECORD_KEY))
+        without_copies(judged, horizon)
         .groupBy("feed_id", F.window("ingestion_time", length, slide))
         .agg(F.count("*").alias("records"), *[F.count_if(name).alias(name) for name in faults])
         .select("feed_id", F.col("window.start").alias("window_start"), "records", *faults)

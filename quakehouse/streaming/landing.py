@@ -4,16 +4,18 @@ from collections.abc import Callable
 from itertools import pairwise
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quakehouse.models.raw import LOAD_ORDER
 from quakehouse.operators.reuse import materialize, scratch_folder, scratch_scope
 from quakehouse.session import session_settings
 
 Result = TypeVar("Result")
 
-# State is never expired, so by default it is kept on disk and checkpointed by its changes.
+# State grows with the data, so by default it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +39,26 @@ def read_landed(
     return reader.load(folder)
 
 
+def without_copies(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """A stream of records in which each comes once, even if its copies land in other batches.
+
+    By default every record is remembered. With a ``horizon`` such as ``30 days``, those ingested
+    that long before the newest are forgotten, and ignored if they land only then.
+    """
+
+    # Spark's streaming deduplication would shuffle all copies of a record to one task.
+    def thin_out(batches):
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.cast(rows.schema).to_batches()
+
+    thinned = records.mapInArrow(thin_out, records.schema)
+    if horizon:
+        thinned = thinned.withWatermark("ingestion_time", horizon)
+    return thinned.dropDuplicates(list(LOAD_ORDER))
+
+
 def drain(
     stream: DataFrame,
     folder: str,
@@ -50,7 +72,6 @@ def drain(
     twice, and adaptive execution, which a stateful stream turns off, applies again.
     """
     spark = stream.sparkSession
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     stored = []
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +79,7 @@ def drain(
             store(materialize(batch, spark), batch_id)
         stored.append(batch_id)
 
-    with session_settings(spark, settings):
+    with session_settings(spark, _state_settings(spark)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(take)
@@ -88,3 +109,12 @@ def play_back(
         instalment.write.mode("append").parquet(landing)
         result = job(read_landed(spark, landing, rows.schema), output)
     return result
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults for a stream's state, wherever the session has no setting of its own."""
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition opens its own stores, and one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quakehouse import plain_sql
 from quakehouse.analytics import queries
+from quakehouse.analytics.aftershocks import aftershock_summary
 from quakehouse.analytics.declustering import decluster
 from quakehouse.analytics.duplicates import identity_clusters
 from quakehouse.session import session_settings
@@ -61,6 +62,26 @@ def test_a_crowd_of_copies_is_one_cluster(crowd):
     assert rows_of(clusters) == [("000000", CROWD, False, CROWD - 1), ("000000", CROWD, True, 1)]
 
 
+def test_two_crowds_just_out_of_reach_stay_apart(crowd):
+    is_east = F.col("event_id").cast("int") % 2
+    both = crowd.withColumn("longitude", 120 + 0.25 * is_east)
+    clusters = identity_clusters(both).select("cluster_id", "cluster_size").distinct()
+    assert rows_of(clusters) == [("000000", CROWD // 2), ("000001", CROWD // 2)]
+
+
 def test_a_crowd_of_aftershocks_finds_its_one_parent(crowd, many_partitions):
     families = decluster(crowd).groupBy("generation", "parent_id", "family_size").count()
     assert rows_of(families) == [(0, None, CROWD, 1), (1, "000000", CROWD, CROWD - 1)]
+
+
+def test_copies_of_a_mainshock_and_of_its_aftershock_are_not_paired_up(crowd):
+    is_mainshock = F.col("event_id").cast("int") < CROWD // 2
+    copies = crowd.withColumns(
+        {
+            "event_datetime": F.timestamp_seconds(F.when(is_mainshock, 0).otherwise(60)),
+            "magnitude": F.when(is_mainshock, 7.0).otherwise(4.0),
+            "latitude": F.lit(0.0),
+        }
+    )
+    counts = aftershock_summary(copies).groupBy("aftershocks", "first_hour_aftershocks").count()
+    assert rows_of(counts) == [(CROWD // 2, CROWD // 2, CROWD // 2)]

@@ -4,6 +4,7 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from quakehouse.sources import archives, snapshots
@@ -59,6 +60,14 @@ def test_a_folder_reads_back_exactly_with_its_empty_and_hidden_files(spark, samp
     ]
 
 
+def test_files_round_trip_on_another_file_system(spark, sample_dir, tmp_path, monkeypatch):
+    other = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr("quakehouse.sources.files._open", lambda _, folder: (other, folder))
+    files = Dataset(spark, sample_dir).snapshot_files().fillna("")
+    assert write_files(files, "bucket") == files.count()
+    assert rows_of(snapshots.read_folder(spark, "bucket")) == rows_of(files)
+
+
 def test_bytes_that_are_not_text_make_a_snapshot_unreadable(spark, tmp_path):
     path = tmp_path / "ingestion_date=2026-04-01/_feed/earthquakes.json"
     path.parent.mkdir(parents=True)

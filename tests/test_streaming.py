@@ -74,6 +74,16 @@ def test_oldest_records_first_and_then_all_again(data, run_with_stop, name, job,
     assert_matches_sql(result, plain_sql.statement(name), data.folder)
 
 
+def test_a_horizon_closes_only_the_windows_behind_it(data, run_with_stop):
+    _, newer = halves(data.feed_records(), "ingestion_time")
+    job = partial(feeds.track_sliding_quality, horizon="22 days")
+    result = run_with_stop(job, newer, data.feed_records(), "sliding_quality")
+    assert result.where("window_start < '2025-06-07T00:00:00Z'").isEmpty()
+    still_open = "window_start >= '2025-06-10T12:00:00Z'"
+    expected = f"{plain_sql.statement('stream_sliding_quality')} WHERE {still_open}"
+    assert_matches_sql(result.where(still_open), expected, data.folder)
+
+
 def test_late_events_join_stored_sessions(data, run_with_stop):
     batches = halves(data.raw_events(), "ingestion_time")
     sessions = run_with_stop(seismicity.track_sessions, *reversed(batches), "sessions")
