@@ -72,7 +72,7 @@ def identity_clusters(
     )
 
     components = connected_components(_links_between_boxes(boxes, points, km, micros))
-    shared = (
+    shared = materialize(
         boxes.join(components.withColumnRenamed("node", "event_id"), "event_id", "left")
         .where(F.col("component").isNotNull() | (F.col("members") > 1))
         .withColumn("cluster_id", F.coalesce("component", "event_id"))

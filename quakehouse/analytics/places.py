@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.functions.text import felt_entries, region_name
-from quakehouse.operators.reuse import computed_once
+from quakehouse.operators.reuse import materialize
 
 # From this degree of intensity on, shaking counts as strong.
 STRONG_SHAKING = 5
@@ -16,8 +16,10 @@ def largest_per_region(events: DataFrame, count: int = 3) -> DataFrame:
     The rank filter lets Spark cut every region down to ``count`` rows per task before the shuffle.
     The totals are a separate aggregate, since counting in the same window would prevent that.
     """
-    named = computed_once(events.where("magnitude_valid"), region=region_name(F.col("wilayah")))
-    named = named.where(F.col("region") != "")
+    region = region_name(F.col("wilayah")).alias("region")
+    named = materialize(
+        events.where("magnitude_valid").select(region, "event_id", "event_datetime", "magnitude")
+    ).where(F.col("region") != "")
     largest_first = Window.partitionBy("region").orderBy(
         F.desc("magnitude"), F.desc("event_datetime"), "event_id"
     )

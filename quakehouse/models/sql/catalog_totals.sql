@@ -3,7 +3,8 @@
 SELECT count(*) AS total_records,
        count(DISTINCT event_date) AS event_days,
        count(DISTINCT ingestion_date) AS ingestion_days,
-       [min(magnitude), max(magnitude), avg(magnitude)]::VARCHAR[]::DECIMAL(38, 20)[] AS magnitudes,
+       [min(magnitude), max(magnitude), avg(magnitude)] AS magnitudes,
+       try_cast(magnitudes::VARCHAR[] AS DECIMAL(38, 20)[]) AS decimals,
        count_if(is_high_magnitude)::BIGINT AS high,
        count_if(is_major_earthquake)::BIGINT AS major,
        count_if(NOT magnitude_valid)::BIGINT AS bad_magnitudes,

@@ -8,9 +8,9 @@ WITH graded AS (
     FROM source
 )
 SELECT run_time, total_records, event_days AS distinct_days_covered,
-       round(magnitudes[1], 1)::DOUBLE AS min_magnitude,
-       round(magnitudes[2], 1)::DOUBLE AS max_magnitude,
-       round(magnitudes[3], 2)::DOUBLE AS avg_magnitude,
+       coalesce(round(decimals[1], 1)::DOUBLE, magnitudes[1]) AS min_magnitude,
+       coalesce(round(decimals[2], 1)::DOUBLE, magnitudes[2]) AS max_magnitude,
+       coalesce(round(decimals[3], 2)::DOUBLE, magnitudes[3]) AS avg_magnitude,
        high AS high_magnitude_count, major AS major_earthquake_count,
        newest_event AS latest_event_datetime, lag_hours AS freshness_lag_hours,
        bad_magnitudes AS invalid_magnitude_count, bad_depths AS invalid_depth_count,

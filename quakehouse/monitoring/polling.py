@@ -69,31 +69,24 @@ def overwritten_events(landed: DataFrame) -> DataFrame:
         .where(polls.is_good())
         .select("poll_id", "feed_id", "polled_at", "records", "replayable", "outcome")
     )
-    survivors = snapshots.last_poll_of_day(judged).select("poll_id", F.lit(True).alias("survives"))
-    records = polls.one_row_per_record(
-        judged.where("replayable").join(survivors, "poll_id", "left"),
-        "poll_id",
-        F.col("polled_at").alias("ingestion_time"),
-        "outcome",
-        "survives",
-    )
 
-    def if_loaded(name: str):
-        return F.when(F.col("outcome") == polls.LOADED, F.col(name))
+    def events_of(validated: DataFrame) -> DataFrame:
+        ingestion_time = F.col("polled_at").alias("ingestion_time")
+        return with_typed_values(polls.one_row_per_record(validated, "poll_id", ingestion_time))
 
+    survivors = snapshots.last_poll_of_day(judged, "replayable", "records")
+    recoverable = events_of(survivors.where("replayable")).select("event_id").distinct()
     return (
-        with_typed_values(records)
+        events_of(judged.where(F.col("outcome") == polls.LOADED))
         .groupBy("event_id")
         .agg(
             F.max("datetime").alias("event_datetime"),
-            F.count_distinct(if_loaded("poll_id")).alias("polls"),
-            F.min(if_loaded("ingestion_time")).alias("first_polled_at"),
-            F.max(if_loaded("ingestion_time")).alias("last_polled_at"),
-            F.max(if_loaded("magnitude")).alias("max_magnitude"),
-            F.count("survives").alias("surviving_records"),
+            F.count_distinct("poll_id").alias("polls"),
+            F.min("ingestion_time").alias("first_polled_at"),
+            F.max("ingestion_time").alias("last_polled_at"),
+            F.max("magnitude").alias("max_magnitude"),
         )
-        .where((F.col("polls") > 0) & (F.col("surviving_records") == 0))
-        .drop("surviving_records")
+        .join(recoverable, "event_id", "left_anti")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakehouse.operators.reuse import materialize
 from quakehouse.operators.skew import heavy_keys
 
 MAX_BROADCAST_ROWS = 500_000
@@ -15,6 +16,19 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join a narrow table: by broadcast if it is counted small, else by a salted join."""
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(materialize(rows), table, keys, spread_by, how="left")
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -23,7 +37,10 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that shares the heavy keys of ``rows`` among many tasks."""
+    """An inner or left equi-join that shares the heavy keys of ``rows`` among many tasks.
+
+    Finding them reads ``rows`` once more, so it should be a stored table or cheap to compute.
+    """
     dealt, copied, join_keys = salted_sides(rows, other, keys, spread_by, rows_per_task)
     return dealt.join(copied, join_keys, how).drop("_salt")
 

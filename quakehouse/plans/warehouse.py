@@ -7,6 +7,14 @@ from quakehouse.sources.table import Table
 
 EVENT_KEY = ("event_id",)
 
+# The full names under which the layers are known to SQL, beside their short ones.
+SQL_NAMES = {
+    "raw": "raw_earthquake",
+    "staging": "stg_earthquake",
+    "fact": "fact_earthquake",
+    "summary": "earthquake_quality_summary",
+}
+
 _MODEL_MARKS = ("ingestion_time", "event_datetime")
 
 
@@ -39,7 +47,9 @@ class Warehouse:
         """Make the present content of every written table available to ``spark.sql`` by name."""
         for name, table in self.tables().items():
             if table.exists():
-                table.read().createOrReplaceTempView(name)
+                rows = table.read()
+                for view in {name, SQL_NAMES.get(name, name)}:
+                    rows.createOrReplaceTempView(view)
 
     def adopt_raw(self, parquet_location: str, trust_keys: bool = False) -> None:
         """Start from an existing raw table in Parquet, which is only ever read.

@@ -34,7 +34,10 @@ def key_aliases(events: DataFrame) -> DataFrame:
 
 
 def key_collisions(records: DataFrame, lengths: Sequence[int] = (4, 6, 8, 12, 16)) -> DataFrame:
-    """Exactly how many different events would share a key, for each key length in hex digits."""
+    """Exactly how many different events would share a key, for each key length in hex digits.
+
+    Keys that collide at any length agree in the shortest, so one shuffle serves all lengths.
+    """
     identities = (
         records.select(event_identity("datetime_text", "coordinates").alias("identity"))
         .dropna()
@@ -42,8 +45,10 @@ def key_collisions(records: DataFrame, lengths: Sequence[int] = (4, 6, 8, 12, 16
     )
     sharers = (
         identities.select(event_key("identity", max(lengths)).alias("key"))
+        .withColumn("shortest", F.substring("key", 1, min(lengths)))
+        .repartition("shortest")
         .withColumn("key_length", F.explode(F.lit(list(lengths))))
-        .groupBy("key_length", F.left("key", "key_length"))
+        .groupBy("shortest", "key_length", F.left("key", "key_length"))
         .agg(F.count("*").alias("sharers"))
         .select("key_length", "sharers")
     )

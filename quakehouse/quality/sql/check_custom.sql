@@ -1,7 +1,13 @@
 -- uses: fact_events
-WITH cells AS (
+WITH without_negative_zeros AS (
+    SELECT * REPLACE (if(latitude = 0, 0, latitude) AS latitude,
+                      if(longitude = 0, 0, longitude) AS longitude,
+                      if(magnitude = 0, 0, magnitude) AS magnitude,
+                      if(depth_km = 0, 0, depth_km) AS depth_km)
+    FROM fact_events
+), cells AS (
     SELECT *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_events)
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM without_negative_zeros)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 ), column_types AS (
     SELECT *

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quakehouse.functions.documents import JSON_OUTPUT
 from quakehouse.functions.times import utc_date
 from quakehouse.operators.frames import local_frame
-from quakehouse.operators.joins import salted_join
+from quakehouse.operators.joins import lookup
 from quakehouse.operators.reuse import cached
 from quakehouse.schemas import RECORD_FIELDS
 from quakehouse.sources import snapshots
@@ -27,21 +27,16 @@ _HISTORY_SCHEMA = f"""
 def pack_envelopes(records: DataFrame, sources: DataFrame) -> DataFrame:
     """Fold flat records back into one envelope per delivery, under the feed's own field names.
 
-    Copies of a row are dropped before packing, so an envelope is as large as one response was.
+    Each task drops copies of a row as it packs, so an envelope is as large as one response was.
     """
     record = F.struct(*[F.col(name).alias(field) for field, name in RECORD_FIELDS.items()])
-    in_order = F.sort_array(F.collect_list(F.struct("record_pos", record.alias("record"))))
-    envelopes = (
-        records.select(*_DELIVERY, "record_pos", *RECORD_FIELDS.values())
-        .distinct()
-        .groupBy(*_DELIVERY)
-        .agg(F.count("*").alias("record_count"), in_order["record"].alias("records"))
-    )
+    in_order = F.sort_array(F.collect_set(F.struct("record_pos", record.alias("record"))))
+    envelopes = records.groupBy(*_DELIVERY).agg(in_order["record"].alias("records"))
     urls = sources.select("feed_id", "source_url")
-    return salted_join(envelopes, urls, ["feed_id"], spread_by="delivery_id", how="left").select(
+    return lookup(envelopes, urls, ["feed_id"], spread_by="delivery_id").select(
         *_DELIVERY,
         "source_url",
-        "record_count",
+        F.size("records").cast("bigint").alias("record_count"),
         "records",
         utc_date("ingestion_time").alias("ingestion_date"),
     )

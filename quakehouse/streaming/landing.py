@@ -15,6 +15,8 @@ from quakehouse.session import session_settings
 
 Result = TypeVar("Result")
 
+_MIN_FILE_ROWS = 20_000
+
 # State grows with the data, so by default it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -102,11 +104,14 @@ def play_back(
     spark = rows.sparkSession
     landing, output = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
     shares = [number / batches for number in range(1, batches + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    for after, until in pairwise([None, *sorted(set(cuts[:-1])), None]):
+    total, quantiles = rows.agg(F.count("*"), F.percentile_approx(arrival, shares)).first()
+    cuts = sorted(set(quantiles[:-1])) if total else []
+    # An instalment may come from a few splits of the table, but should be read by all cores.
+    file_rows = max(total // batches // spark.sparkContext.defaultParallelism, _MIN_FILE_ROWS)
+    for after, until in pairwise([None, *cuts, None]):
         instalment = rows if after is None else rows.where(arrival > after)
         instalment = instalment if until is None else instalment.where(arrival <= until)
-        instalment.write.mode("append").parquet(landing)
+        instalment.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(landing)
         result = job(read_landed(spark, landing, rows.schema), output)
     return result
 

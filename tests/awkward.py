@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -102,6 +103,21 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
+def extreme_tables(seed: int) -> dict[str, list[tuple]]:
+    """``tables``, with numbers at the edges of their type and times from other centuries."""
+    rows = tables(seed)
+    times = [utc(1500, 3, 1), utc(1582, 10, 10), utc(1969, 12, 31, 23, 59), utc(2205, 1, 1)]
+    numbers = [math.nan, -0.0, 1e300, 6.999999999, 7.0]
+    places = ["90,180", "-90,-180", "1e400,1", "1e300,-1e300", "1e-320,120"]
+    ingested = utc(2025, 6, 29)
+    for n, (time, number, at) in enumerate(product(times, numbers, places)):
+        lineage = (ingested, time.date(), "stored")
+        rows["raw_earthquake"].append((f"x{n}", time, at, number, number, None, None, *lineage))
+        texts = (time.isoformat(), at, str(number), f"{number} km", None, None)
+        rows["feed_records"].append((-(2**63), n, 2**63 - 1, ingested, "file", *texts))
+    return rows
+
+
 class _Maker:
     def __init__(self, random: Random):
         self.random, self.pick = random, random.choice

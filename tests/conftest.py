@@ -44,6 +44,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return awkward.write_dataset(tmp_path_factory.mktemp("extreme"), awkward.extreme_tables(seed=7))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("empty"), {})

@@ -45,6 +45,8 @@ def test_a_warning_passes_and_stale_data_fails(cli, landed, capsys):
     assert cli("check --warehouse @w --clock 2026-04-03 --forbid fact 'magnitude > 7'") == 1
     assert cli("sql --warehouse @w 'SELECT sum(magnitude) FROM fact'") == 0
     assert "12.2" in capsys.readouterr().out
+    assert cli("sql --warehouse @w 'SELECT sum(depth_km) FROM fact_earthquake'") == 0
+    assert "30.0" in capsys.readouterr().out
     assert cli("analyze recent_strong_events --warehouse @w --from 2026-04-02") == 0
     assert "major" in capsys.readouterr().out
 

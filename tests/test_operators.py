@@ -13,7 +13,7 @@ from quakehouse.functions.times import HOUR
 from quakehouse.operators import ordering
 from quakehouse.operators.frames import latest_by, local_frame
 from quakehouse.operators.graphs import connected_components, trace_roots
-from quakehouse.operators.joins import salted_join, salted_sides
+from quakehouse.operators.joins import lookup, salted_join, salted_sides
 from quakehouse.operators.ordering import OrderedGroups, with_position
 from quakehouse.operators.proximity import Reach, as_points, nearby
 from quakehouse.operators.reuse import materialize, scratch_folder, scratch_scope
@@ -101,6 +101,13 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
+@pytest.mark.parametrize("max_rows", [1, 2])
+def test_a_lookup_is_the_same_beyond_the_broadcast_limit(spark, skewed, many_partitions, max_rows):
+    table = local_frame(spark, [("hot", 1), ("a", 2)], "key STRING, n INT")
+    joined = lookup(skewed, table, ["key"], "turn", max_rows)
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
+
+
 def test_salting_divides_the_hot_key(skewed):
     dealt, _, keys = salted_sides(skewed, skewed.select("key"), ["key"], "turn", rows_per_task=100)
     assert dealt.groupBy(*keys).count().agg(F.max("count")).first()[0] < 150

@@ -21,6 +21,13 @@ def test_on_awkward_data(spark, awkward_dir, many_partitions, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), plain_sql.statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["quality_summary", "check_custom", "raw_upsert", "depths_sorted", "decluster_catalog"]
+)
+def test_on_extreme_values(spark, extreme_dir, name):
+    assert_matches_sql(QUERIES[name](spark, extreme_dir), plain_sql.statement(name), extreme_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

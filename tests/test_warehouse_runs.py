@@ -122,6 +122,15 @@ def test_a_refused_poll_is_reported_and_snapshotted_but_not_loaded(spark, wareho
     assert rows_of(warehouse.raw.read().select("wilayah", "depth_km")) == [("A", 15.0), ("B", None)]
 
 
+def test_adopted_keys_are_searched_on_all_days_unless_trusted(spark, tmp_path, awkward_dir):
+    for trusted, key in ((False, ("event_id",)), (True, ("event_id", "datetime"))):
+        root = str(tmp_path / str(trusted))
+        Warehouse(spark, root).adopt_raw(f"{awkward_dir}/raw_earthquake.parquet", trusted)
+        Warehouse(spark, root).load_raw(Dataset(spark, awkward_dir).raw_events())
+        reopened = Warehouse(spark, root)
+        assert reopened.merge_key(reopened.raw) == key
+
+
 def test_repeating_a_numbered_run_changes_nothing(spark, warehouse, awkward_dir):
     records = Dataset(spark, awkward_dir).feed_records()
     refresh.merge_numbered_run(warehouse.fact, records.where("feed_id = 1"), 1)
