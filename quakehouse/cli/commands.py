@@ -263,6 +263,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     opt.deliver(query(spark, args.dataset, **timed), args)
 
 
+@_command("consolidate", opt.WAREHOUSE)
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that frequent runs leave behind. Use it between runs."""
+    for table in Warehouse(spark, args.warehouse).tables().values():
+        table.consolidate()
+
+
 @_command("superseded", opt.WAREHOUSE)
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the data folders that no table uses any more. Nothing is removed."""

@@ -9,6 +9,7 @@ is ever overwritten or removed. A table has one writer at a time.
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -190,6 +191,12 @@ class Table:
                 kept = self.read_days(days).join(rows.select(*keys), list(keys), "left_anti")
                 self._change(base, conform(kept, rows.schema).union(rows), days, batch_id)
 
+    def consolidate(self) -> None:
+        """Rewrite each day that appends have scattered over several folders. No row changes."""
+        folders = Counter(part.day for part in self._index().parts)
+        if scattered := {day for day, count in folders.items() if count > 1}:
+            self.replace_days(scattered, self.read_days(scattered))
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier states and of stopped jobs, which a retention job may reclaim."""
         changes = [f"data/{name}" for name in self._folder.names("data")]

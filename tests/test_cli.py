@@ -54,6 +54,7 @@ def test_a_warning_passes_and_stale_data_fails(cli, landed, capsys):
 def test_a_stream_with_nothing_new_still_goes_stale(cli, landed, warehouse):
     assert cli(f"stream {landed} --clock 2026-04-02T03:00Z") == 0
     assert cli(f"stream {landed} --clock 2026-04-03T03:00Z") == 1
+    assert cli("consolidate --warehouse @w") == cli("superseded --warehouse @w") == 0
     assert magnitudes(warehouse.fact.read()) == {"A": 5.0, "B": 7.2}
 
 

@@ -71,6 +71,16 @@ def test_a_repeated_batch_counts_once(table, frame):
     assert rows_of(table.read(FRIDAY)) == [("x", FRIDAY, 0), ("x", FRIDAY, 1)]
 
 
+def test_consolidation_rewrites_only_scattered_days(table, frame):
+    table.append(frame(("d", TUESDAY, 4)), batch_id=0)
+    untouched = table.read(MONDAY, MONDAY).inputFiles()
+    table.consolidate()
+    table.append(frame(("d", TUESDAY, 4)), batch_id=0)
+    assert rows_of(table.read()) == [*STORED, ("d", TUESDAY, 4)]
+    assert len(table.parts()) == 2
+    assert table.read(MONDAY, MONDAY).inputFiles() == untouched
+
+
 def test_adopted_data_is_merged_but_never_changed(spark, frame, tmp_path):
     export = str(tmp_path / "export")
     frame(*STORED).write.parquet(export)
