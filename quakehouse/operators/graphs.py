@@ -1,16 +1,14 @@
 """Following chains of any length, in a number of passes that grows with its logarithm."""
 
 from functools import reduce
+from itertools import cycle
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.operators.joins import salted_join
-from quakehouse.operators.reuse import materialize
-
-# A graph counted to have no more edges than this fits easily in the memory of one task.
-MAX_EDGES_PER_TASK = 500_000
+from quakehouse.operators.reuse import Step, store
+from quakehouse.operators.skew import MAX_BROADCAST_ROWS
 
 
 def trace_roots(forest: DataFrame) -> DataFrame:
@@ -29,10 +27,10 @@ def trace_roots(forest: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        level = materialize(level)
-        finished.append(level.where("done"))
-        still_open = level.where(~F.col("done"))
-        if still_open.isEmpty():
+        step = store(level, open=F.count_if(~F.col("done")))
+        finished.append(step.rows.where("done"))
+        still_open = step.rows.where(~F.col("done"))
+        if not step.totals["open"]:
             return reduce(DataFrame.unionByName, finished).drop("done")
         ancestors = reduce(DataFrame.unionByName, finished, still_open).select(
             F.col("node").alias("root"), F.struct("root", "depth", "done").alias("above")
@@ -46,55 +44,46 @@ def trace_roots(forest: DataFrame) -> DataFrame:
         )
 
 
-def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """From undirected edges ``(a, b)`` to ``(node, component)``, named for its smallest node.
 
-    While the graph is large, every node is merged into its smallest neighbour, which at least
-    halves the nodes every second pass. Once at most ``max_edges`` remain, one task ends the job.
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until neither moves an edge,
+    which leaves one star per component. No step adds edges, and each is removed after the next.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
-    if edges.count() <= max_edges:
-        return _components_of_small_graph(edges)
-
-    both_ways = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
-        edges.select("b", "a")
-    )
-    smallest = F.min("other")
-    forest = both_ways.groupBy("node").agg(
-        F.when(smallest < F.col("node"), smallest).alias("parent")
-    )
-    roots = materialize(trace_roots(forest).select("node", "root"))
-
-    contracted = edges
-    for end, other_end in (("a", "b"), ("b", "a")):
-        rooted = salted_join(contracted, roots.toDF(end, "root"), [end], spread_by=other_end)
-        contracted = materialize(rooted.select(F.col("root").alias(end), other_end))
-    remaining = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    merged = connected_components(remaining.distinct(), max_edges).withColumnRenamed("node", "root")
-    return materialize(
-        salted_join(roots, merged, ["root"], spread_by="node", how="left").select(
-            "node", F.coalesce("component", "root").alias("component")
-        )
+    ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    graph = store(edges.where(F.col("a") != F.col("b")).select(*ends))
+    steps, quiet_steps = cycle((_large_star, _small_star)), 0
+    while graph.count and quiet_steps < 2:
+        rewired = next(steps)(graph, max_broadcast)
+        distinct = rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        graph, previous = store(distinct, moved=F.count_if("moved")), graph
+        previous.discard()
+        quiet_steps = 0 if graph.totals["moved"] else quiet_steps + 1
+    centres = graph.rows.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    return centres.distinct().union(graph.rows.select("high", "low"))
+
+
+def _large_star(graph: Step, max_broadcast: int) -> DataFrame:
+    """Attach each node's larger neighbours to its smallest one."""
+    return _with_lowest(graph, "low", "high", max_broadcast).select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
 
-def _components_of_small_graph(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        leader = {}
-
-        def find(node):
-            while leader.setdefault(node, node) != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
+def _small_star(graph: Step, max_broadcast: int) -> DataFrame:
+    """Attach each node and its smaller neighbours to the smallest of them."""
+    moved = F.col("low") != F.col("lowest")
+    return _with_lowest(graph, "high", "low", max_broadcast).select(
+        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("lowest").alias("low"),
+        moved.alias("moved"),
+    )
 
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-                low, high = sorted((find(a), find(b)))
-                leader[high] = low
-        if leader:
-            yield pd.DataFrame({"node": list(leader), "component": [find(n) for n in leader]})
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    schema = f"node {node_type}, component {node_type}"
-    return materialize(edges.coalesce(1).mapInPandas(union_find, schema))
+def _with_lowest(graph: Step, end: str, other_end: str, max_broadcast: int) -> DataFrame:
+    """Give each edge the ``lowest`` neighbour below one of its ends, or null if there is none."""
+    edges = graph.rows.select("high", "low")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    if graph.count <= max_broadcast:
+        return edges.join(F.broadcast(lowest), end, "left")
+    return salted_join(edges, lowest, [end], spread_by=other_end, how="left")

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.operators.reuse import materialize
-from quakehouse.operators.skew import heavy_keys
-
-MAX_BROADCAST_ROWS = 500_000
+from quakehouse.operators.skew import MAX_BROADCAST_ROWS, heavy_keys
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

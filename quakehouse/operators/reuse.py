@@ -1,28 +1,31 @@
 """Ways to compute something once. None of them loses data when an executor is lost."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.session import session_settings
-from quakehouse.storage import ScratchFolder
+from quakehouse.storage import Folder, ScratchFolder
 
 # Spark's default INT96 timestamps have no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Once a step is stored nothing reads its shuffle files again, so they need not wait for the GC.
+_STEP_SETTINGS = {
+    **PARQUET_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
-    folder = ScratchFolder(spark, _shared_root(spark), label)
-    if scope := _scope.get():
-        scope.callback(folder.discard)
-    return folder.location
+    return _new_folder(spark, label).location
 
 
 @contextmanager
@@ -40,9 +43,28 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'step')}/rows"
-    with session_settings(spark, PARQUET_SETTINGS):
-        rows.write.parquet(location)
-    return (reader or spark).read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, location, reader or spark)
+
+
+@dataclass(frozen=True)
+class Step:
+    """Stored rows, with what was measured while they were written and a way to remove them."""
+
+    rows: DataFrame
+    count: int
+    totals: dict
+    discard: Callable[[], None]
+
+
+def store(rows: DataFrame, **totals: Column) -> Step:
+    """Like ``materialize``, for a loop: it counts on the way and lets finished steps go."""
+    folder = _new_folder(rows.sparkSession, "step")
+    seen = Observation()
+    measures = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
+    observed = rows.observe(seen, *measures)
+    stored = _write_and_read(observed, f"{folder.location}/rows", rows.sparkSession)
+    measured = seen.get
+    return Step(stored, measured["count"], measured, folder.discard)
 
 
 @contextmanager
@@ -68,12 +90,25 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
+def _write_and_read(rows: DataFrame, location: str, reader: SparkSession) -> DataFrame:
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(location)
+    return reader.read.schema(rows.schema).parquet(location)
+
+
+def _new_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    folder = ScratchFolder(spark, _shared_root(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, if it names none, a folder in its SQL warehouse."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).location
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quakehouse-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/_scratch"

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakehouse.operators.reuse import store
+
 # The session setting for the most rows of one key that a task should get, and its default.
 ROWS_PER_TASK_SETTING = "spark.quakehouse.rowsPerTask"
 ROWS_PER_TASK = 50_000
 
-# Only this many of the heaviest keys are split, which bounds what is broadcast. Any other key
-# holds less than one part in this many of the rows, and is processed the ordinary way.
-MAX_HEAVY_KEYS = 10_000
+# The most rows of a narrow table that are sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_TASK = 100
 
@@ -19,7 +20,7 @@ _SAMPLED_ROWS_PER_TASK = 100
 def heavy_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
 ) -> DataFrame | None:
-    """The heavy keys and the ``_shares`` to split each into, ready to broadcast; else ``None``.
+    """The heavy keys and the ``_shares`` to split each into, ready to join; else ``None``.
 
     Sizes are estimated from a sample, so that next to nothing is shuffled. They only decide how
     work is divided: every row is processed either way, with the same result.
@@ -31,15 +32,15 @@ def heavy_keys(
 
     tasks = F.ceil(F.col("count") / (fraction * rows_per_task))
     partitions = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    heavy = (
+    heavy = store(
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
         .count()
         .where(tasks > 1)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HEAVY_KEYS)
         .select(*keys, F.least(tasks, partitions).cast("int").alias("_shares"))
-        .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(heavy)) if heavy.num_rows else None
+    if not heavy.count:
+        heavy.discard()
+        return None
+    return F.broadcast(heavy.rows) if heavy.count <= MAX_BROADCAST_ROWS else heavy.rows

@@ -33,7 +33,7 @@ def list_files(
     A missing folder has no files. Second-level folders are dealt out afresh, so that a crowded
     top-level folder is walked by many tasks.
     """
-    files, root = _open(spark, folder)
+    files, root = arrow_location(spark, folder)
     top = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
     chosen = [(entry.base_name, not entry.is_file) for entry in top if include(entry.base_name)]
 
@@ -58,7 +58,7 @@ def list_files(
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
     """Add the whole ``file_text`` to each ``file_path``; null if the file is not UTF-8."""
-    files, root = _open(paths.sparkSession, folder)
+    files, root = arrow_location(paths.sparkSession, folder)
     for_each = _mapper(files)
 
     def read_one(path: str) -> bytes:
@@ -83,7 +83,7 @@ def write_files(texts: DataFrame, folder: str) -> int:
     A file is written under another name and then moved into place, so a lost task leaves the
     earlier file or the new one but never half of either, and a retry is harmless.
     """
-    files, root = _open(texts.sparkSession, folder)
+    files, root = arrow_location(texts.sparkSession, folder)
     for_each = _mapper(files)
 
     def write_one(row: dict) -> None:
@@ -120,7 +120,7 @@ def _mapper(files: fs.FileSystem) -> Callable[[Callable, list], list]:
     return in_turn if isinstance(files, fs.LocalFileSystem) else overlapping
 
 
-def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+def arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location as Spark would understand it."""
     scheme, _, rest = Folder(spark, folder).location.partition(":")
     if scheme == "file":

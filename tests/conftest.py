@@ -1,6 +1,7 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests import awkward
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in an odd time zone, so that any reliance on the session's zone shows."""
     session = build_session(
         "local[*]",
@@ -19,6 +20,8 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -36,6 +39,8 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
