@@ -7,13 +7,15 @@ words in a row. Words recur so often that looking them up is far cheaper than en
 import json
 import os
 import re
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quakehouse.llm.batches import binary_array, block_ranges, flat_bytes, offsets_of
 from quakehouse.storage import Folder
@@ -22,7 +24,9 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 32
-_PLAIN_ADDED_TOKEN = re.compile(r"[^\sA-Za-z]\S*")
+_PHRASE_CHARS = 512
+_TEXTS_AT_ONCE = 256
+_PLAIN_ADDED_TOKEN = re.compile(r"[<\[][\w|/<>\[\]-]*", re.ASCII)
 
 
 def default_tokenizer() -> str:
@@ -45,7 +49,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
-        self.max_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.max_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.max_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def __setstate__(self, state: dict) -> None:
+        # On an executor Spark runs one task per core, so more threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        vars(self).update(state)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some binary texts end to end, each followed by ``end_id``, and their counts."""
@@ -61,7 +73,7 @@ class Encoder:
             is_cut[_word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        encoded = pa.array(self._ids_of(_as_list(words.dictionary)), pa.large_binary())
         id_bytes, id_offsets = flat_bytes(encoded.take(words.indices))
         bounds = id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         return np.insert(id_bytes.view(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1
@@ -78,21 +90,40 @@ class Encoder:
         return found
 
     def _encode_anew(self, words: list[bytes]) -> list[bytes]:
-        if not words:
-            return []
-        texts = list(map(bytes.decode, words, repeat("utf-8"), repeat("replace")))
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        edges = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-        return [ids[start:stop] for start, stop in zip(edges, edges[1:])]
+        """Words are encoded in phrases, which is cheaper, and told apart by their tokens' sizes."""
+        texts = [word.decode(errors="replace") for word in words]
+        if not self._by_word:
+            return [np.array(ids, ID_TYPE).tobytes() for ids in self._plain_ids(texts)]
+        phrases = []
+        for previous, text in zip([" ", *texts], texts):
+            if text[0] == " " and not previous[-1].isspace() and len(phrases[-1]) < _PHRASE_CHARS:
+                phrases[-1] += text
+            else:
+                phrases.append(text)
+        ids = np.fromiter(chain.from_iterable(self._plain_ids(phrases)), ID_TYPE)
+        word_starts = offsets_of([len(text.encode()) for text in texts])
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
+        return _as_list(binary_array(ids, edges * ID_TYPE.itemsize))
+
+    def _plain_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[first : first + _TEXTS_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether cutting a text as ``_word_starts`` does is sure to leave its ids the same."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -105,10 +136,17 @@ def _splits_at_words(definition: dict) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds after a visible ASCII character, and spaces before an ASCII letter."""
+    """Places where a byte-level tokenizer is sure to split, whatever lies further off.
+
+    They are a space or line feed after a visible ASCII character, a space before an ASCII letter,
+    and a comma or full stop after one.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     inner = data[1:-1]
-    blanks = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 1
-    before, after = data[blanks - 1], data[blanks + 1] | 0x20
-    ends_word = (before > ord(" ")) & (before <= ord("~"))
-    leads_word = (data[blanks] == ord(" ")) & (after >= ord("a")) & (after <= ord("z"))
-    return blanks[ends_word | leads_word]
+    is_space = inner == ord(" ")
+    return 1 + np.flatnonzero(
+        (is_space | (inner == ord("\n"))) & is_visible[:-2]
+        | is_space & is_letter[2:]
+        | ((inner == ord(",")) | (inner == ord("."))) & is_letter[:-2]
+    )
