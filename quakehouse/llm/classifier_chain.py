@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_WORDS = 128
+_MAX_WORDS = 256
 _MIN_EVIDENCE = 10.0
-_LASSO, _RIDGE = 0.2, 0.01
 _TOLERANCE = 1e-4
 
+# Prior standard deviations: of a word's weight per squared log odds, and of every other weight.
+_WORD_SPREAD, _FREE_SPREAD = 0.2, 10.0
+
 
 @dataclass(frozen=True)
 class Presence:
@@ -48,8 +50,11 @@ class Link:
     def fit(cls, present: Presence, earlier: np.ndarray, labels: np.ndarray, among) -> "Link":
         """Learn from the flagged texts that have a label."""
         among = among & ~np.isnan(labels)
-        words = _telling_words(present, among & (labels == 1), among & (labels == 0))
-        return cls(words, _logistic_weights(_inputs(present, words, earlier)[among], labels[among]))
+        words, log_odds = _telling_words(present, among & (labels == 1), among & (labels == 0))
+        # As in Wang and Manning (2012), the more one-sided a word is, the less it is held back.
+        spreads = np.append(_WORD_SPREAD * log_odds**2, [_FREE_SPREAD] * (earlier.shape[1] + 1))
+        inputs = _inputs(present, words, earlier)[among]
+        return cls(words, _logistic_weights(inputs, labels[among], spreads**-2.0))
 
     def predict(self, present: Presence, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability."""
@@ -86,8 +91,8 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -scores))
 
 
-def _telling_words(present: Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """The words that a likelihood-ratio test finds most clearly more common in positive texts."""
+def _telling_words(present: Presence, positive: np.ndarray, negative: np.ndarray) -> tuple:
+    """The words most clearly typical of positive texts by likelihood ratio, and their log odds."""
     n_positive, n_negative = positive.sum(), negative.sum()
     hits, misses = present.word_counts(positive), present.word_counts(negative)
     words = np.flatnonzero((hits > 1) & (hits * n_negative > misses * n_positive))
@@ -100,31 +105,29 @@ def _telling_words(present: Presence, positive: np.ndarray, negative: np.ndarray
     apart = likelihood(hits, misses) + likelihood(n_positive - hits, n_negative - misses)
     evidence = 2 * (apart - likelihood(n_positive, n_negative))
     best = np.argsort(-evidence, kind="stable")[:_MAX_WORDS]
-    return words[best[evidence[best] >= _MIN_EVIDENCE]]
+    best = best[evidence[best] >= _MIN_EVIDENCE]
+    # Smoothed by one more text, shared between the classes in their proportion.
+    share = n_positive / max(n_positive + n_negative, 1)
+    odds = (hits[best] + share) * n_negative / ((misses[best] + 1 - share) * n_positive)
+    return words[best], np.log(odds)
 
 
-def _logistic_weights(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Elastic-net logistic regression by damped Newton steps. The last input is the constant.
+def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by damped Newton steps. The last input is the constant.
 
     A category without examples gets a low constant: one made-up negative row is always added.
     """
     inputs = np.vstack((inputs, np.eye(inputs.shape[1])[-1]))
     labels = np.append(labels, 0.0)
-    lasso = np.append(np.full(inputs.shape[1] - 1, _LASSO), 0.0)
-
-    def magnitudes(weights: np.ndarray) -> np.ndarray:
-        return np.hypot(weights, 0.01)
 
     def loss(weights: np.ndarray) -> float:
         scores = inputs @ weights
-        penalty = lasso @ magnitudes(weights) + _RIDGE * weights @ weights / 2
-        return np.logaddexp(0, scores).sum() - labels @ scores + penalty
+        return np.logaddexp(0, scores).sum() - labels @ scores + shrinkage @ weights**2 / 2
 
     weights = np.zeros(inputs.shape[1])
     previous, current = np.inf, loss(weights)
     while previous - current > _TOLERANCE * current:
         predicted = _sigmoid(inputs @ weights)
-        shrinkage = lasso / magnitudes(weights) + _RIDGE
         scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
         gradient = inputs.T @ (predicted - labels) + shrinkage * weights
         step = np.linalg.solve(scaled.T @ scaled + np.diag(shrinkage), gradient)

@@ -25,6 +25,9 @@ CATEGORY_CUES = {
     "threat": ("kill", "murder", "strangle", "stab", "shoot", "hurt"),
 }
 
+# The start of a long word counts as a word too, so that its inflections and compounds are learned.
+_STEM_BYTES = 6
+
 
 @dataclass(frozen=True)
 class SampleLimits:
@@ -91,9 +94,9 @@ class ToxicityChain:
 
         def predict(batches):
             for block in text_blocks(batches):
-                words = Words.of(block["text"], NOT_ALPHANUMERIC)
-                codes = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
-                pairs = _distinct_pairs(words.owners[codes >= 0], codes[codes >= 0])
+                owners, words = _words_and_stems(block["text"])
+                codes = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
+                pairs = _distinct_pairs(owners[codes >= 0], codes[codes >= 0])
                 present = Presence(*pairs, block.num_rows, len(self.vocabulary))
                 probabilities = predict_chain(self.links, present).T
                 yield pa.record_batch([block["doc_id"], *probabilities], ["doc_id", *names])
@@ -136,9 +139,9 @@ def _word_presence(sample: pa.Table) -> tuple[Presence, pa.Array]:
     """The words of a sample's texts, and the vocabulary that numbers them."""
     texts, words, rows = [np.zeros(0, np.int32)], [pa.array([], pa.binary())], 0
     for block in text_blocks(sample.to_batches()):
-        split = Words.of(block["text"], NOT_ALPHANUMERIC)
-        encoded = split.values.dictionary_encode()
-        owners, codes = _distinct_pairs(split.owners, encoded.indices.to_numpy())
+        owners, found = _words_and_stems(block["text"])
+        encoded = found.dictionary_encode()
+        owners, codes = _distinct_pairs(owners, encoded.indices.to_numpy())
         texts.append(owners + rows)
         words.append(encoded.dictionary.take(codes))
         rows += block.num_rows
@@ -147,6 +150,14 @@ def _word_presence(sample: pa.Table) -> tuple[Presence, pa.Array]:
     return Presence(np.concatenate(texts), codes, rows, len(vocabulary)), vocabulary
 
 
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All words and the stems of the longer ones, after the texts that they are in."""
+    words = Words.of(texts, NOT_ALPHANUMERIC)
+    owners, is_long = words.owners, words.stops - words.starts > _STEM_BYTES
+    stems = pc.binary_slice(words.values.filter(is_long), 0, _STEM_BYTES)
+    return np.concatenate((owners, owners[is_long])), pa.concat_arrays([words.values, stems])
+
+
 def _distinct_pairs(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(texts << 32 | words)
     pairs = pairs[run_starts(pairs)]

@@ -1,5 +1,7 @@
 """The classifier chain on held-out documents. The insults are made up for the test."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -21,7 +23,12 @@ def test_held_out_documents(spark, sample_dir):
     caught = sum(row.toxic and row.truth for row in rows)
     assert caught >= 0.85 * sum(row.truth for row in rows) > 0
     assert caught >= 0.9 * sum(row.toxic for row in rows)
-    assert chain.accuracy["toxic"] > 0.95
+
+
+def test_out_of_fold_accuracy_with_thousands_of_labels(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (read_table(spark, larger, name) for name in ("documents", "labels"))
+    assert ToxicityChain.fit(docs, labels).accuracy["toxic"] > 0.97
 
 
 def test_later_links_learn_from_out_of_fold_predictions():
