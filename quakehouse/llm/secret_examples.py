@@ -33,8 +33,9 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
     access_key = F.concat(F.lit("AKIA"), F.upper(_random_text(16, 16)))
     web_token = F.concat_ws(".", F.concat(F.lit("eyJ"), _random_text(17, 33)), _random_text(60, 80))
     key_block = F.format_string(
-        "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----",
-        F.repeat(_random_text(64, 64), _between(1, 20, "lines")),
+        "-----BEGIN %1$sPRIVATE KEY-----\n%2$s\n-----END %1$sPRIVATE KEY-----",
+        _one_of(("", "RSA ", "EC ", "OPENSSH ", "ENCRYPTED "), "kind"),
+        F.repeat(_random_text(12, 64), _one_of((1, 1, 2, 4, 26), "lines")),
     )
     password = F.concat(_random_text(7, 15), _one_of(("!", "#", "9", "%2", "?"), "mark"))
     digest = F.substring(_digest("hex"), 1, _one_of((32, 40, 40, 64), "size"))

@@ -70,7 +70,9 @@ def features(finding: Column) -> Column:
         share("[0-9a-fA-F-]"),
         # Dictionary coverage
         share(f"(?i){'|'.join(longest_first)}"),
-        value.rlike(f"^(?:{'|'.join(ISSUER_PREFIXES)}|eyJ|-----BEGIN)"),
+        # Known forms
+        value.rlike(f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
+        value.rlike("^(?:eyJ|-----BEGIN)"),
         value.rlike(r"^[$<{%\[]|[(\[]"),
         # Path
         path.rlike(f"(?i){_SAMPLE_PATHS}"),

@@ -6,9 +6,17 @@ WITH split AS (
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 windows AS (
-    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, words[place:place + 4]) AS found
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS place FROM split)
+    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, five) AS found
+    FROM (
+        SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w
+            || ' ' || lead(word, 3) OVER w || ' ' || lead(word, 4) OVER w AS five
+        FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    )
+    WHERE five IS NOT NULL
 ),
 repeated AS (
     SELECT doc_id, count(DISTINCT word) AS n_repeat_words
