@@ -31,26 +31,46 @@ _FIELD_WITH_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
 )
 
+# All up to the next bare number, strings being passed over whole, and then that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` if the text is exactly one JSON object that fits them, else null.
 
     ``from_json`` stops at the end of the first value and keeps the readable half of a damaged one.
-    Parsing the text as the first of two array elements exposes anything that trails it, and the
-    corrupt-record field exposes the rest.
+    So the text is parsed between two seals that hold its own hash, which it cannot imitate. They
+    expose anything that trails the object, and the corrupt-record field exposes the rest.
     """
-    framed = F.concat(F.lit('{"items":['), _numbers_as_sent(text), F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items ARRAY<STRUCT<{fields}>>, fault STRING", _STRICT)
+    seal = _own_hash(text)
+    framed = F.concat(
+        *[F.lit('{"items":[{"seal":"'), seal, F.lit('"},')],
+        _numbers_as_sent(text),
+        *[F.lit(',{"seal":"'), seal, F.lit('"}]}')],
+    )
+    schema = f"items ARRAY<STRUCT<{fields}, seal: STRING>>, fault STRING"
+    parsed = F.from_json(framed, schema, _STRICT)
 
     def sole_item(frame: Column) -> Column:
-        items = frame["items"]
-        whole = frame["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
+        first, item, last = (F.get(frame["items"], at) for at in range(3))
+        sealed = (first["seal"] == seal) & (last["seal"] == first["seal"])
+        whole = frame["fault"].isNull() & (F.size(frame["items"]) == 3) & sealed
+        return F.when(whole, item.dropFields("seal"))
 
     # A lambda over one element reads the parsed value three times without parsing three times.
     return F.get(F.transform(F.array(parsed), sole_item), 0)
 
 
+def json_at(text: Column, path: str) -> Column:
+    """The object or array at a path of a JSON text, with every number spelled as it is there.
+
+    ``get_json_object`` would turn ``5.20`` into ``5.2``, so numbers pass it as marked strings.
+    """
+    mark = F.concat(F.lit('"#'), _own_hash(text), F.lit(" "))
+    marked = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit("$1"), mark, F.lit('$2"')))
+    return F.regexp_replace(F.get_json_object(marked, path), F.concat(mark, F.lit('([^"]*)"')), "$1")
+
+
 def holds_only_objects(records: Column) -> Column:
     """Whether a parsed record array is present and has no null in place of a record."""
     return records.isNotNull() & F.forall(records, lambda record: record.isNotNull())
@@ -85,6 +105,10 @@ def json_type(value: Column) -> Column:
     )
 
 
+def _own_hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _numbers_as_sent(text: Column) -> Column:
     """Quote bare numbers in the known fields, or the parser would turn ``5.20`` into ``5.2``.
 

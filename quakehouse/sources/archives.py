@@ -1,5 +1,7 @@
 """Long-term stores: an append-only history of envelopes, and snapshots compacted to Parquet."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from quakehouse.operators.joins import lookup
 from quakehouse.operators.reuse import cached
 from quakehouse.schemas import RECORD_FIELDS
 from quakehouse.sources import snapshots
-from quakehouse.sources.extracts import report_skipped
+from quakehouse.sources.extracts import update_file_report
 from quakehouse.sources.snapshots import ALL_DATES, DATE_PREFIX, DateRange
 from quakehouse.sources.table import Table
 from quakehouse.storage import Folder
 
+log = logging.getLogger(__name__)
+
 _DELIVERY = ["delivery_id", "feed_id", "ingestion_time"]
 _HISTORY_SCHEMA = f"""
     delivery_id BIGINT, feed_id BIGINT, ingestion_time TIMESTAMP, source_url STRING,
@@ -77,7 +81,10 @@ class SnapshotArchive:
             readable = envelopes.where(F.col("records").isNotNull())
             self.snapshots.upsert(readable, ["ingestion_date", "file_path"])
             skipped = snapshots.unreadable(envelopes)
-            return report_skipped(skipped, self.unreadable, "unreadable snapshots")
+            update_file_report(self.unreadable, envelopes, skipped)
+            if count := skipped.count():
+                log.warning("Skipped %d unreadable snapshots, see %s", count, self.unreadable.location)
+        return count
 
     def envelopes(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The archived snapshots of a date range."""

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def from_polls(landed: DataFrame, skipped: Table) -> DataFrame:
     """The text records of the good polls. Failed and broken polls are listed in ``skipped``."""
-    parsed = materialize(polls.with_records(landed.distinct()).drop("response_body"))
+    parsed = materialize(polls.with_records(polls.without_copies(landed)).drop("response_body"))
     report_skipped(polls.bad_polls(parsed), skipped, "failed or broken polls")
     return polls.poll_records(parsed)
 
@@ -32,6 +32,14 @@ def from_archive(records: DataFrame, skipped: Table) -> DataFrame:
     return normalize(records.distinct())
 
 
+def update_file_report(table: Table, examined: DataFrame, problems: DataFrame) -> None:
+    """Put the ``problems`` in place of what the table says of the ``examined`` files, and only them."""
+    if not table.is_empty():
+        others = table.read().join(examined.select("file_path"), "file_path", "left_anti")
+        problems = others.unionByName(problems)
+    table.replace(problems)
+
+
 def report_skipped(rows: DataFrame, table: Table, what: str) -> int:
     """Make the rows the content of the table, warn if there are any, and return their number."""
     table.replace(rows)

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +35,21 @@ def list_files(
     top-level folder is walked by many tasks.
     """
     files, root = arrow_location(spark, folder)
+    for_each = _mapper(files)
     top = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
     chosen = [(entry.base_name, not entry.is_file) for entry in top if include(entry.base_name)]
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def contents(path: str) -> list[fs.FileInfo]:
+            return files.get_file_info(fs.FileSelector(f"{root}/{path}", recursive=recursive))
+
         def list_folders(batches):
             for batch in batches:
-                for position, entry in enumerate(batch.to_pylist()):
-                    if not entry["is_folder"]:
-                        yield batch.slice(position, 1)
-                        continue
-                    below = fs.FileSelector(f"{root}/{entry['file_path']}", recursive=recursive)
-                    found = files.get_file_info(below)
+                yield batch.filter(pc.invert(batch["is_folder"]))
+                folders = batch["file_path"].filter(batch["is_folder"]).to_pylist()
+                for start in range(0, len(folders), _FILES_PER_BATCH):
+                    listings = for_each(contents, folders[start : start + _FILES_PER_BATCH])
+                    found = [info for listing in listings for info in listing]
                     paths = [info.path[len(root) + 1 :] for info in found]
                     is_folder = [not info.is_file for info in found]
                     yield pa.record_batch([paths, is_folder], schema=batch.schema)
@@ -57,24 +61,27 @@ def list_files(
 
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Add the whole ``file_text`` to each ``file_path``; null if the file is not UTF-8."""
+    """Add the whole ``file_text`` to each ``file_path``; null if it is missing or not UTF-8."""
     files, root = arrow_location(paths.sparkSession, folder)
     for_each = _mapper(files)
 
-    def read_one(path: str) -> bytes:
-        with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            return stream.read()
+    def read_one(path: str) -> bytes | None:
+        try:
+            with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
 
     def read(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                chunk = batch["file_path"].slice(start, _FILES_PER_BATCH)
-                contents = pa.array(for_each(read_one, chunk.to_pylist()))
-                yield pa.record_batch({"file_path": chunk, "content": contents})
+                chunk = batch.slice(start, _FILES_PER_BATCH)
+                contents = for_each(read_one, chunk["file_path"].to_pylist())
+                yield chunk.append_column("content", pa.array(contents, pa.binary()))
 
-    contents = paths.mapInArrow(read, "file_path STRING, content BINARY")
+    contents = paths.mapInArrow(read, f"{paths.schema.toDDL()}, content BINARY")
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return contents.select("file_path", text.alias("file_text"))
+    return contents.select(*paths.columns, text.alias("file_text"))
 
 
 def write_files(texts: DataFrame, folder: str) -> int:
@@ -104,7 +111,10 @@ def write_files(texts: DataFrame, folder: str) -> int:
 
 
 def _dealt_out(entries: DataFrame) -> DataFrame:
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file_path")
+    """A fixed number of tasks, since Spark would judge the work by the few bytes of the paths."""
+    spark = entries.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return entries.repartition(max(tasks, spark.sparkContext.defaultParallelism), "file_path")
 
 
 def _mapper(files: fs.FileSystem) -> Callable[[Callable, list], list]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quakehouse.functions.documents import (
     RECORDS_TYPE,
     holds_only_objects,
+    json_at,
     parse_object,
     record_accepted,
     record_texts,
@@ -23,6 +24,13 @@ POLL_ORDER = ("polled_at", "poll_id")
 FAILED, BROKEN, EMPTY, REFUSED, LOADED = OUTCOMES = (
     "failed", "broken", "empty", "refused", "loaded",
 )
+USABLE = (EMPTY, LOADED)
+
+
+def without_copies(polls: DataFrame) -> DataFrame:
+    """Each poll once. Its URL and an error's body, which hold no records, are not shuffled."""
+    body = F.when(_answered(), F.col("response_body"))
+    return polls.drop("source_url").withColumn("response_body", body).distinct()
 
 
 def with_records(polls: DataFrame) -> DataFrame:
@@ -94,8 +102,8 @@ def poll_problems(judged: DataFrame) -> DataFrame:
 
 
 def records_json() -> Column:
-    """The record array of a good poll as JSON text, with every key and JSON type as sent."""
-    array = F.get_json_object("response_body", f"$.{WRAPPER_KEY}.{RECORDS_KEY}")
+    """The record array of a good poll as JSON text, with every key, type and number as sent."""
+    array = json_at(F.col("response_body"), f"$.{WRAPPER_KEY}.{RECORDS_KEY}")
     return F.coalesce(array, F.lit("[]"))
 
 

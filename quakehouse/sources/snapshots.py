@@ -24,6 +24,7 @@ from quakehouse.operators.frames import latest_by
 from quakehouse.operators.reuse import computed_once
 from quakehouse.sources.files import list_files, read_files, write_files
 from quakehouse.sources.polls import POLL_ORDER, is_good, one_row_per_record, records_json
+from quakehouse.storage import Folder
 
 DATE_PREFIX = "ingestion_date="
 FILE_NAME = "earthquakes.json"
@@ -100,7 +101,7 @@ def last_poll_of_day(polls: DataFrame, *kept: str) -> DataFrame:
 def write_snapshots(polls: DataFrame, folder: str) -> int:
     """Store the snapshots of parsed polls, unvalidated, and return how many were written.
 
-    Each replaces the snapshot of its own feed and day, and no other.
+    Each replaces the snapshot of its own feed and day, unless that is of a later poll.
     """
     last = last_poll_of_day(
         polls.withColumn("record_count", F.size("records")),
@@ -112,9 +113,14 @@ def write_snapshots(polls: DataFrame, folder: str) -> int:
     open_header = F.regexp_replace(F.to_json(header, JSON_OUTPUT), r"\}\z", "")
     envelopes = last.select(
         snapshot_path("feed_id", "polled_at").alias("file_path"),
-        F.concat(open_header, F.lit(',"records":'), records_json(), F.lit("}")).alias("file_text"),
+        "polled_at",
+        F.concat(open_header, F.lit(',"records":'), records_json(), F.lit("}")).alias("new_text"),
     )
-    return write_files(envelopes, folder)
+    if Folder(polls.sparkSession, folder).names():
+        stored_is_later = F.col("records").isNotNull() & F.expr("ingestion_time > polled_at")
+        beside_stored = parse_envelopes(read_files(envelopes, folder))
+        envelopes = beside_stored.where(~stored_is_later)
+    return write_files(envelopes.withColumnRenamed("new_text", "file_text"), folder)
 
 
 def parse_envelopes(files: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:

@@ -7,10 +7,15 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from quakehouse import schemas
+from quakehouse.operators.frames import local_frame
+from quakehouse.plans.backfill import replay
+from quakehouse.plans.ingest import ingest_polls
+from quakehouse.plans.warehouse import Warehouse
 from quakehouse.sources import archives, snapshots
 from quakehouse.sources.dataset import Dataset
 from quakehouse.sources.files import write_files
-from quakehouse.sources.polls import with_records
+from quakehouse.sources.polls import with_outcome, with_records
 from quakehouse.sources.snapshots import DateRange
 from tests.builders import NOON, poll, polls, record, rows_of
 
@@ -38,6 +43,49 @@ def test_an_envelope_keeps_the_records_as_sent(write, tmp_path):
     }
 
 
+def test_numbers_keep_their_spelling_so_that_a_replay_finds_the_same_keys(spark, tmp_path):
+    sent = (
+        '[{"DateTime":"2026-04-01T06:00:00Z","Coordinates":-7.50,"Magnitude":5.20,"Kedalaman":1e2,'
+        '"x":[1e999,-0,0.12345678901234567890123,true],"y":"a\\" 1.50, \\\\","z":"2.50"}]'
+    )
+    body = f'{{"n": 1.0, "Infogempa": {{"gempa": {sent}}}}}'
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "snapshots"
+    ingest_polls(warehouse, polls(spark, (*poll(1, NOON)[:-1], body)), str(folder))
+    assert stored(folder, 1).endswith(f'"records":{sent}}}')
+    loaded = rows_of(warehouse.raw.read())
+    replay(warehouse, snapshots.read_folder(spark, str(folder)))
+    assert len(loaded) == 1 and rows_of(warehouse.raw.read()) == loaded
+
+
+@pytest.mark.parametrize("tail", [",null]} junk", ",{}]} junk", '],"items":[{},{}', ',{}],"x":[0'])
+def test_text_cannot_close_the_frame_that_it_is_parsed_in(spark, tail):
+    landed = polls(spark, (*poll(1, NOON)[:-1], "{}" + tail))
+    assert with_outcome(landed).first().outcome == "broken"
+    path = "ingestion_date=2026-04-01/feed/earthquakes.json"
+    envelope = json.dumps({"ingestion_time": NOON.isoformat(), "records": []})
+    files = local_frame(spark, [(path, envelope + tail)], schemas.SNAPSHOT_FILES)
+    assert snapshots.manifest(files).first().state == "unreadable"
+
+
+def test_an_older_poll_leaves_a_newer_snapshot_alone(write, tmp_path):
+    write(poll(2, LATER, record("new")))
+    assert write(poll(1, NOON, record("old")), poll(3, NOON, feed_id=2)) == 1
+    assert json.loads(stored(tmp_path, 1))["records"] == [record("new")]
+
+
+def test_problem_reports_survive_work_on_other_dates(spark, tmp_path):
+    paths = [f"ingestion_date=2026-04-0{day}/feed/earthquakes.json" for day in (1, 2)]
+    files = local_frame(spark, [(path, "damaged") for path in paths], schemas.SNAPSHOT_FILES)
+    mended = files.replace("damaged", json.dumps({"ingestion_time": NOON.isoformat(), "records": []}))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    archive = archives.SnapshotArchive(spark, str(tmp_path / "archive"))
+    for given, first_day, reported in ((files, 1, paths), (files, 9, paths), (mended, 2, paths[:1])):
+        replay(warehouse, given, DateRange(date(2026, 4, first_day)))
+        archive.compact(given, DateRange(date(2026, 4, first_day)))
+        for table in (warehouse.snapshot_problems, archive.unreadable):
+            assert sorted(row.file_path for row in table.read().collect()) == reported
+
+
 def test_only_a_good_poll_replaces_and_only_its_own_snapshot(write, tmp_path):
     write(*[poll(feed, NOON, record("A"), feed_id=feed) for feed in (1, 2, 3)])
     write(poll(4, LATER, feed_id=1), poll(5, LATER, feed_id=2, status=503))
@@ -62,7 +110,7 @@ def test_a_folder_reads_back_exactly_with_its_empty_and_hidden_files(spark, samp
 
 def test_files_round_trip_on_another_file_system(spark, sample_dir, tmp_path, monkeypatch):
     other = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr("quakehouse.sources.files._open", lambda _, folder: (other, folder))
+    monkeypatch.setattr("quakehouse.sources.files.arrow_location", lambda _, folder: (other, folder))
     files = Dataset(spark, sample_dir).snapshot_files().fillna("")
     assert write_files(files, "bucket") == files.count()
     assert rows_of(snapshots.read_folder(spark, "bucket")) == rows_of(files)
