@@ -5,6 +5,7 @@ trigger, which in turn trigger more. Background and triggered events each have t
 magnitude classes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,63 +15,69 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import MAGNITUDE_CLASSES
 from quakehouse.functions.geo import CELL
-from quakehouse.functions.times import DAY, instant, period_number, shifted
+from quakehouse.functions.times import DAY, instant
 from quakehouse.learning import triggering
 from quakehouse.learning.poisson import fit_weights
 from quakehouse.learning.triggering import (
     CELLS_PER_DEGREE,
-    DELAY_BANDS,
-    MEMORY_STEPS,
+    DEFAULT_SHAPE,
     RINGS,
     SIZES,
     STEADY_TERMS,
     STEP,
-    TRIGGERS,
+    ModelShape,
 )
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
 
 HORIZON_STEPS = 7 * DAY // STEP
 
-_CASCADE_RADIUS = 4
-_MIXING_STEPS = 300
+# The greatest share of any source's offspring that may lie beyond the stencil of its footprint.
+CASCADE_TOLERANCE = 1e-6
+
+_MIXING_TOLERANCE = 1e-9
+_MAX_MIXING_STEPS = 1_000_000
 
 
 @dataclass(frozen=True)
 class SelfExcitingModel:
     """A fitted model.
 
-    ``counts`` holds the events per cell, class and ``age`` in steps before ``origin_step``.
+    ``counts`` holds the events per cell, class and ``age`` in steps before ``origin``, which
+    is in microseconds since 1970.
     ``class_mix`` has the shares of the magnitude classes among background and triggered events.
     """
 
     counts: DataFrame
-    origin_step: int
+    origin: int
+    shape: ModelShape
     catalog_steps: int
     weights: np.ndarray
     class_mix: np.ndarray
 
     @classmethod
-    def fit(cls, events: DataFrame, origin: datetime | None = None) -> "SelfExcitingModel":
-        """Fit by maximum likelihood to the plausible events before ``origin``.
+    def fit(
+        cls, events: DataFrame, origin: datetime | None = None, shape: ModelShape = DEFAULT_SHAPE
+    ) -> "SelfExcitingModel":
+        """Fit by maximum likelihood to all plausible events before ``origin``.
 
-        The default origin is the latest ingestion, which misdated future events cannot move. It is
-        taken to the nearest step.
+        By default that is just after the latest ingestion, which misdated future events cannot move.
         """
-        return cls.fit_until(events, _origin_step(events, origin))
+        return cls.fit_until(events, _origin_micros(events, origin), shape)
 
     @classmethod
-    def fit_until(cls, events: DataFrame, origin_step: int) -> "SelfExcitingModel":
-        """Fit to the events before a step, counted from 1970."""
-        counts = materialize(triggering.count_events(events, origin_step).where("age > 0"))
-        calendar = triggering.Calendar.of(counts)
+    def fit_until(cls, events: DataFrame, origin: int, shape: ModelShape) -> "SelfExcitingModel":
+        """Fit to the events before a moment that is given in microseconds."""
+        counts = materialize(triggering.count_events(events, origin).where("age > 0"))
+        calendar = triggering.Calendar.of(counts, shape)
         if not calendar.events.any():
-            nothing = np.zeros(STEADY_TERMS + len(TRIGGERS))
-            return cls(counts, origin_step, 1, nothing, np.zeros((2, len(MAGNITUDE_CLASSES))))
-        design = triggering.design(counts, calendar)
-        weights = fit_weights(design, triggering.exposures(counts, calendar), calendar.events.sum())
+            nothing = np.zeros(STEADY_TERMS + len(shape.triggers))
+            return cls(counts, origin, shape, 1, nothing, np.zeros((2, len(MAGNITUDE_CLASSES))))
+        design = triggering.design(counts, calendar, shape)
+        exposures = triggering.exposures(counts, calendar, shape)
+        weights = fit_weights(design, exposures, calendar.events.sum())
         class_mix = _class_mix(counts, design, weights)
-        return cls(counts, origin_step, len(calendar.observed), weights, class_mix)
+        return cls(counts, origin, shape, len(calendar.observed), weights, class_mix)
 
     def offspring(self) -> dict[tuple[str, ...], float]:
         """How many events an event of each size triggers directly in later steps."""
@@ -78,13 +85,13 @@ class SelfExcitingModel:
 
     def forecast(self) -> DataFrame:
         """Expected events per cell and magnitude class in the next week, and the triggered part."""
-        counts = self.counts
+        counts, memory = self.counts, self.shape.memory_steps
         # What drives the coming week, numbered as in ``_footprints``.
         cells = triggering.covered_cells(counts)
         floor = cells.withColumns({"source": F.lit(0), "amount": F.lit(1.0)})
         long_run = counts.groupBy(*CELL).agg(F.lit(1), F.sum("events") / self.catalog_steps)
-        recent = counts.where(F.col("age") <= MEMORY_STEPS).select(
-            *CELL, 1 + F.col("size") * MEMORY_STEPS + F.col("age"), "events"
+        recent = counts.where(F.col("age") <= memory).select(
+            *CELL, 1 + F.col("size") * memory + F.col("age"), "events"
         )
         kinds = ("background", "triggered")
         totals = (
@@ -96,7 +103,6 @@ class SelfExcitingModel:
                 (F.col("cell_lon") + F.col("east")).alias("cell_lon"),
             )
             .agg(*[F.sum(F.col("amount") * F.col(kind)).alias(kind) for kind in kinds])
-            .where(F.col("background") > 0)
         )
         background, triggered = map(F.col, kinds)
         by_class = [
@@ -108,7 +114,7 @@ class SelfExcitingModel:
             for name, steady, extra in zip(MAGNITUDE_CLASSES, *self.class_mix.tolist())
         ]
         return totals.select(
-            _start_of(self.origin_step).alias("week_start"),
+            F.timestamp_micros(F.lit(self.origin)).alias("week_start"),
             F.lit(CELLS_PER_DEGREE).alias("cells_per_degree"),
             *CELL,
             F.inline(F.array(*by_class)),
@@ -116,14 +122,16 @@ class SelfExcitingModel:
 
     def _kernel(self) -> np.ndarray:
         """The triggering weights by size, delay in steps less one, and ring."""
-        by_band = self.weights[STEADY_TERMS:].reshape(len(SIZES), len(DELAY_BANDS), len(RINGS))
-        return np.repeat(by_band, [last - first + 1 for first, last in DELAY_BANDS], axis=1)
+        lengths = np.array([last - first + 1 for first, last in self.shape.delay_bands], int)
+        by_band = self.weights[STEADY_TERMS:].reshape(len(SIZES), len(lengths), len(RINGS))
+        return np.repeat(by_band, lengths, axis=1)
 
     def _footprint_table(self) -> DataFrame:
-        """The footprints as rows. Their number is fixed by the shape of the model."""
+        """The footprints as rows. Their number is bounded by the shape of the model."""
         both = np.stack(self._footprints(), axis=-1)
+        radius = both.shape[1] // 2
         rows = [
-            (source, north - _CASCADE_RADIUS, east - _CASCADE_RADIUS, *both[source, north, east])
+            (source, north - radius, east - radius, *both[source, north, east])
             for source, north, east in np.argwhere(both.any(axis=-1)).tolist()
         ]
         schema = "source BIGINT, north INT, east INT, background DOUBLE, triggered DOUBLE"
@@ -133,49 +141,67 @@ class SelfExcitingModel:
         """The week's background and triggered events around one unit of each source.
 
         The model is the same everywhere, so the cascade of all generations is worked out once on a
-        small stencil. The sources are the floor, the long-run rate, and an event of each size and
-        age. Axes are t for time, s for source, r for ring, and n and e for north and east.
+        stencil. That grows until it holds all but ``CASCADE_TOLERANCE`` of every source's events,
+        whose totals are known from a cascade without a map. No event moves more than a cell a step,
+        so the stencil cannot outgrow the horizon.
+        """
+        cells = np.array(list(RINGS.values()))[:, None, None, None]
+        totals = sum(self._cascade(0, lambda maps: cells * maps)).ravel()
+        radius = 2
+        while True:
+            footprints = self._cascade(radius, _ring_sums)
+            held = sum(footprints).sum(axis=(1, 2))
+            if radius == HORIZON_STEPS or (held >= (1 - CASCADE_TOLERANCE) * totals).all():
+                return footprints
+            radius = min(radius + radius // 2, HORIZON_STEPS)
+
+    def _cascade(self, radius: int, ring_sums: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The footprints on a stencil of a given radius.
+
+        The sources are the floor, the long-run rate, and an event of each size and age. Axes are t
+        for time, s for source, r for ring, and n and e for north and east.
         """
+        ages = range(self.shape.memory_steps)
         kernel = np.pad(self._kernel(), ((0, 0), (0, HORIZON_STEPS), (0, 0)))
         in_size = np.array([[name in size for size in SIZES] for name in MAGNITUDE_CLASSES])
         mean_kernels = np.tensordot(self.class_mix @ in_size, kernel, 1)
 
         steady = [[self.weights[0], 0], self.weights[1:STEADY_TERMS]]
         direct = [np.tile(weights, (HORIZON_STEPS, 1)) for weights in steady] + [
-            of_size[age : age + HORIZON_STEPS] for of_size in kernel for age in range(MEMORY_STEPS)
+            of_size[age : age + HORIZON_STEPS] for of_size in kernel for age in ages
         ]
-        one_cell = np.pad([[1.0]], _CASCADE_RADIUS)[None]
-        background = np.einsum("str,rne->tsne", direct, _ring_sums(one_cell)[:, 0])
+        one_cell = np.pad([[1.0]], radius)[None]
+        background = np.einsum("str,rne->tsne", direct, ring_sums(one_cell)[:, 0])
         triggered = background.copy()
         background[:, len(steady) :] = triggered[:, : len(steady)] = 0
 
         for step in range(1, HORIZON_STEPS):
             for parents, mean_kernel in zip((background, triggered), mean_kernels):
-                delays, rings = mean_kernel[: HORIZON_STEPS - step], _ring_sums(parents[step - 1])
+                delays, rings = mean_kernel[: HORIZON_STEPS - step], ring_sums(parents[step - 1])
                 triggered[step:] += np.einsum("tr,rsne->tsne", delays, rings)
         return background.sum(axis=0), triggered.sum(axis=0)
 
 
-def backtest(events: DataFrame, end: datetime | None = None) -> DataFrame:
+def backtest(
+    events: DataFrame, end: datetime | None = None, shape: ModelShape = DEFAULT_SHAPE
+) -> DataFrame:
     """Forecast the week before ``end`` from the events before it, and score each magnitude class.
 
     ``gain_per_event`` is the mean log ratio by which the forecast favoured the cells that were hit,
     over spreading its total evenly. ``unforecast_events`` struck where nothing was expected.
     """
-    origin_step = _origin_step(events, end) - HORIZON_STEPS
+    origin = _origin_micros(events, end) - HORIZON_STEPS * STEP
     key = [*CELL, "magnitude_category"]
-    week = triggering.count_events(events, origin_step).where(
-        F.col("age").between(1 - HORIZON_STEPS, 0)
-    )
+    week = triggering.count_events(events, origin).where(F.col("age").between(1 - HORIZON_STEPS, 0))
     happened = week.groupBy(*key).agg(F.sum("events").alias("events"))
-    forecast = SelfExcitingModel.fit_until(events, origin_step).forecast()
+    forecast = SelfExcitingModel.fit_until(events, origin, shape).forecast()
 
     expected, observed = F.col("expected_events"), F.coalesce("events", F.lit(0))
     foreseen = F.sum(F.when(expected.isNotNull(), observed).otherwise(0))
     gain = F.try_divide(F.sum(observed * F.log(expected)), foreseen) - F.log(F.avg(expected))
     return (
         forecast.join(happened, key, "full")
-        .groupBy(_start_of(origin_step).alias("week_start"), "magnitude_category")
+        .groupBy(F.timestamp_micros(F.lit(origin)).alias("week_start"), "magnitude_category")
         .agg(
             F.coalesce(F.sum(expected), F.lit(0.0)).alias("expected_events"),
             F.sum(observed).alias("observed_events"),
@@ -185,13 +211,9 @@ def backtest(events: DataFrame, end: datetime | None = None) -> DataFrame:
     )
 
 
-def _origin_step(events: DataFrame, origin: datetime | None) -> int:
-    moment = instant(origin) if origin else F.max("ingestion_time")
-    return events.agg(period_number(shifted(moment, STEP // 2), STEP)).first()[0] or 0
-
-
-def _start_of(step: int) -> Column:
-    return F.timestamp_micros(F.lit(step * STEP))
+def _origin_micros(events: DataFrame, origin: datetime | None) -> int:
+    moment = F.unix_micros(instant(origin)) if origin else F.unix_micros(F.max("ingestion_time")) + 1
+    return events.agg(moment).first()[0] or 0
 
 
 def _ring_sums(maps: np.ndarray) -> np.ndarray:
@@ -223,9 +245,11 @@ def _class_mix(counts: DataFrame, design: DataFrame, weights: np.ndarray) -> np.
     prior, events = np.array([1 - table[:, :1], table[:, :1]]), table[:, 1:]
     overall = events.sum(axis=0) / events.sum()
     mix = np.array([overall, overall])
-    for _ in range(_MIXING_STEPS):
-        joint = prior * mix[:, None]
+    for _ in range(_MAX_MIXING_STEPS):
+        joint, previous = prior * mix[:, None], mix
         # One more event of the overall mix keeps a kind without events defined.
         mix = (events * joint / np.maximum(joint.sum(axis=0), 1e-300)).sum(axis=1) + overall
         mix /= mix.sum(axis=1, keepdims=True)
-    return mix
+        if np.abs(mix - previous).max() < _MIXING_TOLERANCE:
+            return mix
+    raise ArithmeticError(f"The class shares have not converged in {_MAX_MIXING_STEPS} steps.")

@@ -5,23 +5,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 30
 _SWEEPS_PER_STEP = 100
 
 # Fitting ends when a step gains less log-likelihood than this per event.
 _TOLERANCE = 1e-4
 
 
-def fit_weights(design: DataFrame, exposures: np.ndarray, total_events: int) -> np.ndarray:
+def fit_weights(
+    design: DataFrame, exposures: np.ndarray, total_events: int, max_steps: int = 200
+) -> np.ndarray:
     """The most likely weights, by Newton's method with one pass over the design per step.
 
     The design has ``events`` and the array ``terms``, and needs only the rows that have events.
-    All others enter through ``exposures``, the sum of each term over every row.
+    All others enter through ``exposures``, the sum of each term over every row. It is an error if
+    the fit has not settled after ``max_steps``.
     """
     live = np.flatnonzero(exposures)
     weights = np.zeros(len(exposures))
     weights[live] = total_events / len(live) / exposures[live]
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         score, curvature = _derivatives(design, weights)
         slope = score - exposures
         # Coordinate descent on the quadratic model. A weight may fall tenfold per step at most,
@@ -32,8 +34,8 @@ def fit_weights(design: DataFrame, exposures: np.ndarray, total_events: int) ->
             move[term] = max(move[term] + pull / bend if bend else -np.inf, -0.9 * weights[term])
         weights += move
         if slope @ move < _TOLERANCE * total_events:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"The Poisson fit has not converged in {max_steps} steps.")
 
 
 def _derivatives(design: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,8 @@
 The steady terms are a floor and the long-run rates of the cell and of the cells around it. As in
 Marsan and Lengliné (2008), triggering has no assumed shape: it has one term for each size of
 event, band of delays, and own or adjacent cell. Events are counted per cell and step first, so all
-later work is bounded by the map and the calendar. A step's ``age`` counts back from the origin.
+later work is bounded by the map and the calendar. A step's ``age`` counts back from the origin,
+which is an exact moment: the step that ends there has age 1.
 """
 
 import math
@@ -16,38 +17,72 @@ from pyspark.sql import functions as F
 
 from quakehouse.analytics.areas import in_cells
 from quakehouse.functions.geo import CELL, MONITORED_AREA, neighbourhood
-from quakehouse.functions.times import HOUR, period_number
+from quakehouse.functions.times import DAY, HOUR, period_number, shifted
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
 
 CELLS_PER_DEGREE = 2
 STEP = 6 * HOUR
 
-# The magnitude classes that trigger alike, and the delays, in steps, that share a weight.
+# The magnitude classes that trigger alike.
 SIZES = (("micro", "minor", "light"), ("moderate",), ("strong",), ("major", "great"))
-DELAY_BANDS = ((1, 1), (2, 4), (5, 12), (13, 28))
-MEMORY_STEPS = DELAY_BANDS[-1][1]
 
 # Where an event acts, and over how many cells.
 RINGS = {"own": 1, "adjacent": 8}
 
 STEADY_TERMS = 1 + len(RINGS)
-TRIGGERS = tuple(product(range(len(SIZES)), DELAY_BANDS, RINGS))
 
-# As a multiple of the median silence. One in a thousand silences between random events is longer.
-_LONGEST_SILENCE = 10
+
+@dataclass(frozen=True)
+class ModelShape:
+    """What the model assumes instead of learning it.
+
+    An event triggers others for ``memory_days``; with 0 the model is its background alone. A silence
+    of the whole catalog counts as observed for at most ``longest_silence`` median silences. At 10,
+    one in a thousand silences between random events is longer; ``math.inf`` counts all in full.
+    """
+
+    memory_days: int = 7
+    longest_silence: float = 10
+
+    @property
+    def memory_steps(self) -> int:
+        """The longest delay of triggering."""
+        return self.memory_days * DAY // STEP
+
+    @property
+    def delay_bands(self) -> list[tuple[int, int]]:
+        """The first and last delays that share a weight: a step, a day, and then twice as many."""
+        bands, first, last = [], 1, 1
+        while first <= self.memory_steps:
+            bands.append((first, min(last, self.memory_steps)))
+            first, last = last + 1, (2 ** len(bands) - 1) * DAY // STEP
+        return bands
+
+    @property
+    def triggers(self) -> list[tuple[int, tuple[int, int], str]]:
+        """The size, delay band and ring of each triggering term."""
+        return list(product(range(len(SIZES)), self.delay_bands, RINGS))
+
+
+DEFAULT_SHAPE = ModelShape()
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """The ``ages`` of the steps that have events, their ``events``, and all ``observed`` ages."""
+    """The ``ages`` of the steps that have events, their ``events``, and all ``observed`` ages.
+
+    The ``margin`` steps on either side are left out of a step's long-run rate. They hold its own
+    triggers and aftershocks, which must not pass for a steady rate.
+    """
 
     ages: np.ndarray
     events: np.ndarray
     observed: np.ndarray
+    margin: int
 
     @classmethod
-    def of(cls, counts: DataFrame) -> "Calendar":
+    def of(cls, counts: DataFrame, shape: ModelShape) -> "Calendar":
         """A silence of the whole catalog counts as observed only up to a plausible length.
 
         Otherwise one mistyped year would add a century in which nothing seemed to happen.
@@ -55,42 +90,35 @@ class Calendar:
         per_step = sorted(counts.groupBy("age").sum("events").collect())
         ages, events = np.array(per_step, dtype=np.int64).reshape(-1, 2).T
         if not per_step:
-            return cls(ages, events, ages)
+            return cls(ages, events, ages, 0)
         silences = np.diff(ages, prepend=0)
-        lengths = np.minimum(silences, int(_LONGEST_SILENCE * np.median(silences)))
+        lengths = np.minimum(silences, shape.longest_silence * np.median(silences)).astype(int)
         observed = [np.arange(age - length, age) + 1 for age, length in zip(ages, lengths)]
-        return cls(ages, events, np.concatenate(observed))
+        margin = min(shape.memory_steps, int(lengths.sum()) // 5)
+        return cls(ages, events, np.concatenate(observed), margin)
 
     def steps_far_from(self, ages: np.ndarray) -> np.ndarray:
         """For each age, the observed steps that its long-run rate is taken over."""
-        return self._sum_far_from(ages, self.observed, np.ones(len(self.observed)))
+        return np.maximum(self._sum_far_from(ages, self.observed, np.ones(len(self.observed))), 1)
 
     def long_run_exposure(self) -> float:
         """The long-run rate of the whole map, summed over the observed steps."""
         events = self._sum_far_from(self.observed, self.ages, self.events)
         return (events / self.steps_far_from(self.observed)).sum()
 
-    @property
-    def margin(self) -> int:
-        """The steps on either side that are left out of a step's long-run rate.
-
-        They hold its own triggers and aftershocks, which must not pass for a steady rate.
-        """
-        return min(MEMORY_STEPS, len(self.observed) // 5)
-
     def _sum_far_from(self, ages: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.ndarray:
         running = np.r_[0, values.cumsum()]
         first, end = at.searchsorted(ages - self.margin), at.searchsorted(ages + self.margin + 1)
         return running[-1] - running[end] + running[first]
 
 
-def count_events(events: DataFrame, origin_step: int) -> DataFrame:
+def count_events(events: DataFrame, origin: int) -> DataFrame:
     """The plausible ``events`` per cell, ``age`` and magnitude class, with the class's ``size``."""
     category = F.col("magnitude_category")
     size = F.coalesce(*[F.when(category.isin(*names), size) for size, names in enumerate(SIZES)])
     return (
         in_cells(events.where("magnitude_valid"), CELLS_PER_DEGREE)
-        .withColumn("age", origin_step - period_number("event_datetime", STEP))
+        .withColumn("age", -period_number(shifted("event_datetime", -origin), STEP))
         .groupBy(*CELL, "age", "magnitude_category")
         .agg(F.count("*").alias("events"))
         .withColumn("size", size)
@@ -112,7 +140,7 @@ def covered_cells(counts: DataFrame) -> DataFrame:
     return counts.select(neighbourhood()).select(*CELL).union(monitored).distinct()
 
 
-def design(counts: DataFrame, calendar: Calendar) -> DataFrame:
+def design(counts: DataFrame, calendar: Calendar, shape: ModelShape) -> DataFrame:
     """For each cell and step that has ``events``: their number, and the array of all ``terms``."""
 
     def felt_from(ring: str, size: int) -> Column:
@@ -137,7 +165,7 @@ def design(counts: DataFrame, calendar: Calendar) -> DataFrame:
     terms = F.array(
         F.lit(1.0),
         *[(total(ring, *always) - total(ring, *near)) / F.col("far") for ring in RINGS],
-        *[total(f"{ring}_{size}", *band) for size, band, ring in TRIGGERS],
+        *[total(f"{ring}_{size}", *band) for size, band, ring in shape.triggers],
     )
     return materialize(
         exposed.join(far_steps, "age")
@@ -146,9 +174,9 @@ def design(counts: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def exposures(counts: DataFrame, calendar: Calendar) -> np.ndarray:
+def exposures(counts: DataFrame, calendar: Calendar, shape: ModelShape) -> np.ndarray:
     """Each term summed over all cells and steps, the many empty ones included."""
-    later_steps = F.least(F.col("age") - 1, F.lit(MEMORY_STEPS))
+    later_steps = F.least(F.col("age") - 1, F.lit(shape.memory_steps))
     sizes, later, events = np.array(counts.groupBy("size", later_steps).sum("events").collect()).T
 
     def steps_in_band(size: int, first: int, last: int) -> int:
@@ -156,5 +184,5 @@ def exposures(counts: DataFrame, calendar: Calendar) -> np.ndarray:
 
     floor = covered_cells(counts).count() * len(calendar.observed)
     long_run = [calendar.long_run_exposure() * cells for cells in RINGS.values()]
-    triggers = [steps_in_band(size, *band) * RINGS[ring] for size, band, ring in TRIGGERS]
+    triggers = [steps_in_band(size, *band) * RINGS[ring] for size, band, ring in shape.triggers]
     return np.array([floor, *long_run, *triggers], float)

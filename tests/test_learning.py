@@ -12,7 +12,12 @@ from quakehouse.functions.times import utc
 from quakehouse.learning import queries
 from quakehouse.learning.forecast import CELLS_PER_DEGREE, SIZES, SelfExcitingModel
 from quakehouse.learning.intensity import IntensityModel, intensity_examples
+from quakehouse.learning.poisson import fit_weights
+from quakehouse.learning.triggering import ModelShape
 from quakehouse.learning.zones import zone_events
+from quakehouse.models.queries import fact_events
+from quakehouse.operators.frames import local_frame
+from quakehouse.operators.reuse import materialize
 from tests.builders import NOON, fact, raw_row
 from tests.comparison import connect
 
@@ -24,6 +29,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def reported(caplog):
+    """The figures in the last report that a model's query has logged."""
+    caplog.set_level("INFO", queries.log.name)
+    return lambda: [entry.args for entry in caplog.records if entry.name == queries.log.name][-1]
+
+
 def stated(data_dir: str, name: str, columns: str = "*") -> pd.DataFrame:
     with connect(data_dir) as database:
         return database.sql(f"SELECT {columns} FROM ({plain_sql.statement(name)})").df()
@@ -57,7 +69,7 @@ def test_close_positions_still_fill_the_zones(spark, positions, zones, expected)
     assert {row.zone_no for row in zoned} == set(range(expected))
 
 
-def test_the_intensity_model_is_the_least_squares_fit(spark, data_dir):
+def test_the_intensity_model_is_the_least_squares_fit(spark, data_dir, reported):
     felt = stated(data_dir, "felt_reports").groupby("event_id").intensity.max()
     events = stated(data_dir, "fact_events").set_index("event_id").sort_index().assign(felt=felt)
     events = events[events.magnitude_valid & has_depth(events)]
@@ -70,6 +82,8 @@ def test_the_intensity_model_is_the_least_squares_fit(spark, data_dir):
     assert list(result.event_id) == list(events.index[later])
     np.testing.assert_array_equal(result.observed_intensity, events.felt[later])
     np.testing.assert_allclose(result.predicted_intensity, terms[later] @ coefficients, rtol=1e-9)
+    misses = result.predicted_intensity - result.observed_intensity
+    assert reported()[1] == pytest.approx(math.sqrt((misses**2).mean()))
 
 
 @pytest.mark.parametrize("depths", [(33.0, 33.0, 33.0), (10.0, 100.0, 1000.0), (10.0, 20.0)])
@@ -90,12 +104,19 @@ def test_revision_risk_scores_every_later_event(spark, data_dir):
     assert result.revision_probability.between(0, 1).all()
 
 
-def test_revision_risk_ranks_and_is_calibrated(spark, sample_dir):
+def test_revision_risk_ranks_and_is_calibrated(spark, sample_dir, reported):
     result = queries.revision_risk_model(spark, sample_dir).toPandas()
     risk = result.revision_probability.to_numpy()
     wins = np.sign(risk[result.was_revised, None] - risk[~result.was_revised])
     assert (wins.mean() + 1) / 2 >= 0.68
     assert risk.mean() == pytest.approx(result.was_revised.mean(), abs=0.05)
+    assert reported()[1] == pytest.approx(
+        {
+            "roc_area": (wins.mean() + 1) / 2,
+            "mean_probability": risk.mean(),
+            "revised_share": result.was_revised.mean(),
+        }
+    )
 
 
 def test_models_without_training_events_still_answer(spark, awkward_dir):
@@ -116,12 +137,14 @@ def test_depths_are_predicted_for_all_but_the_training_events(spark, data_dir):
     assert result.predicted_depth_km.between(known.min(), known.max()).all()
 
 
-def test_predicted_depths_beat_the_median(spark, sample_dir):
+def test_predicted_depths_beat_the_median(spark, sample_dir, reported):
     events = stated(sample_dir, "located_events")
     known = events.depth_km[has_depth(events) & (events.event_datetime < queries.CATALOG_SPLIT)]
     holdout = queries.depth_imputation(spark, sample_dir).where("row_role = 'holdout'").toPandas()
     error = (holdout.depth_km - holdout.predicted_depth_km).abs().mean()
-    assert error <= 0.75 * (holdout.depth_km - known.median()).abs().mean()
+    median_error = (holdout.depth_km - known.median()).abs().mean()
+    assert error <= 0.75 * median_error
+    assert reported() == pytest.approx({"model": error, "median": median_error}, rel=0.01)
 
 
 def test_decay_exponents_maximize_the_likelihood(spark, data_dir):
@@ -140,13 +163,69 @@ def test_decay_exponents_maximize_the_likelihood(spark, data_dir):
         assert exponent == pytest.approx(exponents[likelihood.argmax()], abs=2e-4)
 
 
-SURPRISE = pytest.mark.xfail(
-    strict=True, reason="A new sequence doubles the daily count on 27 May, after the forecast."
-)
+def cascading_catalog(seed: int, days: int) -> pd.DataFrame:
+    """Made-up events in thirty places, with aftershocks that die down as Omori's law has it."""
+    random = np.random.default_rng(seed)
+    count = 20 * days
+    generation = pd.DataFrame({"place": random.integers(0, 30, count)})
+    generation["day"] = random.uniform(0, days, count)
+    generations = []
+    while len(generation):
+        generation["magnitude"] = np.minimum(3 + random.exponential(0.7, len(generation)), 8)
+        generations.append(generation)
+        offspring = random.poisson(0.04 * 10 ** (0.7 * (generation.magnitude - 3)))
+        generation = generation.iloc[np.repeat(np.arange(len(generation)), offspring)].copy()
+        generation["day"] += random.pareto(0.8, len(generation))
+    return pd.concat(generations, ignore_index=True)
+
+
+def test_triggering_beats_the_background_alone_on_unseen_weeks(spark):
+    events = cascading_catalog(seed=0, days=140)
+    rows = [
+        raw_row(str(number), NOON + timedelta(days=day), magnitude, at=f"0.2,{3 * place}.2")
+        for number, place, day, magnitude in events.itertuples()
+    ]
+    catalog = materialize(fact(spark, *rows))
+
+    def log_likelihood(shape: ModelShape, day: int) -> float:
+        model = SelfExcitingModel.fit(catalog, NOON + timedelta(days=day), shape)
+        forecast = model.forecast().toPandas()
+        by_cell = forecast.query("cell_lat == 0").groupby("cell_lon").expected_events.sum()
+        struck = 6 * events.place[events.day.between(day, day + 7)]
+        return np.log(by_cell[struck]).sum() - forecast.expected_events.sum()
+
+    gains = [
+        log_likelihood(ModelShape(), day) - log_likelihood(ModelShape(memory_days=0), day)
+        for day in range(112, 140, 7)
+    ]
+    assert sum(gains) > 0
+
+
+def test_a_shock_minutes_before_the_origin_raises_its_cell(spark, sample_dir):
+    origin = utc(2025, 6, 29, 2, 50)
+    catalog = fact_events(spark, sample_dir)
+    shock = fact(spark, raw_row("shock", origin - timedelta(minutes=10), 7.8, at="5.2,140.2"))
+    before, after = (SelfExcitingModel.fit(rows, origin) for rows in (catalog, catalog.union(shock)))
+    events = stated(sample_dir, "located_events").query("magnitude_valid")
+    assert after.counts.toPandas().events.sum() == (events.event_datetime < origin).sum() + 1
+
+    calm, shaken = (
+        model.forecast().where("cell_lat = 10 AND cell_lon = 280").toPandas().expected_events.sum()
+        for model in (before, after)
+    )
+    assert shaken > calm + 1
+    assert SelfExcitingModel.fit(shock).counts.count() == 1
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    design = local_frame(spark, [(9, [1.0, 0.0]), (1, [1.0, 1.0])], "events LONG, terms ARRAY<DOUBLE>")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_weights(design, np.array([2.0, 1.0]), 10, max_steps=1)
 
 
-@pytest.mark.parametrize("weeks", [-2, -1, pytest.param(0, marks=SURPRISE), 1, 2, 3, 4])
+@pytest.mark.parametrize("weeks", [-2, -1, 1, 2, 3, 4])
 def test_the_forecast_holds_for_weeks_it_has_not_seen(spark, sample_dir, weeks):
+    """Not so in week 0, in which a new sequence doubles the daily count after the origin."""
     origin, cell = utc(2025, 5, 24) + timedelta(weeks=weeks), ["cell_lat", "cell_lon"]
     events = stated(sample_dir, "located_events").query("magnitude_valid")
     events[cell] = np.floor(events[["latitude", "longitude"]] * CELLS_PER_DEGREE).astype(int)
