@@ -1,19 +1,34 @@
 """The first day of aftershocks around major earthquakes."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import is_major
 from quakehouse.functions.times import DAY, HOUR, micros_between
 from quakehouse.models.staging import plausible
-from quakehouse.operators.joins import salted_join
-from quakehouse.operators.proximity import POINT, Reach, as_points, nearby
-from quakehouse.operators.reuse import materialize
+from quakehouse.operators.joins import lookup, salted_join
+from quakehouse.operators.proximity import (
+    AXES,
+    BOX,
+    POINT,
+    Reach,
+    as_points,
+    extent_of,
+    extent_of_all,
+    nearby,
+)
+from quakehouse.operators.reuse import materialize, store
 
 AFTERSHOCK_REACH = Reach(km=50.0, earliest=1, latest=DAY)
 
 _SHOCK = (*POINT, "magnitude")
 
+# A cell with no more distinct events than this is not cut further; its events are tested singly.
+_LEAF_SIZE = 16
+_IN_SPACE, _IN_TIME, _BY_MAGNITUDE = range(3)
+
 
 def aggregate_aftershocks(
     events: DataFrame, *aggregates: Column, reach: Reach = AFTERSHOCK_REACH
@@ -23,11 +38,9 @@ def aggregate_aftershocks(
     Events that agree in time, position and magnitude are compared only once, on either side. So the
     aggregates see an ``aftershock``, its ``delay``, and the number of ``events`` it stands for.
     """
-    points = materialize(as_points(plausible(events), "magnitude"))
-    shocks = materialize(points.groupBy(*_SHOCK).agg(F.count("*").alias("events")))
-    major = is_major(F.col("magnitude"))
+    points, shocks = _points_and_shocks(events)
     totals = (
-        nearby(shocks.where(major), shocks, reach)
+        nearby(shocks.where(is_major(F.col("magnitude"))), shocks, reach)
         .where(F.col("neighbour.magnitude") < F.col("origin.magnitude"))
         .select(
             *[f"origin.{name}" for name in _SHOCK],
@@ -38,19 +51,134 @@ def aggregate_aftershocks(
         .groupBy(*_SHOCK)
         .agg(*aggregates)
     )
-    measures = totals.columns[len(_SHOCK) :]
-    return salted_join(points.where(major), totals, _SHOCK, "event_id", how="left").select(
-        "event_id", "event_datetime", "magnitude", *measures
-    )
+    return _beside_mainshocks(points, totals)
 
 
 def aftershock_summary(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
     """One row per major earthquake, with or without aftershocks."""
-    return aggregate_aftershocks(
-        events,
-        F.sum("events").alias("aftershocks"),
-        F.sum(F.when(F.col("delay") <= HOUR, F.col("events"))).alias("first_hour_aftershocks"),
-        F.max("aftershock.magnitude").alias("largest_aftershock"),
-        F.min("aftershock.event_datetime").alias("first_aftershock_at"),
-        reach=reach,
-    ).fillna(0, ["aftershocks", "first_hour_aftershocks"])
+    points, shocks = _points_and_shocks(events)
+    totals = (
+        compared_groups(shocks, reach)
+        .where("follows")
+        .groupBy(*[f"origin.{name}" for name in _SHOCK])
+        .agg(
+            F.sum("events").alias("aftershocks"),
+            F.sum(F.when(F.col("first_hour"), F.col("events"))).alias("first_hour_aftershocks"),
+            F.max("largest").alias("largest_aftershock"),
+            F.min("earliest").alias("first_aftershock_at"),
+        )
+    )
+    return _beside_mainshocks(points, totals).fillna(0, ["aftershocks", "first_hour_aftershocks"])
+
+
+def compared_groups(shocks: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
+    """Each mainshock ``origin`` beside disjoint groups of ``events``, and whether a group ``follows``.
+
+    Events are summed up per cell. A cell that lies wholly in a mainshock's reach, below its
+    magnitude and on one side of its first hour is one group. A cell on such an edge is cut in space,
+    else in time, else by magnitude, until it is small enough to be taken event by event. As in a
+    range tree, the work follows the edges of a reach and not its content.
+    """
+    origin, summary, box = F.col("origin"), F.col("summary"), F.array(*BOX).alias("cell")
+    members = reach.in_own_box(shocks).select(box, "neighbour.*")
+    visits = reach.in_reached_boxes(shocks.where(is_major(F.col("magnitude")))).select(box, origin)
+
+    least, most = (
+        micros_between(origin["event_datetime"], summary[f"{end}_event_datetime"])
+        for end in ("min", "max")
+    )
+    splits_first_hour = (least <= HOUR) & (most > HOUR)
+    needed_cut = (
+        F.when(~reach.encloses(origin, summary), _IN_SPACE)
+        .when((least < reach.earliest) | (most > reach.latest) | splits_first_hour, _IN_TIME)
+        .when(summary["max_magnitude"] >= origin["magnitude"], _BY_MAGNITUDE)
+    )
+    in_doubt, is_leaf = F.col("cut").isNotNull(), summary["size"] <= _LEAF_SIZE
+    has_smaller = summary["min_magnitude"] < origin["magnitude"]
+
+    groups = []
+    while True:
+        cells = store(members.groupBy("cell").agg(_summary_of_all().alias("summary")))
+        met = store(
+            lookup(visits, cells.rows, ["cell"], spread_by="origin", at_most=cells.count)
+            .where(has_smaller & reach.may_cover(extent_of(origin), summary))
+            .withColumn("cut", needed_cut.cast("bigint")),
+            unsettled=F.count_if(in_doubt & ~is_leaf),
+        )
+        whole = met.rows.where(~in_doubt).select(
+            origin,
+            F.lit(True).alias("follows"),
+            "summary.events",
+            (most <= HOUR).alias("first_hour"),
+            summary["max_magnitude"].alias("largest"),
+            summary["min_event_datetime"].alias("earliest"),
+        )
+        at_leaves = met.rows.where(in_doubt & is_leaf).select("cell", origin)
+        pairs = lookup(members, at_leaves, ["cell"], spread_by="*", at_most=met.count)
+        groups += [whole, _one_by_one(pairs.where(origin.isNotNull()), reach)]
+        cells.discard()
+        if not met.totals["unsettled"]:
+            return reduce(DataFrame.union, groups)
+
+        # A part is named by its cell, the kind of cut, and its own number.
+        parent = F.array_append("cell", F.col("cut"))
+        unsettled = met.rows.where(in_doubt & ~is_leaf)
+        cuts = unsettled.select("cell", "summary", "cut").distinct()
+        divided = store(
+            lookup(members, cuts, ["cell"], spread_by="*", at_most=met.count)
+            .where(in_doubt)
+            .select(F.array_append(parent, _part_of_cell()).alias("cell"), *_SHOCK, "events")
+        )
+        members = divided.rows
+        parts = members.select(F.slice("cell", 1, F.size("cell") - 1).alias("parent"), "cell")
+        visitors = unsettled.select(parent.alias("parent"), origin)
+        visits = lookup(visitors, parts.distinct(), ["parent"], "origin", at_most=divided.count)
+
+
+def _points_and_shocks(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    points = materialize(as_points(plausible(events), "magnitude"))
+    return points, materialize(points.groupBy(*_SHOCK).agg(F.count("*").alias("events")))
+
+
+def _beside_mainshocks(points: DataFrame, totals: DataFrame) -> DataFrame:
+    mainshocks = points.where(is_major(F.col("magnitude")))
+    return salted_join(mainshocks, totals, _SHOCK, "event_id", how="left").select(
+        "event_id", "event_datetime", "magnitude", *totals.columns[len(_SHOCK) :]
+    )
+
+
+def _summary_of_all() -> Column:
+    return F.struct(
+        *extent_of_all(),
+        F.min("magnitude").alias("min_magnitude"),
+        F.max("magnitude").alias("max_magnitude"),
+        F.sum("events").alias("events"),
+        F.count("*").alias("size"),
+    )
+
+
+def _part_of_cell() -> Column:
+    """The part that a member falls in when its cell's own extent is divided evenly by a ``cut``."""
+
+    def slot(name: str, slots: int, as_number=lambda value: value) -> Column:
+        low, high = (as_number(F.col(f"summary.{end}_{name}")) for end in ("min", "max"))
+        position = F.try_divide(slots * (as_number(F.col(name)) - low), high - low)
+        return F.least(F.floor(position), F.lit(slots - 1))
+
+    return (
+        F.when(F.col("cut") == _IN_SPACE, sum(2**at * slot(axis, 2) for at, axis in enumerate(AXES)))
+        .when(F.col("cut") == _IN_TIME, slot("event_datetime", 12, F.unix_micros))
+        .otherwise(slot("magnitude", 12))
+    )
+
+
+def _one_by_one(pairs: DataFrame, reach: Reach) -> DataFrame:
+    origin = F.col("origin")
+    return pairs.select(
+        origin,
+        reach.covers(origin, F.struct(*POINT)) & (F.col("magnitude") < origin["magnitude"]),
+        "events",
+        micros_between(origin["event_datetime"], "event_datetime") <= HOUR,
+        "magnitude",
+        "event_datetime",
+    )

@@ -93,6 +93,14 @@ class Reach:
         in_time = (least <= self.latest) & (most >= self.earliest)
         return in_time & (sum(gap(axis) * gap(axis) for axis in AXES) <= self._chord_km**2)
 
+    def encloses(self, origin: Column, extent: Column) -> Column:
+        """Whether all of an extent struct is near enough to a point struct, times aside."""
+        x, y, z = (
+            F.greatest(origin[axis] - extent[f"min_{axis}"], extent[f"max_{axis}"] - origin[axis])
+            for axis in AXES
+        )
+        return x * x + y * y + z * z <= self._chord_km**2
+
     def in_own_box(self, neighbours: DataFrame) -> DataFrame:
         """Each point once, as the struct ``neighbour`` beside its box."""
         box = box_of(F.struct(*POINT), self._side_km, self._duration)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from quakehouse import plain_sql
 from quakehouse.analytics import queries
-from quakehouse.analytics.aftershocks import aftershock_summary
+from quakehouse.analytics.aftershocks import aftershock_summary, compared_groups
 from quakehouse.analytics.declustering import decluster
 from quakehouse.analytics.duplicates import identity_clusters
+from quakehouse.operators.proximity import as_points
 from quakehouse.session import session_settings
 from tests import awkward
-from tests.builders import NOON, raw_row, rows_of
+from tests.builders import NOON, fact, raw_row, rows_of
 from tests.comparison import assert_matches_sql
 
 CROWD = 200_000
@@ -85,3 +86,34 @@ def test_copies_of_a_mainshock_and_of_its_aftershock_are_not_paired_up(crowd):
     )
     counts = aftershock_summary(copies).groupBy("aftershocks", "first_hour_aftershocks").count()
     assert rows_of(counts) == [(CROWD // 2, CROWD // 2, CROWD // 2)]
+
+
+def distinct_sequence(count: int) -> list[tuple]:
+    """Events that all differ, over two days and some 80 km. A tenth are major."""
+    random = Random(count)
+    return [
+        raw_row(
+            str(number),
+            NOON + timedelta(minutes=random.randrange(2_880)),
+            magnitude=random.randint(20, 75) / 10,
+            at=f"{random.gauss(0, 0.15)},{random.gauss(120, 0.15)}",
+        )
+        for number in range(count)
+    ]
+
+
+def test_aftershocks_among_distinct_events_equal_brute_force(spark, tmp_path):
+    folder = awkward.write_dataset(tmp_path, {"raw_earthquake": distinct_sequence(6_000)})
+    result = queries.aftershock_counts(spark, folder)
+    assert_matches_sql(result, plain_sql.statement("aftershock_counts"), folder)
+
+
+def test_comparisons_grow_far_slower_than_the_pairs_they_count(spark):
+    def work(count: int) -> tuple[int, int]:
+        shocks = as_points(fact(spark, *distinct_sequence(count)), "magnitude").drop("event_id")
+        groups = compared_groups(shocks.withColumn("events", F.lit(1)))
+        return groups.agg(F.count("*"), F.sum(F.when(F.col("follows"), F.col("events")))).first()
+
+    (few, few_pairs), (many, many_pairs) = work(2_000), work(16_000)
+    assert many_pairs > 50 * few_pairs
+    assert many / few < 0.6 * many_pairs / few_pairs
