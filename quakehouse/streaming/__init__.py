@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each processes what has landed, stores its result, and ends.
 
-Feeds publish events days late and revise them later still, so by default no job sets a watermark:
+Feeds publish events days late and revise them later still, so no job sets a watermark:
 nothing is dropped for being old. A job keeps its checkpoint beside its tables and resumes from it.
 """

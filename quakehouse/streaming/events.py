@@ -8,7 +8,7 @@ from quakehouse.functions.times import hour_start
 from quakehouse.models.raw import LOAD_ORDER, normalize
 from quakehouse.operators.frames import latest_by
 from quakehouse.sources.table import Table
-from quakehouse.streaming.landing import drain, without_copies
+from quakehouse.streaming.landing import drain, drain_new_records
 
 # The key is a hash of the time, so the time adds nothing to it but tells a table which day to open.
 _DATED_KEY = ["event_id", "event_datetime"]
@@ -19,21 +19,35 @@ def track_latest_state(records: DataFrame, folder: str) -> Table:
 
     Versions are compared by load order, not by arrival, so a straggler never displaces a newer one.
     """
-    table = Table(records.sparkSession, f"{folder}/latest_state", "event_datetime")
-    last = F.max(F.struct(*LOAD_ORDER, "magnitude", "depth_km", "feed_id"))
-    first = F.min(F.struct(*LOAD_ORDER, "magnitude"))
-    state = (
-        without_copies(_accepted(records, "magnitude", "depth_km", "feed_id"))
-        .groupBy(*_DATED_KEY)
-        .agg(
-            *[last[name].alias(name) for name in ("magnitude", "depth_km", "feed_id")],
-            first["magnitude"].alias("first_magnitude"),
-            first["ingestion_time"].alias("first_seen"),
-            last["ingestion_time"].alias("last_seen"),
-            F.count("*").alias("records"),
+    spark = records.sparkSession
+    tallies = Table(spark, f"{folder}/event_tallies", "event_datetime")
+    table = Table(spark, f"{folder}/latest_state", "event_datetime")
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        added = new.select(
+            *_DATED_KEY,
+            F.struct(*LOAD_ORDER, "magnitude").alias("first"),
+            F.struct(*LOAD_ORDER, "magnitude", "depth_km", "feed_id").alias("last"),
+            F.lit(1).cast("bigint").alias("records"),
         )
-    )
-    drain(state, folder, lambda changed, _: table.upsert(changed, _DATED_KEY), "update")
+        tallies.create_if_missing(added.schema)
+        days = tallies.days_of(added)
+        by_event = tallies.read_days(days).union(added).groupBy(*_DATED_KEY)
+        merged = by_event.agg(F.min("first"), F.max("last"), F.sum("records"))
+        tallies.replace_days(days, merged.toDF(*added.columns), batch_id)
+        state = tallies.read_days(days).select(
+            *_DATED_KEY,
+            "last.magnitude",
+            "last.depth_km",
+            "last.feed_id",
+            F.col("first.magnitude").alias("first_magnitude"),
+            F.col("first.ingestion_time").alias("first_seen"),
+            F.col("last.ingestion_time").alias("last_seen"),
+            "records",
+        )
+        table.replace_days(days, state, batch_id)
+
+    drain_new_records(_accepted(records, "magnitude", "depth_km", "feed_id"), folder, store)
     return table
 
 

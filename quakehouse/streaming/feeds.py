@@ -1,5 +1,6 @@
 """Live views of each feed's lateness, quality and silence."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,31 +15,45 @@ from quakehouse.functions.status import (
 )
 from quakehouse.functions.times import hours_between, instant
 from quakehouse.models.raw import LOAD_ORDER, normalize, with_typed_values
-from quakehouse.operators.joins import salted_join
+from quakehouse.operators import reuse
+from quakehouse.operators.joins import lookup, salted_join
 from quakehouse.operators.ordering import OrderedGroups, max_before
 from quakehouse.sources.polls import is_good, with_records
 from quakehouse.sources.table import Table
-from quakehouse.streaming.landing import drain, without_copies
+from quakehouse.streaming.landing import drain, drain_new_records
+
+log = logging.getLogger(__name__)
 
 
 def divert_late_events(records: DataFrame, folder: str) -> Table:
     """Append to a side table the events that are no newer than one their feed delivered earlier.
 
-    Records must arrive in order of ``ingestion_time``. The stream remembers each event's first
-    arrival in each feed, and a table holds each feed's high-water mark.
+    A feed's records should land in order of ``ingestion_time``. A first arrival that lands after a
+    later or equal one of its feed cannot be judged any more, and is listed in ``out_of_order``.
     """
     spark = records.sparkSession
     late = Table(spark, f"{folder}/late_events", "arrived_at")
+    out_of_order = Table(spark, f"{folder}/out_of_order", "arrived_at")
+    known = Table(spark, f"{folder}/first_arrivals", "event_datetime")
     marks = Table(spark, f"{folder}/feed_marks")
-    first_arrivals = (
-        normalize(records)
-        .groupBy("feed_id", "event_id", F.col("datetime").alias("event_datetime"))
-        .agg(F.min("ingestion_time").alias("arrived_at"))
-    )
+    key = ["feed_id", "event_id", "event_datetime"]
+
+    def new_arrivals(batch: DataFrame) -> DataFrame:
+        first = batch.groupBy(*key).agg(F.min("ingestion_time").alias("arrived_at"))
+        known.create_if_missing(first.schema)
+        earlier = known.read_days(known.days_of(batch)).withColumnRenamed("arrived_at", "known_at")
+        new = first.join(earlier, key, "left").where("known_at IS NULL OR arrived_at < known_at")
+        reached = marks.read().select("feed_id", F.col("arrived_at").alias("reached"))
+        in_order = F.expr("reached IS NULL OR arrived_at > reached").alias("in_order")
+        return lookup(new, reached, ["feed_id"], "event_id").select(*first.columns, in_order)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         marks.create_if_missing("feed_id BIGINT, arrived_at TIMESTAMP, newest TIMESTAMP")
-        arrivals = batch.where(marks.is_past_mark("arrived_at"))
+        new = reuse.store(new_arrivals(batch), unordered=F.count_if(~F.col("in_order")))
+        if count := new.totals["unordered"]:
+            log.warning("%d arrivals landed out of order, see %s", count, out_of_order.location)
+            out_of_order.append(new.rows.where("NOT in_order").drop("in_order"), batch_id)
+        arrivals = new.rows.where("in_order").drop("in_order")
         advances = marks.read().union(
             arrivals.groupBy("feed_id", "arrived_at").agg(F.max("event_datetime"))
         )
@@ -51,22 +66,20 @@ def divert_late_events(records: DataFrame, folder: str) -> Table:
         behind = timeline.rows.where(F.col("event_datetime") <= F.col("high_water_mark"))
         late.append(behind.drop("newest"), batch_id)
         latest = [F.max(name).alias(name) for name in ("arrived_at", "newest")]
-        marks.replace(advances.groupBy("feed_id").agg(*latest))
+        marks.replace(advances.groupBy("feed_id").agg(*latest), batch_id=batch_id)
+        known.upsert(new.rows.drop("in_order"), key, batch_id)
 
-    drain(first_arrivals, folder, store, "update")
+    accepted = normalize(records).withColumnRenamed("datetime", "event_datetime")
+    drain(accepted.select(*key, "ingestion_time"), folder, store)
     return late
 
 
 def track_sliding_quality(
-    records: DataFrame,
-    folder: str,
-    length: str = "12 hours",
-    slide: str = "6 hours",
-    horizon: str | None = None,
+    records: DataFrame, folder: str, length: str = "12 hours", slide: str = "6 hours"
 ) -> Table:
     """Keep a table of each feed's rejected and invalid records per sliding window of ingestion.
 
-    Windows stay open for good, unless a ``horizon`` closes old ones and so bounds the state.
+    Windows stay open for good. A batch adds its counts to the stored ones of the days it touches.
     """
     table = Table(records.sparkSession, f"{folder}/sliding_quality", "window_start")
     accepted, key = F.col("accepted"), ["feed_id", "window_start"]
@@ -77,14 +90,21 @@ def track_sliding_quality(
     }
     status = warn_on_any(F.col("invalid_magnitude_count"), F.col("invalid_depth_count"))
     judged = with_typed_values(records).withColumns(faults).select(*LOAD_ORDER, "feed_id", *faults)
-    windows = (
-        without_copies(judged, horizon)
-        .groupBy("feed_id", F.window("ingestion_time", length, slide))
-        .agg(F.count("*").alias("records"), *[F.count_if(name).alias(name) for name in faults])
-        .select("feed_id", F.col("window.start").alias("window_start"), "records", *faults)
-        .withColumn("quality_status", status)
-    )
-    drain(windows, folder, lambda changed, _: table.upsert(changed, key), "update")
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        added = (
+            new.groupBy("feed_id", F.window("ingestion_time", length, slide))
+            .agg(F.count("*").alias("records"), *[F.count_if(name).alias(name) for name in faults])
+            .select("feed_id", F.col("window.start").alias("window_start"), "records", *faults)
+            .withColumn("quality_status", status)
+        )
+        table.create_if_missing(added.schema)
+        days = table.days_of(added)
+        totals = [F.sum(name).alias(name) for name in ("records", *faults)]
+        windows = table.read_days(days).union(added).groupBy(*key).agg(*totals)
+        table.replace_days(days, windows.withColumn("quality_status", status), batch_id)
+
+    drain_new_records(judged, folder, store)
     return table
 
 

@@ -1,8 +1,10 @@
 """The scheduled run as a stream over a landing folder of polls."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from quakehouse.plans.refresh import DEFAULT_OPTIONS, RunOptions
+from quakehouse.plans.refresh import DEFAULT_OPTIONS, RunOptions, merge_behind_marks
 from quakehouse.plans.runs import Verdict, model_and_judge, scheduled_run
 from quakehouse.plans.warehouse import Warehouse
 from quakehouse.streaming.landing import drain
@@ -17,13 +19,17 @@ def ingest_stream(
     """Take each new batch of polls through snapshots, raw, the models and the assertions.
 
     All state is in the warehouse, whose steps replace by key, so a repeated batch changes nothing.
-    Polls should land in time order, because staging takes only what is newer than its latest row.
+    Staging gets every loaded row, also from a batch that is no newer than the one before it.
     If nothing has landed the warehouse is judged all the same, since that is when it goes stale.
     """
     verdicts = []
 
+    def catch_up_staging(events: DataFrame) -> None:
+        merge_behind_marks(warehouse, events, options)
+
     def store(polls: DataFrame, _: int) -> None:
-        verdicts.append(scheduled_run(warehouse, polls, snapshot_folder, options))
+        verdicts.append(scheduled_run(warehouse, polls, snapshot_folder, options, catch_up_staging))
 
-    drain(landed, warehouse.root, store)
-    return verdicts[-1] if verdicts else model_and_judge(warehouse, options)
+    if not drain(landed, warehouse.root, store):
+        return model_and_judge(warehouse, options)
+    return replace(verdicts[-1], polls_usable=all(verdict.polls_usable for verdict in verdicts))

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from itertools import pairwise
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 from quakehouse.models.raw import LOAD_ORDER
 from quakehouse.operators.reuse import materialize, scratch_folder, scratch_scope
 from quakehouse.session import session_settings
+from quakehouse.sources.table import Table
 
 Result = TypeVar("Result")
 
@@ -41,26 +41,6 @@ def read_landed(
     return reader.load(folder)
 
 
-def without_copies(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """A stream of records in which each comes once, even if its copies land in other batches.
-
-    By default every record is remembered. With a ``horizon`` such as ``30 days``, those ingested
-    that long before the newest are forgotten, and ignored if they land only then.
-    """
-
-    # Spark's streaming deduplication would shuffle all copies of a record to one task.
-    def thin_out(batches):
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-            yield from distinct.cast(rows.schema).to_batches()
-
-    thinned = records.mapInArrow(thin_out, records.schema)
-    if horizon:
-        thinned = thinned.withWatermark("ingestion_time", horizon)
-    return thinned.dropDuplicates(list(LOAD_ORDER))
-
-
 def drain(
     stream: DataFrame,
     folder: str,
@@ -93,6 +73,26 @@ def drain(
     return len(stored)
 
 
+def drain_new_records(
+    records: DataFrame, folder: str, store: Callable[[DataFrame, int], object]
+) -> None:
+    """Like ``drain``, but each record is passed on once, even if its copies land in other batches.
+
+    The keys seen so far are a table by ingestion day, of which a batch opens only its own days.
+    They are noted last, so ``store`` must ignore a batch number that it has had before.
+    """
+    seen = Table(records.sparkSession, f"{folder}/seen_records", "ingestion_time")
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        seen.create_if_missing(batch.select(*LOAD_ORDER).schema)
+        known = seen.read_days(seen.days_of(batch))
+        new = materialize(batch.distinct().join(known, list(LOAD_ORDER), "left_anti"))
+        store(new, batch_id)
+        seen.append(new.select(*LOAD_ORDER), batch_id)
+
+    drain(records, folder, store_new)
+
+
 def play_back(
     rows: DataFrame, arrival: Column, job: Callable[[DataFrame, str], Result], batches: int = 3
 ) -> Result:

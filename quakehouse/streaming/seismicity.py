@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from quakehouse.analytics.areas import in_cells
 from quakehouse.functions.classes import is_major
 from quakehouse.functions.geo import CELL
-from quakehouse.functions.times import HOUR, SECOND, micros_between, period_number, shifted
+from quakehouse.functions.times import (
+    HOUR,
+    SECOND,
+    micros_between,
+    period_number,
+    shifted,
+    utc_date,
+)
 from quakehouse.models.staging import plausible, to_staging
-from quakehouse.operators.proximity import BOX, Reach, as_points
+from quakehouse.operators.proximity import Reach, as_points, nearby
+from quakehouse.operators.reuse import materialize
 from quakehouse.sources.table import Table
 from quakehouse.streaming.landing import drain
 
 WATCH_REACH = Reach(km=50.0, earliest=1, latest=6 * HOUR)
 
-# The followers in one box are kept under this many state keys. A checkpoint fixes the number.
-_WATCH_SHARES = 8
-
 
 def track_sessions(
     raw: DataFrame, folder: str, cells_per_degree: int = 2, gap: int = 2 * HOUR
@@ -25,8 +30,9 @@ def track_sessions(
 
     Spark's session windows report a session only once a watermark has closed it, and then drop
     late events. Here sessions are stored as intervals, and merged with those of each new batch.
+    Only the days whose sessions last until near an event of the batch are opened.
     """
-    sessions = Table(raw.sparkSession, f"{folder}/sessions", "session_start")
+    sessions = Table(raw.sparkSession, f"{folder}/sessions", "session_start", ["session_end"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Events within one gap-long period belong together, which bounds a cell's rows by time.
@@ -46,7 +52,7 @@ def track_sessions(
             shifted(F.max("event_datetime"), gap).alias("latest"),
         )
         reached = (
-            sessions.read()
+            sessions.read_spanning(_days_around(sessions, batch, gap), "session_end")
             .join(reach, list(CELL))
             .where("session_end >= earliest AND session_start <= latest")
         )
@@ -66,32 +72,43 @@ def swarms(sessions: DataFrame, min_events: int = 3) -> DataFrame:
 def watch_aftershocks(
     raw: DataFrame, folder: str, reach: Reach = WATCH_REACH, min_magnitude: float = 4.0
 ) -> Table:
-    """Append each pair of a major earthquake and a sizeable follower once both have arrived."""
+    """Append each pair of a major earthquake and a sizeable follower once both have arrived.
+
+    The events seen so far are a table by day, and a batch is joined with the days next to its own.
+    """
     table = Table(raw.sparkSession, f"{folder}/aftershock_watch")
-    shocks = as_points(plausible(to_staging(raw)), "magnitude")
-    magnitude, mainshock, follower = F.col("magnitude"), F.col("origin"), F.col("neighbour")
-    mainshocks = reach.in_reached_boxes(shocks.where(is_major(magnitude))).withColumn(
-        "share", F.explode(F.lit(list(range(_WATCH_SHARES))))
-    )
-    followers = reach.in_own_box(shocks.where(magnitude >= min_magnitude)).withColumn(
-        "share", F.pmod(F.hash(follower["event_id"]), F.lit(_WATCH_SHARES))
-    )
+    seen = Table(raw.sparkSession, f"{folder}/watched_events", "event_datetime")
+    major, sizeable = is_major(F.col("magnitude")), F.col("magnitude") >= min_magnitude
+    mainshock, follower = F.col("origin"), F.col("neighbour")
     delay = micros_between(mainshock["event_datetime"], follower["event_datetime"])
-    pairs = (
-        mainshocks.join(followers, [*BOX, "share"])
-        .where(reach.covers(mainshock, follower))
-        .select(
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen.create_if_missing(batch.schema)
+        known = seen.read_days(_days_around(seen, batch, max(-reach.earliest, reach.latest)))
+        new = materialize(batch.distinct().join(known, "event_id", "left_anti"))
+        with_new_mainshock = nearby(new.where(major), known.union(new).where(sizeable), reach)
+        with_known_mainshock = nearby(known.where(major), new.where(sizeable), reach)
+        pairs = with_new_mainshock.union(with_known_mainshock).select(
             mainshock["event_id"].alias("mainshock_id"),
             follower["event_id"].alias("follower_id"),
             follower["magnitude"].alias("follower_magnitude"),
             (delay / SECOND).alias("seconds_after"),
             (follower["magnitude"] > mainshock["magnitude"]).alias("is_larger"),
         )
-    )
-    drain(pairs, folder, table.append)
+        table.append(pairs, batch_id)
+        seen.append(new, batch_id)
+
+    drain(as_points(plausible(to_staging(raw)), "magnitude").where(major | sizeable), folder, store)
     return table
 
 
+def _days_around(table: Table, events: DataFrame, margin: int) -> set[str]:
+    """The days that come within ``margin`` of any of the events."""
+    first, last = (utc_date(shifted("event_datetime", by)) for by in (-margin, margin))
+    numbers = events.select(F.explode(F.sequence(F.unix_date(first), F.unix_date(last))).alias("day"))
+    return table.days_of(numbers.select(F.date_from_unix_date("day").alias(table.day_column)))
+
+
 def _merged(intervals: DataFrame, gap: int) -> DataFrame:
     """Join each cell's intervals wherever they overlap or lie at most ``gap`` apart."""
     in_time = Window.partitionBy(*CELL).orderBy("session_start")

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, the repeats and the stops."""
 
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from quakehouse import plain_sql, schemas
 from quakehouse.functions.times import utc
+from quakehouse.operators.frames import local_frame
 from quakehouse.plans.warehouse import Warehouse
 from quakehouse.sources.dataset import Dataset
+from quakehouse.sources.table import Table
 from quakehouse.streaming import events, feeds, seismicity
 from quakehouse.streaming.ingest import ingest_stream
 from quakehouse.streaming.landing import read_landed
 from quakehouse.streaming.queries import BOARD_CLOCK
-from tests.builders import rows_of
+from tests.builders import NOON, raw_row, rows_of
 from tests.comparison import assert_matches_sql
 from tests.faults import stop_before_publishing
 
@@ -74,14 +77,46 @@ def test_oldest_records_first_and_then_all_again(data, run_with_stop, name, job,
     assert_matches_sql(result, plain_sql.statement(name), data.folder)
 
 
-def test_a_horizon_closes_only_the_windows_behind_it(data, run_with_stop):
-    _, newer = halves(data.feed_records(), "ingestion_time")
-    job = partial(feeds.track_sliding_quality, horizon="22 days")
-    result = run_with_stop(job, newer, data.feed_records(), "sliding_quality")
-    assert result.where("window_start < '2025-06-07T00:00:00Z'").isEmpty()
-    still_open = "window_start >= '2025-06-10T12:00:00Z'"
-    expected = f"{plain_sql.statement('stream_sliding_quality')} WHERE {still_open}"
-    assert_matches_sql(result.where(still_open), expected, data.folder)
+def delivered(number: int, time: datetime, feed_id: int = 1) -> tuple:
+    """A made-up archived record of an event that is ingested as it happens."""
+    return number, 0, feed_id, time, "", time.isoformat(), f"1.{number},100", "7.5", "9 km", "", ""
+
+
+@pytest.mark.parametrize(
+    ("job", "schema"),
+    [
+        (events.track_latest_state, schemas.FEED_RECORDS),
+        (feeds.track_sliding_quality, schemas.FEED_RECORDS),
+        (seismicity.track_sessions, schemas.RAW_EVENTS),
+        (seismicity.watch_aftershocks, schemas.RAW_EVENTS),
+    ],
+    ids=["latest state", "sliding quality", "sessions", "aftershocks"],
+)
+def test_a_batch_opens_no_unrelated_day_and_keeps_no_state_store(spark, tmp_path, job, schema):
+    def land(time: datetime) -> None:
+        is_raw = schema == schemas.RAW_EVENTS
+        row = raw_row(str(time), time, 7.5) if is_raw else delivered(time.day, time)
+        local_frame(spark, [row], schema).write.mode("append").parquet(f"{tmp_path}/landing")
+        job(read_landed(spark, f"{tmp_path}/landing", schema), f"{tmp_path}/view")
+
+    land(NOON)
+    # Reading any of these files, which are damaged on purpose, would fail the stream.
+    first_day = list(tmp_path.glob("view/*/data/*/utc_day=2026-04-01/*.parquet"))
+    for file in first_day:
+        file.write_bytes(b"damaged")
+    land(utc(2026, 4, 5, 12))
+    assert first_day and not (tmp_path / "view/checkpoint/state").exists()
+
+
+def test_arrivals_out_of_order_are_reported(spark, tmp_path):
+    earlier = utc(2026, 4, 1, 9)
+    second = [delivered(1, NOON), delivered(2, earlier), delivered(3, earlier, feed_id=2)]
+    for rows in ([delivered(1, NOON)], second):
+        local_frame(spark, rows, schemas.FEED_RECORDS).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = read_landed(spark, f"{tmp_path}/in", schemas.FEED_RECORDS)
+        feeds.divert_late_events(stream, f"{tmp_path}/view")
+    reported = Table(spark, f"{tmp_path}/view/out_of_order").read()
+    assert rows_of(reported.select("feed_id", "arrived_at")) == [(1, earlier)]
 
 
 def test_late_events_join_stored_sessions(data, run_with_stop):
