@@ -3,16 +3,17 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from quakehouse import schemas
 from quakehouse.cli import options as opt
 from quakehouse.models.summary import ingestion_freshness, status_report
+from quakehouse.monitoring.lineage import audit_lineage
 from quakehouse.plans import backfill, ingest, refresh, runs
+from quakehouse.plans.catch_up import Backfill, catch_up
 from quakehouse.plans.warehouse import Warehouse
-from quakehouse.quality.assertions import sql_assertion
-from quakehouse.quality.rules import evaluate_rules
 from quakehouse.reports import FACT_ANALYSES, dataset_queries
 from quakehouse.sources import archives, extracts, snapshots
 from quakehouse.sources.table import Table
@@ -43,27 +44,48 @@ def _command(name: str, *groups: opt.Options):
     return register
 
 
-@_command("run", opt.WAREHOUSE, opt.INPUT, opt.SNAPSHOTS, opt.MODELS, opt.CHECK_FROM)
+@_command("run", opt.WAREHOUSE, opt.INPUT, opt.SNAPSHOTS, opt.MODELS, opt.CHECKS, opt.GATE)
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Ingest, run the models, test them and apply the gate."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, options = Warehouse(spark, args.warehouse), opt.run_options(spark, args)
     landed = opt.read_input(spark, args, schemas.FEED_POLLS)
-    return runs.scheduled_run(warehouse, landed, args.snapshots, opt.run_options(args)).passed
+    return runs.scheduled_run(warehouse, landed, args.snapshots, options).passed
 
 
-@_command("stream", opt.WAREHOUSE, opt.STREAM, opt.SNAPSHOTS, opt.MODELS, opt.CHECK_FROM)
+@_command("stream", opt.WAREHOUSE, opt.STREAM, opt.SNAPSHOTS, opt.MODELS, opt.CHECKS, opt.GATE)
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Like run, but only for the files that have landed since the last time."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, options = Warehouse(spark, args.warehouse), opt.run_options(spark, args)
     landed = opt.read_stream(spark, args, schemas.FEED_POLLS)
-    return ingest_stream(warehouse, landed, args.snapshots, opt.run_options(args)).passed
+    return ingest_stream(warehouse, landed, args.snapshots, options).passed
 
 
-@_command("ingest", opt.WAREHOUSE, opt.INPUT, opt.SNAPSHOTS)
-def _ingest(spark: SparkSession, args: Namespace) -> None:
+@_command("ingest", opt.WAREHOUSE, opt.INPUT, opt.SNAPSHOTS, opt.GATE)
+def _ingest(spark: SparkSession, args: Namespace) -> bool:
     """Snapshot, validate and load landed polls into the raw table."""
     landed = opt.read_input(spark, args, schemas.FEED_POLLS)
-    ingest.ingest_polls(Warehouse(spark, args.warehouse), landed, args.snapshots)
+    report = ingest.ingest_polls(Warehouse(spark, args.warehouse), landed, args.snapshots)
+    return report.passed or not args.require_usable
+
+
+@_command(
+    "catch-up",
+    opt.WAREHOUSE,
+    opt.INPUT,
+    opt.option("--at", "the run times", nargs="+", required=True, type=datetime.fromisoformat),
+    opt.option("--snapshots", "a snapshot folder to replay between two runs", metavar="PATH"),
+    opt.DATES,
+    opt.option("--backfill-after", "the run that the replay follows", type=int, default=0),
+    opt.OUTPUT,
+)
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Work off flat archived records in successive runs, and account for each. It resumes."""
+    records, replay = opt.read_input(spark, args, schemas.FEED_RECORDS), None
+    if args.snapshots:
+        files = snapshots.read_folder(spark, args.snapshots, opt.dates(args))
+        replay = Backfill(files, opt.dates(args), args.backfill_after)
+    log = catch_up(Warehouse(spark, args.warehouse), records, args.at, replay)
+    opt.deliver(log.orderBy("run_no"), args)
 
 
 @_command("load", opt.WAREHOUSE, opt.INPUT)
@@ -89,42 +111,25 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 @_command("models", opt.WAREHOUSE, opt.MODELS)
 def _models(spark: SparkSession, args: Namespace) -> None:
     """Bring staging, fact and summary up to date with the raw table."""
-    refresh.run_models(Warehouse(spark, args.warehouse), opt.run_options(args))
+    refresh.run_models(Warehouse(spark, args.warehouse), opt.model_options(args))
 
 
-@_command(
-    "check",
-    opt.WAREHOUSE,
-    opt.CLOCK,
-    opt.CHECK_FROM,
-    opt.option("--rules", "Parquet table of rules for the fact table"),
-    opt.option(
-        "--forbid",
-        "also fail if any row of the table meets this SQL condition",
-        nargs=2,
-        metavar=("TABLE", "CONDITION"),
-        action="append",
-        default=[],
-    ),
-    opt.OUTPUT,
-)
+@_command("check", opt.WAREHOUSE, opt.CLOCK, opt.CHECKS, opt.OUTPUT)
 def _check(spark: SparkSession, args: Namespace) -> bool:
-    """Test the stored layers. Fails if any assertion or rule does."""
-    warehouse = Warehouse(spark, args.warehouse)
-    extra = {}
-    for table, predicate in args.forbid:
-        extra.setdefault(table, []).append(sql_assertion(predicate))
-    failed = runs.run_checks(warehouse, args.clock, extra, args.check_from)
-    opt.deliver(warehouse.check_results.read(), args)
-    if args.rules:
-        rules = spark.read.schema(schemas.CHECK_RULES).parquet(args.rules)
-        warehouse.rule_results.replace(evaluate_rules(warehouse.fact.read(args.check_from), rules))
-        unmet = warehouse.rule_results.read().where("outcome != 'pass'")
-        unmet.show(args.rows)
-        failed += unmet.count()
+    """Test the stored layers. Fails if any assertion or rule fails or cannot be evaluated."""
+    warehouse, own = Warehouse(spark, args.warehouse), opt.own_checks(spark, args)
+    failed = runs.run_checks(warehouse, args.clock, own, args.check_from)
+    opt.deliver(runs.check_outcomes(warehouse, own), args)
     return not failed
 
 
+@_command("lineage", opt.WAREHOUSE, opt.SNAPSHOT_FILES, opt.OUTPUT)
+def _lineage(spark: SparkSession, args: Namespace) -> None:
+    """Tell whether each stored event is borne out by its snapshot and would survive a rebuild."""
+    raw = Warehouse(spark, args.warehouse).raw.read()
+    opt.deliver(audit_lineage(raw, opt.snapshot_files(spark, args)), args)
+
+
 @_command("status", opt.WAREHOUSE)
 def _status(spark: SparkSession, args: Namespace) -> bool:
     """Show the stored health summary. Fails on FAILED; a WARNING passes."""
@@ -158,11 +163,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         backfill.replay(Warehouse(spark, args.warehouse), files)
 
 
-@_command("rebuild", opt.WAREHOUSE, opt.SNAPSHOT_FILES, opt.MODELS)
+@_command("rebuild", opt.WAREHOUSE, opt.SNAPSHOT_FILES, opt.MODELS, opt.CHECKS)
 def _rebuild(spark: SparkSession, args: Namespace) -> bool:
     """Recover a warehouse from the snapshot folder alone, and test it."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return runs.rebuild(warehouse, opt.snapshot_files(spark, args), opt.run_options(args)).passed
+    warehouse, options = Warehouse(spark, args.warehouse), opt.run_options(spark, args)
+    return runs.rebuild(warehouse, opt.snapshot_files(spark, args), options).passed
 
 
 @_command("manifest", opt.SNAPSHOT_FILES, opt.OUTPUT)

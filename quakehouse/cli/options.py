@@ -1,12 +1,16 @@
 """The groups of options that commands share, and what each group stands for."""
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.functions.status import DEFAULT_LIMITS, FreshnessLimits
 from quakehouse.plans.refresh import RunOptions
+from quakehouse.quality.assertions import sql_assertion
+from quakehouse.quality.own_checks import OwnChecks, read_queries
+from quakehouse.schemas import CHECK_RULES
 from quakehouse.sources import snapshots
 from quakehouse.streaming.landing import read_landed
 
@@ -54,7 +58,20 @@ LIMITS = (
     + option("--warn-hours", "lag that warns", type=float, default=DEFAULT_LIMITS.warn_hours)
     + option("--fail-hours", "lag that fails", type=float, default=DEFAULT_LIMITS.fail_hours)
 )
-CHECK_FROM = option("--check-from", "test only events from this date on", type=date.fromisoformat)
+CHECKS = (
+    option("--check-from", "test only events from this date on", type=date.fromisoformat)
+    + option("--rules", "Parquet table of declared rules, for any layer", metavar="PATH")
+    + option("--assertions", "folder of .sql queries that must return no rows", metavar="PATH")
+    + option(
+        "--forbid",
+        "also fail if any row of the table meets this SQL condition",
+        nargs=2,
+        metavar=("TABLE", "CONDITION"),
+        action="append",
+        default=[],
+    )
+)
+GATE = switch("--require-usable", "fail if every poll of a batch failed, was broken or was refused")
 MODELS = (
     LIMITS
     + option("--time-zone", "calendar of the fact table", default="UTC")
@@ -94,15 +111,31 @@ def limits(args: Namespace) -> FreshnessLimits:
     return FreshnessLimits(args.warn_hours, args.fail_hours)
 
 
-def run_options(args: Namespace) -> RunOptions:
-    """The choices of ``MODELS``, and of ``CHECK_FROM`` if the command has it."""
-    return RunOptions(
-        clock=args.clock,
-        limits=limits(args),
-        time_zone=args.time_zone,
-        full_refresh=args.full_refresh,
-        merge_late=args.merge_late,
-        check_from=getattr(args, "check_from", None),
+def own_checks(spark: SparkSession, args: Namespace) -> OwnChecks:
+    """The user's assertions that ``CHECKS`` names."""
+    forbidden = {}
+    for table, predicate in args.forbid:
+        forbidden.setdefault(table, []).append(sql_assertion(predicate))
+    reader = spark.read.schema(f"{CHECK_RULES}, layer STRING")
+    return OwnChecks(
+        rules=reader.parquet(args.rules) if args.rules else None,
+        queries=read_queries(spark, args.assertions) if args.assertions else {},
+        assertions=forbidden,
+    )
+
+
+def model_options(args: Namespace) -> RunOptions:
+    """The choices of ``MODELS``."""
+    return RunOptions(args.clock, limits(args), args.time_zone, args.full_refresh, args.merge_late)
+
+
+def run_options(spark: SparkSession, args: Namespace) -> RunOptions:
+    """The choices of ``MODELS`` and ``CHECKS``, and of ``GATE`` if the command has it."""
+    return replace(
+        model_options(args),
+        check_from=args.check_from,
+        own_checks=own_checks(spark, args),
+        require_usable=getattr(args, "require_usable", False),
     )
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from quakehouse.functions.parsing import (
     parse_number,
     parse_time,
 )
-from quakehouse.functions.times import instant, utc_date
+from quakehouse.functions.times import DAY, HOUR, SECOND, instant, shifted, utc_date
 from quakehouse.operators.frames import latest_by
 from quakehouse.operators.reuse import computed_once
 from quakehouse.schemas import RAW_COLUMNS
@@ -22,6 +24,9 @@ from quakehouse.schemas import RAW_COLUMNS
 RECORD_KEY = ("delivery_id", "record_pos")
 LOAD_ORDER = ("ingestion_time", *RECORD_KEY)
 
+# How feeds write their offsets, most common first, and the hours that each is ahead of UTC.
+_USUAL_OFFSETS = {"+07:00": 7, "+00:00": 0, "Z": 0, "+08:00": 8, "+09:00": 9}
+
 
 def with_typed_values(records: DataFrame) -> DataFrame:
     """Add the typed raw columns and ``accepted`` to every record. Rejected ones have no key.
@@ -96,5 +101,22 @@ def latest_validated_events(accepted: DataFrame, order: Sequence[str]) -> DataFr
     return with_typed_values(latest_by(keyed, ["event_id"], order)).select(*RAW_COLUMNS)
 
 
+def has_foreign_key() -> Column:
+    """Whether a raw row's key cannot be made again from its time, in a usual offset, and position.
+
+    Any other key is a hash of the time, so its event can never be delivered for another day.
+    """
+
+    def key_with(offset: str, hours: int) -> Column:
+        local = shifted("datetime", hours * HOUR)
+        since_midnight = F.pmod(F.unix_micros(local), F.lit(DAY)) / SECOND
+        clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=since_midnight)
+        text = F.concat(utc_date(local).cast("string"), F.date_format(clock, "'T'HH:mm:ss"))
+        return event_key(event_identity(F.concat(text, F.lit(offset)), "coordinates"))
+
+    matches = [F.col("event_id").eqNullSafe(key_with(*usual)) for usual in _USUAL_OFFSETS.items()]
+    return ~reduce(or_, matches)
+
+
 def _key() -> Column:
     return event_key(event_identity("datetime_text", "coordinates"))

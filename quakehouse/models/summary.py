@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions import status
@@ -117,10 +117,15 @@ def _grand_totals(totals: DataFrame) -> DataFrame:
     maxima = ("max_magnitude", "latest_event_datetime", "latest_ingestion_time")
     return totals.agg(
         F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"),
-        F.count_distinct("event_date").alias("distinct_days_covered"),
-        F.count_distinct("ingestion_date").alias("distinct_ingestion_dates"),
+        _distinct_days("event_date").alias("distinct_days_covered"),
+        _distinct_days("ingestion_date").alias("distinct_ingestion_dates"),
         F.min("min_magnitude").alias("min_magnitude"),
         F.try_divide(F.sum("magnitude_sum"), F.sum("magnitudes")).alias("avg_magnitude"),
         *[F.max(name).alias(name) for name in maxima],
         *[F.sum(name).alias(name) for name in _COUNTED],
     )
+
+
+def _distinct_days(column: str) -> Column:
+    """The calendar bounds a set of dates, so counting them needs no shuffle of its own."""
+    return F.size(F.collect_set(column)).cast("bigint")

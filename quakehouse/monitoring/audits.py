@@ -11,7 +11,7 @@ from quakehouse.models.raw import LOAD_ORDER, normalize
 from quakehouse.models.summary import with_statuses
 from quakehouse.operators import ordering
 from quakehouse.operators.frames import latest_by
-from quakehouse.operators.joins import broadcast_if_small, salted_join
+from quakehouse.operators.joins import lookup, salted_join
 from quakehouse.operators.ordering import OrderedGroups
 from quakehouse.operators.reuse import materialize
 
@@ -28,12 +28,12 @@ def with_run_time(rows: DataFrame, runs: DataFrame) -> DataFrame:
         period_number(F.coalesce("_since", "run_time"), HOUR), period_number("run_time", HOUR)
     )
     spans = times.measure(_since=ordering.previous(F.col("run_time"))).rows
-    by_hour = broadcast_if_small(materialize(spans.withColumn("_hour", F.explode(hours))))
+    by_hour = materialize(spans.withColumn("_hour", F.explode(hours)))
 
     ingested, since = F.col("ingestion_time"), F.col("_since")
+    hourly = rows.withColumn("_hour", F.greatest(period_number(ingested, HOUR), F.lit(first_hour)))
     return (
-        rows.withColumn("_hour", F.greatest(period_number(ingested, HOUR), F.lit(first_hour)))
-        .join(by_hour, "_hour")
+        lookup(hourly, by_hour, ["_hour"], spread_by="*")
         .where((ingested <= F.col("run_time")) & (since.isNull() | (ingested > since)))
         .drop("_hour", "_since")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.functions.times import utc
 from quakehouse.models.queries import fact_events
-from quakehouse.monitoring import audits, feeds, polling, sketches
+from quakehouse.monitoring import audits, feeds, gate, lineage, polling, sketches
 from quakehouse.sources.dataset import Dataset
 
 FEED_CLOCK = utc(2025, 7, 1)
@@ -17,6 +17,17 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.daily_outcomes(Dataset(spark, data_dir).feed_polls())
 
 
+def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each hour's polls, together and per feed, held anything that could be used."""
+    return gate.hourly_verdicts(Dataset(spark, data_dir).feed_polls())
+
+
+def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored event is borne out by its snapshot and would survive a rebuild."""
+    data = Dataset(spark, data_dir)
+    return lineage.audit_lineage(data.raw_events(), data.snapshot_files())
+
+
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages in polling, during which events may have left a feed unseen."""
     return polling.outages(Dataset(spark, data_dir).feed_polls())

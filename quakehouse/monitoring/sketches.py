@@ -74,8 +74,7 @@ def stuck_records(records: DataFrame, share: float = 0.002) -> DataFrame:
     """
     fingerprint = F.xxhash64(*_EVENT)
     identified = records.where(_is_identified())
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    fingerprints = identified.select(fingerprint.alias("fingerprint")).coalesce(cores)
+    fingerprints = identified.select(fingerprint.alias("fingerprint"))
     candidates = fingerprints.freqItems(["fingerprint"], share / 2).first()[0]
 
     candidate = F.when(fingerprint.isin(candidates), F.struct(*_EVENT)).alias("event")

@@ -9,20 +9,19 @@ from quakehouse.operators.reuse import materialize
 from quakehouse.operators.skew import MAX_BROADCAST_ROWS, heavy_keys
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it is counted small; else leave it to a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     max_rows: int = MAX_BROADCAST_ROWS,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Left-join a narrow table: by broadcast if it is counted small, else by a salted join."""
-    if table.count() <= max_rows:
+    """Left-join a narrow table: by broadcast if it is counted small, else by a salted join.
+
+    A caller that knows the table to have ``at_most`` so many rows spares the count.
+    """
+    if (table.count() if at_most is None else at_most) <= max_rows:
         return rows.join(F.broadcast(table), list(keys), "left")
     return salted_join(materialize(rows), table, keys, spread_by, how="left")
 

@@ -14,6 +14,7 @@ from quakehouse.operators.ordering import with_position
 from quakehouse.operators.reuse import cached, materialize
 from quakehouse.plans.warehouse import Warehouse
 from quakehouse.sources import snapshots
+from quakehouse.sources.extracts import update_file_report
 from quakehouse.sources.snapshots import ALL_DATES, LOADABLE, DateRange
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,9 @@ def replay(warehouse: Warehouse, files: DataFrame, dates: DateRange = ALL_DATES)
     return replay_envelopes(warehouse, snapshots.parse_envelopes(files, dates))
 
 
-def replay_envelopes(warehouse: Warehouse, envelopes: DataFrame) -> ReplayReport:
+def replay_envelopes(
+    warehouse: Warehouse, envelopes: DataFrame, batch_id: int | None = None
+) -> ReplayReport:
     """Replay parsed snapshots, from JSON or from the Parquet archive, as one merge.
 
     The result is that of loading them one by one in path order, which is oldest first. Unreadable
@@ -41,8 +44,8 @@ def replay_envelopes(warehouse: Warehouse, envelopes: DataFrame) -> ReplayReport
     """
     with cached(snapshots.with_state(envelopes)) as judged:
         totals = judged.groupBy("state").agg(F.count("*"), F.sum(F.array_size("records"))).collect()
-        warehouse.snapshot_problems.replace(snapshots.snapshot_problems(judged))
-        warehouse.load_raw(_replayed_events(judged))
+        update_file_report(warehouse.snapshot_problems, judged, snapshots.snapshot_problems(judged))
+        warehouse.load_raw(_replayed_events(judged), batch_id)
     report = ReplayReport(
         files=dict.fromkeys(snapshots.STATES, 0) | {state: count for state, count, _ in totals},
         records_processed=sum(records for state, _, records in totals if state == LOADABLE),

@@ -1,6 +1,7 @@
 """Loading new deliveries into the raw table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,18 +23,31 @@ class IngestReport:
     snapshots_written: int
     raw_rows: int
 
+    @property
+    def passed(self) -> bool:
+        """Whether any poll could be used, if only to learn that nothing has happened."""
+        return any(self.polls[outcome] for outcome in polls.USABLE)
 
-def ingest_polls(warehouse: Warehouse, landed: DataFrame, snapshot_folder: str) -> IngestReport:
+
+def ingest_polls(
+    warehouse: Warehouse,
+    landed: DataFrame,
+    snapshot_folder: str,
+    after_load: Callable[[DataFrame], None] | None = None,
+) -> IngestReport:
     """Take landed responses through the daily snapshots and validation into the raw table.
 
     Snapshots are written first, so a bad record cannot lose a response. A poll then loads whole or
     not at all, and those that do not are listed in the ``poll_problems`` table. Every step replaces
-    by key, so after a stop the job is simply run again.
+    by key, so after a stop the job is simply run again. ``after_load`` gets the loaded rows.
     """
     with cached(polls.with_outcome(landed)) as judged:
         written = snapshots.write_snapshots(judged, snapshot_folder)
         warehouse.poll_problems.upsert(polls.poll_problems(judged), polls.POLL_ORDER)
-        warehouse.load_raw(_live_events(judged))
+        with cached(_live_events(judged)) as events:
+            warehouse.load_raw(events)
+            if after_load:
+                after_load(events)
         counts = dict(judged.groupBy("outcome").agg(F.count_distinct("poll_id")).collect())
     by_outcome = {outcome: counts.get(outcome, 0) for outcome in polls.OUTCOMES}
     report = IngestReport(by_outcome, written, warehouse.raw.count())
@@ -41,9 +55,9 @@ def ingest_polls(warehouse: Warehouse, landed: DataFrame, snapshot_folder: str)
     return report
 
 
-def load_records(warehouse: Warehouse, records: DataFrame) -> None:
+def load_records(warehouse: Warehouse, records: DataFrame, batch_id: int | None = None) -> None:
     """Merge flat archived records into the raw table. Each event's last accepted record wins."""
-    warehouse.load_raw(latest_events(records))
+    warehouse.load_raw(latest_events(records), batch_id)
 
 
 def set_aside_rejected(warehouse: Warehouse, records: DataFrame) -> None:

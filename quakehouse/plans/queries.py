@@ -1,18 +1,21 @@
 """The warehouse jobs, run on a dataset. They write to a scratch warehouse, never to the dataset."""
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakehouse.functions.times import utc
 from quakehouse.models.queries import REPORT_CLOCK
 from quakehouse.models.raw import ingested_between, latest_events
 from quakehouse.operators.reuse import materialize, scratch_folder
 from quakehouse.plans import backfill, ingest, refresh, runs
+from quakehouse.plans.catch_up import Backfill, catch_up
 from quakehouse.plans.refresh import RunOptions
 from quakehouse.plans.warehouse import Warehouse
+from quakehouse.quality.own_checks import OwnChecks
 from quakehouse.sources.archives import SnapshotArchive
 from quakehouse.sources.dataset import RAW_TABLE, Dataset
 from quakehouse.sources.snapshots import DateRange
@@ -20,6 +23,28 @@ from quakehouse.sources.snapshots import DateRange
 REPLAY_DATES = DateRange(date(2025, 6, 10), date(2025, 6, 24))
 RUN_CUTOFFS = (utc(2025, 6, 13), utc(2025, 6, 22))
 SCHEDULE_CLOCK = utc(2025, 7, 1, 3)
+CATCH_UP_TIMES = tuple(utc(2025, 6, 1) + timedelta(days=3 * run_no) for run_no in range(1, 11))
+
+# Assertions as a user would write them. The last names a column that the fact table lacks.
+SQL_ASSERTIONS = {
+    "ingested_early": "SELECT event_id FROM raw WHERE datetime > ingestion_time",
+    "shared_origin": """
+        SELECT event_id FROM staging
+        LEFT SEMI JOIN (
+            SELECT event_datetime, latitude, longitude FROM staging GROUP BY ALL HAVING count(*) > 1
+        ) USING (event_datetime, latitude, longitude)
+    """,
+    "missing_from_fact": "SELECT event_id FROM staging LEFT ANTI JOIN fact USING (event_id)",
+    "daily_volume": """
+        WITH days AS (SELECT event_date, count(*) AS events FROM fact GROUP BY event_date)
+        SELECT event_date FROM days
+        WHERE 2 * events * (SELECT count(*) FROM days) > 3 * (SELECT sum(events) FROM days)
+    """,
+    "summary_total": """
+        SELECT total_records FROM summary WHERE total_records <> (SELECT count(*) FROM raw)
+    """,
+    "no_stations": "SELECT event_id FROM fact WHERE station_count = 0",
+}
 
 
 def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +148,17 @@ def check_report(
     """The results of the standing assertions on freshly built layers."""
     warehouse = _built_warehouse(Dataset(spark, data_dir), clock)
     runs.run_checks(warehouse, clock)
-    return warehouse.check_results.read()
+    return warehouse.check_results.read().drop("tested_from")
+
+
+def check_queries(
+    spark: SparkSession, data_dir: str, queries: Mapping[str, str] = SQL_ASSERTIONS
+) -> DataFrame:
+    """What each SQL assertion finds in freshly built layers; one row if it passes or errs."""
+    warehouse = _built_warehouse(Dataset(spark, data_dir))
+    runs.run_queries(warehouse, queries)
+    found = warehouse.query_results.read().join(warehouse.query_offenders.read(), "assertion", "left")
+    return found.select("assertion", F.coalesce("offender", F.lit("")).alias("offender"), "outcome")
 
 
 def scheduled_run(
@@ -136,6 +171,31 @@ def scheduled_run(
     return runs.run_report(warehouse)
 
 
+def gated_run(
+    spark: SparkSession, data_dir: str, clock: datetime | None = SCHEDULE_CLOCK
+) -> DataFrame:
+    """Every assertion of a scheduled run that users' rules and SQL assertions help to judge."""
+    data = Dataset(spark, data_dir)
+    warehouse, snapshot_folder = _built_warehouse(data), scratch_folder(spark, "snapshots")
+    options = RunOptions(clock=clock, own_checks=OwnChecks(data.check_rules(), SQL_ASSERTIONS))
+    verdict = runs.scheduled_run(warehouse, data.feed_polls(), snapshot_folder, options)
+    outcomes = runs.check_outcomes(warehouse, options.own_checks)
+    return outcomes.withColumn("run_passed", F.lit(verdict.passed))
+
+
+def catchup_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = CATCH_UP_TIMES,
+    dates: DateRange = REPLAY_DATES,
+    backfill_after: int = 8,
+) -> DataFrame:
+    """The state of the warehouse after each run that works off the archive, around a backfill."""
+    data = Dataset(spark, data_dir)
+    replay = Backfill(data.snapshot_files(), dates, backfill_after)
+    return catch_up(_empty_warehouse(spark), data.feed_records(), run_times, replay)
+
+
 def warehouse_rebuild(
     spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK
 ) -> DataFrame:

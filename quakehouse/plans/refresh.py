@@ -20,6 +20,7 @@ from quakehouse.models.staging import to_staging
 from quakehouse.models.summary import subtotals, summaries_from
 from quakehouse.operators.reuse import materialize
 from quakehouse.plans.warehouse import EVENT_KEY, Warehouse
+from quakehouse.quality.own_checks import NO_OWN_CHECKS, OwnChecks
 from quakehouse.schemas import RAW_EVENTS
 from quakehouse.sources.table import Table
 
@@ -33,7 +34,9 @@ class RunOptions:
     By default the fact table only appends events newer than all it holds, so it misses late events
     and revisions. With ``merge_late`` it takes every newly ingested row and equals a rebuild.
     ``full_refresh`` rebuilds all layers from raw. A ``clock`` of ``None`` is the present moment.
-    ``check_from`` limits the assertions that follow a run to the events from that day on.
+    ``check_from`` limits the assertions that follow a run to the events from that day on, and
+    ``own_checks`` adds the user's. With ``require_usable``, a batch of polls of which none can be
+    used fails the run before any model is run.
     """
 
     clock: datetime | None = None
@@ -42,6 +45,8 @@ class RunOptions:
     full_refresh: bool = False
     merge_late: bool = False
     check_from: date | None = None
+    own_checks: OwnChecks = NO_OWN_CHECKS
+    require_usable: bool = False
 
 
 DEFAULT_OPTIONS = RunOptions()
@@ -62,8 +67,8 @@ def update_staging(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS)
     if options.full_refresh or staging.is_empty():
         staging.replace(to_staging(raw.read()), grouped=raw.is_grouped())
     else:
-        new = raw.read_past_mark_of(staging, "ingestion_time")
-        staging.upsert(to_staging(new), warehouse.merge_key(staging))
+        new, days = raw.read_past_mark_of(staging, "ingestion_time")
+        warehouse.merge_events(staging, to_staging(new), days)
 
 
 def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
@@ -72,23 +77,34 @@ def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) ->
     if options.full_refresh or fact.is_empty():
         fact.replace(to_fact(staging.read(), options.time_zone), grouped=True)
     elif options.merge_late:
-        new = staging.read_past_mark_of(fact, "ingestion_time")
-        fact.upsert(to_fact(new, options.time_zone), warehouse.merge_key(fact))
+        new, days = staging.read_past_mark_of(fact, "ingestion_time")
+        warehouse.merge_events(fact, to_fact(new, options.time_zone), days)
     else:
-        new = staging.read_past_mark_of(fact, "event_datetime")
+        new, _ = staging.read_past_mark_of(fact, "event_datetime")
         fact.append(to_fact(new, options.time_zone), grouped=True)
 
 
 def update_summary(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Replace the summary. Subtotals are kept per fact folder, so only new folders are read."""
     fact, totals = warehouse.fact, warehouse.fact_totals
-    kept, counted = None, set()
-    if totals.exists() and not options.full_refresh:
-        kept = totals.read().where(F.col("part").isin(fact.parts()))
-        counted = {part for (part,) in kept.select("part").distinct().collect()}
-    new = subtotals(fact.read_parts(set(fact.parts()) - counted), "part")
-    totals.replace(new if kept is None else new.unionByName(kept))
-    warehouse.summary.replace(summaries_from(totals.read(), [options.clock], options.limits))
+    gained, lost = fact.changes_since(totals.last_batch() or 0)
+    current = subtotals(fact.read_parts(gained), "part")
+    if len(gained) < len(fact.parts()):
+        current = current.unionByName(totals.read().where(~F.col("part").isin(lost)))
+    totals.replace(current.coalesce(1), grouped=True, batch_id=fact.version())
+    summary = summaries_from(totals.read().coalesce(1), [options.clock], options.limits)
+    warehouse.summary.replace(summary, grouped=True)
+
+
+def merge_behind_marks(warehouse: Warehouse, events: DataFrame, options: RunOptions) -> None:
+    """Give the merged layers those raw rows of a batch that are too old for their next run."""
+    layers = [(warehouse.staging, to_staging(events))]
+    if options.merge_late:
+        layers.append((warehouse.fact, to_fact(to_staging(events), options.time_zone)))
+    for table, rows in layers:
+        behind = rows.where(~table.is_past_mark("ingestion_time"))
+        if not behind.isEmpty():
+            warehouse.merge_events(table, behind)
 
 
 def with_behind_raw(staging: DataFrame, raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Whole runs, from input to verdict."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -9,48 +9,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.status import FAILED
+from quakehouse.operators.reuse import scratch_scope
 from quakehouse.plans.backfill import replay
 from quakehouse.plans.ingest import ingest_polls
 from quakehouse.plans.refresh import DEFAULT_OPTIONS, RunOptions, run_models
-from quakehouse.plans.warehouse import Warehouse
-from quakehouse.quality.assertions import Assertion, evaluate, standing_assertions
+from quakehouse.plans.warehouse import SQL_NAMES, Warehouse
+from quakehouse.quality.assertions import evaluate, standing_assertions
+from quakehouse.quality.own_checks import NO_OWN_CHECKS, OwnChecks, evaluate_queries
+from quakehouse.quality.rules import evaluate_on_layers
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Verdict:
-    """Whether a scheduler should count a run as failed, and why."""
+    """Whether a scheduler should count a run as failed, and why.
+
+    A run that was stopped because its polls were unusable has no status.
+    """
 
     failed_checks: int
-    overall_status: str
+    overall_status: str | None
+    polls_usable: bool = True
 
     @property
     def passed(self) -> bool:
-        """No assertion failed and the service level holds. A warning does not fail a run."""
-        return not self.failed_checks and self.overall_status != FAILED
+        """No assertion failed or erred, and the service level holds. A warning passes."""
+        return self.polls_usable and not self.failed_checks and self.overall_status != FAILED
 
 
 def run_checks(
     warehouse: Warehouse,
     clock: datetime | None = None,
-    extra: Mapping[str, Sequence[Assertion]] | None = None,
+    own: OwnChecks = NO_OWN_CHECKS,
     first_day: date | None = None,
 ) -> int:
-    """Test the stored layers, store the results in ``check_results`` and return how many failed.
+    """Test the stored layers, store the results, and return how many assertions failed or erred.
 
-    ``extra`` adds assertions by table name, and ``first_day`` leaves earlier events untested.
-    A failure reports bad data but undoes nothing.
+    The results go to ``check_results``, ``rule_results``, ``query_results`` and ``query_offenders``.
+    ``first_day`` leaves earlier events untested, and is stored as ``tested_from``; queries always
+    see whole layers. A failure reports bad data but undoes nothing.
     """
+    tested = {"tested_from": F.lit(first_day).cast("date")}
     assertions = standing_assertions(clock)
-    for name, more in (extra or {}).items():
+    for name, more in own.assertions.items():
         assertions[name] = [*assertions.get(name, ()), *more]
     layers = {name: warehouse.tables()[name].read(first_day) for name in assertions}
-    warehouse.check_results.replace(evaluate(layers, assertions))
-    failed = warehouse.check_results.read().where(~F.col("passed")).collect()
-    for layer, assertion, column, failures, _ in failed:
-        log.warning("%s on %s.%s has %d failures", assertion, layer, column, failures)
-    return len(failed)
+    warehouse.check_results.replace(evaluate(layers, assertions).withColumns(tested), grouped=True)
+    if own.rules is not None:
+        judged = evaluate_on_layers(warehouse.layers(first_day), own.rules)
+        warehouse.rule_results.replace(judged.withColumns(tested))
+    if own.queries:
+        run_queries(warehouse, own.queries)
+
+    unmet = check_outcomes(warehouse, own).where(F.col("outcome") != "pass").collect()
+    for origin, name, failures, outcome in unmet:
+        log.warning("%s assertion %s: %s with %s failures", origin, name, outcome, failures)
+    return len(unmet)
+
+
+def run_queries(warehouse: Warehouse, queries: Mapping[str, str]) -> None:
+    """Evaluate SQL assertions on the stored layers, and store their results and offenders."""
+    layers = warehouse.layers()
+    named = layers | {SQL_NAMES[name]: rows for name, rows in layers.items()}
+    with scratch_scope():
+        results, offenders = evaluate_queries(named, queries)
+        warehouse.query_offenders.replace(offenders)
+        warehouse.query_results.replace(results)
+
+
+def check_outcomes(warehouse: Warehouse, own: OwnChecks = NO_OWN_CHECKS) -> DataFrame:
+    """The stored result of every assertion of a run: standing, declared as a rule, or a query."""
+
+    def listed(results: DataFrame, origin: str, *name: str) -> DataFrame:
+        named = {"origin": F.lit(origin), "name": F.concat_ws(".", *name)}
+        return results.withColumns(named).select(*named, "failures", "outcome")
+
+    outcome = F.when(F.col("passed"), "pass").otherwise("fail")
+    standing = warehouse.check_results.read().withColumn("outcome", outcome)
+    outcomes = listed(standing, "standing", "layer", "assertion", "column_name")
+    if own.rules is not None:
+        outcomes = outcomes.union(listed(warehouse.rule_results.read(), "rule", "layer", "rule_id"))
+    if own.queries:
+        outcomes = outcomes.union(listed(warehouse.query_results.read(), "query", "assertion"))
+    return outcomes
 
 
 def scheduled_run(
@@ -58,9 +100,13 @@ def scheduled_run(
     landed: DataFrame,
     snapshot_folder: str,
     options: RunOptions = DEFAULT_OPTIONS,
+    after_load: Callable[[DataFrame], None] | None = None,
 ) -> Verdict:
     """The recurring job: ingest landed polls, run the models, test them and apply the gate."""
-    ingest_polls(warehouse, landed, snapshot_folder)
+    report = ingest_polls(warehouse, landed, snapshot_folder, after_load)
+    if options.require_usable and not report.passed:
+        log.warning("No poll could be used, so the models are not run")
+        return Verdict(0, None, polls_usable=False)
     return model_and_judge(warehouse, options)
 
 
@@ -97,7 +143,7 @@ def run_report(warehouse: Warehouse) -> DataFrame:
 def model_and_judge(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> Verdict:
     """Run the models, then the assertions, and draw the verdict from both."""
     run_models(warehouse, options)
-    failed_checks = run_checks(warehouse, options.clock, first_day=options.check_from)
+    failed_checks = run_checks(warehouse, options.clock, options.own_checks, options.check_from)
     verdict = Verdict(failed_checks, warehouse.summary.read().first()["overall_status"])
     log.info("%s", verdict)
     return verdict

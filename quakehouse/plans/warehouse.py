@@ -1,7 +1,11 @@
 """The stored tables of one warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quakehouse.models.raw import has_foreign_key
+from quakehouse.operators.reuse import cached
 from quakehouse.schemas import RAW_COLUMNS, RAW_EVENTS
 from quakehouse.sources.table import Table
 
@@ -35,6 +39,10 @@ class Warehouse:
         self.summary = Table(spark, f"{root}/summary")
         self.check_results = Table(spark, f"{root}/check_results")
         self.rule_results = Table(spark, f"{root}/rule_results")
+        self.query_results = Table(spark, f"{root}/query_results")
+        self.query_offenders = Table(spark, f"{root}/query_offenders")
+        self.run_log = Table(spark, f"{root}/run_log")
+        self.foreign_keys = Table(spark, f"{root}/foreign_keys")
         self.poll_problems = Table(spark, f"{root}/poll_problems", "polled_at")
         self.snapshot_problems = Table(spark, f"{root}/snapshot_problems")
         self.rejected_records = Table(spark, f"{root}/rejected_records", "ingestion_time")
@@ -43,6 +51,10 @@ class Warehouse:
         """Every table by name, whether or not it has been written yet."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    def layers(self, first_day: date | None = None) -> dict[str, DataFrame]:
+        """The present rows of raw, staging, fact and summary; of the events, those from a day on."""
+        return {name: self.tables()[name].read(first_day) for name in SQL_NAMES}
+
     def register_views(self) -> None:
         """Make the present content of every written table available to ``spark.sql`` by name."""
         for name, table in self.tables().items():
@@ -54,22 +66,41 @@ class Warehouse:
     def adopt_raw(self, parquet_location: str, trust_keys: bool = False) -> None:
         """Start from an existing raw table in Parquet, which is only ever read.
 
-        ``trust_keys`` says that its keys were made by the loader's rule. Otherwise every later
-        merge searches the keys of all days, since a redelivery could move an event to another day.
+        A redelivery could move an event to another day if its key was not made by the loader's rule.
+        The first merge lists such keys in ``foreign_keys``, unless ``trust_keys`` says there are none.
         """
         self.raw.adopt(parquet_location, RAW_EVENTS, foreign_keys=not trust_keys)
 
-    def merge_key(self, table: Table) -> tuple[str, ...]:
-        """The columns by which events are merged into a table.
-
-        The key is a hash of the event's time, so adding the time just says which day to open.
+    def merge_events(
+        self,
+        table: Table,
+        events: DataFrame,
+        days: set[str] | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Merge one row per event into a layer. ``days`` are those of the events, if they are known.
+
+        A key is a hash of the event's time, so the row that it replaces lies on the same day. Only
+        the few foreign keys can lie elsewhere, and their table says where.
         """
-        return EVENT_KEY if self.raw.has_foreign_keys() else (*EVENT_KEY, table.day_column)
-
-    def load_raw(self, events: DataFrame) -> None:
+        is_listed = self.raw.is_grouped() and self.foreign_keys.exists()
+        if self.raw.has_foreign_keys() and not is_listed:
+            foreign = self.raw.read().where(has_foreign_key()).select("event_id", "datetime")
+            self.foreign_keys.replace(foreign, grouped=True)
+        if not self.raw.has_foreign_keys() or self.foreign_keys.is_empty():
+            table.upsert(events, (*EVENT_KEY, table.day_column), batch_id, days)
+        elif not table.is_grouped():
+            table.upsert(events, EVENT_KEY, batch_id)
+        else:
+            with cached(events):
+                moving = self.foreign_keys.read().join(events, "event_id", "left_semi")
+                times = events.select(table.day_column).union(moving.select("datetime"))
+                table.upsert(events, EVENT_KEY, batch_id, table.days_of(times))
+
+    def load_raw(self, events: DataFrame, batch_id: int | None = None) -> None:
         """Merge one row per event into the raw table, which is created if it is missing.
 
         What is loaded last wins, even over a stored row with a later ``ingestion_time``.
         """
         self.raw.create_if_missing(RAW_EVENTS)
-        self.raw.upsert(events.select(*RAW_COLUMNS), self.merge_key(self.raw))
+        self.merge_events(self.raw, events.select(*RAW_COLUMNS), batch_id=batch_id)

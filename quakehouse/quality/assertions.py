@@ -102,7 +102,10 @@ def standing_assertions(clock: datetime | None = None) -> dict[str, list[Asserti
 def evaluate(
     layers: Mapping[str, DataFrame], assertions: Mapping[str, Sequence[Assertion]]
 ) -> DataFrame:
-    """One row per assertion with its ``failures``. A layer's row assertions share one scan."""
+    """One row per assertion with its ``failures``.
+
+    All assertions on a layer share one scan, except those that have to count every value.
+    """
 
     def results(layer: str, table: DataFrame, counts: list[tuple[Assertion, Column]]) -> DataFrame:
         rows = [
@@ -118,14 +121,14 @@ def evaluate(
 
     parts = []
     for layer, listed in assertions.items():
-        by_row = [(one, F.count_if(one.offends)) for one in listed if isinstance(one, RowAssertion)]
-        if by_row:
-            parts.append(results(layer, layers[layer], by_row))
-        parts += [
-            results(layer, one.offenders(layers[layer]), [(one, F.count("*"))])
-            for one in listed
-            if isinstance(one, ValueAssertion)
-        ]
+        shared = []
+        for one in listed:
+            if isinstance(one, ValueAssertion) and one.tolerated:
+                parts.append(results(layer, one.offenders(layers[layer]), [(one, F.count("*"))]))
+            else:
+                shared.append(one)
+        if shared:
+            parts.append(results(layer, *_in_one_scan(layers[layer], shared)))
     return reduce(DataFrame.union, parts).withColumn("passed", F.col("failures") == 0)
 
 
@@ -145,3 +148,19 @@ def unlisted_values(table: DataFrame, column: str, values: Sequence) -> DataFram
         F.col(column).cast("string").alias("offending_value"),
         "n_records",
     )
+
+
+def _in_one_scan(
+    table: DataFrame, assertions: Sequence[Assertion]
+) -> tuple[DataFrame, list[tuple[Assertion, Column]]]:
+    """Offending rows counted per combination of offending values, and how to total each assertion."""
+    values, rows, totals = [], [F.count("*")], []
+    for number, one in enumerate(assertions):
+        name = f"offences_{number}"
+        if isinstance(one, RowAssertion):
+            rows.append(F.count_if(one.offends).alias(name))
+            totals.append((one, F.coalesce(F.sum(name), F.lit(0))))
+        else:
+            values.append(F.when(one.suspect, F.col(one.column)).alias(name))
+            totals.append((one, F.count_distinct(name)))
+    return table.groupBy(*values).agg(*rows), totals

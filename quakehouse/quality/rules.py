@@ -1,10 +1,14 @@
 """Assertions that users declare as rows of a table, so that a new one needs no code."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, TimestampType
 
-from quakehouse.operators.joins import broadcast_if_small
+from quakehouse.operators.joins import lookup
 
 # The kinds of rule, and the column type that each one applies to.
 RULE_KINDS = {
@@ -15,6 +19,26 @@ RULE_KINDS = {
 }
 
 
+def evaluate_on_layers(layers: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
+    """``evaluate_rules`` on every ``layer`` that has a rule's column.
+
+    An optional ``layer`` column confines a rule to one. A rule that is left without a layer is an
+    error, on the layer ``none``.
+    """
+    chosen = F.col("layer") if "layer" in rules.columns else F.lit(None)
+    addresses = {
+        name: F.col("column_name").isin(table.columns) & (chosen.isNull() | (chosen == name))
+        for name, table in layers.items()
+    }
+    results = [
+        evaluate_rules(table, rules.where(addresses[name])).select(F.lit(name).alias("layer"), "*")
+        for name, table in layers.items()
+    ]
+    homeless = rules.where(~reduce(or_, addresses.values()).eqNullSafe(True))
+    results.append(homeless.select(F.lit("none"), "rule_id", F.lit(None), F.lit("error")))
+    return reduce(DataFrame.union, results)
+
+
 def evaluate_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
     """``failures`` and ``outcome`` per ``rule_id``; a rule that does not fit the table is an error.
 
@@ -28,7 +52,7 @@ def evaluate_rules(table: DataFrame, rules: DataFrame) -> DataFrame:
     tallies = rules.select("rule_id", F.when(fits, 0).cast("bigint").alias("failures"))
     if needs:
         counts = _value_counts(table, dict(needs))
-        judged = counts.join(broadcast_if_small(applicable), "column_name")
+        judged = lookup(counts, applicable, ["column_name"], spread_by="*")
         tallies = tallies.union(judged.select("rule_id", _failures_of_value()))
     failures = F.sum("failures")
     outcome = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("error")

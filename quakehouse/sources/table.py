@@ -12,7 +12,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,13 @@ log = logging.getLogger(__name__)
 
 _UNDATED = "undated"
 _ADOPTED = "adopted"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+
+# Outside object stores, listing this many folders in turn is quicker than starting a job for it.
+_FOLDERS_LISTED_IN_TURN = {"file": 500, "hdfs": 500}
+
+# Totals per folder are few and are collected anyway, so they take one job and one reducer.
+_ONE_JOB = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
 
 # A small change spends its time opening one file per day, so it too is shared among the cores.
 _WRITE_SETTINGS = {
@@ -111,6 +117,19 @@ class Table:
         """The folders that hold the current rows. What a folder holds never changes."""
         return [part.path for part in self._index().parts]
 
+    def version(self) -> int:
+        """The number of the latest published state; 0 if there is none."""
+        return self._index().version
+
+    def last_batch(self) -> int | None:
+        """The ``batch_id`` of the latest change that had one."""
+        return self._index().batch_id
+
+    def changes_since(self, version: int) -> tuple[set[str], set[str]]:
+        """The folders that the table has gained and lost since an earlier state."""
+        before, now = {part.path for part in self._load(version).parts}, set(self.parts())
+        return now - before, before - now
+
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The current rows, of all days or of an inclusive range. Later changes do not show."""
         if self.day_column is None or first_day is last_day is None:
@@ -128,15 +147,26 @@ class Table:
         part = _part_of_row() if parts else F.lit(None).cast("string")
         return self._scan(parts).withColumn("part", part)
 
-    def read_past_mark_of(self, target: "Table", column: str) -> DataFrame:
-        """The rows with a time strictly after the latest in another table."""
+    def read_spanning(self, days: Collection[str], end_column: str) -> DataFrame:
+        """The folders whose rows, which last from their day to a marked time, may span a given day."""
+
+        def spans_any(part: _Part) -> bool:
+            last = date(1970, 1, 1) + timedelta(microseconds=part.marks[end_column])
+            return any(part.day <= day <= str(last) for day in days)
+
+        parts = self._index().parts
+        return self._scan([p.path for p in parts if end_column not in p.marks or spans_any(p)])
+
+    def read_past_mark_of(self, target: "Table", column: str) -> tuple[DataFrame, set[str] | None]:
+        """The rows with a time strictly after the latest in another table, and their days if known."""
         mark = target._mark(column)
         newer = [
-            part.path
+            part
             for part in self._index().parts
             if mark is None or column not in part.marks or part.marks[column] > mark
         ]
-        return self._scan(newer).where(_is_after(column, mark))
+        rows = self._scan([part.path for part in newer]).where(_is_after(column, mark))
+        return rows, {part.day for part in newer} if self.is_grouped() else None
 
     def is_past_mark(self, column: str) -> Column:
         """A filter for times strictly after the table's latest. An empty table takes every row."""
@@ -160,9 +190,10 @@ class Table:
         parts = [_Part(_ADOPTED, Folder(self.spark, location).location)]
         self._publish(self._index(), as_struct(schema), parts=parts, foreign_keys=foreign_keys)
 
-    def replace(self, rows: DataFrame, grouped: bool = False) -> None:
+    def replace(self, rows: DataFrame, grouped: bool = False, batch_id: int | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._change(self._index(), rows, self._days(), None, grouped)
+        if not self._holds_batch(batch_id):
+            self._change(self._index(), rows, self._days(), batch_id, grouped)
 
     def replace_days(
         self, days: Collection[str], rows: DataFrame, batch_id: int | None = None
@@ -176,20 +207,30 @@ class Table:
         if not self._holds_batch(batch_id):
             self._change(self._index(), rows, (), batch_id, grouped)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        batch_id: int | None = None,
+        days: set[str] | None = None,
+    ) -> None:
         """Insert rows, or wholly replace the stored rows with their keys. Keys must be unique.
 
-        Only the days that gain or lose a row are rewritten. If the day column is one of the keys,
-        no other day is even read.
+        Only the days that gain or lose a row are rewritten. No other day is even read if the caller
+        names those ``days``, or if the day column is one of the keys.
         """
         base = self._index()
         if not base.parts:
             self.append(rows, batch_id)
-        elif not self._holds_batch(batch_id):
+        elif self._holds_batch(batch_id):
+            return
+        elif days is None:
             with cached(rows):
-                days = self.days_of(self._touched_by(rows, keys))
-                kept = self.read_days(days).join(rows.select(*keys), list(keys), "left_anti")
-                self._change(base, conform(kept, rows.schema).union(rows), days, batch_id)
+                self.upsert(rows, keys, batch_id, self._days_touched_by(rows, keys))
+        else:
+            days = {_ADOPTED, *days}
+            kept = self.read_days(days).join(rows.select(*keys), list(keys), "left_anti")
+            self._change(base, conform(kept, rows.schema).union(rows), days, batch_id)
 
     def consolidate(self) -> None:
         """Rewrite each day that appends have scattered over several folders. No row changes."""
@@ -203,12 +244,14 @@ class Table:
         written = {part.path for change in changes for part in self._parts_of(change)}
         return [f"{self.location}/{path}" for path in sorted(written - set(self.parts()))]
 
-    def _touched_by(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The new rows, and the stored rows they replace if those could lie on other days."""
-        if self.day_column in (None, *keys) or self._days() == {_ADOPTED}:
-            return rows
+    def _days_touched_by(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """The days of the new rows, and of the stored rows they replace if those could differ."""
+        if self._days() == {_ADOPTED}:
+            return {_ADOPTED}
+        if self.day_column in (None, *keys):
+            return self.days_of(rows)
         replaced = self.read().join(rows.select(*keys), list(keys), "left_semi")
-        return rows.select(self.day_column).union(replaced.select(self.day_column))
+        return self.days_of(rows.select(self.day_column).union(replaced.select(self.day_column)))
 
     def _change(
         self,
@@ -241,7 +284,9 @@ class Table:
         latest = F.struct(*[F.unix_micros(F.max(name)).alias(name) for name in self._marked])
         written = self._scan([part.path for part in parts], schema)
         by_path = {part.path: part for part in parts}
-        for path, rows, last in written.groupBy(_part_of_row()).agg(F.count("*"), latest).collect():
+        with session_settings(self.spark, _ONE_JOB):
+            totals = written.groupBy(_part_of_row()).agg(F.count("*"), latest).collect()
+        for path, rows, last in totals:
             marks = {name: mark for name, mark in last.asDict().items() if mark is not None}
             by_path[path] = replace(by_path[path], rows=rows, marks=marks)
         return list(by_path.values())
@@ -259,8 +304,10 @@ class Table:
             return local_frame(self.spark, [], schema)
         folders = [f"{self.location}/{p}" if p.startswith("data/") else p for p in sorted(paths)]
         # Spark would list the folders with one task for each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {_LISTING_TASKS: cores}):
+        listing = {f"{_LISTING}.parallelism": str(self.spark.sparkContext.defaultParallelism)}
+        if in_turn := _FOLDERS_LISTED_IN_TURN.get(self._folder.location.partition(":")[0]):
+            listing[f"{_LISTING}.threshold"] = str(in_turn)
+        with session_settings(self.spark, listing):
             return self.spark.read.schema(schema).parquet(*folders)
 
     def _publish(self, base: _Index, schema: StructType, **changes) -> None:
@@ -270,13 +317,23 @@ class Table:
         self._known = index
 
     def _index(self) -> _Index:
-        if not self._known.version or self._folder.has(_index_file(self._known.version + 1)):
-            if names := [name for name in self._folder.names("index") if name.endswith(".json")]:
-                fields = json.loads(self._folder.read_text(f"index/{names[-1]}"))
-                parts = [_Part(**part) for part in fields.pop("parts")]
-                self._known = _Index(parts=parts, **fields)
+        """The latest state. Versions are consecutive, so it is found by leaps and not by listing."""
+        version, leap = self._known.version, 1
+        while leap:
+            if self._folder.has(_index_file(version + leap)):
+                version, leap = version + leap, leap * 2
+            else:
+                leap //= 2
+        if version > self._known.version:
+            self._known = self._load(version)
         return self._known
 
+    def _load(self, version: int) -> _Index:
+        if not version:
+            return _Index()
+        fields = json.loads(self._folder.read_text(_index_file(version)))
+        return _Index(parts=[_Part(**part) for part in fields.pop("parts")], **fields)
+
     def _schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.location}")

@@ -120,12 +120,12 @@ def test_roots_of_a_long_chain(spark):
     assert found == {n: (0, n) for n in range(40)} | {99: (99, 0)}
 
 
-@pytest.mark.parametrize("max_edges", [0, 20, 1_000])
-def test_components_are_the_same_however_much_is_distributed(spark, max_edges):
-    nodes = Random(1).sample(range(90), 90)
-    paths = [nodes[:60], nodes[60:88], nodes[88:]]
+@pytest.mark.parametrize(("size", "max_broadcast"), [(90, 0), (90, 20), (3_000, 10_000)])
+def test_components_of_long_chains(spark, size, max_broadcast):
+    nodes = Random(1).sample(range(size), size)
+    paths = [nodes[:-30], nodes[-30:-2], nodes[-2:]]
     edges = [edge for path in paths for edge in zip(path, path[1:])] + [(nodes[0], nodes[0])]
-    found = connected_components(local_frame(spark, edges, "a INT, b INT"), max_edges)
+    found = connected_components(local_frame(spark, edges, "a INT, b INT"), max_broadcast)
     assert sorted(found.collect()) == sorted((node, min(path)) for path in paths for node in path)
 
 

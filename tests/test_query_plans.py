@@ -5,8 +5,9 @@ import re
 import pytest
 
 from quakehouse.models.summary import to_summary
-from quakehouse.operators.joins import broadcast_if_small
+from quakehouse.operators.joins import lookup
 from quakehouse.reports import dataset_queries
+from quakehouse.session import session_settings
 from quakehouse.sources.dataset import Dataset
 from quakehouse.sources.polls import poll_records, with_records
 
@@ -75,5 +76,6 @@ def test_range_conditions_become_equi_joins(plan, name):
 
 def test_only_a_table_counted_small_is_broadcast(spark, plan):
     rows, other = spark.range(100), spark.range(10)
-    assert "BroadcastHashJoin" in plan(rows.join(broadcast_if_small(other, 10), "id"))
-    assert "SortMergeJoin" in plan(rows.join(broadcast_if_small(other, 9), "id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in plan(lookup(rows, other, ["id"], "id", max_rows=10))
+        assert "SortMergeJoin" in plan(lookup(rows, other, ["id"], "id", max_rows=9))

@@ -1,19 +1,22 @@
 """Successive runs on one warehouse: the update rule of each layer, and recovery from a stop."""
 
-from datetime import date
+from datetime import UTC, date, datetime
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 
 from quakehouse.functions.times import utc
 from quakehouse.models.summary import to_summary
+from quakehouse.operators.frames import local_frame
 from quakehouse.plans import backfill, refresh, runs
 from quakehouse.plans.ingest import ingest_polls
 from quakehouse.plans.refresh import RunOptions
 from quakehouse.plans.warehouse import Warehouse
+from quakehouse.schemas import RAW_EVENTS
 from quakehouse.sources.dataset import Dataset
 from quakehouse.sources.snapshots import DateRange, read_folder
-from tests.builders import magnitudes, poll, polls, record, rows_of
+from tests.builders import magnitudes, poll, polls, raw_row, record, rows_of
 from tests.faults import Stopped, stop_before_publishing
 
 OPTIONS = RunOptions(clock=utc(2026, 4, 2, 12))
@@ -88,7 +91,23 @@ def test_a_run_stopped_at_every_stage_in_turn_loses_and_repeats_nothing(warehous
     assert rows_of(warehouse.summary.read().select("total_records")) == [(3,)]
 
 
-def test_an_incremental_run_opens_no_day_that_it_does_not_change(warehouse, run):
+@pytest.fixture
+def adopt(spark, warehouse, tmp_path):
+    def start_from(*rows: tuple) -> None:
+        local_frame(spark, rows, RAW_EVENTS).write.parquet(str(tmp_path / "export"))
+        warehouse.adopt_raw(str(tmp_path / "export"))
+
+    return start_from
+
+
+def key_of(sent: dict) -> str:
+    return sha256((sent["DateTime"] + sent["Coordinates"]).encode()).hexdigest()[:16]
+
+
+@pytest.mark.parametrize("adopted", [0, 1])
+def test_an_incremental_run_opens_no_day_that_it_does_not_change(warehouse, run, adopt, adopted):
+    if adopted:
+        adopt(raw_row("foreign", utc(2026, 4, 1, 8)))
     run(FIRST_DAY)
     # Reading any of these files, which are damaged on purpose, would fail the run.
     first_day = list(Path(warehouse.root).glob("*/data/*/utc_day=2026-04-01/*.parquet"))
@@ -98,7 +117,8 @@ def test_an_incremental_run_opens_no_day_that_it_does_not_change(warehouse, run)
 
     second_day = poll(2, utc(2026, 4, 2, 12), record("E", utc(2026, 4, 2, 11), "6"))
     assert run(second_day, RunOptions(OPTIONS.clock, check_from=date(2026, 4, 2))).passed
-    assert rows_of(warehouse.summary.read().select("total_records", "avg_magnitude")) == [(3, 5.0)]
+    totals = warehouse.summary.read().select("total_records", "avg_magnitude")
+    assert rows_of(totals) == [(3 + adopted, 5.0)]
 
 
 def test_the_summary_follows_revisions_without_recounting(warehouse, run):
@@ -122,13 +142,17 @@ def test_a_refused_poll_is_reported_and_snapshotted_but_not_loaded(spark, wareho
     assert rows_of(warehouse.raw.read().select("wilayah", "depth_km")) == [("A", 15.0), ("B", None)]
 
 
-def test_adopted_keys_are_searched_on_all_days_unless_trusted(spark, tmp_path, awkward_dir):
-    for trusted, key in ((False, ("event_id",)), (True, ("event_id", "datetime"))):
-        root = str(tmp_path / str(trusted))
-        Warehouse(spark, root).adopt_raw(f"{awkward_dir}/raw_earthquake.parquet", trusted)
-        Warehouse(spark, root).load_raw(Dataset(spark, awkward_dir).raw_events())
-        reopened = Warehouse(spark, root)
-        assert reopened.merge_key(reopened.raw) == key
+def test_only_foreign_keys_are_listed_and_they_move_to_their_new_day(warehouse, run, adopt):
+    misdated = key_of(record("E", utc(2026, 4, 2, 11)))
+    sent = {"DateTime": "2026-03-02T06:59:07+07:00", "Coordinates": "-7.5,110.3"}
+    regular = raw_row(key_of(sent), datetime.fromisoformat(sent["DateTime"]).astimezone(UTC))
+    adopt(raw_row(misdated, utc(2026, 3, 5)), regular)
+    run(FIRST_DAY)
+    run(SECOND_DAY)
+    assert rows_of(warehouse.foreign_keys.read().select("event_id")) == [(misdated,)]
+    for layer in (warehouse.raw, warehouse.staging):
+        moved = layer.read().where(f"event_id = '{misdated}'").select(layer.day_column)
+        assert rows_of(moved) == [(utc(2026, 4, 2, 11),)]
 
 
 def test_repeating_a_numbered_run_changes_nothing(spark, warehouse, awkward_dir):
