@@ -137,7 +137,7 @@ class _ItemIndex:
         return pa.array(results, _FINDINGS)
 
     def _hits(self, words: Words) -> dict[int, _Hits]:
-        """A word that no item has resets the automaton, so each run between two is streamed alone."""
+        """A word that no item has resets the automaton, so the runs between are streamed alone."""
         tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
         tokens = np.insert(tokens, words.bounds[1:], -1)
         text_starts = words.bounds + np.arange(len(words.bounds))
@@ -163,7 +163,8 @@ def _search(docs: DataFrame, index: _ItemIndex) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         ranges = block_ranges(flat_bytes(texts)[1])
-        return pa.concat_arrays([shared.value.findings(texts[a:b], earlier[a:b]) for a, b in ranges])
+        found = [shared.value.findings(texts[a:b], earlier[a:b]) for a, b in ranges]
+        return pa.concat_arrays(found)
 
     # Marked so, it is not evaluated a second time for a filter on its result.
     return search.asNondeterministic()(utf8("text"), "found")

@@ -1,4 +1,4 @@
-"""The Elias-Fano code: ``n`` ascending numbers below ``u`` in about ``2 + log2(u / n)`` bits each."""
+"""Elias-Fano coding: ``n`` ascending numbers below ``u`` in about ``2 + log2(u/n)`` bits each."""
 
 import struct
 from dataclasses import dataclass

@@ -98,7 +98,7 @@ class LanguageModel:
         scored = materialize(
             byte_texts(docs).mapInArrow(
                 lambda batches: _score_frequent(batches, *shared.value),
-                "doc_id LONG, n_tokens LONG, frequent_score DOUBLE, gain DOUBLE, rare ARRAY<BINARY>",
+                _PARTIAL_SCORES,
             )
         )
         rare = scored.select("doc_id", F.explode("rare").alias("word"))
@@ -138,8 +138,8 @@ def _totals(counts: DataFrame, key: str) -> DataFrame:
 
 def _count_words(batches) -> Iterator[pa.RecordBatch]:
     def tally(block: pa.RecordBatch) -> pa.Table:
-        ends = pa.repeat(_END_WORD, block.num_rows)
-        counted = pc.value_counts(pa.chunked_array([Words.of(block["text"], WHITE_SPACE).values, ends]))
+        words = Words.of(block["text"], WHITE_SPACE).values
+        counted = pc.value_counts(pa.chunked_array([words, pa.repeat(_END_WORD, block.num_rows)]))
         return pa.table(counted.flatten(), ["word", "count"])
 
     tallies = map(tally, text_blocks(batches))

@@ -86,8 +86,8 @@ def judge_documents(
 def text_measures(texts: DataFrame, window_words: int) -> DataFrame:
     """Add what can be told from a non-null ``text`` alone.
 
-    That is ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines
-    with a word that equal an earlier one) and ``n_repeat_words`` (words in windows found twice).
+    These are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
+    (lines with a word that equal an earlier one) and ``n_repeat_words`` (in windows found twice).
     """
     parts = computed_once(
         texts,

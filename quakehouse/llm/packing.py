@@ -39,7 +39,7 @@ class CapacityTree:
         self._adjust(room, 1)
 
     def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove the window with the least room that still fits ``length``; return it and its room."""
+        """Take out the window with the least room that fits ``length``, along with that room."""
         node = self._leaves + length
         while not self._counts[node]:
             while node & 1:
@@ -61,7 +61,7 @@ class CapacityTree:
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's window and its offset there. Pieces of equal length are placed in their order."""
+    """Each piece's window and its offset there. Pieces of equal length go in their order."""
     windows, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     tree, opened = CapacityTree(capacity), 0
     order = np.argsort(-lengths, kind="stable")
@@ -89,8 +89,8 @@ def pack_documents(
     depends on ``pool_bytes``, but not on how the input is partitioned or ordered.
 
     A null or empty text is the end id alone, and equal texts are each packed. Ties in length go by
-    id. Other columns are ignored, an empty table gives no rows, and null or repeated ids are treated
-    as ``corpus.identified`` says.
+    id. Other columns are ignored, an empty table gives no rows, and null or repeated ids are
+    treated as ``corpus.identified`` says.
     """
     texts = byte_texts(docs)
     size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 1

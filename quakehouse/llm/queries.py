@@ -115,7 +115,7 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page's verdict: by the site policy if a ``rule`` of it fits, else by its host's words."""
+    """Each page's verdict: by the site policy if a ``rule`` fits, else by its host's words."""
     rules = site_rules(spark, SITE_POLICY).unionByName(host_word_rules(spark))
     by_site = F.col("priority") == SITE_PRIORITY
     return filter_urls(read_table(spark, sf_dir, "pages"), rules).select(

@@ -18,7 +18,9 @@ _NAMING_A_SECRET = (
 _NAMING_A_DIGEST = (
     "commit ", "sha256: ", 'checksum = "', "request id ", '"etag": "', "md5=", "revision ",
 )
-_NAMING_NOTHING = ("", "and then it was ", "see also ", 'value = "', "as follows:\n", "| ", "name: ")
+_NAMING_NOTHING = (
+    "", "and then it was ", "see also ", 'value = "', "as follows:\n", "| ", "name: ",
+)
 _IN_A_URL = ("postgres://app:", "https://deploy:", "amqp://guest:")
 _ENDINGS = ("", '"', '" and so on', "\n", ". The next", "', ")
 _PATHS = (
@@ -41,13 +43,15 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
     digest = F.substring(_digest("hex"), 1, _one_of((32, 40, 40, 64), "size"))
     hexadecimal = F.when(_between(0, 3, "case") == 0, F.upper(digest)).otherwise(digest)
     digits = F.substring(F.translate(_digest("digits"), "abcdef", ""), 1, _between(16, 24, "size"))
-    unique_id = F.regexp_replace(_digest("id"), "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    groups = "(.{8})(.{4})(.{4})(.{4})(.{12}).*"
+    unique_id = F.regexp_replace(_digest("id"), groups, "$1-$2-$3-$4-$5")
     words = [_one_of(DICTIONARY, f"word {place}") for place in range(3)]
     number = _between(1, 2030, "number").cast("string")
     camel_case = F.concat(words[0], F.initcap(words[1]), F.initcap(words[2]))
     unlisted = F.concat(F.lower(F.regexp_replace(_random_text(16, 30), r"\d", "")), number)
     placeholder = F.concat_ws("_", F.lit("your"), words[0], F.lit("here"))
-    blanked = F.concat(_one_of(("", *ISSUER_PREFIXES), "prefix"), F.repeat(_one_of("x0*X", "x"), 20))
+    filler = F.repeat(_one_of("x0*X", "x"), 20)
+    blanked = F.concat(_one_of(("", *ISSUER_PREFIXES), "prefix"), filler)
     reference = F.printf(_one_of(("${%s}", "<%s>", "os.environ[%s", "load_%s()"), "form"), words[0])
 
     anywhere = _NAMING_A_SECRET + _NAMING_NOTHING
@@ -83,7 +87,8 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
         for is_secret, value, leads in kinds
     ]
     finding = F.array(*drawn)[(F.col("id") % len(kinds)).cast("int")].alias("finding")
-    ending = F.when(F.col("before").isin(*_IN_A_URL), "@db/main").otherwise(_one_of(_ENDINGS, "end"))
+    in_a_url = F.col("before").isin(*_IN_A_URL)
+    ending = F.when(in_a_url, "@db/main").otherwise(_one_of(_ENDINGS, "end"))
     return (
         spark.range(count, numPartitions=1)
         .select("id", F.inline(F.array(finding)))

@@ -28,9 +28,9 @@ DICTIONARY = (
     "access account admin application buffer build cache change client config connect content "
     "controller create data default demo dummy enter error example factory fake field file handler "
     "here image index input insert key list manager message model module name none null number "
-    "object output page password placeholder project public redacted release replace report request "
-    "response result sample secret server service session string system table test token type "
-    "update user value version window xxxx your"
+    "object output page password placeholder project public redacted release replace report "
+    "request response result sample secret server service session string system table test token "
+    "type update user value version window xxxx your"
 ).split()
 
 # Words near a candidate, or in its path, that speak for or against a live credential.

@@ -60,7 +60,7 @@ class SecretForest:
         return cls(tuple(_tree_sql(_TREE_LINE.finditer(t.toDebugString)) for t in model.trees))
 
     def votes(self, measure_lists: str) -> Column:
-        """For a column with an array of findings' measures: the share of trees that see a secret."""
+        """For a column with an array of findings' measures: the trees' mean vote on each."""
         total = " + ".join(self.trees)
         return F.expr(f"transform({measure_lists}, measures -> ({total}) / {len(self.trees)})")
 
@@ -84,9 +84,8 @@ def scan_secrets(
     table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", "text", F.col(path).cast("string").alias("path"), whole_row(docs).alias("document")
-    )
+    location = F.col(path).cast("string").alias("path")
+    rows = docs.select("doc_id", "text", location, whole_row(docs).alias("document"))
     rows = computed_once(rows, values=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
     rows = computed_once(rows, gaps=F.when(F.size("values") > 0, F.split(text, CANDIDATE)))
 

@@ -6,7 +6,7 @@ miss no match. A *piece* is a run of neighbouring windows that have one anchor i
 
 1. Only anchor hashes are shuffled, to find the *suspect* windows: those whose anchor recurs.
 2. Their pieces are cut out. Copies of a piece collapse into the earliest before they are shuffled.
-3. Pieces that crowd around one anchor are cut again with longer anchors, until every group is small.
+3. Pieces that crowd around one anchor are cut again with longer anchors, until no group is large.
 4. Each shard gets a suffix array and common prefixes, which show the first of all equal windows.
 5. Every other suspect window is a repeat, and its bytes go.
 """
@@ -182,7 +182,7 @@ def _cut(passages: Iterable[_Passage], length: int, anchor_size: int) -> Iterato
 
 
 def _blocks(passages: Iterable[_Passage], length: int) -> Iterator[list[_Passage]]:
-    """Gather passages into blocks that fit a CPU cache. Long ones are cut without losing a window."""
+    """Gather passages into blocks that fit a CPU cache. Long ones are cut, losing no window."""
     block, size = [], 0
     for doc_id, start, text in passages:
         for at in range(0, len(text) - length + 1, _HASHED_BYTES):
@@ -196,7 +196,7 @@ def _blocks(passages: Iterable[_Passage], length: int) -> Iterator[list[_Passage
 
 
 def _pieces_of(block: list[_Passage], length: int, anchor_size: int) -> tuple:
-    """Each piece's anchor, document, start, windows and place in the block; and the block's text."""
+    """Each piece's anchor, document, start, windows and place in the block; then all the text."""
     doc_ids, starts, texts = zip(*block)
     data = b"".join(texts)
     offsets = offsets_of([len(text) for text in texts])

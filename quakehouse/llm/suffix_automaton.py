@@ -39,7 +39,7 @@ class SuffixAutomaton:
         return new
 
     def _successor(self, state: int, token: int) -> int:
-        """The state whose longest string is that of ``state`` plus ``token``, split off if need be."""
+        """The state whose longest string is that of ``state`` and ``token``; it may be new."""
         target = self.moves[state][token]
         if self.lengths[target] == self.lengths[state] + 1:
             return target
@@ -84,7 +84,7 @@ class WindowFinder:
             self._windows[state] += self._windows[automaton.links[state]]
 
     def occurrences(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Each occurrence's start, stop, index in ``names``, and the whole match that ends with it."""
+        """Each occurrence's start, stop, index in ``names``, and the longest match ending there."""
         for stop, (state, length) in enumerate(self.automaton.matches(tokens), 1):
             if length >= self.shortest:
                 for width, window in self._windows[state]:

@@ -117,7 +117,7 @@ class SuffixTree:
         return SuffixTree(tuple(levels), self.min_context)
 
     def gains(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol, its log10 probability in its longest suffix state less that at the root."""
+        """Each symbol's log10 probability in its longest suffix state, less that at the root."""
         gains, grams = np.zeros(len(symbols)), symbols
         for depth in range(1, len(self.levels)):
             below, level = self.levels[depth - 1], self.levels[depth]

@@ -60,7 +60,7 @@ class Encoder:
         vars(self).update(state)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some binary texts end to end, each followed by ``end_id``, and their counts."""
+        """The ids of binary texts end to end, each followed by ``end_id``, and their counts."""
         blocks = [self._encode(texts[a:b], end_id) for a, b in block_ranges(flat_bytes(texts)[1])]
         ids, counts = zip(*blocks)
         return np.concatenate(ids), np.concatenate(counts)

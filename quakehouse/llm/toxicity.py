@@ -31,7 +31,7 @@ _STEM_BYTES = 6
 
 @dataclass(frozen=True)
 class SampleLimits:
-    """The chain learns from at most this many labelled documents, whole, and bytes of their text."""
+    """The chain learns from at most this many whole labelled documents, and bytes of text."""
 
     max_documents: int = 10_000
     max_bytes: int = 1 << 25
@@ -83,7 +83,7 @@ class ToxicityChain:
         return cls(categories, words.take(used), links, dict(zip(categories, accuracy.tolist())))
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Each document's ``doc_id``, ``p_<category>`` for each category, and whether it is ``toxic``.
+        """Each document's ``doc_id``, a ``p_<category>`` per category, and whether it is ``toxic``.
 
         That is so if the last category's probability exceeds ``threshold``. A word counts however
         long its text is. Null and empty texts have no words, and equal texts score alike. Other

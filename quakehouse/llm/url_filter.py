@@ -37,7 +37,7 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def site_rules(spark: SparkSession, sites: Iterable[tuple[str, str]]) -> DataFrame:
-    """Rules from pairs of an action and ``host/path``: for that host, its subdomains and that prefix."""
+    """Rules from pairs of an action and a ``host/path``, which covers subdomains and subpaths."""
     rows = [(site, f"||{site}", "address", action, SITE_PRIORITY) for action, site in sites]
     return local_frame(spark, rows, RULES)
 
@@ -48,7 +48,7 @@ def host_word_rules(spark: SparkSession, words: Iterable[str] = UNWANTED_HOST_WO
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
-    """Each page's ``key``, ``host``, ``path``, deciding ``rule``, its ``priority``, and ``verdict``.
+    """Each page's ``key``, ``host``, ``path``, deciding ``rule``, its ``priority`` and ``verdict``.
 
     The host follows the first ``://`` and ends before ``/``, ``?`` or ``#``; the path then ends
     before ``?`` or ``#``. If the ``url`` is null or has no ``://``, both are empty. A URL that no

@@ -27,7 +27,7 @@ def test_lines_go_per_host_and_depleted_documents_with_them(spark, many_partitio
     assert [rows[at].cleaned_text for at in range(6)] == [f"\n{prose(at)}" for at in range(6)]
     assert (rows[0].n_removed_lines, rows[0].n_removed_words, rows[0].kept) == (2, 44, True)
     assert (rows[6].base_failed, rows[6].kept) == (False, False)
-    assert [(rows[at].cleaned_text, rows[at].kept) for at in (7, 8)] == [(t, True) for t in texts[7:]]
+    assert all(rows[at].kept and rows[at].cleaned_text == texts[at] for at in (7, 8))
 
 
 def test_a_line_must_exceed_the_share_too(spark):

@@ -61,7 +61,8 @@ def planted_corpus(spark, tmp_path_factory) -> str:
 
 def test_document_measures_match_sql(spark, sample_dir):
     result = queries.document_quality(spark, sample_dir)
-    assert_matches_sql(result.select(result.columns[:7]), statement("document_measures"), sample_dir)
+    measures = result.select(result.columns[:7])
+    assert_matches_sql(measures, statement("document_measures"), sample_dir)
 
 
 def test_site_rules_match_sql(spark, sample_dir):

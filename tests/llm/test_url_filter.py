@@ -16,7 +16,7 @@ def blocking(spark, *patterns: str):
 def test_sites_subdomains_and_odd_urls(spark):
     long = "/de/" + "x/" * 50_000
     cases = [
-        ("https://WWW.Example.ORG/en/12?a#b", "www.example.org", "/en/12", "example.org/en/1", "block"),
+        ("https://M.Example.ORG/en/12?a#b", "m.example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/21", "example.org", "/en/21", "org/", "allow"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://myexample.org/es/", "myexample.org", "/es/", "org/", "allow"),
@@ -53,7 +53,8 @@ def test_wildcards_anchors_and_rules_without_a_whole_token(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    counts = local_frame(spark, [("example", 90), ("org", 30), ("en", 50)], "token STRING, count LONG")
+    seen = {"example": 90, "org": 30, "en": 50}
+    counts = local_frame(spark, seen.items(), "token STRING, count LONG")
     index = rule_index(blocking(spark, "||example.org/en/1", "||example.org/zz/", "ad*s"), counts)
     assert {row.rule: row.token for row in index.collect()} == {
         "||example.org/en/1": "org",
