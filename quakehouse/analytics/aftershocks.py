@@ -72,12 +72,12 @@ def aftershock_summary(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> Da
 
 
 def compared_groups(shocks: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
-    """Each mainshock ``origin`` beside disjoint groups of ``events``, and whether a group ``follows``.
+    """Each mainshock ``origin`` beside disjoint groups of ``events``, and whether each ``follows``.
 
     Events are summed up per cell. A cell that lies wholly in a mainshock's reach, below its
-    magnitude and on one side of its first hour is one group. A cell on such an edge is cut in space,
-    else in time, else by magnitude, until it is small enough to be taken event by event. As in a
-    range tree, the work follows the edges of a reach and not its content.
+    magnitude and on one side of its first hour is one group. A cell on such an edge is cut in
+    space, else in time, else by magnitude, until it is small enough to be taken event by event.
+    As in a range tree, the work follows the edges of a reach and not its content.
     """
     origin, summary, box = F.col("origin"), F.col("summary"), F.array(*BOX).alias("cell")
     members = reach.in_own_box(shocks).select(box, "neighbour.*")
@@ -165,8 +165,9 @@ def _part_of_cell() -> Column:
         position = F.try_divide(slots * (as_number(F.col(name)) - low), high - low)
         return F.least(F.floor(position), F.lit(slots - 1))
 
+    octant = sum(2**at * slot(axis, 2) for at, axis in enumerate(AXES))
     return (
-        F.when(F.col("cut") == _IN_SPACE, sum(2**at * slot(axis, 2) for at, axis in enumerate(AXES)))
+        F.when(F.col("cut") == _IN_SPACE, octant)
         .when(F.col("cut") == _IN_TIME, slot("event_datetime", 12, F.unix_micros))
         .otherwise(slot("magnitude", 12))
     )

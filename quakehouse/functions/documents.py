@@ -68,7 +68,8 @@ def json_at(text: Column, path: str) -> Column:
     """
     mark = F.concat(F.lit('"#'), _own_hash(text), F.lit(" "))
     marked = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit("$1"), mark, F.lit('$2"')))
-    return F.regexp_replace(F.get_json_object(marked, path), F.concat(mark, F.lit('([^"]*)"')), "$1")
+    marked_number = F.concat(mark, F.lit('([^"]*)"'))
+    return F.regexp_replace(F.get_json_object(marked, path), marked_number, "$1")
 
 
 def holds_only_objects(records: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import MAGNITUDE_CLASSES
 from quakehouse.functions.geo import CELL
-from quakehouse.functions.times import DAY, instant
+from quakehouse.functions.times import DAY, instant, shifted
 from quakehouse.learning import triggering
 from quakehouse.learning.poisson import fit_weights
 from quakehouse.learning.triggering import (
@@ -61,7 +61,7 @@ class SelfExcitingModel:
     ) -> "SelfExcitingModel":
         """Fit by maximum likelihood to all plausible events before ``origin``.
 
-        By default that is just after the latest ingestion, which misdated future events cannot move.
+        The default is just after the latest ingestion, which misdated future events cannot move.
         """
         return cls.fit_until(events, _origin_micros(events, origin), shape)
 
@@ -212,8 +212,8 @@ def backtest(
 
 
 def _origin_micros(events: DataFrame, origin: datetime | None) -> int:
-    moment = F.unix_micros(instant(origin)) if origin else F.unix_micros(F.max("ingestion_time")) + 1
-    return events.agg(moment).first()[0] or 0
+    moment = instant(origin) if origin else shifted(F.max("ingestion_time"), 1)
+    return events.agg(F.unix_micros(moment)).first()[0] or 0
 
 
 def _ring_sums(maps: np.ndarray) -> np.ndarray:

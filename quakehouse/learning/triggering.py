@@ -37,9 +37,9 @@ STEADY_TERMS = 1 + len(RINGS)
 class ModelShape:
     """What the model assumes instead of learning it.
 
-    An event triggers others for ``memory_days``; with 0 the model is its background alone. A silence
-    of the whole catalog counts as observed for at most ``longest_silence`` median silences. At 10,
-    one in a thousand silences between random events is longer; ``math.inf`` counts all in full.
+    An event triggers others for ``memory_days``; with 0 the model is its background alone. A
+    silence of the whole catalog counts as observed for at most ``longest_silence`` median ones. At
+    10, one in a thousand silences between random events is longer; ``math.inf`` counts all in full.
     """
 
     memory_days: int = 7

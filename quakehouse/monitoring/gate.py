@@ -10,8 +10,8 @@ from quakehouse.sources import polls
 def hourly_verdicts(landed: DataFrame) -> DataFrame:
     """Judge the polls of each UTC hour, together (scope ``all``) and for each feed alone.
 
-    The verdict is ``down`` if every poll failed, ``unusable`` if none is empty or loads, ``partial``
-    if only some are, and else ``ok``. The last two pass. Copies of a poll count once.
+    The verdict is ``down`` if every poll failed, ``unusable`` if none is empty or loads,
+    ``partial`` if only some are, and else ``ok``. The last two pass. Copies of a poll count once.
     """
     outcome, usable, total = F.col("outcome"), F.col("usable_polls"), F.col("polls")
     verdict = (

@@ -12,7 +12,7 @@ from quakehouse.sources import polls, snapshots
 
 
 def audit_lineage(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """For each stored event: whether the snapshot it names bears it out, and what a rebuild would do.
+    """For each stored event: whether its snapshot bears it out, and what a rebuild would do.
 
     ``finding`` is ``no_snapshot``, ``unreadable``, ``not_listed``, ``differs`` or ``confirmed``.
     A rebuild would take the event from ``rebuild_file``, so ``on_rebuild`` it is the ``same``,

@@ -157,7 +157,8 @@ def check_queries(
     """What each SQL assertion finds in freshly built layers; one row if it passes or errs."""
     warehouse = _built_warehouse(Dataset(spark, data_dir))
     runs.run_queries(warehouse, queries)
-    found = warehouse.query_results.read().join(warehouse.query_offenders.read(), "assertion", "left")
+    offenders = warehouse.query_offenders.read()
+    found = warehouse.query_results.read().join(offenders, "assertion", "left")
     return found.select("assertion", F.coalesce("offender", F.lit("")).alias("offender"), "outcome")
 
 

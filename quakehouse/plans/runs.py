@@ -46,7 +46,7 @@ def run_checks(
 ) -> int:
     """Test the stored layers, store the results, and return how many assertions failed or erred.
 
-    The results go to ``check_results``, ``rule_results``, ``query_results`` and ``query_offenders``.
+    They go to ``check_results``, ``rule_results``, ``query_results`` and ``query_offenders``.
     ``first_day`` leaves earlier events untested, and is stored as ``tested_from``; queries always
     see whole layers. A failure reports bad data but undoes nothing.
     """

@@ -52,7 +52,7 @@ class Warehouse:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
     def layers(self, first_day: date | None = None) -> dict[str, DataFrame]:
-        """The present rows of raw, staging, fact and summary; of the events, those from a day on."""
+        """The present rows of raw, staging, fact and summary, or the events from a day on."""
         return {name: self.tables()[name].read(first_day) for name in SQL_NAMES}
 
     def register_views(self) -> None:
@@ -66,8 +66,8 @@ class Warehouse:
     def adopt_raw(self, parquet_location: str, trust_keys: bool = False) -> None:
         """Start from an existing raw table in Parquet, which is only ever read.
 
-        A redelivery could move an event to another day if its key was not made by the loader's rule.
-        The first merge lists such keys in ``foreign_keys``, unless ``trust_keys`` says there are none.
+        A redelivery could move an event to another day if the loader's rule did not make its key.
+        The first merge lists such keys in ``foreign_keys``, unless ``trust_keys`` rules them out.
         """
         self.raw.adopt(parquet_location, RAW_EVENTS, foreign_keys=not trust_keys)
 
@@ -78,7 +78,7 @@ class Warehouse:
         days: set[str] | None = None,
         batch_id: int | None = None,
     ) -> None:
-        """Merge one row per event into a layer. ``days`` are those of the events, if they are known.
+        """Merge one row per event into a layer. ``days`` are those of the events, if known.
 
         A key is a hash of the event's time, so the row that it replaces lies on the same day. Only
         the few foreign keys can lie elsewhere, and their table says where.

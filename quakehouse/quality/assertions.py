@@ -153,7 +153,7 @@ def unlisted_values(table: DataFrame, column: str, values: Sequence) -> DataFram
 def _in_one_scan(
     table: DataFrame, assertions: Sequence[Assertion]
 ) -> tuple[DataFrame, list[tuple[Assertion, Column]]]:
-    """Offending rows counted per combination of offending values, and how to total each assertion."""
+    """Offending rows counted per set of offending values, and how to total each assertion."""
     values, rows, totals = [], [F.count("*")], []
     for number, one in enumerate(assertions):
         name = f"offences_{number}"

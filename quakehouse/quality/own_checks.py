@@ -47,8 +47,8 @@ def evaluate_queries(
 ) -> tuple[DataFrame, DataFrame]:
     """Run Spark SQL queries on the named tables. Return one result per query, and the offenders.
 
-    A query fails if it returns rows. Each distinct row is an offender: its one value as text, or its
-    values as JSON. A query that cannot be run is an ``error`` with a ``reason``, and stops no other.
+    A query fails if it returns rows. Each distinct row is an offender: its one value as text, or
+    its values as JSON. One that cannot be run is an ``error`` with a ``reason`` and stops no other.
     """
     spark = next(iter(tables.values())).sparkSession
     results, offenders = [], local_frame(spark, [], _OFFENDERS)

@@ -83,7 +83,7 @@ class SnapshotArchive:
             skipped = snapshots.unreadable(envelopes)
             update_file_report(self.unreadable, envelopes, skipped)
             if count := skipped.count():
-                log.warning("Skipped %d unreadable snapshots, see %s", count, self.unreadable.location)
+                log.warning("%d snapshots are unreadable, see %s", count, self.unreadable.location)
         return count
 
     def envelopes(self, dates: DateRange = ALL_DATES) -> DataFrame:

@@ -33,7 +33,7 @@ def from_archive(records: DataFrame, skipped: Table) -> DataFrame:
 
 
 def update_file_report(table: Table, examined: DataFrame, problems: DataFrame) -> None:
-    """Put the ``problems`` in place of what the table says of the ``examined`` files, and only them."""
+    """Replace what the table says of the ``examined`` files, and of no others, by ``problems``."""
     if not table.is_empty():
         others = table.read().join(examined.select("file_path"), "file_path", "left_anti")
         problems = others.unionByName(problems)

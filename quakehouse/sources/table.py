@@ -148,7 +148,7 @@ class Table:
         return self._scan(parts).withColumn("part", part)
 
     def read_spanning(self, days: Collection[str], end_column: str) -> DataFrame:
-        """The folders whose rows, which last from their day to a marked time, may span a given day."""
+        """The folders whose rows, lasting from their day to a marked time, may span such a day."""
 
         def spans_any(part: _Part) -> bool:
             last = date(1970, 1, 1) + timedelta(microseconds=part.marks[end_column])
@@ -158,7 +158,7 @@ class Table:
         return self._scan([p.path for p in parts if end_column not in p.marks or spans_any(p)])
 
     def read_past_mark_of(self, target: "Table", column: str) -> tuple[DataFrame, set[str] | None]:
-        """The rows with a time strictly after the latest in another table, and their days if known."""
+        """The rows strictly after the latest time in another table, and their days if known."""
         mark = target._mark(column)
         newer = [
             part
@@ -317,7 +317,7 @@ class Table:
         self._known = index
 
     def _index(self) -> _Index:
-        """The latest state. Versions are consecutive, so it is found by leaps and not by listing."""
+        """The latest state. Versions are consecutive, so it is found by leaps, not by listing."""
         version, leap = self._known.version, 1
         while leap:
             if self._folder.has(_index_file(version + leap)):

@@ -105,7 +105,7 @@ def watch_aftershocks(
 def _days_around(table: Table, events: DataFrame, margin: int) -> set[str]:
     """The days that come within ``margin`` of any of the events."""
     first, last = (utc_date(shifted("event_datetime", by)) for by in (-margin, margin))
-    numbers = events.select(F.explode(F.sequence(F.unix_date(first), F.unix_date(last))).alias("day"))
+    numbers = events.withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
     return table.days_of(numbers.select(F.date_from_unix_date("day").alias(table.day_column)))
 
 

@@ -51,8 +51,12 @@ def test_a_query_that_errs_stops_no_other_and_none_can_write(spark, tmp_path):
 def test_own_assertions_fail_every_kind_of_run(spark, cli, land, warehouse, tmp_path):
     land(poll(1, NOON, record("A"), record("B", Kedalaman="900 km")))
     (tmp_path / "sql").mkdir()
-    (tmp_path / "sql/too_deep.sql").write_text("SELECT wilayah FROM stg_earthquake WHERE depth_km > 800")
-    rules = [(1, "range", "depth_km", None, 0.0, 800.0, "raw"), (2, "unique", "event_id", *[None] * 4)]
+    too_deep = "SELECT wilayah FROM stg_earthquake WHERE depth_km > 800"
+    (tmp_path / "sql/too_deep.sql").write_text(too_deep)
+    rules = [
+        (1, "range", "depth_km", None, 0.0, 800.0, "raw"),
+        (2, "unique", "event_id", None, None, None, None),
+    ]
     local_frame(spark, rules, f"{schemas.CHECK_RULES}, layer STRING").write.parquet(f"{tmp_path}/r")
 
     assert cli(f"run {RUN} --assertions @sql") == 1

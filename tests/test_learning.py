@@ -205,7 +205,8 @@ def test_a_shock_minutes_before_the_origin_raises_its_cell(spark, sample_dir):
     origin = utc(2025, 6, 29, 2, 50)
     catalog = fact_events(spark, sample_dir)
     shock = fact(spark, raw_row("shock", origin - timedelta(minutes=10), 7.8, at="5.2,140.2"))
-    before, after = (SelfExcitingModel.fit(rows, origin) for rows in (catalog, catalog.union(shock)))
+    before = SelfExcitingModel.fit(catalog, origin)
+    after = SelfExcitingModel.fit(catalog.union(shock), origin)
     events = stated(sample_dir, "located_events").query("magnitude_valid")
     assert after.counts.toPandas().events.sum() == (events.event_datetime < origin).sum() + 1
 
@@ -218,7 +219,8 @@ def test_a_shock_minutes_before_the_origin_raises_its_cell(spark, sample_dir):
 
 
 def test_a_fit_that_has_not_settled_is_an_error(spark):
-    design = local_frame(spark, [(9, [1.0, 0.0]), (1, [1.0, 1.0])], "events LONG, terms ARRAY<DOUBLE>")
+    rows = [(9, [1.0, 0.0]), (1, [1.0, 1.0])]
+    design = local_frame(spark, rows, "events LONG, terms ARRAY<DOUBLE>")
     with pytest.raises(ArithmeticError, match="not converged"):
         fit_weights(design, np.array([2.0, 1.0]), 10, max_steps=1)
 

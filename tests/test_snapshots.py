@@ -76,10 +76,11 @@ def test_an_older_poll_leaves_a_newer_snapshot_alone(write, tmp_path):
 def test_problem_reports_survive_work_on_other_dates(spark, tmp_path):
     paths = [f"ingestion_date=2026-04-0{day}/feed/earthquakes.json" for day in (1, 2)]
     files = local_frame(spark, [(path, "damaged") for path in paths], schemas.SNAPSHOT_FILES)
-    mended = files.replace("damaged", json.dumps({"ingestion_time": NOON.isoformat(), "records": []}))
+    envelope = json.dumps({"ingestion_time": NOON.isoformat(), "records": []})
+    steps = (files, 1, paths), (files, 9, paths), (files.replace("damaged", envelope), 2, paths[:1])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     archive = archives.SnapshotArchive(spark, str(tmp_path / "archive"))
-    for given, first_day, reported in ((files, 1, paths), (files, 9, paths), (mended, 2, paths[:1])):
+    for given, first_day, reported in steps:
         replay(warehouse, given, DateRange(date(2026, 4, first_day)))
         archive.compact(given, DateRange(date(2026, 4, first_day)))
         for table in (warehouse.snapshot_problems, archive.unreadable):
@@ -110,7 +111,7 @@ def test_a_folder_reads_back_exactly_with_its_empty_and_hidden_files(spark, samp
 
 def test_files_round_trip_on_another_file_system(spark, sample_dir, tmp_path, monkeypatch):
     other = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr("quakehouse.sources.files.arrow_location", lambda _, folder: (other, folder))
+    monkeypatch.setattr("quakehouse.sources.files.arrow_location", lambda _, path: (other, path))
     files = Dataset(spark, sample_dir).snapshot_files().fillna("")
     assert write_files(files, "bucket") == files.count()
     assert rows_of(snapshots.read_folder(spark, "bucket")) == rows_of(files)

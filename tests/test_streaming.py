@@ -112,7 +112,8 @@ def test_arrivals_out_of_order_are_reported(spark, tmp_path):
     earlier = utc(2026, 4, 1, 9)
     second = [delivered(1, NOON), delivered(2, earlier), delivered(3, earlier, feed_id=2)]
     for rows in ([delivered(1, NOON)], second):
-        local_frame(spark, rows, schemas.FEED_RECORDS).write.mode("append").parquet(f"{tmp_path}/in")
+        landed = local_frame(spark, rows, schemas.FEED_RECORDS)
+        landed.write.mode("append").parquet(f"{tmp_path}/in")
         stream = read_landed(spark, f"{tmp_path}/in", schemas.FEED_RECORDS)
         feeds.divert_late_events(stream, f"{tmp_path}/view")
     reported = Table(spark, f"{tmp_path}/view/out_of_order").read()
