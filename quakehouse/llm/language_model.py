@@ -26,6 +26,9 @@ PSEUDO_COUNT = 0.1
 
 _END_WORD = b""
 _COMBINED_BLOCKS = 8
+_PARTIAL_SCORES = (
+    "doc_id LONG, n_tokens LONG, frequent_score DOUBLE, gain DOUBLE, rare ARRAY<BINARY>"
+)
 
 
 @dataclass(frozen=True)
