@@ -4,6 +4,12 @@
 
 Each stage is stored as Parquet in the shared checkpoint folder and read back by the next, so a lost
 executor costs only its running tasks. All stages but the last return the columns of the documents.
+
+Every stage accepts untidy input. Extra columns pass through whatever their names, an empty table
+stays empty, and texts of any length are read whole. Rows without an id go, and rows that share one
+become one document, except in ``mask_secrets``, which takes each row as it is. Null and empty texts
+are rejected by the quality rules; met later on, they are copies of each other, match no test item,
+hold no secret, and pack as the end id alone.
 """
 
 import argparse

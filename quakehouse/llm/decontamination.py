@@ -69,9 +69,9 @@ def find_contamination(
     the input row as the struct ``document``, so that no extra column can clash.
 
     Null and empty texts have no words, in either table, and a text without a hit stays as it is.
-    Long texts are read whole. Items that share an id are named once; one without an id is matched
-    but not named. No items hit nothing, no documents give no rows, and null or repeated document
-    ids are treated as ``corpus.identified`` says.
+    Long texts are read whole, and matches are judged on the input. Items that share an id are named
+    once; one without an id is matched but not named. No items hit nothing, no documents give no
+    rows, and null or repeated document ids are treated as ``corpus.identified`` says.
     """
     docs = identified(docs)
     rows = docs.select("doc_id", "text", whole_row(docs).alias("document"))

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quakehouse.llm import queries
+from quakehouse.llm.__main__ import main
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
 from quakehouse.plain_sql import statement
@@ -117,6 +118,11 @@ def test_the_pipeline_packs_exactly_what_survives(spark, planted_corpus, tokeniz
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == SURVIVORS
 
 
+def test_the_command_line_writes_an_operators_own_output(spark, planted_corpus, tmp_path):
+    main(["contamination", "--dataset", planted_corpus, "--output", f"{tmp_path}/out"], spark)
+    assert by_id(spark.read.parquet(f"{tmp_path}/out"))[9].cleaned_text == SURVIVORS[9]
+
+
 def test_stages_keep_the_columns_of_untidy_documents(spark, planted_corpus):
     docs = given = untidy(documents(spark, PLANTED))
     for _, stage in corpus_pipeline.STAGES[:-1]:
