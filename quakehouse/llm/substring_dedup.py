@@ -99,7 +99,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_group: int = 2_000) -
 
 
 def _suspect_windows(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
-    sightings = texts.mapInArrow(
+    # What a task combines depends on the order of its rows, and a retry must report the same.
+    sightings = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_sight_anchors, length=length, anchor_size=anchor_size),
         "anchor LONG, doc_id LONG, start LONG, windows LONG, recurs BOOLEAN",
     )
