@@ -9,6 +9,9 @@ from tests.comparison import assert_matches_sql
 QUERIES = dataset_queries()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 
+# Reports with a row for each assertion or run, whatever the tables hold.
+ROWS_WITHOUT_INPUT = {"gated_run": 15 + 6, "catchup_runs": 10}
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, sample_dir, name):
@@ -34,4 +37,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATED:
         assert_matches_sql(result, plain_sql.statement(name), empty_dir)
     else:
-        assert result.collect() == []
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
