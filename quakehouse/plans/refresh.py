@@ -87,7 +87,9 @@ def update_fact(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) ->
 def update_summary(warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Replace the summary. Subtotals are kept per fact folder, so only new folders are read."""
     fact, totals = warehouse.fact, warehouse.fact_totals
-    gained, lost = fact.changes_since(totals.last_batch() or 0)
+    counted = totals.last_batch() or 0
+    start_afresh = options.full_refresh or counted > fact.version()
+    gained, lost = fact.changes_since(0 if start_afresh else counted)
     current = subtotals(fact.read_parts(gained), "part")
     if len(gained) < len(fact.parts()):
         current = current.unionByName(totals.read().where(~F.col("part").isin(lost)))

@@ -191,9 +191,8 @@ class Table:
         self._publish(self._index(), as_struct(schema), parts=parts, foreign_keys=foreign_keys)
 
     def replace(self, rows: DataFrame, grouped: bool = False, batch_id: int | None = None) -> None:
-        """Make the rows the whole content of the table."""
-        if not self._holds_batch(batch_id):
-            self._change(self._index(), rows, self._days(), batch_id, grouped)
+        """Make the rows the whole content of the table, whatever batches it has had."""
+        self._change(self._index(), rows, self._days(), batch_id, grouped)
 
     def replace_days(
         self, days: Collection[str], rows: DataFrame, batch_id: int | None = None

@@ -47,9 +47,7 @@ def divert_late_events(records: DataFrame, folder: str) -> Table:
         in_order = F.expr("reached IS NULL OR arrived_at > reached").alias("in_order")
         return lookup(new, reached, ["feed_id"], "event_id").select(*first.columns, in_order)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        marks.create_if_missing("feed_id BIGINT, arrived_at TIMESTAMP, newest TIMESTAMP")
-        new = reuse.store(new_arrivals(batch), unordered=F.count_if(~F.col("in_order")))
+    def judge(new: reuse.Step, batch_id: int) -> None:
         if count := new.totals["unordered"]:
             log.warning("%d arrivals landed out of order, see %s", count, out_of_order.location)
             out_of_order.append(new.rows.where("NOT in_order").drop("in_order"), batch_id)
@@ -67,6 +65,13 @@ def divert_late_events(records: DataFrame, folder: str) -> Table:
         late.append(behind.drop("newest"), batch_id)
         latest = [F.max(name).alias(name) for name in ("arrived_at", "newest")]
         marks.replace(advances.groupBy("feed_id").agg(*latest), batch_id=batch_id)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        marks.create_if_missing("feed_id BIGINT, arrived_at TIMESTAMP, newest TIMESTAMP")
+        new = reuse.store(new_arrivals(batch), unordered=F.count_if(~F.col("in_order")))
+        # A repeated batch must not be held to the marks that it has moved itself.
+        if marks.last_batch() != batch_id:
+            judge(new, batch_id)
         known.upsert(new.rows.drop("in_order"), key, batch_id)
 
     accepted = normalize(records).withColumnRenamed("datetime", "event_datetime")

@@ -108,15 +108,12 @@ def test_a_batch_opens_no_unrelated_day_and_keeps_no_state_store(spark, tmp_path
     assert first_day and not (tmp_path / "view/checkpoint/state").exists()
 
 
-def test_arrivals_out_of_order_are_reported(spark, tmp_path):
+def test_arrivals_out_of_order_are_reported_once(spark, run_with_stop, tmp_path):
     earlier = utc(2026, 4, 1, 9)
     second = [delivered(1, NOON), delivered(2, earlier), delivered(3, earlier, feed_id=2)]
-    for rows in ([delivered(1, NOON)], second):
-        landed = local_frame(spark, rows, schemas.FEED_RECORDS)
-        landed.write.mode("append").parquet(f"{tmp_path}/in")
-        stream = read_landed(spark, f"{tmp_path}/in", schemas.FEED_RECORDS)
-        feeds.divert_late_events(stream, f"{tmp_path}/view")
-    reported = Table(spark, f"{tmp_path}/view/out_of_order").read()
+    batches = [local_frame(spark, rows, schemas.FEED_RECORDS) for rows in (second[:1], second)]
+    run_with_stop(feeds.divert_late_events, *batches, "first_arrivals")
+    reported = Table(spark, f"{tmp_path}/state/out_of_order").read()
     assert rows_of(reported.select("feed_id", "arrived_at")) == [(1, earlier)]
 
 
