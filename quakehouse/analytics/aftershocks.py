@@ -1,6 +1,7 @@
 """The first day of aftershocks around major earthquakes."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ _SHOCK = (*POINT, "magnitude")
 _LEAF_SIZE = 16
 _IN_SPACE, _IN_TIME, _BY_MAGNITUDE = range(3)
 
+# Cells and visits are wide rows, so fewer than usual may be broadcast.
+_lookup = partial(lookup, max_rows=100_000)
+
 
 def aggregate_aftershocks(
     events: DataFrame, *aggregates: Column, reach: Reach = AFTERSHOCK_REACH
@@ -39,8 +43,10 @@ def aggregate_aftershocks(
     aggregates see an ``aftershock``, its ``delay``, and the number of ``events`` it stands for.
     """
     points, shocks = _points_and_shocks(events)
+    # Mainshocks are few, so copying them to finer boxes is cheap and spares most vain comparisons.
+    finely = replace(reach, box_scale=0.5)
     totals = (
-        nearby(shocks.where(is_major(F.col("magnitude"))), shocks, reach)
+        nearby(shocks.where(is_major(F.col("magnitude"))), shocks, finely)
         .where(F.col("neighbour.magnitude") < F.col("origin.magnitude"))
         .select(
             *[f"origin.{name}" for name in _SHOCK],
@@ -100,7 +106,7 @@ def compared_groups(shocks: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataF
     while True:
         cells = store(members.groupBy("cell").agg(_summary_of_all().alias("summary")))
         met = store(
-            lookup(visits, cells.rows, ["cell"], spread_by="origin", at_most=cells.count)
+            _lookup(visits, cells.rows, ["cell"], spread_by="origin", at_most=cells.count)
             .where(has_smaller & reach.may_cover(extent_of(origin), summary))
             .withColumn("cut", needed_cut.cast("bigint")),
             unsettled=F.count_if(in_doubt & ~is_leaf),
@@ -114,7 +120,7 @@ def compared_groups(shocks: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataF
             summary["min_event_datetime"].alias("earliest"),
         )
         at_leaves = met.rows.where(in_doubt & is_leaf).select("cell", origin)
-        pairs = lookup(members, at_leaves, ["cell"], spread_by="*", at_most=met.count)
+        pairs = _lookup(members, at_leaves, ["cell"], spread_by="*", at_most=met.count)
         groups += [whole, _one_by_one(pairs.where(origin.isNotNull()), reach)]
         cells.discard()
         if not met.totals["unsettled"]:
@@ -125,14 +131,14 @@ def compared_groups(shocks: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataF
         unsettled = met.rows.where(in_doubt & ~is_leaf)
         cuts = unsettled.select("cell", "summary", "cut").distinct()
         divided = store(
-            lookup(members, cuts, ["cell"], spread_by="*", at_most=met.count)
+            _lookup(members, cuts, ["cell"], spread_by="*", at_most=met.count)
             .where(in_doubt)
             .select(F.array_append(parent, _part_of_cell()).alias("cell"), *_SHOCK, "events")
         )
         members = divided.rows
         parts = members.select(F.slice("cell", 1, F.size("cell") - 1).alias("parent"), "cell")
         visitors = unsettled.select(parent.alias("parent"), origin)
-        visits = lookup(visitors, parts.distinct(), ["parent"], "origin", at_most=divided.count)
+        visits = _lookup(visitors, parts.distinct(), ["parent"], "origin", at_most=divided.count)
 
 
 def _points_and_shocks(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -72,7 +72,7 @@ class Reach:
     km: float
     earliest: int
     latest: int
-    box_scale: int = 1
+    box_scale: float = 1
 
     def covers(self, origin: Column, neighbour: Column) -> Column:
         """The exact test, on two point structs."""
@@ -107,7 +107,7 @@ class Reach:
         return neighbours.select(F.struct(*neighbours.columns).alias("neighbour"), *box)
 
     def in_reached_boxes(self, origins: DataFrame) -> DataFrame:
-        """Each point as the struct ``origin``, once per box it reaches: at most two per axis."""
+        """Each point as the struct ``origin``, once for each box that it reaches."""
         radius = self.km + _MARGIN_KM
         ends = [
             [period_number(shifted("event_datetime", micros), self._duration)]
@@ -129,7 +129,7 @@ class Reach:
 
     @property
     def _duration(self) -> int:
-        return (self.latest - self.earliest + 1) * self.box_scale
+        return math.ceil((self.latest - self.earliest + 1) * self.box_scale)
 
 
 def nearby(origins: DataFrame, neighbours: DataFrame, reach: Reach) -> DataFrame:

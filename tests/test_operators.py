@@ -129,7 +129,7 @@ def test_components_of_long_chains(spark, size, max_broadcast):
     assert sorted(found.collect()) == sorted((node, min(path)) for path in paths for node in path)
 
 
-@pytest.mark.parametrize("box_scale", [1, 4])
+@pytest.mark.parametrize("box_scale", [0.5, 1, 4])
 def test_nearby_misses_nothing_at_the_date_line_or_a_pole(spark, box_scale):
     random = Random(2)
     places = [(random.uniform(89.3, 90), random.uniform(-180, 180)) for _ in range(60)]
