@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     docs = identified(docs)
     rows = docs.select("doc_id", whole_row(docs).alias("document"))
-    return rows.join(surplus, "doc_id", "left_anti").select("document.*")
+    return rows.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti").select("document.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def judge_documents(
         whole_row(docs).alias("document"),
     )
     measured = text_measures(texts, limits.window_words)
-    judged = measured.join(_boilerplate(texts, limits), "doc_id", "left")
+    # Hashing the narrow side spares sorting the texts.
+    judged = measured.join(_boilerplate(texts, limits).hint("shuffle_hash"), "doc_id", "left")
 
     n_words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
