@@ -53,7 +53,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` into tables of about ``rows`` rows that split no key."""
     held, held_rows = [], 0
-    for batch in batches:
+    slices = (whole.slice(at, rows) for whole in batches for at in range(0, whole.num_rows, rows))
+    for batch in slices:
         starts = run_starts(batch[key].to_numpy())
         if held_rows + batch.num_rows >= rows and len(starts) > 1:
             yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])]).combine_chunks()

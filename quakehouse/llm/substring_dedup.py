@@ -41,7 +41,7 @@ _ANCHOR_SHARES = (0.32, 0.68, 0.92, 1.0)
 
 _HASHED_BYTES = 1 << 16
 _COMBINED_BLOCKS = 512
-_SHARD_PIECES = 10_000
+_SHARD_PIECES = 2_500
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 

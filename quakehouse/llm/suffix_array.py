@@ -21,19 +21,22 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     others are found by comparing (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     size = len(data)
-    text = np.append(data.astype(np.int16), np.int16(-1))
-    previous = np.empty(size, np.int64)
-    previous[order] = np.append(size, order)[:-1]
-    positions = np.arange(size)
-    compared = np.flatnonzero((text[positions - 1] != text[previous - 1]) | (previous == size))
-
-    match_ends = np.zeros(size, np.int64)
-    left, right = compared, previous[compared]
+    before = np.append(np.int16(-1), data)[order]
+    ranks = np.flatnonzero(before[1:] != before[:-1]) + 1
+    compared = left = order[ranks]
+    right = order[ranks - 1]
+
+    # Eight bytes are compared at a time: a word starts at every position.
+    words = np.ndarray(size + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1).copy()
+    match_ends = np.arange(size)
     while len(compared):
-        match_ends[compared] = left
-        equal = np.flatnonzero(text[left] == text[right])
-        compared, left, right = compared[equal], left[equal] + 1, right[equal] + 1
-    return np.maximum.accumulate(match_ends) - positions
+        differing = words[left] ^ words[right]
+        equal_bytes = np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+        equal_bytes = np.minimum(equal_bytes, size - np.maximum(left, right))
+        match_ends[compared] = left + equal_bytes
+        going_on = np.flatnonzero(equal_bytes == 8)
+        compared, left, right = compared[going_on], left[going_on] + 8, right[going_on] + 8
+    return np.maximum.accumulate(match_ends) - np.arange(size)
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
@@ -41,15 +44,18 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int64)
     smaller = _smaller_than_next(text)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
-
-    by_substring = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    ranked = (np.cumsum(is_leftmost) - 1)[by_substring[is_leftmost[by_substring]]]
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+
+    induce = _Inducer(text, smaller)
+    by_substring = induce(leftmost[_stable_order(text[leftmost])])
+    numbers = np.full(len(text), -1, np.int32)
+    numbers[leftmost] = np.arange(len(leftmost))
+    ranked = numbers[by_substring]
+    ranked = ranked[np.flatnonzero(ranked >= 0)].astype(np.int64)
     names = _name_substrings(text, leftmost, ranked)
     if names.max() + 1 < len(names):
         ranked = _sort_suffixes(names)
-    return _induce(text, smaller, leftmost[ranked])
+    return induce(leftmost[ranked])
 
 
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
@@ -75,27 +81,33 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray)
     return names
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order all suffixes from the ordered leftmost-smaller ones: first larger, then smaller."""
-    sizes = np.bincount(text)
-    bounds = offsets_of(sizes)
-    smaller_sizes = np.bincount(text[smaller], minlength=len(sizes))
-    halves = np.column_stack((sizes - smaller_sizes, smaller_sizes)).ravel()
-    holds_smaller = np.repeat(np.tile([False, True], len(sizes)), halves)
+class _Inducer:
+    """Orders all suffixes of a text from its ordered leftmost-smaller ones."""
+
+    def __init__(self, text: np.ndarray, smaller: np.ndarray):
+        # The bucket of each symbol has two halves: its larger suffixes, then its smaller ones.
+        half = 2 * text.astype(np.int64) + smaller
+        sizes = np.bincount(half, minlength=2 * int(text.max()) + 2)
+        self._text, self._bounds = text, offsets_of(sizes)
+        self._holds_smaller = np.repeat(np.tile([False, True], len(sizes) // 2), sizes)
+        # A suffix that is alone in its half is placed at once, which makes for longer waves.
+        alone = np.flatnonzero((sizes == 1)[half])
+        self._placed = np.full(len(text), _PENDING)
+        self._placed[self._bounds[half[alone]]] = alone
+        # By suffix: the bucket of the suffix before it if that is of the kind, and else -1.
+        none = text.dtype.type(-1)
+        self._larger_before = np.append(none, (text[:-1] + 1) * ~smaller[:-1] - 1)
+        self._smaller_before = np.append(none, (text[:-1] + 1) * smaller[:-1] - 1)
 
-    # Suffix 0 follows nothing and so induces nothing, which lets it stand for an empty slot.
-    order = np.where(holds_smaller, 0, _PENDING)
-    seed_buckets = text[seeds]
-    order[(bounds[1:] - smaller_sizes)[seed_buckets] + _rank_in_run(seed_buckets)] = seeds
-    bucket_before = np.full(len(text), -1, text.dtype)
-    bucket_before[1:] = np.where(smaller[:-1], -1, text[:-1])
-    _sweep(order, bounds[:-1].copy(), bucket_before)
+    def __call__(self, seeds: np.ndarray) -> np.ndarray:
+        # Suffix 0 follows nothing and so induces nothing, which lets it stand for an empty slot.
+        order = self._placed * ~self._holds_smaller
+        _append(order, self._bounds[1::2].copy(), self._text[seeds], seeds)
+        _sweep(order, self._bounds[:-1:2].copy(), self._larger_before)
 
-    order[1:][holds_smaller[1:]] = _PENDING
-    backwards = order[::-1].copy()
-    bucket_before[1:] = np.where(smaller[:-1], text[:-1], -1)
-    _sweep(backwards, len(text) - bounds[1:], bucket_before)
-    return backwards[::-1]
+        backwards = np.where(self._holds_smaller, self._placed, order)[::-1].copy()
+        _sweep(backwards, len(order) - self._bounds[2::2], self._smaller_before)
+        return backwards[::-1]
 
 
 def _sweep(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
@@ -109,18 +121,31 @@ def _sweep(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> N
         lowest = wave.argmin()
         if wave[lowest] == _PENDING:
             wave = wave[:lowest]
-        position, reach = position + len(wave), 2 * len(wave) + 64
+        position, reach = position + len(wave), 4 * len(wave) + 512
         buckets = bucket_before[wave]
         inducing = (buckets >= 0).nonzero()[0]
-        inducing = inducing[buckets[inducing].argsort(kind="stable")]
-        buckets = buckets[inducing].astype(np.int64)
-        slots = heads[buckets] + _rank_in_run(buckets)
-        order[slots] = wave[inducing] - 1
-        heads[buckets] = slots + 1
-
-
-def _rank_in_run(values: np.ndarray) -> np.ndarray:
-    positions = np.arange(len(values))
-    firsts = positions.copy()
-    firsts[1:] *= values[1:] != values[:-1]
-    return positions - np.maximum.accumulate(firsts)
+        if len(inducing):
+            inducing = inducing[_stable_order(buckets[inducing])]
+            _append(order, heads, buckets[inducing], wave[inducing] - 1)
+
+
+def _append(order: np.ndarray, heads: np.ndarray, buckets: np.ndarray, suffixes) -> None:
+    """Put suffixes, which are sorted by bucket, at the heads of their buckets and move those on."""
+    is_edge = np.empty(len(buckets) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(buckets[1:], buckets[:-1], out=is_edge[1:-1])
+    edges = is_edge.nonzero()[0]
+    starts, counts = edges[:-1], edges[1:] - edges[:-1]
+    distinct = buckets[starts].astype(np.int64)
+    slots = heads[distinct]
+    heads[distinct] = slots + counts
+    order[(slots - starts).repeat(counts) + np.arange(len(buckets))] = suffixes
+
+
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    """Bytes are radix-sorted. Wider symbols take their positions along, for a faster plain sort."""
+    if symbols.itemsize <= 2:
+        return symbols.argsort(kind="stable")
+    keyed = symbols.astype(np.int64) << 32 | np.arange(len(symbols))
+    keyed.sort()
+    return keyed & 0xFFFFFFFF
