@@ -93,7 +93,9 @@ def test_an_adopted_table_takes_records_and_rules(cli, warehouse, awkward_dir):
     assert warehouse.fact.read().count() > adopted
     assert not warehouse.rejected_records.read().isEmpty()
     assert cli(f"check --warehouse @w --rules {awkward_dir}/check_rules.parquet") == 1
-    assert warehouse.rule_results.read().count() == 135
+    results = warehouse.rule_results.read().collect()
+    assert len({row.rule_id for row in results}) == 135
+    assert len({(row.layer, row.rule_id) for row in results}) == len(results)
 
 
 def test_a_report_can_be_stored(spark, cli, awkward_dir, tmp_path):
