@@ -15,9 +15,11 @@ from quakehouse.storage import Folder, ScratchFolder
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # Once a step is stored nothing reads its shuffle files again, so they need not wait for the GC.
+# Small Arrow batches keep the Python workers of a step small, however wide its rows are.
 _STEP_SETTINGS = {
     **PARQUET_SETTINGS,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
