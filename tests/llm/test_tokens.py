@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from quakehouse.llm.elias_fano import EliasFano
 from quakehouse.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from quakehouse.llm.token_store import document_tokens, read_tokens, write_tokens
 from quakehouse.llm.tokenizing import Encoder
+from quakehouse.session import session_settings
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, untidy
 
 FRAGMENTS = [*" \n\t.,'é1!  \x85\x1c😀", "  ", "a", "The", "'s", "<|endoftext|>", " word"]
@@ -86,6 +88,21 @@ def test_the_store_returns_what_was_written(spark, tokenizer, tmp_path, many_par
         write_tokens(documents(spark, texts), folder)
 
 
+def test_full_shards_are_closed_wide_ids_kept_and_damage_noticed(spark, tokenizer, tmp_path):
+    texts, folder = [prose(seed, 5) for seed in range(6)], str(tmp_path)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        write_tokens(documents(spark, texts), folder, end_id=70_000, shard_tokens=1)
+    stored = read_tokens(spark, folder).orderBy("start").collect()
+    assert [unpacked(row.ids) for row in stored] == [plain_ids(tokenizer, t, 70_000) for t in texts]
+    shards = list(tmp_path.rglob("*.ids"))
+    assert len(shards) >= 3
+
+    # The file is cut short on purpose.
+    shards[0].write_bytes(shards[0].read_bytes()[:-4])
+    with pytest.raises(PythonException, match="shorter than its index"):
+        read_tokens(spark, folder).collect()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 16), max_size=80), st.sampled_from([16, 21, 31]))
 def test_the_segment_tree_picks_the_tightest_window(lengths, capacity):
