@@ -94,7 +94,8 @@ def pack_documents(
     """
     texts = byte_texts(docs)
     size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / pool_bytes)))
+    pools = math.ceil(size / pool_bytes)
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def pack(members: pa.Table) -> pa.Table:
@@ -117,7 +118,9 @@ def pack_documents(
             }
         )
 
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECES)
+    # Pools are equally large, so dealing them out in turn is more even than hashing them.
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return pooled.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
