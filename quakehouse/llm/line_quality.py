@@ -152,11 +152,13 @@ def _repeated_words(words: Column, width: int) -> Column:
     """Hashes show that most texts repeat no window. In the others the windows are sorted."""
     windows = F.size(words) - width + 1
     starts = F.sequence(F.lit(0), windows - 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(*[words[at + k] for k in range(width)]))
+
+    # Inside a lambda, ``slice`` would copy all the words for every window.
+    def words_from(at: Column) -> list[Column]:
+        return [words[at + k] for k in range(width)]
 
     def window(at: Column) -> Column:
-        text = F.concat_ws(" ", F.slice(words, at + 1, width))
-        return F.struct(text.alias("text"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", *words_from(at)).alias("text"), at.alias("at"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(this: Column, index: Column) -> Column:
@@ -169,6 +171,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         fresh = F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(width)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
+    hashes = F.transform(starts, lambda at: F.xxhash64(*words_from(at)))
     exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return F.when((windows < 2) | (F.size(F.array_distinct(hashes)) == windows), 0).otherwise(exact)
 

@@ -1,6 +1,6 @@
 """Document measures and the removal of a host's boilerplate."""
 
-from quakehouse.llm.line_quality import QualityLimits, judge_documents
+from quakehouse.llm.line_quality import QualityLimits, judge_documents, text_measures
 from tests.llm.samples import by_id, documents, prose, untidy
 
 
@@ -18,6 +18,12 @@ def test_measures_of_odd_long_and_repeated_rows(spark):
     assert (rows[5].n_words, rows[5].kept) == (30_000, True)
 
 
+def test_a_very_long_text_with_repeats(spark):
+    text = " ".join([prose(1), prose(2, 300_000), prose(1)])
+    (row,) = text_measures(documents(spark, [text]), window_words=5).drop("text").collect()
+    assert (row.n_words, row.n_repeat_words) == (300_120, 120)
+
+
 def test_lines_go_per_host_and_depleted_documents_with_them(spark, many_partitions):
     footer = prose(99, 40, line_words=40)
     texts = [f"Page {at}  of 12\n\n{prose(at)}\n{footer}" for at in range(6)]
