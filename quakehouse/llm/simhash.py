@@ -5,7 +5,8 @@ into blocks: near fingerprints agree on all but a few blocks, so they meet in so
 bucket is joined with itself as a binary trie, and only a spanning set of links leaves the task.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -25,6 +26,7 @@ from quakehouse.operators.skew import heavy_keys
 
 HASH_SEED = 42
 
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 _USUAL_BUCKET = 256
 _TRIE_VALUES = 20_000
 
@@ -94,14 +96,28 @@ def bucket_masks(count: int, max_distance: int) -> list[int]:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    majority = 2 * bits.sum(axis=0, dtype=np.uint32) > len(hashes)
+    ones, shingles = np.zeros(64, np.int64), 0
+    for some in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, some, repeat(HASH_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        ones += bits.sum(axis=0, dtype=np.uint32)
+        shingles += len(hashes)
+    majority = 2 * ones > shingles
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time, so that a long text takes little memory."""
+    words, n_words = [], 0
+    for stretch in _STRETCH.finditer(text):
+        new = stretch[0].lower().split()
+        words = words[max(len(words) - size + 1, 0) :] + new
+        n_words += len(new)
+        yield map(b" ".join, zip(*(words[at:] for at in range(size))))
+    if 0 < n_words < size:
+        yield [b" ".join(words)]
+
+
 def _bucketed(classes: DataFrame, masks: list[int]) -> DataFrame:
     """Put each fingerprint in one ``bucket`` per mask.
 
