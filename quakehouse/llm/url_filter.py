@@ -66,7 +66,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id") -> Dat
     own_tokens = F.array_distinct(F.regexp_extract_all(F.lower("address"), F.lit(_TOKEN), 0))
     tokens = urls.withColumn("token", F.explode(F.array_append(own_tokens, _ANY_URL)))
 
-    index = materialize(rule_index(rules, tokens.groupBy("token").count()))
+    literals = rules.select(F.explode(_literal_tokens()).alias("token"), F.lit(1).alias("in_rule"))
+    counted = lookup(tokens.select("key", "token"), literals.distinct(), ["token"], spread_by="key")
+    index = materialize(rule_index(rules, counted.where("in_rule = 1").groupBy("token").count()))
     subject = F.when(F.col("target") == "host", F.col("host")).otherwise(F.col("address"))
     precedence = F.struct("priority", F.length("rule").alias("length"), "action", "rule")
     decisions = (
@@ -96,11 +98,10 @@ def rule_index(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     longest. A rule without such a token is filed under the empty one, which every URL fetches.
     """
     columns = ["rule", "pattern", "target", "action", "priority"]
-    literals = F.regexp_extract_all(F.lower("pattern"), F.lit(_WHOLE_TOKEN), 0)
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
         rules.dropna(subset=["pattern", "action"])
-        .select(*columns, F.explode_outer(literals).alias("token"))
+        .select(*columns, F.explode_outer(_literal_tokens()).alias("token"))
         .join(token_counts, "token", "left")
         .groupBy(*columns)
         .agg(F.coalesce(F.min_by("token", rarity), F.lit(_ANY_URL)).alias("token"))
@@ -109,6 +110,10 @@ def rule_index(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     )
 
 
+def _literal_tokens() -> Column:
+    return F.regexp_extract_all(F.lower("pattern"), F.lit(_WHOLE_TOKEN), 0)
+
+
 def _url_part(group: int) -> Column:
     return F.coalesce(F.regexp_extract("url", r"(?s)://([^/?#]*)([^?#]*)(.*)", group), F.lit(""))
 
