@@ -22,10 +22,10 @@ _SYMBOL = r"[#*$%&|<>]"
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if it is in more than ``max_line_documents`` of a host's documents and also in more
-    than ``max_line_share`` of them. A document needs ``min_words``, before and after that. At most
-    ``max_repeat_percent`` of its words may lie in windows of ``window_words`` that it has twice,
-    and at most ``max_removed_percent`` of them may go with the lines.
+    A line goes if it is in more than ``max_line_documents`` of a host's distinct documents and also
+    in more than ``max_line_share`` of them. A document needs ``min_words``, before and after that.
+    At most ``max_repeat_percent`` of its words may lie in windows of ``window_words`` that it has
+    twice, and at most ``max_removed_percent`` of them may go with the lines.
     """
 
     max_line_documents: int = 5
@@ -46,9 +46,11 @@ def judge_documents(
     and the input row as the struct ``document``, so that no extra column can clash.
 
     Lines are compared in lower case, with white space collapsed and every number alike; blank ones
-    stay. A line counts once per document. Null hosts are one host. Null and empty texts have no
-    words and are rejected, and long texts are read whole. Equal texts under different ids are
-    different documents. An empty table gives no rows, and null or repeated ids are treated as
+    stay. A line counts once per document, and a host's documents with the same lines count as one,
+    so that a text is not rejected for having many copies. Each copy still gets its own row.
+
+    Null hosts are one host. Null and empty texts have no words and are rejected, and long texts are
+    read whole. An empty table gives no rows, and null or repeated ids are treated as
     ``corpus.identified`` says.
     """
     docs = identified(docs)
@@ -117,10 +119,13 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         ),
     )
     hashed = store(texts.select("doc_id", "host", summaries.alias("lines")))
+    worded = F.filter("lines", lambda line: line["words"] > 0)["line"]
+    line_set = F.sort_array(F.array_distinct(worded)).alias("lines")
+    distinct = store(hashed.rows.select("host", line_set).distinct())
 
-    host_sizes = hashed.rows.groupBy("host").agg(F.count("*").alias("host_documents"))
+    host_sizes = distinct.rows.groupBy("host").agg(F.count("*").alias("host_documents"))
     recurring = (
-        hashed.rows.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+        distinct.rows.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
@@ -130,6 +135,7 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
         .select("host", "line", "documents")
     )
+    distinct.discard()
     lines = hashed.rows.select("doc_id", "host", F.posexplode("lines")).select("*", "col.*")
     removed = materialize(
         lookup(lines.drop("col").where("words > 0"), frequent, ["host", "line"], spread_by="doc_id")

@@ -1,7 +1,11 @@
 """Document measures and the removal of a host's boilerplate."""
 
+import re
+from collections import Counter
+from random import Random
+
 from quakehouse.llm.line_quality import QualityLimits, judge_documents, text_measures
-from tests.llm.samples import by_id, documents, prose, untidy
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, untidy
 
 
 def test_measures_of_odd_long_and_repeated_rows(spark):
@@ -40,3 +44,37 @@ def test_a_line_must_exceed_the_share_too(spark):
     texts = [prose(at) + ("\nSubscribe" if at < 6 else "") for at in range(12)]
     judged = judge_documents(documents(spark, texts), limits=QualityLimits(max_line_share=0.5))
     assert not any(row.n_removed_lines for row in judged.collect())
+
+
+def test_a_text_with_many_copies_is_not_its_own_boilerplate(spark, many_partitions):
+    texts = [f"{prose(at)}\nSubscribe" for at in [*range(6), *[99] * 40]]
+    rows = by_id(judge_documents(documents(spark, texts)))
+    assert len(rows) == len(texts) and all(row.kept for row in rows.values())
+    assert {rows[at].cleaned_text for at in range(6, len(texts))} == {prose(99)}
+
+
+def test_cleaned_texts_match_brute_force(spark, many_partitions):
+    random = Random(0)
+    stock = ["", " ", "Page 1", "PAGE  22", *[prose(at, 4) for at in range(12)]]
+    texts = ["\n".join(random.choices(stock, k=random.randint(1, 6))) for _ in range(150)]
+    texts += texts[:3] * 25 + ODD_TEXTS
+    hosts = random.choices(["a", "a", "b", None], k=len(texts))
+
+    def normal(line: str) -> bytes:
+        return b" ".join(re.sub("[0-9]+", "0", line).lower().encode().split())
+
+    distinct = {
+        (host, frozenset(map(normal, (text or "").split("\n"))) - {b""})
+        for host, text in zip(hosts, texts)
+    }
+    sizes = Counter(host for host, _ in distinct)
+    counts = Counter((host, line) for host, lines in distinct for line in lines)
+    frequent = {key for key, count in counts.items() if count > max(5, 0.25 * sizes[key[0]])}
+    expected = [
+        text and "\n".join(own for own in text.split("\n") if (host, normal(own)) not in frequent)
+        for host, text in zip(hosts, texts)
+    ]
+    limits = QualityLimits(max_line_share=0.25)
+    rows = by_id(judge_documents(documents(spark, texts, hosts), limits=limits))
+    assert 0 < len(frequent) < len(counts)
+    assert [rows[at].cleaned_text for at in range(len(texts))] == expected
