@@ -50,8 +50,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     def forest() -> SecretForest:
         return SecretForest.fit(given(args.findings, starter_findings))
 
+    def deduplicated() -> DataFrame:
+        rows = remove_repeats(docs(), whole_characters=True)
+        return rows.withColumn("text", rows["kept"].cast("string")).drop("kept")
+
     results = {
-        "repeats": lambda: remove_repeats(docs()),
+        "repeats": deduplicated,
         "near-duplicates": lambda: near_duplicates(docs()),
         "quality": lambda: judge_documents(docs()),
         "scores": lambda: LanguageModel.fit(docs()).score(docs()),

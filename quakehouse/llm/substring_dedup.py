@@ -44,6 +44,7 @@ _COMBINED_BLOCKS = 512
 _SHARD_PIECES = 2_500
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_CONTINUATION_BYTES = range(0x80, 0xC0)
 
 _RANGES = "doc_id LONG, start LONG, stop LONG"
 _PIECES = "anchor LONG, piece BINARY, doc_id LONG, start LONG"
@@ -57,14 +58,16 @@ class _Passage(NamedTuple):
     text: bytes
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, max_group: int = 2_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, max_group: int = 2_000, whole_characters: bool = False
+) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings are
     judged on the input, may overlap, and never cross documents. Each document gives ``doc_id``,
-    ``n_bytes``, the maximal ``removed`` byte spans, and the ``kept`` bytes, which may start or end
-    inside a character. ``max_group`` is the number of pieces above which an anchor is split; it
-    does not change the result.
+    ``n_bytes``, the maximal ``removed`` byte spans, and the ``kept`` bytes. A span may start or end
+    inside a character; with ``whole_characters`` all of that goes, and ``kept`` is valid UTF-8.
+    ``max_group`` is the number of pieces above which an anchor is split; it changes no result.
 
     A null text is empty, and a text shorter than ``length`` stays whole. Of equal texts, that with
     the smallest id stays. Long texts are hashed in parts. Other columns are ignored, an empty table
@@ -94,7 +97,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_group: int = 2_000) -
     return (
         texts.join(suspects, "doc_id", "left")
         .join(_per_document(originals, "originals"), "doc_id", "left")
-        .mapInArrow(partial(_cut_repeats, length=length), _RESULT)
+        .mapInArrow(partial(_cut_repeats, length=length, widen=whole_characters), _RESULT)
     )
 
 
@@ -253,13 +256,15 @@ def _first_windows(batches, length: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": doc_ids, "start": starts + shift, "stop": stops + shift})
 
 
-def _cut_repeats(batches, length: int) -> Iterator[pa.RecordBatch]:
+def _cut_repeats(batches, length: int, widen: bool) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         texts = block["text"].to_pylist()
         removed = [
             merge_spans((start, stop + length - 1) for start, stop in _odd_ranges(*edges))
             for edges in zip(block["suspects"], block["originals"])
         ]
+        if widen:
+            removed = list(map(_widened, texts, removed))
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
@@ -270,6 +275,17 @@ def _cut_repeats(batches, length: int) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _widened(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of a UTF-8 text, grown to take whole the characters that they touch."""
+
+    def boundary(at: int, step: int) -> int:
+        while 0 < at < len(text) and text[at] in _CONTINUATION_BYTES:
+            at += step
+        return at
+
+    return merge_spans((boundary(start, -1), boundary(stop, 1)) for start, stop in spans)
+
+
 def _odd_ranges(*edge_lists: pa.ListScalar) -> list[list[int]]:
     """The maximal ranges that an odd number of the lists cover: with two nested, the difference."""
     given = [edges.values.to_numpy() for edges in edge_lists if edges.is_valid]

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quakehouse.llm.__main__ import main
 from quakehouse.llm.substring_dedup import remove_repeats
 from quakehouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, untidy
@@ -70,3 +71,15 @@ def test_crowded_anchors_are_split_without_loss(spark, length):
     texts = {at: "".join(random.choices("ab", k=random.randint(0, 90))) for at in range(60)}
     found = removal(documents(spark, texts), length=length, max_group=3)
     assert found == plain_removal(texts, length)
+
+
+def test_the_command_line_writes_texts_without_half_characters(spark, tmp_path):
+    # In UTF-8, é ends like © and begins like è.
+    passage = prose(1)
+    texts = {0: f"é{passage}é", 1: f"a©{passage}èz", 2: passage, 3: None}
+    assert plain_removal(texts, 100)[1][2] == b"a\xc2\xa8z"
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["repeats", "--dataset", str(tmp_path), "--output", f"{tmp_path}/out"], spark)
+    rows = by_id(spark.read.parquet(f"{tmp_path}/out"))
+    assert [rows[at].text for at in texts] == [texts[0], "az", "", ""]
+    assert rows[1].removed == [(1, rows[1].n_bytes - 1)]
