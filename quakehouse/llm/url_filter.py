@@ -37,8 +37,11 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def site_rules(spark: SparkSession, sites: Iterable[tuple[str, str]]) -> DataFrame:
-    """Rules from pairs of an action and a ``host/path``, which covers subdomains and subpaths."""
-    rows = [(site, f"||{site}", "address", action, SITE_PRIORITY) for action, site in sites]
+    """Rules from pairs of an action and a ``host/path``, which covers subdomains and subpaths.
+
+    The host's A-Z may be in either case. A site without a ``/`` covers every URL of its hosts.
+    """
+    rows = [(site, *_site_pattern(site), action, SITE_PRIORITY) for action, site in sites]
     return local_frame(spark, rows, RULES)
 
 
@@ -110,6 +113,13 @@ def rule_index(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     )
 
 
+def _site_pattern(site: str) -> tuple[str, str]:
+    """A site's pattern, and the target to match it against."""
+    host, slash, path = site.partition("/")
+    host = host.encode().lower().decode()
+    return (f"||{host}/{path}", "address") if slash else (f"||{host}|", "host")
+
+
 def _literal_tokens() -> Column:
     return F.regexp_extract_all(F.lower("pattern"), F.lit(_WHOLE_TOKEN), 0)
 

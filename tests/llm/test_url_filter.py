@@ -61,3 +61,17 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
         "||example.org/zz/": "zz",
         "ad*s": "",
     }
+
+
+def test_sites_in_capitals_or_without_a_path(spark):
+    rules = site_rules(spark, [("block", "example.org"), ("block", "Example.NET/Shop")])
+    cases = {
+        "http://example.org": "example.org",
+        "http://www.example.org/a?b": "example.org",
+        "http://example.organic.test/": None,
+        "http://example.org.test/": None,
+        "http://example.net/Shop/1": "Example.NET/Shop",
+        "http://example.net/shop/1": None,
+    }
+    found = filter_urls(local_frame(spark, enumerate(cases), PAGES), rules).orderBy("page_id")
+    assert [row.rule for row in found.collect()] == list(cases.values())
