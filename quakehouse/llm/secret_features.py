@@ -11,7 +11,10 @@ CONTEXT_CHARS = 48
 
 # The shapes of candidates: a key block, a web token, a long token with a digit or an inner capital,
 # a cloud access key, a password inside a URL, and whatever is assigned to a telling name.
-_KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]*+-----END [A-Z ]*PRIVATE KEY-----"
+# A key block may have header lines, and inside a JSON string its line ends are escaped.
+_KEY_LABEL = "[A-Z ]*PRIVATE KEY(?: BLOCK)?"
+_KEY_BODY = r"(?:[\w+/=\s\\:,.()]++|-(?!-))*+"
+_KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}-----{_KEY_BODY}-----END {_KEY_LABEL}-----"
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}(?!\w)"
 _ACCESS_KEY = r"AKIA[A-Z]{16}"
