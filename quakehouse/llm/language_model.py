@@ -1,33 +1,36 @@
 """Score documents with a probabilistic suffix tree that is learned from the corpus.
 
-The root distribution covers every word of the training texts, so it stays a table and is joined.
-The tree above it holds only grams with a minimum share of all tokens. That bounds its size whatever
-the corpus, so it is broadcast. Every count is exact and taken over all training documents.
+The vocabulary and the tree grow with the corpus, so they are tables. Only the words and grams with
+a minimum share of all tokens are broadcast, and all others are joined. Every count is exact and
+taken over all training documents.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.llm.batches import WHITE_SPACE, Words, offsets_of, text_blocks
 from quakehouse.llm.corpus import byte_texts
+from quakehouse.llm.grams import END_WORD, GramFilter, Stream, last_words
 from quakehouse.llm.suffix_tree import END, RARE, SuffixTree
+from quakehouse.llm.tree_tables import gram_gains, next_level, retained_states
+from quakehouse.operators.frames import local_frame
 from quakehouse.operators.joins import salted_join
-from quakehouse.operators.reuse import materialize, store
+from quakehouse.operators.reuse import Step, materialize, store
 
 PSEUDO_COUNT = 0.1
 
-_END_WORD = b""
 _COMBINED_BLOCKS = 8
 _PARTIAL_SCORES = (
-    "doc_id LONG, n_tokens LONG, frequent_score DOUBLE, gain DOUBLE, rare ARRAY<BINARY>"
+    "doc_id LONG, n_tokens LONG, frequent_score DOUBLE, gain DOUBLE, rare ARRAY<BINARY>, "
+    "grams ARRAY<BINARY>"
 )
 
 
@@ -35,10 +38,13 @@ _PARTIAL_SCORES = (
 class TreeSettings:
     """The shape of the tree.
 
-    Contexts have up to ``max_depth`` words. A gram is listed if it makes up ``min_share`` of the
-    tokens and was seen ``min_count`` times, so no level has more than ``1 / min_share`` grams. To
-    be tested as a context it must be ``context_factor`` times as frequent as that. ``penalty``
-    scales what the divergence test demands; 1 is the Bayesian information criterion.
+    Contexts have up to ``max_depth`` words. A gram is listed if it was seen ``min_count`` times,
+    however large the corpus. To be tested as a context it must be ``context_factor`` times as
+    frequent as that. ``penalty`` scales what the divergence test demands; 1 is the Bayesian
+    information criterion.
+
+    Grams that make up ``min_share`` of the tokens are broadcast instead of joined, so at most
+    ``1 / min_share`` of each level. That changes the plan, and no score.
     """
 
     max_depth: int = 3
@@ -50,7 +56,10 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` of all ``(word, count)``, and the tree over its ``frequent`` words.
+    """The ``vocabulary`` of all ``(word, count)``, and the suffix tree in two parts.
+
+    Its top is the ``tree`` over the ``frequent`` words. The ``tail`` has ``(gram, gain)`` for every
+    other gram that bears on a score; none is longer than ``max_words``.
 
     Tokens are the words between white space, with A-Z in lower case, and then one end token.
     """
@@ -60,6 +69,8 @@ class LanguageModel:
     n_types: int
     frequent: pa.Array
     tree: SuffixTree
+    tail: Step
+    max_words: int
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "LanguageModel":
@@ -69,25 +80,32 @@ class LanguageModel:
         and has probability 1. Null or repeated ids are treated as ``corpus.identified`` says.
         """
         texts = byte_texts(docs).select("text")
-        words = texts.mapInArrow(_count_words, "word BINARY, count LONG")
-        vocabulary = store(_totals(words, "word"), tokens=F.sum("count"))
-        n_tokens = vocabulary.totals["tokens"] or 0
-        min_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-
-        is_listed = (F.col("count") >= min_count) | (F.col("word") == F.lit(_END_WORD))
-        listed = vocabulary.rows.where(is_listed).toArrow().sort_by("word")
-        if not listed.num_rows:
-            listed = pa.table({"word": [_END_WORD], "count": [0]})
-        frequent, counts = listed["word"].combine_chunks(), listed["count"].to_numpy()
-        probabilities = (counts + PSEUDO_COUNT) / _root_mass(n_tokens, vocabulary.count)
-        tree = SuffixTree.root(counts, probabilities, n_tokens, settings.context_factor * min_count)
-
-        while len(tree.levels) <= settings.max_depth and tree.levels[-1].is_context.any():
-            grams = _frequent_grams(texts, frequent, tree, min_count)
-            if not grams.num_rows:
-                break
-            tree = tree.grown(grams["key"].to_numpy(), grams["count"].to_numpy(), settings.penalty)
-        return cls(vocabulary.rows, n_tokens, vocabulary.count, frequent, tree)
+        words = texts.mapInArrow(_count_words, "gram BINARY, count LONG")
+        vocabulary = store(_totals(words), tokens=F.sum("count"), **_sizes(0, settings))
+        n_tokens, n_types = vocabulary.totals["tokens"] or 0, vocabulary.count
+        mass = _root_mass(n_tokens, n_types)
+        root = vocabulary.rows.withColumns(
+            {
+                "share": F.col("count") / max(n_tokens, 1),
+                "probability": (F.col("count") + PSEUDO_COUNT) / mass,
+            }
+        )
+        grown = list(_levels(texts, root, vocabulary.totals, settings))
+        levels = [root, *[level.rows for level in grown]]
+
+        top_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
+        is_top = (F.col("count") >= top_count) | (F.col("gram") == F.lit(END_WORD))
+        if grown:
+            states = store(retained_states(levels, settings.penalty))
+            tail = store(gram_gains(levels, states.rows, ~is_top))
+        else:
+            states = store(local_frame(docs.sparkSession, [], "context BINARY, backoff DOUBLE"))
+            tail = store(local_frame(docs.sparkSession, [], "gram BINARY, gain DOUBLE"))
+        frequent, tree = _collect_tree([level.where(is_top) for level in levels], states.rows)
+        for step in (*grown, states):
+            step.discard()
+        counts = vocabulary.rows.withColumnRenamed("gram", "word")
+        return cls(counts, n_tokens, n_types, frequent, tree, tail, len(levels))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -97,7 +115,9 @@ class LanguageModel:
         empty text is one end token, and equal texts score alike. Other columns are ignored, an
         empty table gives no rows, and ids are treated as in ``fit``.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.frequent, self.tree))
+        in_tail = GramFilter.of(self.tail.rows, self.tail.count)
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast((self.frequent, self.tree, in_tail, self.max_words))
         scored = materialize(
             byte_texts(docs).mapInArrow(
                 lambda batches: _score_frequent(batches, *shared.value),
@@ -105,7 +125,8 @@ class LanguageModel:
             )
         )
         rare = scored.select("doc_id", F.explode("rare").alias("word"))
-        known = (
+        # Each join is stored, so that its shuffle files are gone before the next one starts.
+        known = materialize(
             salted_join(rare, self.vocabulary, ["word"], spread_by="doc_id")
             .groupBy("doc_id")
             .agg(
@@ -113,18 +134,25 @@ class LanguageModel:
                 F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_bonus"),
             )
         )
+        grams = scored.select("doc_id", F.explode("grams").alias("gram"))
+        gained = materialize(
+            salted_join(grams, self.tail.rows, ["gram"], spread_by="doc_id")
+            .groupBy("doc_id")
+            .agg(F.sum("gain").alias("tail_gain"))
+        )
         unknown_score = math.log10(PSEUDO_COUNT / _root_mass(self.n_tokens, self.n_types))
         base_score = F.col("frequent_score") + F.col("n_rare") * unknown_score + F.col("rare_bonus")
         return (
             scored.withColumn("n_rare", F.size("rare"))
             .join(known, "doc_id", "left")
-            .fillna(0, ["rare_known", "rare_bonus"])
+            .join(gained, "doc_id", "left")
+            .fillna(0, ["rare_known", "rare_bonus", "tail_gain"])
             .select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_tokens") - F.col("n_rare") + F.col("rare_known")).alias("n_known"),
                 base_score.alias("base_score"),
-                (base_score + F.col("gain")).alias("score"),
+                (base_score + F.col("gain") + F.col("tail_gain")).alias("score"),
             )
         )
 
@@ -134,59 +162,124 @@ def _root_mass(n_tokens: int, n_types: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_types + 1)
 
 
-def _totals(counts: DataFrame, key: str) -> DataFrame:
-    """Add up counts that each task has combined already."""
-    return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))
+def _is_context(depth: int, settings: TreeSettings) -> Column:
+    """Whether a gram of a level is tested. Alone, the end word stands for the start of a text."""
+    often = F.col("count") >= settings.context_factor * settings.min_count
+    return often & (last_words("gram", 1) != F.lit(END_WORD)) if depth else often
 
 
-def _count_words(batches) -> Iterator[pa.RecordBatch]:
-    def tally(block: pa.RecordBatch) -> pa.Table:
-        words = Words.of(block["text"], WHITE_SPACE).values
-        counted = pc.value_counts(pa.chunked_array([words, pa.repeat(_END_WORD, block.num_rows)]))
-        return pa.table(counted.flatten(), ["word", "count"])
-
-    tallies = map(tally, text_blocks(batches))
-    while combined := list(islice(tallies, _COMBINED_BLOCKS)):
-        by_word = pa.concat_tables(combined).group_by("word", use_threads=False)
-        summed = by_word.aggregate([("count", "sum")]).select(["word", "count_sum"])
-        yield from summed.rename_columns(["word", "count"]).to_batches()
-
-
-def _frequent_grams(
-    texts: DataFrame, frequent: pa.Array, tree: SuffixTree, min_count: int
-) -> pa.Table:
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, tree))
-
-    def count(batches):
-        words, grown = shared.value
-        keys = (
-            grown.candidate_keys(_symbols(Words.of(block["text"], WHITE_SPACE), words))
-            for block in text_blocks(batches)
-        )
-        while combined := list(islice(keys, _COMBINED_BLOCKS)):
-            counted = np.unique(np.concatenate(combined), return_counts=True)
-            yield from pa.table(counted, ["key", "count"]).to_batches(1 << 16)
-
-    totals = _totals(texts.mapInArrow(count, "key LONG, count LONG"), "key")
-    grams = store(totals.where(F.col("count") >= min_count))
-    table = grams.rows.toArrow().sort_by("key")
-    grams.discard()
-    shared.destroy()
-    return table
+def _totals(counts: DataFrame) -> DataFrame:
+    """Add up counts that each task has combined already."""
+    return counts.repartition("gram").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _symbols(words: Words, frequent: pa.Array) -> np.ndarray:
-    """All texts as one stream, with an end symbol in front and after each text."""
-    symbols = pc.index_in(words.values, frequent).fill_null(RARE).to_numpy()
-    return np.insert(symbols, words.bounds, END)
+def _counted(blocks: Iterator[pa.Array], together: int) -> Iterator[pa.RecordBatch]:
+    while combined := list(islice(blocks, together)):
+        counted = pc.value_counts(pa.chunked_array(combined))
+        yield from pa.table(counted.flatten(), ["gram", "count"]).to_batches(1 << 16)
 
 
-def _score_frequent(batches, frequent: pa.Array, tree: SuffixTree) -> Iterator[pa.RecordBatch]:
-    """Score all but the root probabilities of rare words, and list those words."""
+def _count_words(batches) -> Iterator[pa.RecordBatch]:
+    def tokens(block: pa.RecordBatch) -> pa.Array:
+        words = Words.of(block["text"], WHITE_SPACE).values
+        return pa.concat_arrays([words, pa.repeat(END_WORD, block.num_rows)])
+
+    return _counted(map(tokens, text_blocks(batches)), _COMBINED_BLOCKS)
+
+
+def _sizes(depth: int, settings: TreeSettings) -> dict[str, Column]:
+    return {
+        "n_listed": F.count_if(F.col("count") >= settings.min_count),
+        "n_contexts": F.count_if(_is_context(depth, settings)),
+    }
+
+
+def _levels(
+    texts: DataFrame, below: DataFrame, sizes: dict, settings: TreeSettings
+) -> Iterator[Step]:
+    """The levels above the root, as far as there are contexts with grams."""
+    for depth in range(1, settings.max_depth + 1):
+        if not sizes["n_contexts"]:
+            return
+        contexts = below.where(_is_context(depth - 1, settings))
+        listed = below.where(F.col("count") >= settings.min_count)
+        in_contexts = GramFilter.of(contexts, sizes["n_contexts"])
+        in_listed = GramFilter.of(listed, sizes["n_listed"])
+        counts = _count_grams(texts, in_contexts, in_listed, depth, settings.min_count)
+        if not counts.count:
+            counts.discard()
+            return
+        level = next_level(counts.rows, contexts, listed, depth, **_sizes(depth, settings))
+        counts.discard()
+        yield level
+        below, sizes = level.rows, level.totals
+
+
+def _count_grams(
+    texts: DataFrame, contexts: GramFilter, suffixes: GramFilter, depth: int, min_count: int
+) -> Step:
+    """No gram is more frequent than its suffix, so only those with a listed one are counted."""
+    shared = texts.sparkSession.sparkContext.broadcast((contexts, suffixes))
+
+    def grams(block: pa.RecordBatch) -> pa.Array:
+        stream = Stream.of_texts(Words.of(block["text"], WHITE_SPACE))
+        hashes = stream.hashes(depth)
+        is_context, is_suffix = (known.passes(hashes) for known in shared.value)
+        return stream.grams(np.flatnonzero(is_context[:-1] & is_suffix[1:]), depth + 1)
+
+    # Most grams of a block are distinct, so combining blocks would cost memory and save little.
+    counts = texts.mapInArrow(
+        lambda batches: _counted(map(grams, text_blocks(batches)), 1), "gram BINARY, count LONG"
+    )
+    listed = store(_totals(counts).where(F.col("count") >= min_count))
+    shared.destroy()
+    return listed
+
+
+def _collect_tree(top: Sequence[DataFrame], states: DataFrame) -> tuple[pa.Array, SuffixTree]:
+    """The words of the top of each level, and that top in arrays."""
+
+    def collect(level: DataFrame) -> pa.Table:
+        backoffs = states.withColumnRenamed("context", "gram")
+        rows = level.select("gram", "probability").join(backoffs, "gram", "left")
+        return rows.toArrow().sort_by("gram")
+
+    below = collect(top[0])
+    if not below.num_rows:
+        return pa.array([END_WORD]), SuffixTree.root(np.ones(1))
+    frequent = below["gram"].combine_chunks()
+    tree = SuffixTree.root(below["probability"].to_numpy())
+    for length, level in enumerate(map(collect, top[1:]), start=2):
+        words = pc.split_pattern(level["gram"].combine_chunks(), b" ").flatten()
+        grams = pc.index_in(words, frequent).to_numpy().reshape(-1, length)
+        tree = tree.grown(grams, level["probability"].to_numpy(), below["backoff"].to_numpy())
+        if not level.num_rows:
+            break
+        below = level
+    return frequent, tree
+
+
+def _tail_grams(stream: Stream, n_tokens: np.ndarray, in_tail: GramFilter, max_words: int):
+    """For each text of a stream, the list of its grams that may be in the tail."""
+    lengths = range(1, max_words + 1)
+    starts = {length: np.flatnonzero(in_tail.passes(stream.hashes(length))) for length in lengths}
+    grams = pa.concat_arrays([stream.grams(at, length) for length, at in starts.items()])
+    lasts = np.concatenate([at + length - 1 for length, at in starts.items()])
+    order = np.argsort(lasts, kind="stable")
+    order = order[lasts[order] > 0]
+    bounds = np.searchsorted(lasts[order], offsets_of(n_tokens) + 1).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, grams.take(order))
+
+
+def _score_frequent(
+    batches, frequent: pa.Array, tree: SuffixTree, in_tail: GramFilter, max_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Score by the top of the tree, and list the rare words and grams that must be joined."""
     root_scores = np.append(np.log10(tree.levels[0].probabilities), 0.0)
     for block in text_blocks(batches):
         words = Words.of(block["text"], WHITE_SPACE)
-        symbols = _symbols(words, frequent)
+        stream = Stream.of_texts(words)
+        symbols = pc.index_in(stream.words, frequent).fill_null(RARE).to_numpy()[stream.codes]
         n_tokens = np.diff(words.bounds) + 1
         firsts = offsets_of(n_tokens)[:-1] + 1
         is_rare = symbols[symbols != END] == RARE
@@ -198,5 +291,6 @@ def _score_frequent(batches, frequent: pa.Array, tree: SuffixTree) -> Iterator[p
                 "frequent_score": np.add.reduceat(root_scores[symbols], firsts),
                 "gain": np.add.reduceat(tree.gains(symbols), firsts),
                 "rare": pa.ListArray.from_arrays(rare_bounds, words.values.filter(is_rare)),
+                "grams": _tail_grams(stream, n_tokens, in_tail, max_words),
             }
         )

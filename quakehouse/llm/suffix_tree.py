@@ -1,11 +1,11 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in arrays.
+"""The top of a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), in arrays.
 
 A *gram* is a run of symbols. Level 0 holds the single symbols, and level ``d`` the grams made of a
 context from level ``d - 1`` and one more symbol. A context's parent is the context without its
 oldest symbol. Symbol 0 ends a text, and so is also the context in which the next text begins.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -14,20 +14,14 @@ import pandas as pd
 END = 0
 RARE = -1
 
-_DISCOUNT = 0.75
-
 
 @dataclass(frozen=True)
 class Level:
     """The frequent grams of one length, and the distributions of the contexts that they extend."""
 
-    # By gram: its key, its count, its suffix in the level before, whether it may be a context, the
-    # share of its context's occurrences that it makes up, and the smoothed form of that share.
+    # By gram: its key, its suffix in the level before, and its probability in its context.
     keys: np.ndarray
-    counts: np.ndarray
     suffixes: np.ndarray
-    is_context: np.ndarray
-    shares: np.ndarray
     probabilities: np.ndarray
     # By context: whether it is a state of the tree, and the weight that it gives to its parent's
     # distribution for all symbols without a gram.
@@ -42,79 +36,38 @@ class Level:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The levels grown so far. A gram may be a context if it was seen ``min_context`` times."""
+    """The most frequent grams of each length, which include their own contexts and suffixes."""
 
     levels: tuple[Level, ...]
-    min_context: int
 
     @classmethod
-    def root(cls, counts, probabilities, total: int, min_context: int) -> "SuffixTree":
-        """The tree of the empty context alone, from the frequent symbols among ``total`` tokens."""
+    def root(cls, probabilities: np.ndarray) -> "SuffixTree":
+        """The tree of the empty context alone, from the probabilities of the frequent symbols."""
         level = Level(
-            keys=np.arange(len(counts)),
-            counts=counts,
-            suffixes=np.zeros(len(counts), np.int64),
-            is_context=counts >= min_context,
-            shares=counts / max(total, 1),
+            keys=np.arange(len(probabilities)),
+            suffixes=np.zeros(len(probabilities), np.int64),
             probabilities=probabilities,
             retained=np.ones(1, bool),
             backoffs=np.ones(1),
         )
-        return cls((level,), min_context)
+        return cls((level,))
 
     @property
     def n_states(self) -> int:
         """How many contexts are retained, the empty one included."""
         return sum(int(level.retained.sum()) for level in self.levels)
 
-    def candidate_keys(self, symbols: np.ndarray) -> np.ndarray:
-        """The key of each gram in a stream that could be frequent enough for the next level."""
-        grams = symbols
-        for depth in range(1, len(self.levels)):
-            grams = self._longer_grams(depth, grams, symbols)
-        return self._extensions(len(self.levels), grams, symbols)[1]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, penalty: float) -> "SuffixTree":
-        """Add the next level from its frequent grams, and test each of their contexts.
+    def grown(
+        self, grams: np.ndarray, probabilities: np.ndarray, backoffs: np.ndarray
+    ) -> "SuffixTree":
+        """Add the next level, whose ``grams`` are rows of symbols.
 
-        A context is retained if its likelihood-ratio statistic, which is twice its count times the
-        Kullback-Leibler divergence from its parent, exceeds ``penalty`` times the logarithm of that
-        count for each of its grams. The suffixes of a retained context are retained with it.
+        ``backoffs`` has a weight for each gram of the last level, or NaN if that is no state.
         """
-        below = self.levels[-1]
-        contexts, symbols = np.divmod(keys, len(self.levels[0].keys))
-        suffixes = below.index.get_indexer(self._key(below.suffixes[contexts], symbols))
-        shares = counts / below.counts[contexts]
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(below.keys))
-
-        def left_over(values: np.ndarray) -> np.ndarray:
-            return np.maximum(1 - per_context(values), np.finfo(float).eps)
-
-        rest, parent_rest = left_over(shares), left_over(below.shares[suffixes])
-        divergence = per_context(shares * np.log(shares / below.shares[suffixes]))
-        divergence = divergence + rest * np.log(rest / parent_rest)
-        cost = per_context(np.ones(len(keys))) * np.log(np.maximum(below.counts, 2))
-        retained = 2 * below.counts * divergence > penalty * cost
-
-        probabilities = (counts - _DISCOUNT) / below.counts[contexts]
-        level = Level(
-            keys=keys,
-            counts=counts,
-            suffixes=suffixes,
-            is_context=(counts >= self.min_context) & (symbols != END),
-            shares=shares,
-            probabilities=probabilities,
-            retained=retained,
-            backoffs=left_over(probabilities) / left_over(below.probabilities[suffixes]),
-        )
-        levels = [level]
-        for shorter in reversed(self.levels):
-            retained = shorter.retained.copy()
-            retained[shorter.suffixes[levels[0].retained]] = True
-            levels.insert(0, replace(shorter, retained=retained))
-        return SuffixTree(tuple(levels), self.min_context)
+        keys = self._key(self._positions(grams[:, :-1]), grams[:, -1])
+        suffixes = self._positions(grams[:, 1:])
+        level = Level(keys, suffixes, probabilities, ~np.isnan(backoffs), backoffs)
+        return SuffixTree((*self.levels, level))
 
     def gains(self, symbols: np.ndarray) -> np.ndarray:
         """Each symbol's log10 probability in its longest suffix state, less that at the root."""
@@ -133,15 +86,16 @@ class SuffixTree:
     def _key(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         return contexts.astype(np.int64) * len(self.levels[0].keys) + symbols
 
-    def _extensions(self, depth: int, grams: np.ndarray, symbols: np.ndarray) -> tuple:
-        """Where a gram of ``depth`` can end, given the ``grams`` one shorter, and its keys."""
-        frequent = grams >= 0
-        is_context = self.levels[depth - 1].is_context[grams[:-1]]
-        at = np.flatnonzero(frequent[:-1] & frequent[1:] & is_context) + 1
-        return at, self._key(grams[at - 1], symbols[at])
+    def _positions(self, grams: np.ndarray) -> np.ndarray:
+        """Where rows of symbols are in the level of their length."""
+        found = grams[:, 0]
+        for depth in range(1, grams.shape[1]):
+            found = self.levels[depth].index.get_indexer(self._key(found, grams[:, depth]))
+        return found
 
     def _longer_grams(self, depth: int, grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        at, keys = self._extensions(depth, grams, symbols)
+        at = np.flatnonzero((grams[:-1] >= 0) & (grams[1:] >= 0)) + 1
+        keys = self._key(grams[at - 1], symbols[at])
         longer = np.full(len(grams), RARE)
         longer[at] = self.levels[depth].index.get_indexer(keys)
         return longer

@@ -1,6 +1,7 @@
 """The suffix tree's distributions, its choice of contexts, and scores of held-out texts."""
 
 import math
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -69,3 +70,53 @@ def test_odd_long_and_repeated_rows(spark, many_partitions):
         assert rows[doc_id].n_tokens == rows[doc_id].n_known == len(own)
         assert rows[doc_id].base_score == pytest.approx(sum(map(scores.get, own)))
         assert -math.inf < rows[doc_id].score < 0
+
+
+def plain_gains(texts: list[str], scored: list[str]) -> list[float]:
+    """What the whole tree with the default settings adds to each text's base score."""
+
+    def tokens(text: str) -> list[list[tuple]]:
+        words = ("", *text.split(), "")
+        ends = range(1, len(words))
+        return [[words[at - depth : at + 1] for depth in range(min(at, 3) + 1)] for at in ends]
+
+    counts = Counter(gram for text in texts for grams in tokens(text) for gram in grams)
+    singles = [count for gram, count in counts.items() if len(gram) == 1]
+    counts[()], mass = sum(singles), sum(singles) + 0.1 * (len(singles) + 1)
+    listed, states = defaultdict(list), set()
+    for gram, count in counts.items():
+        if len(gram) > 1 and count >= 5 and counts[gram[:-1]] >= 50:
+            listed[gram[:-1]].append(gram)
+    for context, grams in listed.items():
+        own, parent = ([counts[gram[cut:]] for gram in grams] for cut in (0, 1))
+        seen, parent_seen = counts[context], counts[context[1:]]
+        pairs = zip([*own, seen - sum(own)], [*parent, parent_seen - sum(parent)])
+        evidence = 2 * sum(a * math.log(a / seen * parent_seen / b) for a, b in pairs if a)
+        if evidence > len(grams) * math.log(seen):
+            states.update(context[cut:] for cut in range(len(context)))
+
+    def probability(gram: tuple) -> float:
+        context = gram[:-1]
+        if context not in states:
+            return probability(gram[1:]) if context else (counts[gram] + 0.1) / mass
+        if gram in listed[context]:
+            return (counts[gram] - 0.75) / counts[context]
+        own, parent = (sum(probability(g[cut:]) for g in listed[context]) for cut in (0, 1))
+        return (1 - own) / (1 - parent) * probability(gram[1:])
+
+    return [
+        sum(math.log10(probability(grams[-1]) / probability(grams[0])) for grams in tokens(text))
+        for text in scored
+    ]
+
+
+@pytest.mark.parametrize("min_share", [1e-6, 0.02, 1.0])
+def test_scores_use_the_whole_tree_however_little_is_broadcast(spark, many_partitions, min_share):
+    texts = [patterned(seed) + " seldom seen closing words" * (seed < 60) for seed in range(100)]
+    texts += [""] * 6
+    scored = [*texts[55:65], "", "seldom seen closing words", "seldom unseen salt and butter and"]
+    model = LanguageModel.fit(documents(spark, texts), TreeSettings(min_share=min_share))
+    rows = by_id(model.score(documents(spark, scored)))
+    gains = [rows[at].score - rows[at].base_score for at in range(len(scored))]
+    assert gains == pytest.approx(plain_gains(texts, scored), abs=1e-8)
+    assert all(len(level.keys) <= 1 / min_share for level in model.tree.levels)
