@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 
 from quakehouse.llm.corpus import identified, whole_row
 from quakehouse.operators.joins import lookup
-from quakehouse.operators.reuse import computed_once, materialize, store
+from quakehouse.operators.reuse import Step, computed_once, materialize, store
 
 _SPACE = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
+# Near copies are told by how their lines open, since scattered edits change most long lines.
+_OPENING_WORDS = 5
+
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line goes if it is in more than ``max_line_documents`` of a host's distinct documents and also
-    in more than ``max_line_share`` of them. A document needs ``min_words``, before and after that.
-    At most ``max_repeat_percent`` of its words may lie in windows of ``window_words`` that it has
-    twice, and at most ``max_removed_percent`` of them may go with the lines.
+    in more than ``max_line_share`` of them. Above ``line_ceiling`` documents the share no longer
+    matters, unless the line is the content of a group of near copies.
+
+    A document needs ``min_words``, before and after that. At most ``max_repeat_percent`` of its
+    words may lie in windows of ``window_words`` that it has twice, and at most
+    ``max_removed_percent`` of them may go with the lines.
     """
 
     max_line_documents: int = 5
@@ -34,6 +40,7 @@ class QualityLimits:
     window_words: int = 5
     max_repeat_percent: int = 20
     max_removed_percent: int = 70
+    line_ceiling: int = 10
 
 
 def judge_documents(
@@ -67,9 +74,7 @@ def judge_documents(
     n_words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
-    depleted = (n_words - removed < limits.min_words) | (
-        100 * removed > limits.max_removed_percent * n_words
-    )
+    depleted = _is_depleted(n_words, removed, limits)
     return judged.select(
         "doc_id",
         "n_words",
@@ -109,36 +114,34 @@ def text_measures(texts: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _is_depleted(words: Column, removed: Column, limits: QualityLimits) -> Column:
+    too_few = words - removed < limits.min_words
+    return too_few | (100 * removed > limits.max_removed_percent * words)
+
+
 def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     """For documents that lose lines: their positions ``removed_lines``, and ``removed_words``."""
+
+    def summary(words: Column) -> Column:
+        opening = F.slice(words, 1, _OPENING_WORDS)
+        return F.struct(
+            F.xxhash64(F.lower(F.concat_ws(" ", words))).alias("line"),
+            F.xxhash64(F.lower(F.concat_ws(" ", opening))).alias("opening"),
+            F.size(words).alias("words"),
+        )
+
     line_words = F.transform(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n"), _words)
-    summaries = F.transform(
-        line_words,
-        lambda words: F.struct(
-            F.xxhash64(F.lower(F.concat_ws(" ", words))).alias("line"), F.size(words).alias("words")
-        ),
-    )
-    hashed = store(texts.select("doc_id", "host", summaries.alias("lines")))
-    worded = F.filter("lines", lambda line: line["words"] > 0)["line"]
+    summaries = F.transform(line_words, summary).alias("lines")
+    hashed = store(texts.select("doc_id", "host", summaries))
+    worded = F.filter("lines", lambda line: line["words"] > 0)
     line_set = F.sort_array(F.array_distinct(worded)).alias("lines")
-    distinct = store(hashed.rows.select("host", line_set).distinct())
-
-    host_sizes = distinct.rows.groupBy("host").agg(F.count("*").alias("host_documents"))
-    recurring = (
-        distinct.rows.select("host", F.explode("lines").alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
-    )
-    frequent = materialize(
-        lookup(recurring, host_sizes, ["host"], spread_by="line")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
-        .select("host", "line", "documents")
-    )
+    distinct = store(hashed.rows.groupBy("host", line_set).agg(F.min("doc_id").alias("doc_id")))
+    frequent = materialize(_frequent_lines(distinct.rows, limits))
     distinct.discard()
-    lines = hashed.rows.select("doc_id", "host", F.posexplode("lines")).select("*", "col.*")
+    lines = hashed.rows.select("doc_id", "host", F.posexplode("lines"))
+    lines = lines.select("doc_id", "host", "pos", "col.line", "col.words")
     removed = materialize(
-        lookup(lines.drop("col").where("words > 0"), frequent, ["host", "line"], spread_by="doc_id")
+        lookup(lines.where("words > 0"), frequent, ["host", "line"], spread_by="doc_id")
         .where(F.col("documents").isNotNull())
         .groupBy("doc_id")
         .agg(
@@ -150,6 +153,63 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     return removed
 
 
+def _frequent_lines(distinct: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each ``host`` and ``line`` that is boilerplate, with its number of ``documents``."""
+    host_sizes = distinct.groupBy("host").agg(F.count("*").alias("host_documents"))
+    above_share = F.col("documents") > limits.max_line_share * F.col("host_documents")
+    suspects = store(
+        lookup(_recurring(distinct, "line", limits), host_sizes, ["host"], spread_by="line")
+        .where(above_share | (F.col("documents") > limits.line_ceiling))
+        .select("host", "line", "documents", above_share.alias("above_share")),
+        below_share=F.count_if(~F.col("above_share")),
+    )
+    frequent = suspects.rows.where("above_share").drop("above_share")
+    if not suspects.totals["below_share"]:
+        return frequent
+    return frequent.unionByName(_lines_above_ceiling(distinct, suspects, limits))
+
+
+def _recurring(distinct: DataFrame, key: str, limits: QualityLimits) -> DataFrame:
+    """Each host's lines or openings that are in more ``documents`` than the count limit."""
+    return (
+        distinct.select("host", F.explode(F.array_distinct(F.col("lines")[key])).alias(key))
+        .groupBy("host", key)
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > limits.max_line_documents)
+    )
+
+
+def _lines_above_ceiling(distinct: DataFrame, suspects: Step, limits: QualityLimits) -> DataFrame:
+    """The suspects that are below the share, but for the content of groups of near copies.
+
+    A line is such content if most of its documents would be depleted without their recurring lines,
+    and those that are mostly their own text do not reach above the ceiling. Lines above the share
+    go anyway, so they are left out here, lest a host's frame make all its pages look alike.
+    """
+    openings = store(_recurring(distinct, "opening", limits))
+    lines = distinct.select("doc_id", "host", F.inline("lines"))
+    marks = suspects.rows.drop("documents")
+    lines = lookup(lines, marks, ["host", "line"], "doc_id", at_most=suspects.count)
+    lines = lines.where(~F.col("above_share").eqNullSafe(True))
+    lines = lookup(lines, openings.rows, ["host", "opening"], "doc_id", at_most=openings.count)
+
+    words, shared = F.col("words"), F.col("shared")
+    by_document = lines.groupBy("doc_id", "host").agg(
+        F.sum(words).alias("words"),
+        F.sum(F.when(F.col("documents").isNotNull(), words).otherwise(0)).alias("shared"),
+        F.collect_list(F.when(~F.col("above_share"), F.col("line"))).alias("suspects"),
+    )
+    in_originals = F.count_if(2 * shared <= words) > limits.line_ceiling
+    dispensable = 2 * F.count_if(_is_depleted(words, shared, limits)) <= F.count("*")
+    return (
+        by_document.withColumn("line", F.explode("suspects"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("documents"), (in_originals | dispensable).alias("goes"))
+        .where("goes")
+        .drop("goes")
+    )
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 

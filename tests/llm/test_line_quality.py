@@ -78,3 +78,30 @@ def test_cleaned_texts_match_brute_force(spark, many_partitions):
     rows = by_id(judge_documents(documents(spark, texts, hosts), limits=limits))
     assert 0 < len(frequent) < len(counts)
     assert [rows[at].cleaned_text for at in range(len(texts))] == expected
+
+
+def test_a_rare_footer_of_a_hot_host_goes_and_near_copies_stay(spark, many_partitions):
+    def edited(seed: int) -> str:
+        random = Random(seed)
+        lines = [line.split() for line in prose(9_002, 400, line_words=50).split("\n")]
+        for line in random.sample(lines, 5):
+            line[random.randrange(50)] = prose(seed, 1)
+        return "\n".join(map(" ".join, lines))
+
+    signed = [prose(at) for at in range(11)]
+    signed += [prose(9_000)] * 30 + [f"{prose(9_001)}\n{prose(100 + at, 3)}" for at in range(20)]
+    others = [edited(at) for at in range(45)]
+    others += [f"{prose(200 + at)}\nOnly ten pages say this" for at in range(10)]
+    others += [prose(1_000 + at, 12) for at in range(5_000)]
+    texts = [f"{text}\nAll rights reserved." for text in signed] + others
+    rows = by_id(judge_documents(documents(spark, texts)))
+    assert [rows[at].cleaned_text for at in range(len(texts))] == signed + others
+    assert all(row.kept for row in rows.values())
+
+
+def test_a_rare_footer_goes_from_short_pages_in_a_large_frame(spark):
+    frame, footer = prose(9_000, 200), prose(9_001, 30, line_words=30)
+    bodies = [prose(at, 20) for at in range(1_500)]
+    texts = [f"{frame}\n{body}" + f"\n{footer}" * (at < 12) for at, body in enumerate(bodies)]
+    rows = by_id(judge_documents(documents(spark, texts)))
+    assert [rows[at].cleaned_text for at in range(len(texts))] == bodies
