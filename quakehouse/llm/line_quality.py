@@ -53,7 +53,7 @@ def judge_documents(
     and the input row as the struct ``document``, so that no extra column can clash.
 
     Lines are compared in lower case, with white space collapsed and every number alike; blank ones
-    stay. A line counts once per document, and a host's documents with the same lines count as one,
+    stay. A line counts once per document, and a host's documents with the same text count as one,
     so that a text is not rejected for having many copies. Each copy still gets its own row.
 
     Null hosts are one host. Null and empty texts have no words and are rejected, and long texts are
@@ -132,10 +132,11 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
 
     line_words = F.transform(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n"), _words)
     summaries = F.transform(line_words, summary).alias("lines")
-    hashed = store(texts.select("doc_id", "host", summaries))
+    hashed = store(texts.select("doc_id", "host", F.xxhash64("text").alias("digest"), summaries))
     worded = F.filter("lines", lambda line: line["words"] > 0)
     line_set = F.sort_array(F.array_distinct(worded)).alias("lines")
-    distinct = store(hashed.rows.groupBy("host", line_set).agg(F.min("doc_id").alias("doc_id")))
+    copies = hashed.rows.groupBy("host", "digest", line_set)
+    distinct = store(copies.agg(F.min("doc_id").alias("doc_id")))
     frequent = materialize(_frequent_lines(distinct.rows, limits))
     distinct.discard()
     lines = hashed.rows.select("doc_id", "host", F.posexplode("lines"))

@@ -63,10 +63,10 @@ def test_cleaned_texts_match_brute_force(spark, many_partitions):
     def normal(line: str) -> bytes:
         return b" ".join(re.sub("[0-9]+", "0", line).lower().encode().split())
 
-    distinct = {
-        (host, frozenset(map(normal, (text or "").split("\n"))) - {b""})
-        for host, text in zip(hosts, texts)
-    }
+    distinct = [
+        (host, frozenset(map(normal, text.split("\n"))) - {b""})
+        for host, text in {(host, text or "") for host, text in zip(hosts, texts)}
+    ]
     sizes = Counter(host for host, _ in distinct)
     counts = Counter((host, line) for host, lines in distinct for line in lines)
     frequent = {key for key, count in counts.items() if count > max(5, 0.25 * sizes[key[0]])}
@@ -105,3 +105,9 @@ def test_a_rare_footer_goes_from_short_pages_in_a_large_frame(spark):
     texts = [f"{frame}\n{body}" + f"\n{footer}" * (at < 12) for at, body in enumerate(bodies)]
     rows = by_id(judge_documents(documents(spark, texts)))
     assert [rows[at].cleaned_text for at in range(len(texts))] == bodies
+
+
+def test_template_pages_that_differ_only_in_numbers_count_each(spark):
+    texts = [f"Item {at} costs {7 * at} euros\n{prose(0)}" for at in range(8)]
+    rows = judge_documents(documents(spark, texts)).collect()
+    assert [(row.kept, row.cleaned_text) for row in rows] == [(False, "")] * 8
