@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_WORDS = 256
 _MIN_EVIDENCE = 10.0
 _TOLERANCE = 1e-4
+_STEP_TOLERANCE = 1e-10
 
 # Prior standard deviations: of a word's weight per squared log odds, and of every other weight.
 _WORD_SPREAD, _FREE_SPREAD = 0.2, 10.0
@@ -25,14 +25,16 @@ class Presence:
     n_texts: int
     n_words: int
 
-    def columns(self, chosen: np.ndarray) -> np.ndarray:
-        """A dense matrix of all texts by some words."""
+    def only(self, chosen: np.ndarray) -> "Presence":
+        """The pairs of some words, which are numbered anew in the order given."""
         column_of = np.full(self.n_words, -1)
         column_of[chosen] = np.arange(len(chosen))
         columns = column_of[self.words]
-        matrix = np.zeros((self.n_texts, len(chosen)))
-        matrix[self.texts[columns >= 0], columns[columns >= 0]] = 1
-        return matrix
+        return Presence(self.texts[columns >= 0], columns[columns >= 0], self.n_texts, len(chosen))
+
+    def has_any(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each text has one of some words."""
+        return np.bincount(self.only(chosen).texts, minlength=self.n_texts) > 0
 
     def word_counts(self, among: np.ndarray) -> np.ndarray:
         """In how many of the flagged texts each word occurs."""
@@ -53,12 +55,13 @@ class Link:
         words, log_odds = _telling_words(present, among & (labels == 1), among & (labels == 0))
         # As in Wang and Manning (2012), the more one-sided a word is, the less it is held back.
         spreads = np.append(_WORD_SPREAD * log_odds**2, [_FREE_SPREAD] * (earlier.shape[1] + 1))
-        inputs = _inputs(present, words, earlier)[among]
-        return cls(words, _logistic_weights(inputs, labels[among], spreads**-2.0))
+        inputs = _inputs(present, words, earlier).with_blank_row(among)
+        # A category without examples gets a low constant: the blank row is a negative one.
+        return cls(words, _logistic_weights(inputs, np.append(labels[among], 0.0), spreads**-2.0))
 
     def predict(self, present: Presence, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability."""
-        return _sigmoid(_inputs(present, self.words, earlier) @ self.weights)
+        return _sigmoid(_inputs(present, self.words, earlier).times(self.weights))
 
 
 def fit_chain(
@@ -83,8 +86,33 @@ def predict_chain(links: list[Link], present: Presence) -> np.ndarray:
     return probabilities
 
 
-def _inputs(present: Presence, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    return np.column_stack((present.columns(words), earlier, np.ones(present.n_texts)))
+@dataclass(frozen=True)
+class _Inputs:
+    """A matrix with a row per text: sparse columns of words, then dense ones, the constant last."""
+
+    sparse: Presence
+    dense: np.ndarray
+
+    def with_blank_row(self, among: np.ndarray) -> "_Inputs":
+        """The flagged rows, and one more that has nothing but the constant."""
+        dense = np.vstack((self.dense[among], np.eye(self.dense.shape[1])[-1]))
+        pairs = among[self.sparse.texts]
+        texts, words = (np.cumsum(among) - 1)[self.sparse.texts[pairs]], self.sparse.words[pairs]
+        return _Inputs(Presence(texts, words, len(dense), self.sparse.n_words), dense)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum."""
+        by_words = np.bincount(self.sparse.texts, weights[self.sparse.words], len(self.dense))
+        return by_words + self.dense @ weights[self.sparse.n_words :]
+
+    def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        """Each column's weighted sum of its values to a power."""
+        of_words = np.bincount(self.sparse.words, weights[self.sparse.texts], self.sparse.n_words)
+        return np.append(of_words, weights @ self.dense**power)
+
+
+def _inputs(present: Presence, words: np.ndarray, earlier: np.ndarray) -> _Inputs:
+    return _Inputs(present.only(words), np.column_stack((earlier, np.ones(present.n_texts))))
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -92,7 +120,7 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def _telling_words(present: Presence, positive: np.ndarray, negative: np.ndarray) -> tuple:
-    """The words most clearly typical of positive texts by likelihood ratio, and their log odds."""
+    """All words clearly typical of positive texts by likelihood ratio, and their log odds."""
     n_positive, n_negative = positive.sum(), negative.sum()
     hits, misses = present.word_counts(positive), present.word_counts(negative)
     words = np.flatnonzero((hits > 1) & (hits * n_negative > misses * n_positive))
@@ -104,34 +132,43 @@ def _telling_words(present: Presence, positive: np.ndarray, negative: np.ndarray
 
     apart = likelihood(hits, misses) + likelihood(n_positive - hits, n_negative - misses)
     evidence = 2 * (apart - likelihood(n_positive, n_negative))
-    best = np.argsort(-evidence, kind="stable")[:_MAX_WORDS]
-    best = best[evidence[best] >= _MIN_EVIDENCE]
+    best = np.flatnonzero(evidence >= _MIN_EVIDENCE)
     # Smoothed by one more text, shared between the classes in their proportion.
     share = n_positive / max(n_positive + n_negative, 1)
     odds = (hits[best] + share) * n_negative / ((misses[best] + 1 - share) * n_positive)
     return words[best], np.log(odds)
 
 
-def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps. The last input is the constant.
-
-    A category without examples gets a low constant: one made-up negative row is always added.
-    """
-    inputs = np.vstack((inputs, np.eye(inputs.shape[1])[-1]))
-    labels = np.append(labels, 0.0)
+def _logistic_weights(inputs: _Inputs, labels: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        scores = inputs @ weights
+        scores = inputs.times(weights)
         return np.logaddexp(0, scores).sum() - labels @ scores + shrinkage @ weights**2 / 2
 
-    weights = np.zeros(inputs.shape[1])
+    weights = np.zeros(len(shrinkage))
     previous, current = np.inf, loss(weights)
     while previous - current > _TOLERANCE * current:
-        predicted = _sigmoid(inputs @ weights)
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        gradient = inputs.T @ (predicted - labels) + shrinkage * weights
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(shrinkage), gradient)
+        predicted = _sigmoid(inputs.times(weights))
+        gradient = inputs.column_sums(predicted - labels) + shrinkage * weights
+        step = _newton_step(inputs, predicted * (1 - predicted), shrinkage, gradient)
         while (reached := loss(weights - step)) > current:
             step /= 2
         weights, previous, current = weights - step, current, reached
     return weights
+
+
+def _newton_step(
+    inputs: _Inputs, variances: np.ndarray, shrinkage: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    """Solve by preconditioned conjugate gradients, which need no matrix of words by words."""
+    diagonal = inputs.column_sums(variances, power=2) + shrinkage
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal
+    first = error = residual @ direction
+    while error > _STEP_TOLERANCE * first:
+        curved = inputs.column_sums(variances * inputs.times(direction)) + shrinkage * direction
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return step

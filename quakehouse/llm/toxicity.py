@@ -1,6 +1,6 @@
 """Rate documents for toxicity, category by category, with a classifier chain.
 
-The chain is fitted on a bounded sample of labelled documents. It keeps only a few hundred words,
+The chain is fitted on a bounded sample of labelled documents. It keeps only the telling words,
 so scoring is one pass over the corpus without a shuffle.
 """
 
@@ -69,7 +69,7 @@ class ToxicityChain:
         present, words = _word_presence(sample)
         given = np.column_stack([sample[f"label_{at}"].to_numpy() for at in range(len(labelled))])
         derived = [
-            given[:, -1] * present.columns(_positions(cue_words, words)).any(axis=1)
+            given[:, -1] * present.has_any(_positions(cue_words, words))
             for cue_words in cues.values()
         ]
         targets = np.column_stack([*derived, given])

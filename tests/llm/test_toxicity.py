@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from quakehouse.llm.classifier_chain import Presence, fit_chain
+from quakehouse.llm.classifier_chain import Presence, fit_chain, predict_chain
 from quakehouse.llm.corpus import read_table
 from quakehouse.llm.toxicity import SampleLimits, ToxicityChain
 from quakehouse.operators.frames import local_frame
@@ -61,3 +61,13 @@ def test_categories_among_odd_long_and_repeated_rows(spark):
 def test_nothing_is_toxic_without_labels(spark):
     docs = documents(spark, ["you idiot"])
     assert not ToxicityChain.fit(docs, local_frame(spark, [], LABELS)).score(docs).first().toxic
+
+
+def test_every_telling_word_of_a_large_vocabulary_gets_a_weight():
+    n_words, n_toxic, n_texts = 600, 4_800, 20_000
+    toxic = np.arange(n_toxic)
+    present = Presence(toxic, toxic // 8, n_texts, n_words)
+    labels = np.arange(n_texts) < n_toxic
+    links, _ = fit_chain(present, labels[:, None].astype(float), np.arange(n_texts) % 4)
+    assert len(links[0].words) == n_words
+    assert ((predict_chain(links, present)[:, 0] > 0.5) == labels).all()
