@@ -15,6 +15,8 @@ _NAMING_A_SECRET = (
     'token = "', "API_KEY=", 'password: "', "client_secret: ", "Authorization: Bearer ",
     "the access key is ", '"auth": "', "DB_PASSWORD='", "secret ",
 )
+_SETTING_A_PASSWORD = ('password: "', "DB_PASSWORD='", "client_secret: ", "API_KEY=")
+_MENTIONING_A_CUE = ("a key ", "the secret is ", "auth: ", 'credentials: "', "keys = ", "token ")
 _NAMING_A_DIGEST = (
     "commit ", "sha256: ", 'checksum = "', "request id ", '"etag": "', "md5=", "revision ",
 )
@@ -49,6 +51,10 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
     number = _between(1, 2030, "number").cast("string")
     camel_case = F.concat(words[0], F.initcap(words[1]), F.initcap(words[2]))
     unlisted = F.concat(F.lower(F.regexp_replace(_random_text(16, 30), r"\d", "")), number)
+    letters = F.lower(F.translate(_random_text(8, 14), "0123456789", "aeiouaeiou"))
+    compound = F.concat_ws("-", _one_of(("19th", "3d", "well", "non", "same"), "part"), letters)
+    years = F.concat_ws("-", _between(1900, 2030, "from"), _between(1900, 2030, "until"))
+    wording = F.array(letters, compound, compound, years)[_between(0, 3, "wording")]
     placeholder = F.concat_ws("_", F.lit("your"), words[0], F.lit("here"))
     filler = F.repeat(_one_of("x0*X", "x"), 20)
     blanked = F.concat(_one_of(("", *ISSUER_PREFIXES), "prefix"), filler)
@@ -65,6 +71,8 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
         (True, unique_id, _NAMING_A_SECRET),
         (True, _random_text(20, 64), _NAMING_A_SECRET),
         (True, password, _NAMING_A_SECRET + _IN_A_URL),
+        (True, letters, _SETTING_A_PASSWORD),
+        (False, wording, _MENTIONING_A_CUE),
         (False, hexadecimal, harmless),
         (False, unique_id, harmless),
         (False, _random_text(16, 80), harmless),

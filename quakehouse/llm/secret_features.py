@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 48
 
 # The shapes of candidates: a key block, a web token, a long token with a digit or an inner capital,
-# a cloud access key, a password inside a URL, and whatever is assigned to a telling name.
+# a cloud access key, and a password inside a URL.
 # A key block may have header lines, and inside a JSON string its line ends are escaped.
 _KEY_LABEL = "[A-Z ]*PRIVATE KEY(?: BLOCK)?"
 _KEY_BODY = r"(?:[\w+/=\s\\:,.()]++|-(?!-))*+"
@@ -19,12 +19,6 @@ _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}(?!\w)"
 _ACCESS_KEY = r"AKIA[A-Z]{16}"
 _URL_PASSWORD = r"(?<=:)[^\s:/@]{6,}+(?=@)"
-_ASSIGNED = (
-    r"""(?<=[:=][ ]?["']?)(?<=(?i:password|passwd|pwd|secret|token|key)["']?[ ]?[:=][ ]?["']?)"""
-    r"""[^\s"']{8,}+"""
-)
-_SHAPES = _KEY_BLOCK, _WEB_TOKEN, _URL_PASSWORD, _ASSIGNED, _LONG_TOKEN, _ACCESS_KEY
-CANDIDATE = rf"(?<![\w+/-])(?:{'|'.join(_SHAPES)})"
 
 # Words of which identifiers and placeholders are made, and random strings are not.
 DICTIONARY = (
@@ -37,11 +31,34 @@ DICTIONARY = (
 ).split()
 
 # Words near a candidate, or in its path, that speak for or against a live credential.
-_SECRET_CUES = "token|secret|key|pass(?:word|wd|phrase)|pwd|auth|bearer|credential"
+_SECRET_CUES = "token|secret|key|password|passwd|passphrase|pwd|auth|bearer|credential"
+_WEAK_CUES = "auth|bearer|credential|keys|tokens"
 _HARMLESS_CUES = r"commit|sha\d*|md5|hash|checksum|digest|etag|uuid|id|version|revision|example"
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
 _SETTING_PATHS = r"\.env|config|settings|secret|credential|deploy|prod"
 
+# Any other value is a candidate after a cue and a *lead*: an assignment, or else "is" or mere white
+# space. Prose has those too, so there the value must be no plain word, nor the next setting's name.
+_CUE = f"(?i:(?:{_SECRET_CUES})s?)"
+_OPERATOR = "(?::=|=>|[:=])"
+_ASSIGNING = rf"""(?:(?<={_CUE})["']?\s*+(?>{_OPERATOR})|(?<={_CUE}=)>?+)\h*+["']?"""
+_STATING = (
+    rf"""(?<={_CUE})["']?(?:\s*+{_OPERATOR}|\s++(?i:is):?)?\s++["']?"""
+    r"""(?=[^\s"']*?(?:\d|[a-z][A-Z]|[!#$%&*+?@^~]\w))"""
+    rf"""(?![\w.-]++["']?\h*+[:=]|{_LONG_TOKEN}[^\w\s]*+(?!\w))"""
+)
+
+# The last letters of the cues rule out nearly every position, far more cheaply than whole cues do.
+_CUE_ENDINGS = "|".join(cue[-3:] for cue in _SECRET_CUES.split("|"))
+_AFTER_A_CUE = rf"(?!\w)(?<=[A-Za-z=])(?<=(?i:(?:{_CUE_ENDINGS})s?)=?)"
+
+# A lookbehind cannot span white space of any length, so a match begins with its lead, as group 1.
+_DELIMITED = f"{_KEY_BLOCK}|{_WEB_TOKEN}|{_URL_PASSWORD}"
+CANDIDATE = (
+    rf"""{_AFTER_A_CUE}({_ASSIGNING}|{_STATING})(?:{_DELIMITED}|[^\s"']{{8,}}+)"""
+    rf"|(?<![\w+/-])(?:{_DELIMITED}|{_LONG_TOKEN}|{_ACCESS_KEY})"
+)
+
 # How the credentials of well-known services begin.
 ISSUER_PREFIXES = ("AKIA", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk-", "sk_live_", "AIza")
 
@@ -82,8 +99,9 @@ def features(finding: Column) -> Column:
         path.rlike(f"(?i){_SETTING_PATHS}"),
         # Neighbouring words
         cue_just_before(_SECRET_CUES),
+        cue_just_before(_WEAK_CUES),
         cue_just_before(f"(?<![a-z])(?:{_HARMLESS_CUES})"),
-        before.rlike(r"""[:=]\s*["']?\z"""),
+        before.rlike(rf"""{_OPERATOR}\s*["']?\z"""),
         before.rlike(r"://[^\s/]*:\z") & after.startswith("@"),
         after.rlike(r"(?i)^\W*(?:example|dummy|fake|placeholder)|^\.[a-z]{2,4}\b"),
     ]

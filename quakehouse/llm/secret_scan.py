@@ -86,13 +86,19 @@ def scan_secrets(
     text = F.coalesce("text", F.lit(""))
     location = F.col(path).cast("string").alias("path")
     rows = docs.select("doc_id", "text", location, whole_row(docs).alias("document"))
-    rows = computed_once(rows, values=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-    rows = computed_once(rows, gaps=F.when(F.size("values") > 0, F.split(text, CANDIDATE)))
-
-    def in_context(value: Column, at: Column) -> Column:
+    rows = computed_once(rows, matches=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
+    any_match = F.size("matches") > 0
+    leads = F.when(any_match, F.regexp_extract_all(text, F.lit(CANDIDATE), 1))
+    rows = computed_once(rows, leads=leads, gaps=F.when(any_match, F.split(text, CANDIDATE)))
+
+    def in_context(match: Column, at: Column) -> Column:
+        # The cue must stay in view, after wide padding or at the end of the previous candidate.
+        lead = F.col("leads")[at]
+        unpadded = F.regexp_replace(lead, r"[\s\h]+", " ")
+        before = F.concat_ws("", F.get("matches", at - 1), F.col("gaps")[at], unpadded)
         return F.struct(
-            value.alias("value"),
-            F.right(F.col("gaps")[at], F.lit(CONTEXT_CHARS)).alias("before"),
+            F.substr(match, F.length(lead) + 1).alias("value"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.col("gaps")[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             "path",
         )
@@ -103,9 +109,9 @@ def scan_secrets(
 
     def with_gap(finding: Column, at: Column) -> Column:
         shown = F.when(finding["is_secret"], MASK).otherwise(finding["value"])
-        return F.concat(shown, F.col("gaps")[at + 1])
+        return F.concat(F.col("leads")[at], shown, F.col("gaps")[at + 1])
 
-    rows = computed_once(rows, candidates=F.transform("values", in_context))
+    rows = computed_once(rows, candidates=F.transform("matches", in_context))
     rows = rows.withColumn("measured", F.transform("candidates", features))
     rows = computed_once(rows, findings=F.zip_with("candidates", forest.votes("measured"), judged))
 
