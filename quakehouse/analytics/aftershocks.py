@@ -1,37 +1,31 @@
 """The first day of aftershocks around major earthquakes."""
 
 from dataclasses import replace
-from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import is_major
 from quakehouse.functions.times import DAY, HOUR, micros_between
 from quakehouse.models.staging import plausible
-from quakehouse.operators.joins import lookup, salted_join
-from quakehouse.operators.proximity import (
-    AXES,
-    BOX,
-    POINT,
-    Reach,
-    as_points,
-    extent_of,
-    extent_of_all,
-    nearby,
-)
-from quakehouse.operators.reuse import materialize, store
+from quakehouse.operators.joins import salted_join, salted_sides
+from quakehouse.operators.proximity import AXES, BOX, POINT, Reach, as_points, nearby
+from quakehouse.operators.reuse import materialize
 
 AFTERSHOCK_REACH = Reach(km=50.0, earliest=1, latest=DAY)
 
 _SHOCK = (*POINT, "magnitude")
+_MEASURES = ("time", *AXES, "magnitude")
+_TALLIES = (
+    "time LONG, x DOUBLE, y DOUBLE, z DOUBLE, magnitude DOUBLE, "
+    "events LONG, first_hour_events LONG, largest DOUBLE, earliest LONG, comparisons LONG"
+)
 
-# A cell with no more distinct events than this is not cut further; its events are tested singly.
-_LEAF_SIZE = 16
-_IN_SPACE, _IN_TIME, _BY_MAGNITUDE = range(3)
-
-# Cells and visits are wide rows, so fewer than usual may be broadcast.
-_lookup = partial(lookup, max_rows=100_000)
+# A cell is not cut further once its events and undecided mainshocks make no more pairs than this.
+_LEAF_PAIRS = 1 << 14
+_NEVER = np.iinfo(np.int64).max
 
 
 def aggregate_aftershocks(
@@ -69,7 +63,7 @@ def aftershock_summary(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> Da
         .groupBy(*[f"origin.{name}" for name in _SHOCK])
         .agg(
             F.sum("events").alias("aftershocks"),
-            F.sum(F.when(F.col("first_hour"), F.col("events"))).alias("first_hour_aftershocks"),
+            F.sum("first_hour_events").alias("first_hour_aftershocks"),
             F.max("largest").alias("largest_aftershock"),
             F.min("earliest").alias("first_aftershock_at"),
         )
@@ -78,67 +72,40 @@ def aftershock_summary(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> Da
 
 
 def compared_groups(shocks: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
-    """Each mainshock ``origin`` beside disjoint groups of ``events``, and whether each ``follows``.
+    """Each mainshock ``origin`` beside disjoint groups of events, and whether any one ``follows``.
 
-    Events are summed up per cell. A cell that lies wholly in a mainshock's reach, below its
-    magnitude and on one side of its first hour is one group. A cell on such an edge is cut in
-    space, else in time, else by magnitude, until it is small enough to be taken event by event.
-    As in a range tree, the work follows the edges of a reach and not its content.
+    A group is a grid box that the mainshock reaches, or a share of a crowded box. Of the ``events``
+    that follow, it gives the ``first_hour_events``, the ``largest`` and the ``earliest``, and how
+    many ``comparisons`` it took to find them. Events and mainshocks are shuffled to their boxes,
+    but no comparison ever leaves its task.
     """
-    origin, summary, box = F.col("origin"), F.col("summary"), F.array(*BOX).alias("cell")
-    members = reach.in_own_box(shocks).select(box, "neighbour.*")
-    visits = reach.in_reached_boxes(shocks.where(is_major(F.col("magnitude")))).select(box, origin)
 
-    least, most = (
-        micros_between(origin["event_datetime"], summary[f"{end}_event_datetime"])
-        for end in ("min", "max")
+    def measures(side: str) -> list[Column]:
+        time = F.unix_micros(f"{side}.event_datetime").alias("time")
+        return [time, *[F.col(f"{side}.{name}") for name in _MEASURES[1:]]]
+
+    mainshocks = shocks.where(is_major(F.col("magnitude")))
+    visits = reach.in_reached_boxes(mainshocks).select(*BOX, *measures("origin"))
+    members = reach.in_own_box(shocks).select(*BOX, *measures("neighbour"), "neighbour.events")
+    members = materialize(members.join(visits, list(BOX), "left_semi"))
+    visits = visits.join(members.select(*BOX).distinct(), list(BOX), "left_semi")
+    members, visits, keys = salted_sides(members, visits, BOX, spread_by="*")
+    tallies = (
+        members.groupBy(*keys)
+        .cogroup(visits.groupBy(*keys))
+        .applyInArrow(lambda events, origins: _tally(events, origins, reach), _TALLIES)
     )
-    splits_first_hour = (least <= HOUR) & (most > HOUR)
-    needed_cut = (
-        F.when(~reach.encloses(origin, summary), _IN_SPACE)
-        .when((least < reach.earliest) | (most > reach.latest) | splits_first_hour, _IN_TIME)
-        .when(summary["max_magnitude"] >= origin["magnitude"], _BY_MAGNITUDE)
+    origin = F.struct(F.timestamp_micros("time").alias("event_datetime"), *_MEASURES[1:])
+    follows = F.col("events") > 0
+    return tallies.select(
+        origin.alias("origin"),
+        follows.alias("follows"),
+        "events",
+        "first_hour_events",
+        F.when(follows, F.col("largest")).alias("largest"),
+        F.when(follows, F.timestamp_micros("earliest")).alias("earliest"),
+        "comparisons",
     )
-    in_doubt, is_leaf = F.col("cut").isNotNull(), summary["size"] <= _LEAF_SIZE
-    has_smaller = summary["min_magnitude"] < origin["magnitude"]
-
-    groups = []
-    while True:
-        cells = store(members.groupBy("cell").agg(_summary_of_all().alias("summary")))
-        met = store(
-            _lookup(visits, cells.rows, ["cell"], spread_by="origin", at_most=cells.count)
-            .where(has_smaller & reach.may_cover(extent_of(origin), summary))
-            .withColumn("cut", needed_cut.cast("bigint")),
-            unsettled=F.count_if(in_doubt & ~is_leaf),
-        )
-        whole = met.rows.where(~in_doubt).select(
-            origin,
-            F.lit(True).alias("follows"),
-            "summary.events",
-            (most <= HOUR).alias("first_hour"),
-            summary["max_magnitude"].alias("largest"),
-            summary["min_event_datetime"].alias("earliest"),
-        )
-        at_leaves = met.rows.where(in_doubt & is_leaf).select("cell", origin)
-        pairs = _lookup(members, at_leaves, ["cell"], spread_by="*", at_most=met.count)
-        groups += [whole, _one_by_one(pairs.where(origin.isNotNull()), reach)]
-        cells.discard()
-        if not met.totals["unsettled"]:
-            return reduce(DataFrame.union, groups)
-
-        # A part is named by its cell, the kind of cut, and its own number.
-        parent = F.array_append("cell", F.col("cut"))
-        unsettled = met.rows.where(in_doubt & ~is_leaf)
-        cuts = unsettled.select("cell", "summary", "cut").distinct()
-        divided = store(
-            _lookup(members, cuts, ["cell"], spread_by="*", at_most=met.count)
-            .where(in_doubt)
-            .select(F.array_append(parent, _part_of_cell()).alias("cell"), *_SHOCK, "events")
-        )
-        members = divided.rows
-        parts = members.select(F.slice("cell", 1, F.size("cell") - 1).alias("parent"), "cell")
-        visitors = unsettled.select(parent.alias("parent"), origin)
-        visits = _lookup(visitors, parts.distinct(), ["parent"], "origin", at_most=divided.count)
 
 
 def _points_and_shocks(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,39 +120,64 @@ def _beside_mainshocks(points: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _summary_of_all() -> Column:
-    return F.struct(
-        *extent_of_all(),
-        F.min("magnitude").alias("min_magnitude"),
-        F.max("magnitude").alias("max_magnitude"),
-        F.sum("events").alias("events"),
-        F.count("*").alias("size"),
-    )
-
+def _tally(members: pa.Table, visitors: pa.Table, reach: Reach) -> pa.Table:
+    """Each visiting mainshock with the totals of its aftershocks among the members of one group.
 
-def _part_of_cell() -> Column:
-    """The part that a member falls in when its cell's own extent is divided evenly by a ``cut``."""
-
-    def slot(name: str, slots: int, as_number=lambda value: value) -> Column:
-        low, high = (as_number(F.col(f"summary.{end}_{name}")) for end in ("min", "max"))
-        position = F.try_divide(slots * (as_number(F.col(name)) - low), high - low)
-        return F.least(F.floor(position), F.lit(slots - 1))
-
-    octant = sum(2**at * slot(axis, 2) for at, axis in enumerate(AXES))
-    return (
-        F.when(F.col("cut") == _IN_SPACE, octant)
-        .when(F.col("cut") == _IN_TIME, slot("event_datetime", 12, F.unix_micros))
-        .otherwise(slot("magnitude", 12))
-    )
-
-
-def _one_by_one(pairs: DataFrame, reach: Reach) -> DataFrame:
-    origin = F.col("origin")
-    return pairs.select(
-        origin,
-        reach.covers(origin, F.struct(*POINT)) & (F.col("magnitude") < origin["magnitude"]),
-        "events",
-        micros_between(origin["event_datetime"], "event_datetime") <= HOUR,
-        "magnitude",
-        "event_datetime",
-    )
+    A cell of events that lies wholly in a mainshock's reach, below its magnitude and on one side of
+    its first hour counts in bulk. A cell on such an edge is halved until it is small enough to be
+    taken event by event. As in a range tree, the work follows the edges of a reach.
+    """
+    shocks, origins = ([t[name].to_numpy() for name in _MEASURES] for t in (members, visitors))
+    copies = members["events"].to_numpy().astype(np.int64)
+    events, early, comparisons = np.zeros((3, len(visitors)), np.int64)
+    largest, earliest = np.full(len(visitors), -np.inf), np.full(len(visitors), _NEVER)
+
+    def is_near(x: np.ndarray, y: np.ndarray, z: np.ndarray) -> np.ndarray:
+        return x * x + y * y + z * z <= reach.chord_km**2
+
+    def add(to: np.ndarray, count, first_hour, magnitude, time) -> None:
+        events[to] += count
+        early[to] += first_hour
+        largest[to] = np.maximum(largest[to], magnitude)
+        earliest[to] = np.minimum(earliest[to], time)
+
+    pending = [(np.arange(len(members)), np.arange(len(visitors)))] if len(members) else []
+    while pending:
+        cell, asking = pending.pop()
+        times, *place, sizes = (values[cell] for values in shocks)
+        time, *centre, size = (values[asking] for values in origins)
+        comparisons[asking] += 1
+        least, most = times.min() - time, times.max() - time
+        sides = [(axis.min() - at, axis.max() - at) for axis, at in zip(place, centre)]
+        met = is_near(*[np.maximum(np.maximum(low, -high), 0) for low, high in sides])
+        met &= (least <= reach.latest) & (most >= reach.earliest) & (sizes.min() < size)
+        edges = met & [
+            ~is_near(*[np.maximum(-low, high) for low, high in sides]),
+            (least < reach.earliest) | (most > reach.latest) | (least <= HOUR) & (most > HOUR),
+            sizes.max() >= size,
+        ]
+        in_doubt, weights = edges.any(axis=0), copies[cell]
+        whole, total = met & ~in_doubt, weights.sum()
+        add(asking[whole], total, total * (most[whole] <= HOUR), sizes.max(), times.min())
+
+        asking = asking[in_doubt]
+        if len(cell) * len(asking) > _LEAF_PAIRS:
+            along = (max(place, key=np.ptp), times, sizes)[edges.sum(axis=1).argmax()]
+            ordered = cell[np.argpartition(along, len(cell) // 2)]
+            pending += [(half, asking) for half in np.split(ordered, [len(cell) // 2])]
+        elif len(asking):
+            time, *centre, size = (values[asking, None] for values in origins)
+            comparisons[asking] += len(cell)
+            delays = times - time
+            follows = is_near(*[axis - at for axis, at in zip(place, centre)]) & (sizes < size)
+            follows &= (delays >= reach.earliest) & (delays <= reach.latest)
+            add(
+                asking,
+                follows @ weights,
+                (follows & (delays <= HOUR)) @ weights,
+                np.where(follows, sizes, -np.inf).max(axis=1),
+                np.where(follows, times, _NEVER).min(axis=1),
+            )
+    totals = {"events": events, "first_hour_events": early, "comparisons": comparisons}
+    extremes = {"largest": largest, "earliest": earliest}
+    return pa.table(dict(zip(_MEASURES, origins)) | totals | extremes)

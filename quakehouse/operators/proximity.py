@@ -78,7 +78,7 @@ class Reach:
         """The exact test, on two point structs."""
         delay = micros_between(origin["event_datetime"], neighbour["event_datetime"])
         in_time = delay.between(self.earliest, self.latest)
-        return in_time & (_squared_chord(origin, neighbour) <= self._chord_km**2)
+        return in_time & (_squared_chord(origin, neighbour) <= self.chord_km**2)
 
     def may_cover(self, origins: Column, neighbours: Column) -> Column:
         """A test on two extent structs. If it fails, no point of one covers any of the other."""
@@ -91,15 +91,7 @@ class Reach:
         least = micros_between(origins["max_event_datetime"], neighbours["min_event_datetime"])
         most = micros_between(origins["min_event_datetime"], neighbours["max_event_datetime"])
         in_time = (least <= self.latest) & (most >= self.earliest)
-        return in_time & (sum(gap(axis) * gap(axis) for axis in AXES) <= self._chord_km**2)
-
-    def encloses(self, origin: Column, extent: Column) -> Column:
-        """Whether all of an extent struct is near enough to a point struct, times aside."""
-        x, y, z = (
-            F.greatest(origin[axis] - extent[f"min_{axis}"], extent[f"max_{axis}"] - origin[axis])
-            for axis in AXES
-        )
-        return x * x + y * y + z * z <= self._chord_km**2
+        return in_time & (sum(gap(axis) * gap(axis) for axis in AXES) <= self.chord_km**2)
 
     def in_own_box(self, neighbours: DataFrame) -> DataFrame:
         """Each point once, as the struct ``neighbour`` beside its box."""
@@ -120,7 +112,8 @@ class Reach:
         return reached.select(F.struct(*origins.columns).alias("origin"), *BOX)
 
     @property
-    def _chord_km(self) -> float:
+    def chord_km(self) -> float:
+        """The reach as a straight line through the Earth."""
         return 2 * EARTH_RADIUS_KM * math.sin(self.km / (2 * EARTH_RADIUS_KM))
 
     @property
