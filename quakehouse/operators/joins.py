@@ -1,6 +1,7 @@
 """Joins that look at the data before they choose a strategy."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,25 @@ def lookup(
     return salted_join(materialize(rows), table, keys, spread_by, how="left")
 
 
+def split_by_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are surely not in ``other``, and the rest, both without a shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size. A full one only leaves more rows for
+    the exact join that the rest still needs. The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    slot = F.pmod(F.shiftright(digest, 18), F.lit(MAX_BROADCAST_ROWS))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    marks = materialize(other.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(marks), slot == F.col("_slot"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop("_slot", "_bits") for side in (~may_match, may_match))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -60,23 +60,26 @@ def _account(warehouse: Warehouse, run_no: int) -> DataFrame:
     ingested, staged, stale = F.unix_micros("ingestion_time"), F.col("staged"), F.col("behind_raw")
 
     def readings(layer: Table) -> DataFrame:
-        kept = "event_id", "magnitude", "depth_km", "ingestion_time"
+        kept = "event_id", "magnitude", "depth_km"
         return layer.read().select(*kept, F.lit(layer is staging).alias("staged"))
 
     def number(name: str, value: int | None) -> Column:
         return F.lit(value).cast("bigint").alias(name)
 
+    taken = staging.read().agg(
+        (F.count("*") if mark is None else F.count_if(ingested > mark)).alias("refreshed_rows"),
+        F.max(ingested).alias("staging_mark"),
+    )
     compared = with_behind_raw(readings(staging).union(readings(fact)), raw.read()).agg(
-        F.count_if(staged if mark is None else staged & (ingested > mark)).alias("refreshed_rows"),
         F.count_if(staged & stale).alias("stale_staging_rows"),
         F.count_if(~staged & stale).alias("stale_fact_rows"),
-        F.max(F.when(staged, ingested)).alias("staging_mark"),
     )
     sizes = {"raw_rows": raw.count(), "staging_rows": staging.count(), "fact_rows": fact.count()}
+    figures = sizes | taken.first().asDict() | compared.first().asDict()
     return warehouse.summary.read().select(
         F.lit(run_no).alias("run_no"),
         "run_time",
-        *[number(*figure) for figure in (sizes | compared.first().asDict()).items()],
+        *[number(*figure) for figure in figures.items()],
         "latest_event_datetime",
         "freshness_status",
     )

@@ -20,7 +20,8 @@ from pyspark.sql.types import DateType, StructType
 
 from quakehouse.functions.times import utc_date
 from quakehouse.operators.frames import SchemaChange, as_struct, conform, local_frame
-from quakehouse.operators.reuse import PARQUET_SETTINGS, cached
+from quakehouse.operators.joins import split_by_keys
+from quakehouse.operators.reuse import PARQUET_SETTINGS, cached, scratch_scope
 from quakehouse.session import session_settings
 from quakehouse.storage import Folder
 
@@ -40,8 +41,14 @@ _ONE_JOB = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions
 _WRITE_SETTINGS = {
     **PARQUET_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# A merge into so many stored rows copies the ones it keeps from file to file, without a shuffle.
+# Files below the size are shuffled all the same, which joins them up so that days do not fragment.
+_COPIED_FROM_ROWS = 100_000
+_COPIED_FROM_FILE_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -227,9 +234,8 @@ class Table:
             with cached(rows):
                 self.upsert(rows, keys, batch_id, self._days_touched_by(rows, keys))
         else:
-            days = {_ADOPTED, *days}
-            kept = self.read_days(days).join(rows.select(*keys), list(keys), "left_anti")
-            self._change(base, conform(kept, rows.schema).union(rows), days, batch_id)
+            with scratch_scope():
+                self._merge(base, rows, keys, {_ADOPTED, *days}, batch_id)
 
     def consolidate(self) -> None:
         """Rewrite each day that appends have scattered over several folders. No row changes."""
@@ -252,6 +258,26 @@ class Table:
         replaced = self.read().join(rows.select(*keys), list(keys), "left_semi")
         return self.days_of(rows.select(self.day_column).union(replaced.select(self.day_column)))
 
+    def _merge(
+        self,
+        base: _Index,
+        rows: DataFrame,
+        keys: Sequence[str],
+        days: set[str],
+        batch_id: int | None,
+    ) -> None:
+        stored, copied = self.read_days(days), None
+        is_large = sum(p.rows or 0 for p in base.parts if p.day in days) >= _COPIED_FROM_ROWS
+        if is_large and not SchemaChange.between(stored.schema, rows.schema):
+            in_large_file = F.col("_metadata.file_size") >= _COPIED_FROM_FILE_BYTES
+            large, small = (
+                conform(stored.where(side), rows.schema) for side in (in_large_file, ~in_large_file)
+            )
+            copied, suspects = split_by_keys(large, rows, keys)
+            stored = small.union(suspects)
+        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        self._change(base, conform(kept, rows.schema).union(rows), days, batch_id, copied=copied)
+
     def _change(
         self,
         base: _Index,
@@ -259,6 +285,7 @@ class Table:
         dropped: Collection[str],
         batch_id: int | None,
         grouped: bool = False,
+        copied: DataFrame | None = None,
     ) -> None:
         kept = [part for part in base.parts if part.day not in dropped]
         if kept and (change := SchemaChange.between(self._schema(), rows.schema)):
@@ -271,6 +298,8 @@ class Table:
         if not grouped:
             # Rebalancing merges quiet days into one task and splits a crowded day among many.
             dated = dated.hint("rebalance", *(["utc_day"] if self.day_column else []))
+        if copied is not None:
+            dated = dated.union(copied.withColumn("utc_day", self._day(copied)))
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             dated.write.partitionBy("utc_day").parquet(f"{self.location}/{target}")
         written = self._with_marks(self._parts_of(target), rows.schema)
