@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.models.raw import LOAD_ORDER, latest_events, latest_validated_events, rejected
-from quakehouse.operators.reuse import cached
+from quakehouse.operators.reuse import materialize, scratch_scope
 from quakehouse.plans.warehouse import Warehouse
+from quakehouse.session import session_settings
 from quakehouse.sources import polls, snapshots
 
 log = logging.getLogger(__name__)
 
+# Polls repeat each other, so their size on disk says little about the memory they take. Parsed
+# polls are therefore stored so many to a file, and each file is read by a task of its own.
+_PARSED_FILES = {
+    "spark.sql.files.maxRecordsPerFile": "20000",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -41,13 +50,17 @@ def ingest_polls(
     not at all, and those that do not are listed in the ``poll_problems`` table. Every step replaces
     by key, so after a stop the job is simply run again. ``after_load`` gets the loaded rows.
     """
-    with cached(polls.with_outcome(landed)) as judged:
-        written = snapshots.write_snapshots(judged, snapshot_folder)
+    spark = landed.sparkSession
+    with scratch_scope():
+        with session_settings(spark, _PARSED_FILES):
+            judged = materialize(polls.with_outcome(landed))
+        with session_settings(spark, _FILE_PER_TASK):
+            written = snapshots.write_snapshots(judged, snapshot_folder)
+            events = materialize(_live_events(judged))
         warehouse.poll_problems.upsert(polls.poll_problems(judged), polls.POLL_ORDER)
-        with cached(_live_events(judged)) as events:
-            warehouse.load_raw(events)
-            if after_load:
-                after_load(events)
+        warehouse.load_raw(events)
+        if after_load:
+            after_load(events)
         counts = dict(judged.groupBy("outcome").agg(F.count_distinct("poll_id")).collect())
     by_outcome = {outcome: counts.get(outcome, 0) for outcome in polls.OUTCOMES}
     report = IngestReport(by_outcome, written, warehouse.raw.count())
