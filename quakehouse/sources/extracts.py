@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from quakehouse.models.raw import normalize, rejected
+from quakehouse.models.raw import RECORD_KEY, normalize, rejected
 from quakehouse.operators.reuse import materialize
+from quakehouse.operators.sizing import in_bounded_tasks
 from quakehouse.sources import polls, snapshots
 from quakehouse.sources.table import Table
 
@@ -29,7 +30,7 @@ def from_snapshots(files: DataFrame, skipped: Table) -> DataFrame:
 def from_archive(records: DataFrame, skipped: Table) -> DataFrame:
     """The accepted flat records as typed raw rows. The others go to ``skipped``, with reasons."""
     report_skipped(rejected(records), skipped, "rejected records")
-    return normalize(records.distinct())
+    return normalize(in_bounded_tasks(records, RECORD_KEY, records.count()).distinct())
 
 
 def update_file_report(table: Table, examined: DataFrame, problems: DataFrame) -> None:
