@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.classes import magnitude_category
-from quakehouse.models.raw import LOAD_ORDER, normalize
+from quakehouse.models.raw import LOAD_ORDER, RECORD_KEY, normalize
 from quakehouse.operators import ordering
 from quakehouse.operators.ordering import OrderedGroups
+from quakehouse.operators.sizing import in_bounded_tasks
 
 
 def reading() -> Column:
@@ -14,15 +15,19 @@ def reading() -> Column:
     return F.struct("magnitude", "depth_km")
 
 
-def readings_in_load_order(typed: DataFrame) -> OrderedGroups:
-    """Each event's readings across all feeds, with copies of a row counted once."""
+def readings_in_load_order(typed: DataFrame, at_most: int) -> OrderedGroups:
+    """Each event's readings across all feeds, with copies of a row counted once.
+
+    ``at_most`` is a bound on the number of rows, and only decides among how many tasks they go.
+    """
     readings = typed.select("event_id", *LOAD_ORDER, "feed_id", reading().alias("reading"))
-    return OrderedGroups.of(readings.distinct(), ["event_id"], LOAD_ORDER)
+    once = in_bounded_tasks(readings, RECORD_KEY, at_most).distinct()
+    return OrderedGroups.of(once, ["event_id"], LOAD_ORDER)
 
 
 def version_history(records: DataFrame) -> DataFrame:
     """One row per unbroken run of equal readings, with the period in which it was current."""
-    readings = readings_in_load_order(normalize(records)).measure(
+    readings = readings_in_load_order(normalize(records), records.count()).measure(
         before=ordering.previous(F.col("reading")),
         position=ordering.row_number(),
         event_records=ordering.group_size(),

@@ -97,7 +97,7 @@ def daily_loads(records: DataFrame) -> DataFrame:
     Rejected records have no key, so they travel along as one more group, and one pass does it all.
     """
     before, accepted = F.col("before"), F.col("event_id").isNotNull()
-    compared = readings_in_load_order(with_typed_values(records)).measure(
+    compared = readings_in_load_order(with_typed_values(records), records.count()).measure(
         before=ordering.previous(F.col("reading"))
     )
     return compared.rows.groupBy("feed_id", utc_date("ingestion_time").alias("ingestion_date")).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.operators.frames import local_frame
 from quakehouse.operators.reuse import materialize
+from quakehouse.operators.sizing import in_bounded_tasks
 from quakehouse.operators.skew import heavy_keys
 
 _SLICE = "_slice"
@@ -95,16 +96,18 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Cut the heavy groups. The cuts are random, so the slices are stored to pin them."""
         stored, group = materialize(rows.withColumn(_SLICE, F.lit(0))), [_SLICE, *keys]
+        count = stored.count()
         heavy = heavy_keys(stored, group)
         if heavy is None:
-            return cls(stored, None, tuple(keys), tuple(order))
+            return cls(in_bounded_tasks(stored, group, count), None, tuple(keys), tuple(order))
         is_listed = [stored[name].eqNullSafe(heavy[name]) for name in group]
         sliced = materialize(
             stored.join(heavy, is_listed, "left_semi")
             .repartitionByRange(*keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
-        return cls(stored.join(heavy, is_listed, "left_anti"), sliced, tuple(keys), tuple(order))
+        whole = in_bounded_tasks(stored.join(heavy, is_listed, "left_anti"), group, count)
+        return cls(whole, sliced, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
