@@ -18,12 +18,15 @@ from quakehouse.functions.parsing import (
 from quakehouse.functions.times import DAY, HOUR, SECOND, instant, shifted, utc_date
 from quakehouse.operators.frames import latest_by
 from quakehouse.operators.reuse import computed_once
+from quakehouse.operators.sizing import in_bounded_passes
 from quakehouse.schemas import RAW_COLUMNS
 
 # Rows of the flat archive that are equal in these columns are copies of each other.
 RECORD_KEY = ("delivery_id", "record_pos")
 LOAD_ORDER = ("ingestion_time", *RECORD_KEY)
 
+_EVENT_TEXTS = ("datetime_text", "coordinates")
+
 # How feeds write their offsets, most common first, and the hours that each is ahead of UTC.
 _USUAL_OFFSETS = {"+07:00": 7, "+00:00": 0, "Z": 0, "+08:00": 8, "+09:00": 9}
 
@@ -91,7 +94,8 @@ def ingested_between(
 
 def latest_events(records: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One raw row per archived event: its last accepted record, as known at ``as_of``."""
-    known = normalize(ingested_between(records, until=as_of)).select(*RAW_COLUMNS, *RECORD_KEY)
+    due = in_bounded_passes(ingested_between(records, until=as_of), _EVENT_TEXTS)
+    known = normalize(due).select(*RAW_COLUMNS, *RECORD_KEY)
     return latest_by(known, ["event_id"], LOAD_ORDER).select(*RAW_COLUMNS)
 
 
@@ -119,4 +123,4 @@ def has_foreign_key() -> Column:
 
 
 def _key() -> Column:
-    return event_key(event_identity("datetime_text", "coordinates"))
+    return event_key(event_identity(*_EVENT_TEXTS))
