@@ -202,11 +202,15 @@ class Table:
         self._change(self._index(), rows, self._days(), batch_id, grouped)
 
     def replace_days(
-        self, days: Collection[str], rows: DataFrame, batch_id: int | None = None
+        self,
+        days: Collection[str],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        grouped: bool = False,
     ) -> None:
         """Drop the rows of some days and add others, as one change."""
         if not self._holds_batch(batch_id):
-            self._change(self._index(), rows, days, batch_id)
+            self._change(self._index(), rows, days, batch_id, grouped)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, grouped: bool = False) -> None:
         """Add rows without rewriting any."""

@@ -45,7 +45,7 @@ def track_latest_state(records: DataFrame, folder: str) -> Table:
             F.col("last.ingestion_time").alias("last_seen"),
             "records",
         )
-        table.replace_days(days, state, batch_id)
+        table.replace_days(days, state, batch_id, grouped=True)
 
     drain_new_records(_accepted(records, "magnitude", "depth_km", "feed_id"), folder, store)
     return table

@@ -85,8 +85,10 @@ def drain_new_records(
 
     def store_new(batch: DataFrame, batch_id: int) -> None:
         seen.create_if_missing(batch.select(*LOAD_ORDER).schema)
-        known = seen.read_days(seen.days_of(batch))
-        new = materialize(batch.distinct().join(known, list(LOAD_ORDER), "left_anti"))
+        # The keys pack so well that Spark would broadcast millions of them as a small table.
+        known = seen.read_days(seen.days_of(batch)).hint("merge")
+        # In this order, the join's shuffle also serves to drop the batch's own copies.
+        new = materialize(batch.join(known, list(LOAD_ORDER), "left_anti").distinct())
         store(new, batch_id)
         seen.append(new.select(*LOAD_ORDER), batch_id)
 
