@@ -1,7 +1,7 @@
 """Score documents with a probabilistic suffix tree that is learned from the corpus.
 
-The vocabulary and the tree grow with the corpus, so they are tables. Only the words and grams with
-a minimum share of all tokens are broadcast, and all others are joined. Every count is exact and
+The vocabulary and the tree grow with the corpus, so they are tables. Only a bounded number of the
+most frequent words and grams are broadcast, and all others are joined. Every count is exact and
 taken over all training documents.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.llm.batches import WHITE_SPACE, Words, offsets_of, text_blocks
 from quakehouse.llm.corpus import byte_texts
+from quakehouse.llm.gram_counts import PARCELS, parcels, summed_parcels
 from quakehouse.llm.grams import END_WORD, GramFilter, Stream, last_words
 from quakehouse.llm.suffix_tree import END, RARE, SuffixTree
 from quakehouse.llm.tree_tables import gram_gains, next_level, retained_states
@@ -28,6 +29,7 @@ from quakehouse.operators.reuse import Step, materialize, store
 PSEUDO_COUNT = 0.1
 
 _COMBINED_BLOCKS = 8
+_TOKENS_PER_BUCKET = 500_000
 _PARTIAL_SCORES = (
     "doc_id LONG, n_tokens LONG, frequent_score DOUBLE, gain DOUBLE, rare ARRAY<BINARY>, "
     "grams ARRAY<BINARY>"
@@ -43,8 +45,8 @@ class TreeSettings:
     frequent as that. ``penalty`` scales what the divergence test demands; 1 is the Bayesian
     information criterion.
 
-    Grams that make up ``min_share`` of the tokens are broadcast instead of joined, so at most
-    ``1 / min_share`` of each level. That changes the plan, and no score.
+    The most frequent grams are broadcast instead of joined: at most ``1 / min_share`` of each
+    level, among them all that make up that share of the tokens. It changes the plan, and no score.
     """
 
     max_depth: int = 3
@@ -90,10 +92,10 @@ class LanguageModel:
                 "probability": (F.col("count") + PSEUDO_COUNT) / mass,
             }
         )
-        grown = list(_levels(texts, root, vocabulary.totals, settings))
+        grown = list(_levels(texts, root, vocabulary.totals, n_tokens, settings))
         levels = [root, *[level.rows for level in grown]]
 
-        top_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
+        top_count = _top_count(levels, n_tokens, settings)
         is_top = (F.col("count") >= top_count) | (F.col("gram") == F.lit(END_WORD))
         if grown:
             states = store(retained_states(levels, settings.penalty))
@@ -162,6 +164,23 @@ def _root_mass(n_tokens: int, n_types: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_types + 1)
 
 
+def _top_count(levels: Sequence[DataFrame], n_tokens: int, settings: TreeSettings) -> int:
+    """The lowest count from which the grams of every level, and the end word, fit the broadcast."""
+    lowest, by_share = settings.min_count, math.ceil(settings.min_share * n_tokens)
+    if by_share <= lowest:
+        return lowest
+    for level in levels:
+        # There are fewer distinct counts than the square root of twice the tokens.
+        spread = level.groupBy("count").agg(F.count("*")).collect()
+        room = 1 / settings.min_share - 1
+        for count, grams in sorted(spread, reverse=True):
+            room -= grams
+            if room < 0:
+                lowest = max(lowest, count + 1)
+                break
+    return min(lowest, by_share)
+
+
 def _is_context(depth: int, settings: TreeSettings) -> Column:
     """Whether a gram of a level is tested. Alone, the end word stands for the start of a text."""
     often = F.col("count") >= settings.context_factor * settings.min_count
@@ -195,9 +214,10 @@ def _sizes(depth: int, settings: TreeSettings) -> dict[str, Column]:
 
 
 def _levels(
-    texts: DataFrame, below: DataFrame, sizes: dict, settings: TreeSettings
+    texts: DataFrame, below: DataFrame, sizes: dict, n_tokens: int, settings: TreeSettings
 ) -> Iterator[Step]:
     """The levels above the root, as far as there are contexts with grams."""
+    buckets = n_tokens // _TOKENS_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
     for depth in range(1, settings.max_depth + 1):
         if not sizes["n_contexts"]:
             return
@@ -205,7 +225,7 @@ def _levels(
         listed = below.where(F.col("count") >= settings.min_count)
         in_contexts = GramFilter.of(contexts, sizes["n_contexts"])
         in_listed = GramFilter.of(listed, sizes["n_listed"])
-        counts = _count_grams(texts, in_contexts, in_listed, depth, settings.min_count)
+        counts = _count_grams(texts, in_contexts, in_listed, depth, buckets, settings.min_count)
         if not counts.count:
             counts.discard()
             return
@@ -216,22 +236,26 @@ def _levels(
 
 
 def _count_grams(
-    texts: DataFrame, contexts: GramFilter, suffixes: GramFilter, depth: int, min_count: int
+    texts: DataFrame,
+    contexts: GramFilter,
+    suffixes: GramFilter,
+    depth: int,
+    buckets: int,
+    min_count: int,
 ) -> Step:
     """No gram is more frequent than its suffix, so only those with a listed one are counted."""
     shared = texts.sparkSession.sparkContext.broadcast((contexts, suffixes))
 
-    def grams(block: pa.RecordBatch) -> pa.Array:
+    def counted(block: pa.RecordBatch) -> pa.RecordBatch:
         stream = Stream.of_texts(Words.of(block["text"], WHITE_SPACE))
         hashes = stream.hashes(depth)
         is_context, is_suffix = (known.passes(hashes) for known in shared.value)
-        return stream.grams(np.flatnonzero(is_context[:-1] & is_suffix[1:]), depth + 1)
+        starts = np.flatnonzero(is_context[:-1] & is_suffix[1:])
+        return parcels(stream, starts, depth + 1, buckets)
 
     # Most grams of a block are distinct, so combining blocks would cost memory and save little.
-    counts = texts.mapInArrow(
-        lambda batches: _counted(map(grams, text_blocks(batches)), 1), "gram BINARY, count LONG"
-    )
-    listed = store(_totals(counts).where(F.col("count") >= min_count))
+    counts = texts.mapInArrow(lambda batches: map(counted, text_blocks(batches)), PARCELS)
+    listed = store(summed_parcels(counts, buckets, min_count))
     shared.destroy()
     return listed
 
@@ -271,6 +295,14 @@ def _tail_grams(stream: Stream, n_tokens: np.ndarray, in_tail: GramFilter, max_w
     return pa.ListArray.from_arrays(bounds, grams.take(order))
 
 
+def _symbols(stream: Stream, frequent: pa.Array) -> np.ndarray:
+    """Each token's place among the frequent words. The stream's words are fewer, so are hashed."""
+    codes = pc.index_in(frequent, stream.words).fill_null(-1).to_numpy()
+    present, symbols = np.flatnonzero(codes >= 0), np.full(len(stream.words), RARE, np.int32)
+    symbols[codes[present]] = present
+    return symbols[stream.codes]
+
+
 def _score_frequent(
     batches, frequent: pa.Array, tree: SuffixTree, in_tail: GramFilter, max_words: int
 ) -> Iterator[pa.RecordBatch]:
@@ -279,7 +311,7 @@ def _score_frequent(
     for block in text_blocks(batches):
         words = Words.of(block["text"], WHITE_SPACE)
         stream = Stream.of_texts(words)
-        symbols = pc.index_in(stream.words, frequent).fill_null(RARE).to_numpy()[stream.codes]
+        symbols = _symbols(stream, frequent)
         n_tokens = np.diff(words.bounds) + 1
         firsts = offsets_of(n_tokens)[:-1] + 1
         is_rare = symbols[symbols != END] == RARE
