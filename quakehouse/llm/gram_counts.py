@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quakehouse.llm.batches import run_starts
-from quakehouse.llm.grams import Stream
+from quakehouse.llm.grams import Stream, bucket_of
 
 PARCELS = "bucket LONG, n_grams LONG, n_bytes LONG, content BINARY"
 
@@ -32,34 +32,42 @@ def parcels(stream: Stream, starts: np.ndarray, length: int, buckets: int) -> pa
         is_first[run_starts(stream.codes[starts + at])] = True
     firsts = np.flatnonzero(is_first)
     counts = np.diff(firsts, append=len(starts)).astype(_COUNT)
-    bucket = ((hashes[firsts] >> 32) * buckets >> 32).view(np.int64)
+    return packed(bucket_of(hashes[firsts], buckets), counts, stream.grams(starts[firsts], length))
 
+
+def packed(bucket: np.ndarray, numbers: np.ndarray, grams: pa.Array) -> pa.RecordBatch:
+    """Grams in the order of their buckets, each with a number, in a parcel for each bucket."""
     bounds = np.append(run_starts(bucket), len(bucket))
-    grams = pa.LargeListArray.from_arrays(bounds, stream.grams(starts[firsts], length))
-    texts = pc.binary_join(grams, pa.scalar(_BETWEEN, stream.words.type)).to_pylist()
-    contents = [counts[a:b].tobytes() + text for (a, b), text in zip(pairwise(bounds), texts)]
-    packed = [pa.compress(content, "zstd", asbytes=True) for content in contents]
+    lists = pa.LargeListArray.from_arrays(bounds, grams)
+    texts = pc.binary_join(lists, pa.scalar(_BETWEEN, grams.type)).to_pylist()
+    contents = [numbers[a:b].tobytes() + text for (a, b), text in zip(pairwise(bounds), texts)]
+    compressed = [pa.compress(content, "zstd", asbytes=True) for content in contents]
     return pa.record_batch(
         {
             "bucket": bucket[bounds[:-1]],
             "n_grams": np.diff(bounds),
             "n_bytes": pa.array(map(len, contents), pa.int64()),
-            "content": pa.array(packed, pa.binary()),
+            "content": pa.array(compressed, pa.binary()),
         }
     )
 
 
+def opened(parcel: dict, number_type: np.dtype) -> tuple[np.ndarray, pa.Array]:
+    """The numbers and the grams that ``packed`` put into a parcel."""
+    content = pa.decompress(parcel["content"], parcel["n_bytes"], "zstd", asbytes=True)
+    numbers = np.frombuffer(content, number_type, parcel["n_grams"])
+    return numbers, pc.split_pattern(pa.array([content[numbers.nbytes :]]), _BETWEEN).flatten()
+
+
 def summed_parcels(sent: DataFrame, buckets: int, min_count: int) -> DataFrame:
     """Each ``gram`` that the parcels hold at least ``min_count`` times, with its ``count``."""
 
-    def opened(parcel: dict) -> pa.Table:
-        content = pa.decompress(parcel["content"], parcel["n_bytes"], "zstd", asbytes=True)
-        counts = np.frombuffer(content, _COUNT, parcel["n_grams"])
-        grams = pc.split_pattern(pa.array([content[counts.nbytes :]]), _BETWEEN).flatten()
+    def counts_in(parcel: dict) -> pa.Table:
+        counts, grams = opened(parcel, _COUNT)
         return pa.table({"gram": grams, "count": counts.astype(np.int64)})
 
     def total(bucket: pa.Table) -> pa.Table:
-        counted = pa.concat_tables(map(opened, bucket.to_pylist()))
+        counted = pa.concat_tables(map(counts_in, bucket.to_pylist()))
         sums = counted.group_by("gram", use_threads=False).aggregate([("count", "sum")])
         return sums.rename_columns({"count_sum": "count"}).filter(pc.field("count") >= min_count)
 

@@ -16,6 +16,7 @@ END_WORD = b""
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRAMS_PER_SLOT, _MAX_SLOTS = 3, 1 << 22
+_TWO_BITS = np.array([1 << (pair & 63) | 1 << (pair >> 6) for pair in range(1 << 12)], np.uint64)
 
 
 def first_words(gram: str, count: int) -> Column:
@@ -64,6 +65,22 @@ class Stream:
         return pc.binary_join_element_wise(*columns, pa.scalar(b" ", self.words.type))
 
 
+def gram_hashes(grams: pa.Array) -> np.ndarray:
+    """The hash that each gram, of whatever length, has in a stream."""
+    split = pc.split_pattern(grams, b" ")
+    stream, offsets = Stream.of(split.flatten()), split.offsets.to_numpy()
+    lengths, hashes = np.diff(offsets), np.zeros(len(grams), np.uint64)
+    for length in np.unique(lengths).tolist():
+        chosen = lengths == length
+        hashes[chosen] = stream.hashes(length)[offsets[:-1][chosen]]
+    return hashes
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Each hash's bucket among so many. Hashes in order have their buckets in order."""
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
+
+
 @dataclass(frozen=True)
 class GramFilter:
     """A Bloom filter of bounded size, which spares shuffling grams that a join would not find.
@@ -80,12 +97,8 @@ class GramFilter:
 
         def mark(batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                split = pc.split_pattern(batch["gram"], b" ")
-                stream, offsets = Stream.of(split.flatten()), split.offsets.to_numpy()
-                lengths = np.diff(offsets)
-                for length in np.unique(lengths).tolist():
-                    hashes = stream.hashes(length)[offsets[:-1][lengths == length]]
-                    yield pa.record_batch(list(_places(hashes, size)), ["slot", "bits"])
+                places = _places(gram_hashes(batch["gram"]), size)
+                yield pa.record_batch(list(places), ["slot", "bits"])
 
         slots = np.zeros(size, np.int64)
         if count:
@@ -97,12 +110,12 @@ class GramFilter:
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether the gram of each hash may be in the table."""
         slots, bits = _places(hashes, len(self.slots))
-        return self.slots[slots] & bits == bits
+        return self.slots.take(slots) & bits == bits
 
 
 def _places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's slot among ``size``, and its four bits there."""
-    bits = np.zeros(len(hashes), np.uint64)
-    for shift in (8, 14, 20, 26):
-        bits |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 32) * size >> 32).view(np.int64), bits.view(np.int64)
+    signed = hashes.view(np.int64)
+    bits = _TWO_BITS.take(signed >> 8 & 0xFFF)
+    bits |= _TWO_BITS.take(signed >> 20 & 0xFFF)
+    return bucket_of(hashes, size), bits.view(np.int64)

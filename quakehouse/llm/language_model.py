@@ -1,8 +1,8 @@
 """Score documents with a probabilistic suffix tree that is learned from the corpus.
 
 The vocabulary and the tree grow with the corpus, so they are tables. Only a bounded number of the
-most frequent words and grams are broadcast, and all others are joined. Every count is exact and
-taken over all training documents.
+most frequent words and grams are broadcast, and all others are looked up there. Every count is exact
+and taken over all training documents.
 """
 
 import math
@@ -19,21 +19,18 @@ from pyspark.sql import functions as F
 from quakehouse.llm.batches import WHITE_SPACE, Words, offsets_of, text_blocks
 from quakehouse.llm.corpus import byte_texts
 from quakehouse.llm.gram_counts import PARCELS, parcels, summed_parcels
+from quakehouse.llm.gram_lookups import REQUESTS, requests, summed_lookups
 from quakehouse.llm.grams import END_WORD, GramFilter, Stream, last_words
 from quakehouse.llm.suffix_tree import END, RARE, SuffixTree
 from quakehouse.llm.tree_tables import gram_gains, next_level, retained_states
 from quakehouse.operators.frames import local_frame
-from quakehouse.operators.joins import salted_join
 from quakehouse.operators.reuse import Step, materialize, store
 
 PSEUDO_COUNT = 0.1
 
 _COMBINED_BLOCKS = 8
 _TOKENS_PER_BUCKET = 500_000
-_PARTIAL_SCORES = (
-    "doc_id LONG, n_tokens LONG, frequent_score DOUBLE, gain DOUBLE, rare ARRAY<BINARY>, "
-    "grams ARRAY<BINARY>"
-)
+_TEXT_BYTES_PER_BUCKET, _ENTRIES_PER_BUCKET = 1 << 25, 100_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +42,7 @@ class TreeSettings:
     frequent as that. ``penalty`` scales what the divergence test demands; 1 is the Bayesian
     information criterion.
 
-    The most frequent grams are broadcast instead of joined: at most ``1 / min_share`` of each
+    The most frequent grams are broadcast instead of looked up: at most ``1 / min_share`` of each
     level, among them all that make up that share of the tokens. It changes the plan, and no score.
     """
 
@@ -60,8 +57,9 @@ class TreeSettings:
 class LanguageModel:
     """The ``vocabulary`` of all ``(word, count)``, and the suffix tree in two parts.
 
-    Its top is the ``tree`` over the ``frequent`` words. The ``tail`` has ``(gram, gain)`` for every
-    other gram that bears on a score; none is longer than ``max_words``.
+    Its top is the ``tree`` over the ``frequent`` words, which were seen ``top_count`` times. The
+    ``tail`` has ``(gram, gain)`` for every other gram that bears on a score; none is longer than
+    ``max_words``.
 
     Tokens are the words between white space, with A-Z in lower case, and then one end token.
     """
@@ -73,6 +71,7 @@ class LanguageModel:
     tree: SuffixTree
     tail: Step
     max_words: int
+    top_count: int
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "LanguageModel":
@@ -107,7 +106,7 @@ class LanguageModel:
         for step in (*grown, states):
             step.discard()
         counts = vocabulary.rows.withColumnRenamed("gram", "word")
-        return cls(counts, n_tokens, n_types, frequent, tree, tail, len(levels))
+        return cls(counts, n_tokens, n_types, frequent, tree, tail, len(levels), top_count)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -117,46 +116,38 @@ class LanguageModel:
         empty text is one end token, and equal texts score alike. Other columns are ignored, an
         empty table gives no rows, and ids are treated as in ``fit``.
         """
+        texts, context = byte_texts(docs), docs.sparkSession.sparkContext
+        n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        buckets = context.defaultParallelism + max(
+            n_bytes // _TEXT_BYTES_PER_BUCKET,
+            (self.n_types + self.tail.count) // _ENTRIES_PER_BUCKET,
+        )
         in_tail = GramFilter.of(self.tail.rows, self.tail.count)
-        context = docs.sparkSession.sparkContext
+        unknown_score = math.log10(PSEUDO_COUNT / _root_mass(self.n_tokens, self.n_types))
         shared = context.broadcast((self.frequent, self.tree, in_tail, self.max_words))
-        scored = materialize(
-            byte_texts(docs).mapInArrow(
-                lambda batches: _score_frequent(batches, *shared.value),
-                _PARTIAL_SCORES,
-            )
+        sent = texts.mapInArrow(
+            lambda batches: _score_frequent(batches, *shared.value, unknown_score, buckets),
+            REQUESTS,
         )
-        rare = scored.select("doc_id", F.explode("rare").alias("word"))
-        # Each join is stored, so that its shuffle files are gone before the next one starts.
-        known = materialize(
-            salted_join(rare, self.vocabulary, ["word"], spread_by="doc_id")
-            .groupBy("doc_id")
-            .agg(
-                F.count("*").alias("rare_known"),
-                F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_bonus"),
-            )
+        sums = materialize(summed_lookups(sent, self._beyond_top(), buckets))
+        shared.destroy()
+        return sums.select(
+            "doc_id",
+            F.col("n_tokens").cast("long"),
+            F.col("n_known").cast("long"),
+            "base_score",
+            (F.col("base_score") + F.col("gain")).alias("score"),
         )
-        grams = scored.select("doc_id", F.explode("grams").alias("gram"))
-        gained = materialize(
-            salted_join(grams, self.tail.rows, ["gram"], spread_by="doc_id")
-            .groupBy("doc_id")
-            .agg(F.sum("gain").alias("tail_gain"))
-        )
-        unknown_score = math.log10(PSEUDO_COUNT / _root_mass(self.n_tokens, self.n_types))
-        base_score = F.col("frequent_score") + F.col("n_rare") * unknown_score + F.col("rare_bonus")
-        return (
-            scored.withColumn("n_rare", F.size("rare"))
-            .join(known, "doc_id", "left")
-            .join(gained, "doc_id", "left")
-            .fillna(0, ["rare_known", "rare_bonus", "tail_gain"])
-            .select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_tokens") - F.col("n_rare") + F.col("rare_known")).alias("n_known"),
-                base_score.alias("base_score"),
-                (base_score + F.col("gain") + F.col("tail_gain")).alias("score"),
-            )
+
+    def _beyond_top(self) -> DataFrame:
+        """What each occurrence of a rare word, or of a gram of the tail, adds to a text's sums."""
+        words = self.vocabulary.where(F.col("count") < self.top_count).select(
+            F.col("word").alias("gram"),
+            F.lit(0.0).alias("n_tokens"),
+            F.lit(1.0).alias("n_known"),
+            F.log10(1 + F.col("count") / PSEUDO_COUNT).alias("base_score"),
         )
+        return words.unionByName(self.tail.rows, allowMissingColumns=True).fillna(0.0)
 
 
 def _root_mass(n_tokens: int, n_types: int) -> float:
@@ -283,16 +274,18 @@ def _collect_tree(top: Sequence[DataFrame], states: DataFrame) -> tuple[pa.Array
     return frequent, tree
 
 
-def _tail_grams(stream: Stream, n_tokens: np.ndarray, in_tail: GramFilter, max_words: int):
-    """For each text of a stream, the list of its grams that may be in the tail."""
-    lengths = range(1, max_words + 1)
-    starts = {length: np.flatnonzero(in_tail.passes(stream.hashes(length))) for length in lengths}
-    grams = pa.concat_arrays([stream.grams(at, length) for length, at in starts.items()])
-    lasts = np.concatenate([at + length - 1 for length, at in starts.items()])
-    order = np.argsort(lasts, kind="stable")
-    order = order[lasts[order] > 0]
-    bounds = np.searchsorted(lasts[order], offsets_of(n_tokens) + 1).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, grams.take(order))
+def _asked_grams(
+    stream: Stream, is_rare: np.ndarray, in_tail: GramFilter, max_words: int
+) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The rare words and the grams that may be in the tail: their last positions, bytes, hashes."""
+    lasts, grams, hashes = [], [], []
+    for length in range(1, max_words + 1):
+        hashed = stream.hashes(length)
+        starts = np.flatnonzero(is_rare if length == 1 else in_tail.passes(hashed))
+        lasts.append(starts + length - 1)
+        grams.append(stream.grams(starts, length))
+        hashes.append(hashed[starts])
+    return np.concatenate(lasts), pa.concat_arrays(grams), np.concatenate(hashes)
 
 
 def _symbols(stream: Stream, frequent: pa.Array) -> np.ndarray:
@@ -304,25 +297,31 @@ def _symbols(stream: Stream, frequent: pa.Array) -> np.ndarray:
 
 
 def _score_frequent(
-    batches, frequent: pa.Array, tree: SuffixTree, in_tail: GramFilter, max_words: int
+    batches,
+    frequent: pa.Array,
+    tree: SuffixTree,
+    in_tail: GramFilter,
+    max_words: int,
+    unknown_score: float,
+    buckets: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Score by the top of the tree, and list the rare words and grams that must be joined."""
-    root_scores = np.append(np.log10(tree.levels[0].probabilities), 0.0)
+    """Score by the top of the tree, with rare words as unknown, and ask for all that is beyond."""
+    root_scores = np.append(np.log10(tree.levels[0].probabilities), unknown_score)
     for block in text_blocks(batches):
         words = Words.of(block["text"], WHITE_SPACE)
         stream = Stream.of_texts(words)
         symbols = _symbols(stream, frequent)
         n_tokens = np.diff(words.bounds) + 1
         firsts = offsets_of(n_tokens)[:-1] + 1
-        is_rare = symbols[symbols != END] == RARE
-        rare_bounds = offsets_of(is_rare)[words.bounds].astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": n_tokens,
-                "frequent_score": np.add.reduceat(root_scores[symbols], firsts),
-                "gain": np.add.reduceat(tree.gains(symbols), firsts),
-                "rare": pa.ListArray.from_arrays(rare_bounds, words.values.filter(is_rare)),
-                "grams": _tail_grams(stream, n_tokens, in_tail, max_words),
-            }
+        is_rare = symbols == RARE
+        own_sums = np.stack(
+            [
+                n_tokens,
+                np.add.reduceat(~is_rare, firsts, dtype=np.int64),
+                np.add.reduceat(root_scores[symbols], firsts),
+                np.add.reduceat(tree.gains(symbols), firsts),
+            ]
         )
+        lasts, grams, hashes = _asked_grams(stream, is_rare, in_tail, max_words)
+        owners = np.searchsorted(firsts, lasts, side="right") - 1
+        yield requests(block["doc_id"].to_numpy(), own_sums, owners, grams, hashes, buckets)
